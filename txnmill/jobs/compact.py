@@ -29,8 +29,8 @@ class Layout(NamedTuple):
 
 
 def measure_layout(spark: SparkSession, folder: str) -> Layout:
-    """Number and sizes of the folder's non-empty shards. Only footers are read."""
-    sizes = file_sizes(read_shards(spark, folder))
+    """Number and sizes of the files in a written folder."""
+    sizes = file_sizes(spark, folder)
     files, total, largest = sizes.agg(F.count("*"), F.sum("file_bytes"), F.max("file_bytes")).first()
     return Layout(files, total or 0, largest or 0)
 
@@ -53,7 +53,7 @@ def compact(
         "spark.sql.files.minPartitionNum": 1,
     }
     with session_settings(spark, packing):
-        write_file_per_partition(shards.select("*"), output_dir)
+        write_file_per_partition(shards, output_dir)
     layout = measure_layout(spark, output_dir)
     for _ in range(_MAX_REWRITES):
         if layout.is_compact(min_bytes):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from txnmill.models.fraud import FraudModel, fit_scoring_model
 from txnmill.operators.records import unique_records
+from txnmill.plans.settings import wide_projections
 from txnmill.sources.files import require_apart
 from txnmill.sources.parquet import write_table
 
@@ -21,5 +22,6 @@ def score_feed(feed: DataFrame, model_dir: str, output_dir: str) -> None:
     Redeliveries get the same score, so they are dropped after scoring, when the rows are narrow.
     """
     require_apart(feed.sparkSession, model_dir, output_dir)
-    score = FraudModel.load(feed.sparkSession, model_dir).score().alias("fraud_score")
-    write_table(unique_records(feed.select("record_id", "label", score)), output_dir)
+    scores = FraudModel.load(feed.sparkSession, model_dir).score(feed, keep=["record_id", "label"])
+    with wide_projections(feed.sparkSession):
+        write_table(unique_records(scores), output_dir)

@@ -2,20 +2,20 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import chain
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnmill.functions.columns import aliased, column
+from txnmill.functions.columns import column
 from txnmill.functions.draws import uniform
 from txnmill.models.evaluation import compare_models, log_loss
-from txnmill.models.fraud import category_inputs, scoring_inputs, scoring_training_set
+from txnmill.models.fraud import labelled_inputs, scoring_params
 from txnmill.models.logistic import LogisticModel, TrainingSet
 from txnmill.plans.local import local_table
-from txnmill.plans.scratch import cached
-from txnmill.recipe import NUMERIC_FEATURES
-from txnmill.reports.fraud import has_label
+from txnmill.recipe import CATEGORY_PREFIX, NUMERIC_FEATURES
 
 PENALTIES = (0.0001, 0.001, 0.01)
 NOTHING = "nothing"
@@ -42,15 +42,22 @@ def tune_penalty(
 
     Rows are split by their content, so copies of a row never end up on both sides.
     """
-    scaled = {name: column(name) for name in training.scalings}
-    held_out = uniform(F.xxhash64(*scaled.values()), seed, "validation") < _VALIDATION_SHARE
-    rest = training.subset(~held_out)
+    content = F.xxhash64(*map(column, training.inputs))
+    held_out = uniform(content, seed, "validation") < _VALIDATION_SHARE
+    rest = TrainingSet.of(training.rows.where(~held_out))
     models = _fit_each(training.rows.sparkSession, rest.fit, penalties, parallelism)
-    losses = [F.sum(log_loss(model.log_odds_of_scaled(scaled))) for model in models]
+    losses = [F.sum(log_loss(model.log_odds())) for model in models]
     totals = training.rows.where(held_out).agg(*losses).first()
     return min(zip(penalties, totals, strict=True), key=lambda tried: tried[1] or 0.0)[0]
 
 
+def _removals(inputs: Sequence[str]) -> dict[str, list[str]]:
+    """The inputs that each variant of the model goes without."""
+    groups = {name: [name] for name in NUMERIC_FEATURES}
+    groups["category_indicators"] = [n for n in inputs if n.startswith(f"{CATEGORY_PREFIX}_")]
+    return {NOTHING: [], **groups, "all_engineered": list(chain(*groups.values()))}
+
+
 def feature_ablation(
     history: DataFrame,
     later: DataFrame,
@@ -64,25 +71,15 @@ def feature_ablation(
     error; features that stand in for each other only show when all are removed.
     """
     spark = history.sparkSession
-    params, training = scoring_training_set(history)
-    groups = {name: [name] for name in NUMERIC_FEATURES}
-    groups["category_indicators"] = list(category_inputs(params, null_as_zero=True))
-    removals = {NOTHING: [], **groups, "all_engineered": sum(groups.values(), [])}
-    with cached(training.rows):
+    params = scoring_params(history)
+    with labelled_inputs(history, params) as inputs:
+        training = TrainingSet.of(inputs)
         penalty = tune_penalty(training, penalties, parallelism=parallelism)
-        models = _fit_each(
-            spark, lambda names: training.fit(penalty, names), removals.values(), parallelism
-        )
-
-    inputs = scoring_inputs(params)
-    scaled = {name: scaling.apply(inputs[name]) for name, scaling in training.scalings.items()}
-    test_rows = later.where(has_label()).select("label", *aliased(scaled))
-    columns = {name: column(name) for name in scaled}
-    log_odds = {
-        removed: model.log_odds_of_scaled(columns)
-        for removed, model in zip(removals, models, strict=True)
-    }
-    quality = {row.model: row for row in compare_models(test_rows, log_odds, NOTHING).collect()}
+        removals = _removals(training.inputs)
+        models = _fit_each(spark, partial(training.fit, penalty), removals.values(), parallelism)
+    log_odds = dict(zip(removals, (model.log_odds() for model in models), strict=True))
+    with labelled_inputs(later, params) as test_rows:
+        quality = {row.model: row for row in compare_models(test_rows, log_odds, NOTHING).collect()}
 
     results = []
     for removed in removals:

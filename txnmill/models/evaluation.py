@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnmill.functions.columns import aliased, column
+
 # Rows are ranked by their log odds in steps of 0.001, from -30 to 30. That bounds the window below
 # to 60,001 rows per model; rows within one step count as tied.
 _STEPS_PER_UNIT, _MAX_LOG_ODDS = 1000, 30.0
@@ -23,12 +25,12 @@ def compare_models(rows: DataFrame, log_odds: Mapping[str, Column], baseline: st
     standard error. The models are compared row by row, which makes that error small.
     """
     names = list(log_odds)
-    scored = rows.select("label", F.array(*log_odds.values()).alias("all_odds"))
+    scored = rows.select("label", *aliased(log_odds))
     odds = F.col("odds")
-    increase = log_loss(odds) - log_loss(F.col("all_odds")[names.index(baseline)])
+    increase = log_loss(odds) - log_loss(column(baseline))
     bounded = F.least(F.greatest(odds, F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))
     steps = (
-        scored.select("*", F.posexplode("all_odds").alias("place", "odds"))
+        scored.select("*", F.posexplode(F.array(*map(column, names))).alias("place", "odds"))
         .groupBy("place", F.floor(bounded * _STEPS_PER_UNIT).alias("step"))
         .agg(
             F.count_if(F.col("label") == 1).alias("frauds"),

@@ -1,24 +1,26 @@
-"""Two fraud models over the feature recipe, and their stored form.
+"""Two fraud models over the feature table, and their stored form.
 
 The ``features`` model uses the engineered features alone, so that its weights say what each one
 means. The ``scoring`` model adds the other transaction columns and copes with missing values.
 """
 
 import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnmill.functions.columns import aliased
-from txnmill.functions.encoding import indicators
+from txnmill.functions.columns import aliased, by_name
 from txnmill.functions.numeric import finite, signed_log1p
 from txnmill.models.logistic import LogisticModel, Scaling, TrainingSet
-from txnmill.operators.validation import transaction_rules
+from txnmill.operators.validation import has_label, transaction_rules
 from txnmill.plans.local import local_table
-from txnmill.recipe import CATEGORY_PREFIX, STABLE, FeatureParams, Profile
-from txnmill.reports.fraud import has_label
+from txnmill.plans.scratch import cached
+from txnmill.plans.settings import wide_projections
+from txnmill.recipe import NUMERIC_FEATURES, STABLE, FeatureParams, Profile
 from txnmill.schema import CATEGORIES
 from txnmill.sources.files import join
 from txnmill.sources.parquet import write_table
@@ -28,52 +30,60 @@ SCORING_PENALTY = 0.001
 
 # The scoring model has an indicator for the standard categories and for this many common others.
 _EXTRA_CATEGORIES = 8
-# Outliers reach hundreds of deviations; unchecked, a few rows would decide a weight.
-_SCORING_LIMIT = 6.0
+# Outliers reach hundreds of deviations; unchecked, a few rows would decide the z-score's weight.
+_MAX_ZSCORE = 6.0
 _LAST_NIGHT_HOUR, _FIRST_WEEKEND_DAY = 4, 5
+_MARKED_IF_MISSING = (
+    "amount_log",
+    "tenure_days_log",
+    "num_past_txns_log",
+    "avg_past_amount_log",
+    "holder_age",
+)
 
-_INTERCEPT = "intercept"
 _TERMS_SCHEMA = (
-    "term string, weight double, mean double, stddev double, deviation_limit double, "
+    "term string, weight double, mean double, stddev double, is_scaled boolean, "
     "place int, kind string, penalty double, training_rows bigint"
 )
 
 
-def category_inputs(params: FeatureParams, null_as_zero: bool) -> dict[str, Column]:
-    return indicators("category", params.categories, CATEGORY_PREFIX, null_as_zero=null_as_zero)
-
-
-def feature_inputs(params: FeatureParams) -> dict[str, Column]:
-    """The engineered features, null where they are undefined."""
+def feature_inputs(transactions: DataFrame, params: FeatureParams, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and the engineered features, null where they are undefined."""
+    features = params.transform(transactions)
+    inputs = by_name([*NUMERIC_FEATURES, *params.indicator_columns(features)])
     # Training standardises every input, which turns the amount into its z-score.
-    numeric = {**params.scale.features(), "amount_zscore": finite("amount")}
-    return {**numeric, **category_inputs(params, null_as_zero=False)}
+    inputs["amount_zscore"] = finite("amount")
+    return features.select(*keep, *aliased(inputs))
 
 
-def scoring_inputs(params: FeatureParams) -> dict[str, Column]:
-    """The engineered features and the other columns, except the ids and the label.
+def scoring_inputs(transactions: DataFrame, params: FeatureParams, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns, the engineered features and the other columns but for ids and label.
 
-    Values outside a column's domain count as missing, and long tails enter through a logarithm.
+    Long tails enter through a logarithm. A value that is missing or outside its column's domain
+    becomes 0; where 0 is far from typical, an extra input marks that and learns the difference.
     """
-    features = params.scale.features()
+    features = params.transform(transactions)
     valid = {name: F.when(rule, F.col(name)) for name, rule in transaction_rules().items()}
-    hour_angle = valid["hour_of_day"] * (2 * math.pi / 24)
-    return {
-        **features,
-        "amount_per_tenure": signed_log1p(features["amount_per_tenure"]),
-        "txn_velocity": signed_log1p(features["txn_velocity"]),
-        **category_inputs(params, null_as_zero=True),
-        **{
-            f"{name}_log": F.log1p(valid[name])
-            for name in ("tenure_days", "num_past_txns", "avg_past_amount")
-        },
-        "age": valid["age"],
-        "is_international": valid["is_international"],
+    hour_angle, zscore = valid["hour_of_day"] * (2 * math.pi / 24), F.col("amount_zscore")
+    inputs = {
+        **by_name([*NUMERIC_FEATURES, *params.indicator_columns(features)]),
+        "amount_zscore": F.signum(zscore) * F.least(F.abs(zscore), F.lit(_MAX_ZSCORE)),
+        "amount_per_tenure": signed_log1p("amount_per_tenure"),
+        "txn_velocity": signed_log1p("txn_velocity"),
+        "tenure_days_log": F.log1p(valid["tenure_days"]),
+        "num_past_txns_log": F.log1p(valid["num_past_txns"]),
+        "avg_past_amount_log": F.log1p(valid["avg_past_amount"]),
+        "holder_age": valid["age"],
+        "is_abroad": valid["is_international"],
         "hour_sine": F.sin(hour_angle),
         "hour_cosine": F.cos(hour_angle),
         "is_night": (valid["hour_of_day"] <= _LAST_NIGHT_HOUR).cast("int"),
         "is_weekend": (valid["day_of_week"] >= _FIRST_WEEKEND_DAY).cast("int"),
     }
+    inputs |= {f"{name}_missing": inputs[name].isNull().cast("int") for name in _MARKED_IF_MISSING}
+    zero = F.lit(0.0)
+    filled = {name: F.coalesce(value, zero) for name, value in inputs.items()}
+    return features.select(*keep, *aliased(filled))
 
 
 _INPUTS = {"features": feature_inputs, "scoring": scoring_inputs}
@@ -87,15 +97,18 @@ class FraudModel:
     params: FeatureParams
     model: LogisticModel
 
-    def score(self) -> Column:
-        """The probability of fraud of a transaction row. It is never null."""
-        return self.model.probability(_INPUTS[self.kind](self.params))
+    def score(self, transactions: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and ``fraud_score``, a probability that is never null."""
+        inputs = _INPUTS[self.kind](transactions, self.params, keep)
+        return self.model.with_probability(inputs, "fraud_score").select(*keep, "fraud_score")
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """The intercept, and each input with its weight and scaling."""
         model = self.model
-        terms = [(_INTERCEPT, model.intercept, None, None, None)]
-        terms += [(name, weight, *model.scalings[name]) for name, weight in model.weights.items()]
+        terms = [
+            (name, weight, *model.scalings.get(name, (None, None)), name in model.scalings)
+            for name, weight in {"intercept": model.intercept, **model.weights}.items()
+        ]
         about = (self.kind, model.penalty, model.training_rows)
         rows = [(*term, place, *about) for place, term in enumerate(terms)]
         return local_table(spark, rows, _TERMS_SCHEMA)
@@ -110,7 +123,7 @@ class FraudModel:
         first, *terms = sorted(stored, key=lambda row: row.place)
         model = LogisticModel(
             {row.term: row.weight for row in terms},
-            {row.term: Scaling(row.mean, row.stddev, row.deviation_limit) for row in terms},
+            {row.term: Scaling(row.mean, row.stddev) for row in terms if row.is_scaled},
             first.weight,
             first.penalty,
             first.training_rows,
@@ -121,24 +134,30 @@ class FraudModel:
 def fit_feature_model(history: DataFrame, penalty: float = FEATURES_PENALTY) -> FraudModel:
     """Fit the ``features`` model on the labelled rows whose features are all defined."""
     params = FeatureParams.fit(history, STABLE)
-    inputs = feature_inputs(params)
-    complete = history.where(has_label()).select("label", *aliased(inputs)).dropna()
-    training = TrainingSet.prepare(complete, {name: F.col(name) for name in inputs})
-    return FraudModel("features", params, training.fit(penalty))
+    complete = feature_inputs(history.where(has_label()), params, keep=["label"]).dropna()
+    with cached(complete):
+        return FraudModel("features", params, TrainingSet.of(complete).standardised().fit(penalty))
 
 
-def scoring_training_set(history: DataFrame) -> tuple[FeatureParams, TrainingSet]:
-    """The parameters of the ``scoring`` model, and all labelled rows in its terms."""
+def scoring_params(history: DataFrame) -> FeatureParams:
+    """The history's scale, with its most common other categories beside the standard ones."""
     category = F.col("category")
     others = history.where(~category.isin(*CATEGORIES)).groupBy(category).count()
     common = others.orderBy(F.desc("count"), category).limit(_EXTRA_CATEGORIES).collect()
-    profile = Profile("scoring", categories=(*CATEGORIES, *sorted(row.category for row in common)))
-    params = FeatureParams.fit(history, profile)
-    labelled = history.where(has_label())
-    return params, TrainingSet.prepare(labelled, scoring_inputs(params), _SCORING_LIMIT)
+    categories = (*CATEGORIES, *sorted(row.category for row in common))
+    return FeatureParams.fit(history, Profile("scoring", categories=categories))
+
+
+@contextmanager
+def labelled_inputs(transactions: DataFrame, params: FeatureParams) -> Iterator[DataFrame]:
+    """The label and scoring inputs of the labelled rows, computed once for the block."""
+    inputs = scoring_inputs(transactions.where(has_label()), params, keep=["label"])
+    with wide_projections(transactions.sparkSession), cached(inputs):
+        yield inputs
 
 
 def fit_scoring_model(history: DataFrame, penalty: float = SCORING_PENALTY) -> FraudModel:
     """Fit the ``scoring`` model on all labelled rows."""
-    params, training = scoring_training_set(history)
-    return FraudModel("scoring", params, training.fit(penalty))
+    params = scoring_params(history)
+    with labelled_inputs(history, params) as inputs:
+        return FraudModel("scoring", params, TrainingSet.of(inputs).fit(penalty))

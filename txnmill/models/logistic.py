@@ -1,8 +1,8 @@
-"""Ridge logistic regression on named expressions: trained by MLlib, scored as plain arithmetic."""
+"""Ridge logistic regression on named columns: trained by MLlib, scored as plain arithmetic."""
 
 import math
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple, Self
 
 from pyspark.ml.classification import LogisticRegression
@@ -10,31 +10,35 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnmill.functions.columns import aliased, column
-from txnmill.functions.numeric import zscore
+from txnmill.functions.columns import column
 from txnmill.operators.statistics import column_moments
 
 _MAX_ITERATIONS = 200
-_TOLERANCE = 1e-7
+_TOLERANCE = 1e-6
 
 
 class Scaling(NamedTuple):
-    """Standardises one input. A missing value becomes the mean, so 0."""
+    """Standardises one input. A missing value counts as the mean, and a constant input is 0."""
 
     mean: float | None
     stddev: float | None
-    limit: float | None = None
 
-    def apply(self, source: Column) -> Column:
-        scaled = F.coalesce(zscore(source, self.mean, self.stddev), F.lit(0.0))
-        if self.limit is None:
-            return scaled
-        return F.least(F.greatest(scaled, F.lit(-self.limit)), F.lit(self.limit))
+    def apply(self, value: Column) -> Column:
+        if not self.stddev:
+            return F.lit(0.0)
+        return F.coalesce((value - self.mean) / self.stddev, F.lit(0.0))
+
+
+def _standardise(inputs: DataFrame, scalings: Mapping[str, Scaling]) -> DataFrame:
+    return inputs.withColumns({name: each.apply(column(name)) for name, each in scalings.items()})
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Weights of standardised inputs. Without both labels to learn from there are no weights."""
+    """Weights of the inputs, after ``scalings`` for those that have one.
+
+    A model that had only one label to learn from has no weights, and gives every row the same odds.
+    """
 
     weights: dict[str, float]
     scalings: dict[str, Scaling]
@@ -42,64 +46,52 @@ class LogisticModel:
     penalty: float
     training_rows: int
 
-    def log_odds(self, inputs: Mapping[str, Column]) -> Column:
-        """From raw inputs, which are standardised as in training."""
-        scaled = {name: self.scalings[name].apply(inputs[name]) for name in self.weights}
-        return self.log_odds_of_scaled(scaled)
-
-    def log_odds_of_scaled(self, scaled: Mapping[str, Column]) -> Column:
-        terms = (scaled[name] * weight for name, weight in self.weights.items())
+    def log_odds(self) -> Column:
+        """Of a row in the form of ``TrainingSet.rows``."""
+        terms = (column(name) * weight for name, weight in self.weights.items())
         return sum(terms, F.lit(self.intercept))
 
-    def probability(self, inputs: Mapping[str, Column]) -> Column:
-        return 1.0 / (1.0 + F.exp(-self.log_odds(inputs)))
+    def with_probability(self, inputs: DataFrame, name: str) -> DataFrame:
+        """Scale the inputs as in training, and add the probability of label 1."""
+        probability = 1.0 / (1.0 + F.exp(-self.log_odds()))
+        return _standardise(inputs, self.scalings).withColumn(name, probability)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled rows with standardised inputs, from which several models can be fitted."""
+    """Rows of a 0/1 ``label`` and finite inputs. Every fit reads them twice, so cache them."""
 
     rows: DataFrame
-    scalings: dict[str, Scaling]
     size: int
     positives: int
+    scalings: dict[str, Scaling] = field(default_factory=dict)
 
     @classmethod
-    def prepare(cls, df: DataFrame, inputs: Mapping[str, Column], limit: float | None = None) -> Self:
-        """Measure the inputs on ``df``, whose ``label`` must be 0 or 1.
+    def of(cls, rows: DataFrame) -> Self:
+        return cls(rows, *rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
 
-        With a ``limit``, inputs further than that many deviations from their mean are pulled in.
-        """
-        moments = column_moments(df, {**inputs, "label": "label"})
-        labels = moments.pop("label")
-        scalings = {name: Scaling(found.mean, found.stddev, limit) for name, found in moments.items()}
-        scaled = {name: scalings[name].apply(source) for name, source in inputs.items()}
-        positives = round(labels.value_count * (labels.mean or 0))
-        return cls(df.select("label", *aliased(scaled)), scalings, labels.value_count, positives)
-
-    def subset(self, keep: Column) -> Self:
-        """Some of the rows, on the scale of all."""
-        rows = self.rows.where(keep)
-        size, positives = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        return type(self)(rows, self.scalings, size, positives)
+    @property
+    def inputs(self) -> list[str]:
+        return [name for name in self.rows.columns if name != "label"]
+
+    def standardised(self) -> Self:
+        """With every input in sample deviations from its mean, so that weights are comparable."""
+        moments = column_moments(self.rows, self.inputs)
+        scalings = {name: Scaling(each.mean, each.stddev) for name, each in moments.items()}
+        return replace(self, rows=_standardise(self.rows, scalings), scalings=scalings)
 
     def fit(self, penalty: float, without: Collection[str] = ()) -> LogisticModel:
-        """Minimise the mean log loss plus ``penalty / 2`` times the sum of squared weights.
+        """Minimise the mean log loss plus ``penalty / 2`` times the squared standardised weights.
 
         The intercept is not penalised, and a constant input gets weight 0.
         """
-        scalings = {name: each for name, each in self.scalings.items() if name not in without}
-        if self.positives in (0, self.size):
-            odds = (self.positives + 0.5) / (self.size - self.positives + 0.5)
-            return LogisticModel({}, {}, math.log(odds), penalty, self.size)
-        weights = dict.fromkeys(scalings, 0.0)
-        intercept = math.log(self.positives / (self.size - self.positives))
-        if varying := [name for name, each in scalings.items() if each.stddev]:
-            vector = array_to_vector(F.array(*map(column, varying))).alias("features")
-            solver = LogisticRegression(
-                regParam=penalty, standardization=False, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
-            )
-            fitted = solver.fit(self.rows.select("label", vector))
-            weights.update(zip(varying, fitted.coefficients.toArray().tolist(), strict=True))
-            intercept = fitted.intercept
-        return LogisticModel(weights, scalings, intercept, penalty, self.size)
+        negatives = self.size - self.positives
+        if not self.positives or not negatives:
+            smoothed_odds = (self.positives + 0.5) / (negatives + 0.5)
+            return LogisticModel({}, {}, math.log(smoothed_odds), penalty, self.size)
+        names = [name for name in self.inputs if name not in without]
+        vector = array_to_vector(F.array(*map(column, names))).alias("features")
+        solver = LogisticRegression(regParam=penalty, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+        fitted = solver.fit(self.rows.select("label", vector))
+        weights = dict(zip(names, fitted.coefficients.toArray().tolist(), strict=True))
+        return LogisticModel(weights, self.scalings, fitted.intercept, penalty, self.size)

@@ -97,10 +97,10 @@ class _Histogram:
 
 
 def stack_series(df: DataFrame, columns: Sequence[Column]) -> DataFrame:
-    """One row per input row and column: the column's index as ``series``, and its ``value``."""
-    names = [str(index) for index in range(len(columns))]
-    wide = df.select(*(finite(source).alias(n) for source, n in zip(columns, names, strict=True)))
-    return wide.unpivot([], names, "series", "value").withColumn("series", F.col("series").cast("int"))
+    """One row per input row and column: the column's index as ``series``, and its finite ``value``."""
+    values = F.array(*(source.cast("double") for source in columns))
+    stacked = df.select(F.posexplode(values).alias("series", "value"))
+    return stacked.withColumn("value", finite("value"))
 
 
 def _collect_cells(cells: DataFrame, key: str, key_count: int) -> list[dict[str, np.ndarray]]:
@@ -129,9 +129,9 @@ class Distribution:
     """
 
     def __init__(self, values: DataFrame, series: Sequence[Hashable]):
-        """``values`` has a ``value`` column and a ``series`` column that indexes ``series``."""
+        """``values`` has a ``series`` that indexes ``series`` and a ``value``, finite or null."""
         value = F.col("value")
-        self._values = values.select(F.col("series").cast("int"), finite(value).alias("value"))
+        self._values = values.select(F.col("series").cast("int"), value)
         self._index = {label: index for index, label in enumerate(series)}
         resolution = self._resolution(len(series), _MAX_COARSE_CELLS)
         counted = self._values.groupBy("series", _coarse_cell(value, resolution).alias("cell"))
@@ -221,4 +221,5 @@ class Distribution:
 
 
 def _interpolate(low: float, high: float, fraction: float) -> float:
-    return low + (high - low) * fraction
+    gap = high - low
+    return low + gap * fraction if math.isfinite(gap) else low * (1 - fraction) + high * fraction

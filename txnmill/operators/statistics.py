@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from txnmill.functions.columns import ColumnLike, NamedColumns, by_name, column
 from txnmill.functions.moments import Moments, moment_aggregates, sample_stddev
 from txnmill.functions.numeric import finite
-from txnmill.operators.distribution import Distribution, Quantile
+from txnmill.operators.distribution import Distribution, Quantile, stack_series
 from txnmill.operators.sketches import few_partials
 from txnmill.plans.local import local_table
 from txnmill.plans.scratch import cached
@@ -26,10 +26,10 @@ def _one_row_per_struct(df: DataFrame, structs: Sequence[Column]) -> DataFrame:
 def column_moments(df: DataFrame, columns: NamedColumns) -> dict[str, Moments]:
     """Measure the columns in one pass."""
     named = by_name(columns)
-    values = df.select(F.posexplode(F.array(*map(finite, named.values()))).alias("place", "value"))
-    measured = values.groupBy("place").agg(*moment_aggregates(F.col("value"))).collect()
-    found = {place: Moments(*fields) for place, *fields in measured}
-    return {name: found.get(place, Moments()) for place, name in enumerate(named)}
+    values = stack_series(df, list(named.values()))
+    measured = values.groupBy("series").agg(*moment_aggregates(F.col("value"))).collect()
+    found = {series: Moments(*fields) for series, *fields in measured}
+    return {name: found.get(series, Moments()) for series, name in enumerate(named)}
 
 
 def column_stats(df: DataFrame, columns: NamedColumns) -> DataFrame:
@@ -115,12 +115,14 @@ def correlations(df: DataFrame, columns: NamedColumns) -> DataFrame:
     sides = [F.struct(column(a).alias("x"), column(b).alias("y")) for a, b in pairs]
     x, y = F.col("x"), F.col("y")
     varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    # corr itself fails on a constant column in ANSI mode, even where its result is not used.
+    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     measured = (
         values.select(F.posexplode(F.array(*sides)).alias("pair", "sides"))
         .select("pair", "sides.*")
         .where(x.isNotNull() & y.isNotNull())
         .groupBy("pair")
-        .agg(F.count("*").alias("pair_count"), F.when(varies, F.corr(x, y)).alias("correlation"))
+        .agg(F.count("*").alias("pair_count"), F.when(varies, pearson).alias("correlation"))
     )
     labels = local_table(
         df.sparkSession,

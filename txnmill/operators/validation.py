@@ -9,6 +9,11 @@ from txnmill.functions.numeric import finite
 from txnmill.schema import CATEGORIES
 
 
+def has_label() -> Column:
+    """True where it is known whether the transaction was fraud."""
+    return F.col("label").isin(0, 1)
+
+
 def transaction_rules() -> dict[str, Column]:
     """What a valid value of each column looks like, in stored order."""
     return {
@@ -23,7 +28,7 @@ def transaction_rules() -> dict[str, Column]:
         "is_international": F.col("is_international").between(0, 1),
         "hour_of_day": F.col("hour_of_day").between(0, 23),
         "day_of_week": F.col("day_of_week").between(0, 6),
-        "label": F.col("label").between(0, 1),
+        "label": has_label(),
     }
 
 

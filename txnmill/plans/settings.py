@@ -1,10 +1,13 @@
 """Session settings that hold for one step of a job."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM does not compile a method of more bytes than this; it interprets it, ten times slower.
+_JIT_METHOD_LIMIT = 8000
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
@@ -20,3 +23,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def wide_projections(spark: SparkSession) -> AbstractContextManager[None]:
+    """For jobs that compute dozens of columns: split generated code that is too long to compile."""
+    return session_settings(spark, {"spark.sql.codegen.hugeMethodLimit": _JIT_METHOD_LIMIT})

@@ -54,8 +54,10 @@ def thresholds_by_time_slot(
 ) -> DataFrame:
     """The approximate p95 of the amounts in each hour of the week. Invalid slots are left out."""
     day, hour = F.col("day_of_week"), F.col("hour_of_day")
-    valid = transactions.where(day.between(0, DAYS_PER_WEEK - 1) & hour.between(0, HOURS_PER_DAY - 1))
-    values = valid.select((day * HOURS_PER_DAY + hour).alias("series"), F.col("amount").alias("value"))
+    is_valid = day.between(0, DAYS_PER_WEEK - 1) & hour.between(0, HOURS_PER_DAY - 1)
+    values = transactions.where(is_valid).select(
+        (day * HOURS_PER_DAY + hour).alias("series"), finite("amount").alias("value")
+    )
     slots = [divmod(index, HOURS_PER_DAY) for index in range(DAYS_PER_WEEK * HOURS_PER_DAY)]
     distribution = Distribution(values, slots)
     used = [slot for slot in slots if distribution.value_count(slot)]

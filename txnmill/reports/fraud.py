@@ -6,14 +6,11 @@ from pyspark.sql import functions as F
 from txnmill.functions.columns import aliased
 from txnmill.operators.ranking import rank_bins
 from txnmill.operators.statistics import correlations
+from txnmill.operators.validation import has_label
 from txnmill.recipe import Scale, row_features
 from txnmill.schema import CATEGORIES
 
 
-def has_label() -> Column:
-    return F.col("label").isin(0, 1)
-
-
 def _fraud_counts() -> list[Column]:
     rows, frauds = F.count("*"), F.count_if(F.col("label") == 1)
     return [rows.alias("row_count"), frauds.alias("fraud_count"), (frauds / rows).alias("fraud_rate")]

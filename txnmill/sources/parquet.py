@@ -80,11 +80,11 @@ def shard_id() -> Column:
     return F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
 
 
-def file_sizes(stored: DataFrame) -> DataFrame:
-    """``file``, ``file_bytes`` and ``file_rows`` of each non-empty file behind a plain scan."""
-    file, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
-    per_file = stored.groupBy(file.alias("file"), size.alias("file_bytes"))
-    return per_file.agg(F.count("*").alias("file_rows"))
+def file_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` and ``file_bytes`` of each shard in a written folder. No file is opened."""
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", SHARD_PATTERN)
+    listing = reader.load(escape_glob(str(path)))
+    return listing.select("_metadata.file_name", F.col("length").alias("file_bytes"))
 
 
 def write_even_shards(df: DataFrame, path: str, shards: int, stored: bool = False) -> None:
@@ -96,11 +96,10 @@ def write_even_shards(df: DataFrame, path: str, shards: int, stored: bool = Fals
     if shards < 1:
         raise ValueError("there must be at least one shard")
     source = df if stored else pin(df)
-    starts = with_offset(file_sizes(source), ["file"], "file_rows", "_start")
-    starts = starts.select(F.col("file").alias("_file"), "_start")
     located = source.withColumns(
         {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
     )
+    starts = with_offset(located.groupBy("_file").count(), ["_file"], "count", "_start").drop("count")
     shard = ((F.col("_start") + F.col("_row")) % shards).cast("int")
     dealt = located.join(broadcast_if_small(starts), "_file").select(
         *map(column, df.columns), shard.alias("_shard")

@@ -12,14 +12,8 @@ from txnmill.schema import FEED_SCHEMA
 from txnmill.sources.atomic import AtomicTable
 from txnmill.sources.files import join
 
-# A record may be redelivered at any time, so its id stays in the state for good. RocksDB keeps that
-# state on disk rather than on the heap, and the changelog makes a commit as small as its batch.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -46,10 +40,22 @@ class FeedStream:
         """Start a query, or resume the one that last ran under this name."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", join(self.checkpoint_dir, name))
-        unset = {k: v for k, v in _STATE_DEFAULTS.items() if self.spark.conf.get(k, None) is None}
-        with session_settings(self.spark, unset):
+        with session_settings(self.spark, self._state_settings()):
             return writer.trigger(**trigger).start()
 
+    def _state_settings(self) -> dict[str, object]:
+        """How state is kept, wherever the session has not chosen.
+
+        A record may be redelivered at any time, so its id stays in the state for good; RocksDB keeps
+        that on disk rather than on the heap. Changelogs make frequent commits cheap, but a job that
+        stops after each delivery would spend its time replaying them.
+        """
+        defaults = {
+            f"{_STATE_STORE}.providerClass": _ROCKSDB,
+            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": self.interval is not None,
+        }
+        return {k: v for k, v in defaults.items() if self.spark.conf.get(k, None) is None}
+
     def append(self, rows: DataFrame, output_dir: str, name: str) -> StreamingQuery:
         """Append each row exactly once. Read the folder with Spark, which follows its commit log."""
         writer = rows.writeStream.format("parquet").options(path=str(output_dir), compression="snappy")
