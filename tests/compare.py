@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from txnmill.queries.common_sql import FEATURES, PASSED_THROUGH, STANDARD_INDICATORS, measured
+
 TABLES = ("raw_transactions", "txn_feed", "txn_legacy", "txn_corrections", "txn_csv_lines", "orders")
 
 
@@ -88,3 +90,13 @@ def assert_approx_flags(table: pa.Table, value: str, flag: str, level=0.95, erro
         threshold = values[flags == 0].max()
         assert np.array_equal(flags[known], values[known] > threshold)
         assert_within_rank(threshold, values, level, error)
+
+
+def assert_approx_features(features: pa.Table, data_dir: str) -> None:
+    """The table is the history's feature table in the approximate profile."""
+    sql = f"SELECT {PASSED_THROUGH}, {FEATURES}, {STANDARD_INDICATORS} FROM {measured(TABLES[0])}"
+    expected = run_sql(data_dir, sql)
+    assert features.column_names == expected.column_names
+    flag = "high_value_flag"
+    assert_same_table(features.drop_columns(flag), expected.drop_columns(flag))
+    assert_approx_flags(features, "amount", flag)
