@@ -8,15 +8,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tests.datasets import SCHEMAS
 from txnmill.queries.common_sql import FEATURES, PASSED_THROUGH, STANDARD_INDICATORS, measured
 
-TABLES = ("raw_transactions", "txn_feed", "txn_legacy", "txn_corrections", "txn_csv_lines", "orders")
-
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         source = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
@@ -36,7 +35,8 @@ def _rows(table: pa.Table) -> list[tuple]:
             return (2, 0) if math.isnan(value) else (1, float(f"{round(value, 7):.7g}"))
         return (0, 0) if value is None else (1, value)
 
-    order = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table.field(i).type))
+    inexact = [pa.types.is_floating(field.type) for field in table.schema]
+    order = sorted(range(table.num_columns), key=inexact.__getitem__)
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
     return sorted(rows, key=lambda row: [sortable(row[index]) for index in order])
 
@@ -48,14 +48,16 @@ def _same(actual, expected) -> bool:
     return actual == expected
 
 
-def _kind(field: pa.Field) -> str:
-    return f"list of {field.type.value_type}" if pa.types.is_list(field.type) else str(field.type)
+def _columns(table: pa.Table) -> list[str]:
+    """Names and types, without what engines call the elements of a list."""
+    types = [[kind.value_type] if pa.types.is_list(kind) else kind for kind in table.schema.types]
+    return [f"{name} {kind}" for name, kind in zip(table.column_names, types, strict=True)]
 
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, repeats included; doubles agree to nine digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
-    assert [(f.name, _kind(f)) for f in actual.schema] == [(f.name, _kind(f)) for f in expected.schema]
+    assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_rows(actual), _rows(expected), strict=True):
         assert all(map(_same, got, wanted)), f"{got} differs from {wanted}"
@@ -94,8 +96,8 @@ def assert_approx_flags(table: pa.Table, value: str, flag: str, level=0.95, erro
 
 def assert_approx_features(features: pa.Table, data_dir: str) -> None:
     """The table is the history's feature table in the approximate profile."""
-    sql = f"SELECT {PASSED_THROUGH}, {FEATURES}, {STANDARD_INDICATORS} FROM {measured(TABLES[0])}"
-    expected = run_sql(data_dir, sql)
+    columns = f"{PASSED_THROUGH}, {FEATURES}, {STANDARD_INDICATORS}"
+    expected = run_sql(data_dir, f"SELECT {columns} FROM {measured('raw_transactions')}")
     assert features.column_names == expected.column_names
     flag = "high_value_flag"
     assert_same_table(features.drop_columns(flag), expected.drop_columns(flag))

@@ -35,7 +35,7 @@ SCHEMAS = {
         [("line_id", pa.int64()), ("file_name", pa.string()), ("line", pa.string())]
     ),
     "orders": pa.schema(
-        [("o_orderkey", pa.int64()), ("o_totalprice", pa.float64()), ("o_orderpriority", pa.string())]
+        {"o_orderkey": pa.int64(), "o_totalprice": pa.float64(), "o_orderpriority": pa.string()}
     ),
 }
 
@@ -59,6 +59,7 @@ ODD_VALUES = {
     "day_of_week": (None, 7),
     "label": (None, -1, 2),
 }
+ODD_TIMES = (None, None, datetime(1970, 1, 1), datetime(1500, 6, 1), datetime.max)
 
 GOOD_LINE = "7,11,12.50,food,30,100,5,40.25,0,13,2,0"
 ODD_LINES = (
@@ -92,7 +93,8 @@ def record(record_id: int, received_day: float = 0, txn_day: float | None = 0, *
 
 def correction(correction_id: int, record_id: int, day: float, void=False, **values) -> dict:
     head = {"correction_id": correction_id, "record_id": record_id, "is_void": void}
-    return head | {"issued_ts": START + timedelta(days=day)} | ({} if void else transaction(**values))
+    head["issued_ts"] = START + timedelta(days=day)
+    return head if void else head | transaction(**values)
 
 
 def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
@@ -128,7 +130,8 @@ def _odd_transaction(rng: random.Random) -> dict:
         day_of_week=rng.randint(0, 6),
         label=int(rng.random() < 0.2),
     )
-    return values | {name: rng.choice(odd) for name, odd in ODD_VALUES.items() if rng.random() < 0.2}
+    damage = {name: rng.choice(odd) for name, odd in ODD_VALUES.items() if rng.random() < 0.2}
+    return values | damage
 
 
 def _odd_record(rng: random.Random, record_id: int) -> dict:
@@ -136,12 +139,12 @@ def _odd_record(rng: random.Random, record_id: int) -> dict:
     delays = (0, 0, 0.5, 1, 5, 24, 24 + 1e-9, 30, 200, -3)
     happened = received - timedelta(hours=rng.choice(delays))
     if rng.random() < 0.08:
-        happened = rng.choice([None, None, datetime(1970, 1, 1), datetime(1500, 6, 1), datetime.max])
+        happened = rng.choice(ODD_TIMES)
     values = _odd_transaction(rng)
     if rng.random() < 0.05:
         values["category"] = rng.choice(["crypto", "Crypto", "crypto "])
-    memo = rng.choice([None, "", 'a\t"b"\nc'])
-    return {"record_id": record_id, "received_ts": received, "txn_ts": happened, "memo": memo} | values
+    values["memo"] = rng.choice([None, "", 'a\t"b"\nc'])
+    return {"record_id": record_id, "received_ts": received, "txn_ts": happened} | values
 
 
 def _with_repeats(rng: random.Random, rows: list[dict]) -> list[dict]:
@@ -179,9 +182,9 @@ def odd_tables() -> dict[str, list[dict]]:
 
 def flat_tables() -> dict[str, list[dict]]:
     """Columns that are constant or wholly null, and groups of a single row."""
-    blank = {"category": None, "avg_past_amount": None, "tenure_days": -1}
+    flat = {"amount": 0.1, "category": None, "avg_past_amount": None, "tenure_days": -1}
     return {
-        "raw_transactions": [transaction(amount=0.1, transaction_id=n, **blank) for n in range(107)],
+        "raw_transactions": [transaction(transaction_id=n, **flat) for n in range(107)],
         "txn_feed": [
             *(record(number, amount=0.1) for number in range(13)),
             record(13, received_day=1, txn_day=1, amount=0.7),

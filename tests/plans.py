@@ -15,6 +15,6 @@ def plan_of(df: DataFrame) -> str:
 
 
 def partition_sizes(df: DataFrame) -> list[int]:
-    """Row counts of the non-empty partitions. All columns are fetched, so no step is pruned away."""
+    """Row counts of the non-empty partitions. Fetching all columns keeps every step."""
     located = df.withColumn("partition", F.spark_partition_id()).toArrow()
     return list(Counter(located["partition"].to_pylist()).values())

@@ -98,7 +98,7 @@ def test_csv_files_become_typed_rows_and_a_quarantine(spark, tmp_path):
     convert_csv(read_lines(spark, str(tmp_path / "export.csv")), output, quarantine)
     good = spark.read.parquet(output)
     assert good.schema == TRANSACTION_SCHEMA
-    assert [tuple(row) for row in good.collect()] == [(7, 11, 12.5, "food", 30, 100, 5, 40.25, 0, 13, 2, 0)]
+    assert good.collect() == [(7, 11, 12.5, "food", 30, 100, 5, 40.25, 0, 13, 2, 0)]
     assert sorted(map(tuple, spark.read.parquet(quarantine).collect())) == [
         ("export.csv", 3, "1;2\r", "field_count"),
         ("export.csv", 4, lines[4], "bad_number"),

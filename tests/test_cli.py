@@ -3,6 +3,7 @@ import shlex
 import subprocess
 import sys
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -30,6 +31,18 @@ def test_generate_then_derive_features(run, tmp_path, capsys):
     assert [metrics[profile]["total_rows"] for profile in ("exact", "approx")] == [1000, 1000]
 
 
+def test_diff_counts_rows_without_a_partner(run, tmp_path, capsys):
+    nan = float("nan")
+    contents = {"a": [1, 1, 1, None, nan], "b": [nan, None, 1, 2], "c": [2, 1, None, nan]}
+    for name, values in contents.items():
+        pq.write_table(pa.table({"x": values}), tmp_path / f"{name}.parquet")
+    with pytest.raises(SystemExit, match="1"):
+        run("diff --left {out}/a.parquet --right {out}/b.parquet")
+    counts = json.loads(capsys.readouterr().out)
+    assert counts == {"left_rows": 5, "right_rows": 4, "only_left": 2, "only_right": 1}
+    run("diff --left {out}/b.parquet --right {out}/c.parquet")
+
+
 def test_ingest_and_layout_commands(run, spark, tmp_path):
     (tmp_path / "export.csv").write_text(f"{GOOD_LINE}\n" * 5)
     run("convert-csv --input {out}/export.csv --output {out}/a --quarantine {out}/damaged")
@@ -59,7 +72,8 @@ def test_feed_commands(run, spark, tmp_path, capsys):
     run(f"load-late {feed} --output {{out}}/late --name all")
     parts = [spark.read.parquet(str(tmp_path / "late" / name)) for name in ("features", "undated")]
     assert sum(part.count() for part in parts) == 401
-    run(f"correct {feed} --corrections {{data}}/txn_corrections.parquet {params} --output {{out}}/fixed")
+    corrections = "--corrections {data}/txn_corrections.parquet"
+    run(f"correct {feed} {corrections} {params} --output {{out}}/fixed")
     assert AtomicTable(spark, str(tmp_path / "fixed")).read().count() > 401
 
 

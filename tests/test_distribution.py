@@ -42,7 +42,8 @@ def measured(table):
 def assert_exact(distribution, names):
     wanted = [Quantile(name, level) for name in names for level in LEVELS]
     for (name, level, _), value in zip(wanted, distribution.quantiles(wanted), strict=True):
-        assert value == pytest.approx(np.quantile(finite_values(SERIES[name]), level), rel=1e-10, abs=0)
+        expected = np.quantile(finite_values(SERIES[name]), level)
+        assert value == pytest.approx(expected, rel=1e-10, abs=0)
 
 
 def test_exact_quantiles(measured):
@@ -101,7 +102,7 @@ def test_bad_level_is_rejected(measured):
 
 
 def test_input_that_changes_between_passes_is_noticed(spark):
-    clock = spark.range(SIZE).select((F.unix_micros(F.now()) + F.col("id") / SIZE * 1000).alias("x"))
+    clock = spark.range(SIZE).select((F.unix_micros(F.now()) + F.col("id") / 20).alias("x"))
     with pytest.raises(RuntimeError, match="changed between two passes"):
         Distribution.of_columns(clock, ["x"]).quantiles([Quantile("x", 0.5)])
 
@@ -122,6 +123,7 @@ def test_top_ranked_keeps_all_ties_at_the_cut(spark):
 def test_clipping_stops_after_the_last_allowed_step(spark):
     powers = spark.createDataFrame(pa.table({"x": [0.0] * 50 + [10.0**n for n in range(30)]}))
     steps = clipped_moments(powers, "x", max_steps=5).collect()
-    assert [(row.value_count, row.removed_count) for row in steps] == [(80 - n, 1) for n in range(5)]
+    assert [row.value_count for row in steps] == [80, 79, 78, 77, 76]
+    assert [row.removed_count for row in steps] == [1] * 5
     single = clipped_moments(powers.where("x = 10"), "x").collect()
     assert [tuple(row) for row in single] == [(1, 1, 10.0, None, 0)]

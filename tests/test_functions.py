@@ -64,12 +64,13 @@ def test_lower_case_value_keeps_the_plain_name():
 @given(st.lists(st.text("aA_2İiı", max_size=3), unique=True))
 def test_indicator_names_never_clash(values):
     names = indicator_names(values, "cat")
-    assert len({name.lower() for name in names}) == len({name.upper() for name in names}) == len(values)
+    assert len(set(map(str.lower, names))) == len(set(map(str.upper, names))) == len(values)
     assert all(name.startswith(f"cat_{value}") for name, value in zip(names, values, strict=True))
 
 
 def test_indicator_vector_and_position(spark):
-    vectors = evaluate(spark, indicator_vector("x", ["", "a", "b"]), ["", "b", "z", None], "x string")
+    vector = indicator_vector("x", ["", "a", "b"])
+    vectors = evaluate(spark, vector, ["", "b", "z", None], "x string")
     assert vectors == [[1, 0, 0], [0, 0, 1], [0, 0, 0], [0, 0, 0]]
     rows = [(1, 0), (0, 1), (0, 0)]
     assert evaluate(spark, hot_position(["a.a", "b"]), rows, "`a.a` int, b int") == [0, 1, None]
@@ -83,8 +84,8 @@ def test_uniform_draw_is_a_fixed_function_of_seed_and_row(spark):
         row = xxhash.xxh64_intdigest(row_id.to_bytes(8, "little"), seed=42)
         return (xxhash.xxh64_intdigest(stream.to_bytes(8, "little"), seed=row) >> 11) / 2**53
 
-    ids = [0, 1, 2**40]
-    assert evaluate(spark, draws.uniform("x", 42, "amount"), ids, "x bigint") == [*map(expected, ids)]
+    ids, draw = [0, 1, 2**40], draws.uniform("x", 42, "amount")
+    assert evaluate(spark, draw, ids, "x bigint") == [expected(row_id) for row_id in ids]
 
 
 def test_draws_at_both_ends_of_the_unit_interval(spark):
@@ -92,7 +93,8 @@ def test_draws_at_both_ends_of_the_unit_interval(spark):
     assert evaluate(spark, draws.uniform_int(draw, 18, 79), ends) == [18, 79]
     assert evaluate(spark, draws.exponential(draw, 50.0), ends) == [0.0, 1836.84]
     assert evaluate(spark, draws.choice(draw, "abc"), ends) == ["a", "c"]
-    assert evaluate(spark, draws.choice(draw, "abcd", [0, 1, 3, 0]), [*ends, 0.25]) == ["b", "c", "c"]
+    weighted = draws.choice(draw, "abcd", [0, 1, 3, 0])
+    assert evaluate(spark, weighted, [*ends, 0.25]) == ["b", "c", "c"]
 
 
 @pytest.mark.parametrize("weights", [[1], [0, 0], [2, -1]])

@@ -25,7 +25,8 @@ DAYS = ["2025-03-08", "2025-03-09", "2025-03-10"]
 
 def files_by_day(folder) -> dict[str, set[str]]:
     """Spark names files anew in every write, so equal names mean an untouched folder."""
-    return {day.name[-10:]: {f.name for f in day.glob("*.parquet")} for day in Path(folder).glob("*=*")}
+    days = Path(folder).glob("*=*")
+    return {day.name[-10:]: {file.name for file in day.glob("*.parquet")} for day in days}
 
 
 @pytest.fixture
@@ -63,7 +64,8 @@ def test_day_filter_reaches_the_scan(spark, sample_dir):
 
 
 def test_late_load_rebuilds_only_its_dates(spark, feed, tmp_path, monkeypatch):
-    arrivals = [record(20, 5, 1, amount=1e4), record(21, 5, None), record(1, 1, 1, amount=1.0, memo="kept")]
+    redelivered = record(1, 1, 1, amount=1.0, memo="kept")
+    arrivals = [record(20, 5, 1, amount=1e4), record(21, 5, None), redelivered]
     second = frame(spark, "txn_feed", arrivals * 2)
     table, at_once = (TransactionDateTable(spark, str(tmp_path / name)) for name in "ab")
     at_once.load(feed.union(second), "all")
@@ -84,16 +86,21 @@ def test_late_load_rebuilds_only_its_dates(spark, feed, tmp_path, monkeypatch):
 def test_older_correction_in_a_later_load_undoes_nothing(spark, tmp_path):
     feed = frame(spark, "txn_feed", [record(n, received_day=n) for n in range(4)])
     newer = [correction(5, 0, 9, void=True), correction(6, 1, 9, amount=None), correction(7, 8, 9)]
-    older = [correction(9, 0, 8, amount=2.0), correction(4, 1, 9, void=True), correction(8, 8, 8, void=True)]
-    older.append(correction(1, 2, 8, amount=3.0))
+    older = [
+        correction(9, 0, 8, amount=2.0),
+        correction(4, 1, 9, void=True),
+        correction(8, 8, 8, void=True),
+        correction(1, 2, 8, amount=3.0),
+    ]
     table = CorrectedFeatureTable(spark, str(tmp_path), FeatureParams.fit(feed, STABLE))
     table.load_feed(feed)
-    assert table.merge_corrections(frame(spark, "txn_corrections", newer)) == [*DAYS[:2], "2025-03-17"]
+    changed = table.merge_corrections(frame(spark, "txn_corrections", newer))
+    assert changed == [*DAYS[:2], "2025-03-17"]
     assert table.merge_corrections(frame(spark, "txn_corrections", older)) == DAYS[2:]
     assert table.merge_corrections(frame(spark, "txn_corrections", older + newer)) == []
     assert table.load_feed(feed) == []
     rows = sorted(table.read().select("record_id", "correction_id", "amount").collect())
-    assert [tuple(row) for row in rows] == [(1, 6, None), (2, 1, 3.0), (3, None, 10.0), (8, 7, 10.0)]
+    assert rows == [(1, 6, None), (2, 1, 3.0), (3, None, 10.0), (8, 7, 10.0)]
 
 
 def test_summaries_take_days_in_any_order_and_more_than_once(spark, feed, tmp_path):

@@ -41,7 +41,8 @@ def test_feature_weights_are_the_optimum(spark, data_dir):
     if labels.nunique() < 2:
         assert fitted == []
         return
-    expected = ridge_optimum(((rows - rows.mean()) / rows.std()).to_numpy(), labels.to_numpy(), 0.01)
+    standardised = (rows - rows.mean()) / rows.std()
+    expected = ridge_optimum(standardised.to_numpy(), labels.to_numpy(), penalty=0.01)
     assert [row.term for row in fitted] == ["intercept", *rows.columns]
     assert [row.weight for row in fitted] == pytest.approx(expected, abs=0.001)
     assert {row.training_rows for row in fitted} == {len(rows)}

@@ -27,6 +27,7 @@ DEFINITIONS = {
     batch.fitted_params: batch_sql.FITTED_PARAMS,
     batch.feed_features_from_params: batch_sql.FEED_FEATURES_FROM_PARAMS,
     synthetic.generated_shard_sizes: synthetic_sql.GENERATED_SHARD_SIZES,
+    synthetic.reproducibility_check: synthetic_sql.REPRODUCIBILITY_CHECK,
     storage.all_transactions: storage_sql.ALL_TRANSACTIONS,
     storage.replaced_table: storage_sql.HISTORY_ROWS,
     storage.converted_csv: storage_sql.CONVERTED_CSV,
@@ -46,6 +47,7 @@ DEFINITIONS = {
     features.scores_within_user: features_sql.SCORES_WITHIN_USER,
     features.order_features: features_sql.ORDER_FEATURES,
     features.user_history: features_sql.USER_HISTORY,
+    features.user_recent_velocity: features_sql.USER_RECENT_VELOCITY,
     incremental.daily_features: incremental_sql.DAILY_FEATURES,
     incremental.running_amount_stats: incremental_sql.RUNNING_AMOUNT_STATS,
     incremental.features_by_transaction_date: incremental_sql.FEATURES_BY_TRANSACTION_DATE,
@@ -57,6 +59,7 @@ DEFINITIONS = {
     reports.largest_transactions: reports_sql.LARGEST_TRANSACTIONS,
     reports.user_rollup: reports_sql.USER_ROLLUP,
     reports.drift_by_day: reports_sql.DRIFT_BY_DAY,
+    reports.stability_by_week: reports_sql.STABILITY_BY_WEEK,
     reports.fraud_by_flag_and_category: reports_sql.FRAUD_BY_FLAG_AND_CATEGORY,
     reports.fraud_by_decile: reports_sql.FRAUD_BY_DECILE,
     reports.feature_correlations: reports_sql.FEATURE_CORRELATIONS,

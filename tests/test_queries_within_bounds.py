@@ -80,7 +80,7 @@ def test_distinct_counts(spark, data_dir, history):
     rows = statistics.distinct_counts(spark, data_dir).collect()
     assert [row.column_name for row in rows] == history.column_names
     for name, nulls, estimate in rows:
-        known = [value for value in history[name].to_pylist() if value is not None and value == value]
+        known = history[name].to_pandas().dropna().tolist()
         assert nulls == history.num_rows - len(known)
         assert estimate == pytest.approx(len(set(known)), rel=0.05, abs=2 if known else 0)
 
@@ -113,8 +113,9 @@ def test_approx_flags(spark, data_dir, history):
 def test_flag_disagreement(spark, data_dir, history):
     (row,) = reports.flag_disagreement(spark, data_dir).collect()
     amounts = finite_values(history["amount"])
-    assert (row.amount_count, row.null_amount_rows) == (amounts.size, history.num_rows - amounts.size)
-    assert row.exact_threshold == (pytest.approx(np.quantile(amounts, 0.95)) if amounts.size else None)
+    assert row.amount_count == amounts.size == history.num_rows - row.null_amount_rows
+    exact = pytest.approx(np.quantile(amounts, 0.95)) if amounts.size else None
+    assert row.exact_threshold == exact
     assert_within_rank(row.approx_threshold, amounts, 0.95)
     assert row.exact_flagged == sum(amount > row.exact_threshold for amount in amounts)
     assert row.approx_flagged == sum(amount > row.approx_threshold for amount in amounts)
@@ -133,7 +134,8 @@ def test_trailing_thresholds(spark, data_dir, records):
 
 def test_backfill_uses_only_the_past(spark, data_dir, history, records):
     rows = incremental.backfilled_features(spark, data_dir).collect()
-    assert sorted(row[:2] for row in rows) == sorted((r["record_id"], r["batch_date"]) for r in records)
+    expected_keys = sorted((row["record_id"], row["batch_date"]) for row in records)
+    assert sorted(row[:2] for row in rows) == expected_keys
     amount_of = {row["record_id"]: row["amount"] for row in records}
     past = finite_values(history["amount"])
     for day, amounts in sorted(amounts_by_day(records).items()):
@@ -159,7 +161,8 @@ def test_running_threshold(spark, data_dir, records):
 def test_even_shards(spark, data_dir, history):
     written = storage.even_shards(spark, data_dir).toArrow()
     assert_same_table(written.drop_columns("shard_id"), history)
-    assert Counter(written["shard_id"].to_pylist()) == Counter(n % 10 for n in range(history.num_rows))
+    dealt_in_turn = Counter(place % 10 for place in range(history.num_rows))
+    assert Counter(written["shard_id"].to_pylist()) == dealt_in_turn
 
 
 def test_rebalanced_rows(spark, data_dir, history):

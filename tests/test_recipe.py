@@ -22,8 +22,13 @@ from txnmill.recipe import (
 from txnmill.schema import CATEGORIES, TRANSACTION_COLUMNS, SchemaError
 
 # Worked out by hand: the mean is 40, the deviation sqrt(3250) and the exact p95 is 118.
-INPUTS = [(0.0, 0, 0, "food"), (10.0, 1, 1, "travel"), (20.0, 4, 10, "food"), (30.0, 9, 25, "fuel")]
-INPUTS.append((140.0, 69, 7, None))
+INPUTS = [
+    (0.0, 0, 0, "food"),
+    (10.0, 1, 1, "travel"),
+    (20.0, 4, 10, "food"),
+    (30.0, 9, 25, "fuel"),
+    (140.0, 69, 7, None),
+]
 EXPECTED = [
     (0.0, -0.701646, 0.0, 0, 0.0),
     (2.397895, -0.526235, 5.0, 0, 0.5),
@@ -31,7 +36,7 @@ EXPECTED = [
     (3.433987, -0.175412, 3.0, 0, 2.5),
     (4.948760, 1.754116, 2.0, 1, 0.1),
 ]
-PASSED_THROUGH = [name for name in TRANSACTION_COLUMNS if name != "category"]
+LEADING_COLUMNS = [name for name in TRANSACTION_COLUMNS + NUMERIC_FEATURES if name != "category"]
 
 
 @pytest.fixture
@@ -42,7 +47,7 @@ def five_rows(spark):
 
 def test_exact_profile_by_hand(five_rows):
     features = transaction_features(five_rows, EXACT)
-    assert features.columns == [*PASSED_THROUGH, *NUMERIC_FEATURES, "cat_food", "cat_fuel", "cat_travel"]
+    assert features.columns == [*LEADING_COLUMNS, "cat_food", "cat_fuel", "cat_travel"]
     rows = features.orderBy("amount").collect()
     assert [row[11:16] for row in rows] == [pytest.approx(row, abs=1e-6) for row in EXPECTED]
     assert [row[16:] for row in rows] == [(1, 0, 0), (0, 0, 1), (1, 0, 0), (0, 1, 0), (0, 0, 0)]
@@ -50,7 +55,7 @@ def test_exact_profile_by_hand(five_rows):
 
 def test_approx_profile_by_hand(five_rows):
     features = transaction_features(five_rows, APPROX)
-    assert features.columns == [*PASSED_THROUGH, *NUMERIC_FEATURES, *(f"cat_{c}" for c in CATEGORIES)]
+    assert features.columns == [*LEADING_COLUMNS, *(f"cat_{c}" for c in CATEGORIES)]
     rows = features.orderBy("amount").collect()
     assert [row.high_value_flag for row in rows] == [0] * 5
     assert [row[16:] for row in rows[2:]] == [(0, 1, 0, 0, 0), (0,) * 5, (None,) * 5]

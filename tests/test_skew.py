@@ -10,20 +10,23 @@ from tests.compare import assert_same_table, finite_values
 from tests.datasets import START, frame, record
 from tests.plans import partition_sizes, plan_of
 from txnmill.operators.groups import group_stats, with_group_stats
-from txnmill.operators.history import with_past_stats
+from txnmill.operators.history import recent_counts, with_past_stats
 from txnmill.operators.layout import rebalance
+from txnmill.operators.records import unique_records
 from txnmill.plans import joins
 from txnmill.plans.joins import HeavyKeys, broadcast_if_small, fits_broadcast, join_lookup
 from txnmill.plans.offsets import with_offset
 from txnmill.plans.settings import session_settings
 from txnmill.queries import tables
+from txnmill.queries.features import RECENT_PERIODS
+from txnmill.streaming.feed import thin_out_copies
 
 ROWS = 30_000
 
 
 @pytest.fixture
 def skewed(spark):
-    """Key 0 holds a third of the rows. Spark may neither merge partitions nor choose to broadcast."""
+    """Key 0 holds a third of the rows. Spark's own remedies for that are off."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000 + 1).alias("key")
     time = (F.lit("2025-03-08").cast("timestamp_ntz") + F.make_dt_interval(secs="id")).alias("time")
     unhelped = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -42,7 +45,21 @@ def assert_balanced(df):
 def test_heavy_groups_give_the_same_statistics(spark, odd_dir, operator, keys):
     rows = tables.history(spark, odd_dir).select("transaction_id", *keys, "amount")
     assert len(HeavyKeys(rows, keys, max_rows=5)) > 5
-    assert_same_table(operator(rows, keys, "amount", max_group_rows=5), operator(rows, keys, "amount"))
+    split = operator(rows, keys, "amount", max_group_rows=5)
+    assert_same_table(split, operator(rows, keys, "amount"))
+
+
+def test_heavy_users_get_the_same_recent_counts(spark, odd_dir):
+    records = unique_records(tables.feed(spark, odd_dir))
+    arguments = (records, "record_id", "user_id", "txn_ts", RECENT_PERIODS)
+    assert_same_table(recent_counts(*arguments, max_group_rows=20), recent_counts(*arguments))
+
+
+def test_copies_of_a_record_are_thinned_before_they_meet(spark):
+    hot_id = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("record_id")
+    thinned = thin_out_copies(spark.range(0, ROWS, 1, 8).select(hot_id))
+    assert thinned.where("record_id = -1").count() == 8
+    assert thinned.where("record_id >= 0").count() == ROWS * 2 / 3
 
 
 def test_heavy_groups_beyond_the_list_are_still_measured(spark, odd_dir, monkeypatch):
@@ -67,7 +84,7 @@ def test_large_lookup_is_joined_without_a_hot_task(skewed):
 
 
 def test_broadcast_follows_the_measured_size(spark, skewed):
-    texts = spark.range(10).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 1000).alias("text"))
+    texts = spark.range(10).toDF("key").withColumn("text", F.lit("x" * 1000))
     assert fits_broadcast(texts, 20_000)
     assert not fits_broadcast(texts, 5_000)
     assert "Broadcast" in plan_of(skewed.join(broadcast_if_small(texts), "key"))
@@ -96,7 +113,8 @@ def test_past_stats_match_brute_force(spark, max_group_rows):
         | {"amount": rng.choice([None, float("nan"), -3.0, rng.random()])}
         for number in range(300)
     ]
-    result = with_past_stats(frame(spark, "txn_feed", rows), "user_id", "txn_ts", "amount", max_group_rows)
+    feed = frame(spark, "txn_feed", rows)
+    result = with_past_stats(feed, "user_id", "txn_ts", "amount", max_group_rows)
     found = result.select("record_id", "past_count", "past_mean").collect()
     placed = [row for row in rows if row["user_id"] and row["txn_ts"]]
     for (number, count, mean), row in zip(sorted(found, key=lambda r: r[0]), rows, strict=True):

@@ -59,7 +59,9 @@ def test_late_record_never_overwrites_a_newer_one(stream, output):
 
 
 def test_threshold_is_published_after_each_batch(stream, output):
-    published = after_each_delivery(stream, lambda: monitors.track_threshold(stream, output), output)
+    published = after_each_delivery(
+        stream, lambda: monitors.track_threshold(stream, output), output
+    )
     assert published == [[(2, 100.0)], [(2, 100.0)], [(3, 100.0)]]
 
 

@@ -4,7 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,7 +103,8 @@ def test_features_of_generated_data(spark, odd_dir):
 
 
 def test_lookalike_follows_the_source(spark, data_dir):
-    source, table = run_sql(data_dir, HISTORY_ROWS), queries.lookalike_history(spark, data_dir).toArrow()
+    source = run_sql(data_dir, HISTORY_ROWS)
+    table = queries.lookalike_history(spark, data_dir).toArrow()
     assert sorted(table["row_id"].to_pylist()) == list(range(source.num_rows))
     if not source.num_rows:
         return
@@ -128,5 +129,5 @@ def test_lookalike_of_a_varied_column_is_the_same_on_any_layout(spark):
     ]
     assert_same_table(*tables)
     assert tables[0].num_rows == 5000
-    assert_shares(pa.compute.is_null(tables[0]["name"]), {True: 1, False: 2})
+    assert_shares(pc.is_null(tables[0]["name"]), {True: 1, False: 2})
     assert len(set(tables[0]["name"].to_pylist())) > 2000

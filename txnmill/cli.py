@@ -20,6 +20,7 @@ from txnmill.jobs.summaries import AmountSummaries, backfill_features
 from txnmill.operators.records import unique_records
 from txnmill.queries import reports
 from txnmill.recipe import PROFILES, FeatureParams
+from txnmill.reports.difference import table_difference
 from txnmill.sources import synthetic
 from txnmill.sources.csv import read_lines
 from txnmill.sources.files import require_apart
@@ -89,6 +90,15 @@ def _reshard(spark: SparkSession, args: Arguments) -> None:
     write_even_shards(rows, args.output, args.shards, stored=True)
 
 
+def _diff(spark: SparkSession, args: Arguments) -> None:
+    """Compare two folders row by row, and exit with status 1 if they differ."""
+    left, right = (read_shards(spark, path, merge_schema=True) for path in (args.left, args.right))
+    difference = table_difference(left, right).first()
+    print(json.dumps(difference.asDict()))
+    if difference.only_left or difference.only_right:
+        raise SystemExit(1)
+
+
 def _daily(spark: SparkSession, args: Arguments) -> None:
     """Build the feature folders of all missing delivery days, or of the given ones."""
     feed = read_shards(spark, args.feed)
@@ -125,7 +135,8 @@ def _summarise(spark: SparkSession, args: Arguments) -> None:
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Write past deliveries' z-scores and flags from what was known before each day."""
-    backfill_features(read_shards(spark, args.feed), AmountSummaries(spark, args.state), args.output)
+    summaries = AmountSummaries(spark, args.state)
+    backfill_features(read_shards(spark, args.feed), summaries, args.output)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -179,12 +190,14 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--metrics", default="metrics", metavar="FOLDER")
     command.add_argument("--mode", choices=MODES, default="both")
     command.add_argument("--workers", type=int, help="first rebalance the rows for this many")
-    add("fit", _fit, "history", "params").add_argument("--profile", choices=PROFILES, default="exact")
+    command = add("fit", _fit, "history", "params")
+    command.add_argument("--profile", choices=PROFILES, default="exact")
     add("apply", _apply, "feed", "params", "output")
     add("convert-csv", _convert_csv, "input", "output", "quarantine")
     add("validate", _validate, "input", "output", "quarantine")
     add("compact", _compact, "input", "output")
     add("reshard", _reshard, "input", "output").add_argument("--shards", type=int, required=True)
+    add("diff", _diff, "left", "right")
     add("daily", _daily, "feed", "output").add_argument("--day", **day)
     command = add("load-late", _load_late, "feed", "output")
     command.add_argument("--name", required=True, help="name of the load; reuse it to repeat one")

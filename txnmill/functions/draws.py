@@ -39,8 +39,6 @@ def choice(draw: Column, values: Sequence, weights: Sequence[float] | None = Non
     weights = [1.0] * len(values) if weights is None else weights
     if len(weights) != len(values) or min(weights, default=0) < 0 or sum(weights) <= 0:
         raise ValueError("each value needs a non-negative weight, and one must be positive")
-    bounds = list(accumulate(weights))
-    picked = F.lit(values[-1])
-    for value, bound in zip(values[-2::-1], bounds[-2::-1], strict=True):
-        picked = F.when(draw < bound / bounds[-1], value).otherwise(picked)
-    return picked
+    *bounds, total = accumulate(weights)
+    index = sum(((draw >= bound / total).cast("int") for bound in bounds), F.lit(0))
+    return F.get(F.lit(list(values)), index)

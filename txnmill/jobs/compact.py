@@ -30,8 +30,8 @@ class Layout(NamedTuple):
 
 def measure_layout(spark: SparkSession, folder: str) -> Layout:
     """Number and sizes of the files in a written folder."""
-    sizes = file_sizes(spark, folder)
-    files, total, largest = sizes.agg(F.count("*"), F.sum("file_bytes"), F.max("file_bytes")).first()
+    measures = (F.count("*"), F.sum("file_bytes"), F.max("file_bytes"))
+    files, total, largest = file_sizes(spark, folder).agg(*measures).first()
     return Layout(files, total or 0, largest or 0)
 
 
@@ -59,7 +59,8 @@ def compact(
         if layout.is_compact(min_bytes):
             break
         log.info("%s is not compact yet: %s", output_dir, layout)
-        write_file_per_partition(shards.repartition(math.ceil(layout.total_bytes / target)), output_dir)
+        files = math.ceil(layout.total_bytes / target)
+        write_file_per_partition(shards.repartition(files), output_dir)
         layout = measure_layout(spark, output_dir)
     if not layout.is_compact(min_bytes):
         raise RuntimeError(f"{output_dir} holds all rows, but its file sizes are off: {layout}")

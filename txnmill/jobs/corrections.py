@@ -44,4 +44,5 @@ class CorrectedFeatureTable:
 
     def _merge(self, rows: DataFrame) -> list[str]:
         versions = rows.select("record_id", BATCH_DATE, *_VERSION, "is_void", *TRANSACTION_COLUMNS)
-        return self._table.upsert(self._params.transform(versions), "record_id", _VERSION, BATCH_DATE)
+        features = self._params.transform(versions)
+        return self._table.upsert(features, "record_id", _VERSION, partition_by=BATCH_DATE)

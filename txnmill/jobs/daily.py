@@ -32,7 +32,7 @@ def build_days(feed: DataFrame, output_dir: str, days: Sequence[Day]) -> list[st
     records = with_batch_date(unique_records(feed.where(on_days("received_ts", days))))
     with cached(records):
         features = transaction_features_within(records, [BATCH_DATE])
-        replace_partitions(features, output_dir, [BATCH_DATE])
+        replace_partitions(features, output_dir, [BATCH_DATE], gather=len(days) > 1)
         written = distinct_days(records, BATCH_DATE)
     files = Files(feed.sparkSession)
     for day in written:

@@ -69,7 +69,8 @@ def build_features(
     transactions = read_shards(spark, input_dir, merge_schema=True)
     loaded = time.perf_counter()
     params = FeatureParams.fit(transactions, profile)
-    features = params.transform(transactions if workers is None else rebalance(transactions, workers))
+    rows = transactions if workers is None else rebalance(transactions, workers)
+    features = params.transform(rows)
     measured = time.perf_counter()
     write_table(features, output_dir)
     seconds = (loaded - started, measured - loaded, time.perf_counter() - measured)

@@ -31,7 +31,7 @@ def convert_csv(lines: DataFrame, output_dir: str, quarantine_dir: str) -> DataF
 
 
 def split_valid(transactions: DataFrame, output_dir: str, quarantine_dir: str) -> None:
-    """Write each row to exactly one table: valid ones as they are, others with ``failed_columns``."""
+    """Write the valid rows as they are, and all others with their ``failed_columns``."""
     require_schema(transactions, TRANSACTION_SCHEMA)
     _require_separate(transactions, output_dir, quarantine_dir)
     checked = with_failed_columns(transactions, transaction_rules())

@@ -56,8 +56,9 @@ class TransactionDateTable:
 
     def _rebuild(self, days: list[str], schema: StructType) -> None:
         folders = [escape_glob(join(self.records_dir, f"{TXN_DATE}={day}")) for day in days]
-        stored = self.spark.read.schema(schema).option("basePath", self.records_dir).parquet(*folders)
-        with cached(unique_records(stored.drop(_LOAD))) as records:
-            is_late = F.col("received_ts").cast("date") > F.col(TXN_DATE)
-            features = transaction_features_within(records.withColumn("is_late", is_late), [TXN_DATE])
+        reader = self.spark.read.schema(schema).option("basePath", self.records_dir)
+        records = unique_records(reader.parquet(*folders).drop(_LOAD))
+        is_late = F.col("received_ts").cast("date") > F.col(TXN_DATE)
+        with cached(records.withColumn("is_late", is_late)) as marked:
+            features = transaction_features_within(marked, [TXN_DATE])
             replace_partitions(features, self.features_dir, [TXN_DATE])

@@ -98,9 +98,9 @@ def backfill_features(feed: DataFrame, summaries: AmountSummaries, output_dir: s
     features = records.join(scales, BATCH_DATE).select(
         "record_id",
         BATCH_DATE,
-        numeric.zscore("amount", F.col("mean_amount"), F.col("stddev_amount")).alias("amount_zscore"),
+        numeric.zscore("amount", scales.mean_amount, scales.stddev_amount).alias("amount_zscore"),
         "threshold",
-        numeric.exceeds("amount", F.col("threshold")).alias("high_value_flag"),
+        numeric.exceeds("amount", scales.threshold).alias("high_value_flag"),
     )
     replace_partitions(features, output_dir, [BATCH_DATE])
     return read_written(feed.sparkSession, output_dir, features.schema)

@@ -47,7 +47,9 @@ _TERMS_SCHEMA = (
 )
 
 
-def feature_inputs(transactions: DataFrame, params: FeatureParams, keep: Sequence[str]) -> DataFrame:
+def feature_inputs(
+    transactions: DataFrame, params: FeatureParams, keep: Sequence[str]
+) -> DataFrame:
     """The ``keep`` columns and the engineered features, null where they are undefined."""
     features = params.transform(transactions)
     inputs = by_name([*NUMERIC_FEATURES, *params.indicator_columns(features)])
@@ -56,7 +58,9 @@ def feature_inputs(transactions: DataFrame, params: FeatureParams, keep: Sequenc
     return features.select(*keep, *aliased(inputs))
 
 
-def scoring_inputs(transactions: DataFrame, params: FeatureParams, keep: Sequence[str]) -> DataFrame:
+def scoring_inputs(
+    transactions: DataFrame, params: FeatureParams, keep: Sequence[str]
+) -> DataFrame:
     """The ``keep`` columns, the engineered features and the other columns but for ids and label.
 
     Long tails enter through a logarithm. A value that is missing or outside its column's domain
@@ -64,7 +68,7 @@ def scoring_inputs(transactions: DataFrame, params: FeatureParams, keep: Sequenc
     """
     features = params.transform(transactions)
     valid = {name: F.when(rule, F.col(name)) for name, rule in transaction_rules().items()}
-    hour_angle, zscore = valid["hour_of_day"] * (2 * math.pi / 24), F.col("amount_zscore")
+    hour_angle, zscore = valid["hour_of_day"] * (2 * math.pi / 24), finite("amount_zscore")
     inputs = {
         **by_name([*NUMERIC_FEATURES, *params.indicator_columns(features)]),
         "amount_zscore": F.signum(zscore) * F.least(F.abs(zscore), F.lit(_MAX_ZSCORE)),

@@ -83,7 +83,8 @@ class _Histogram:
 
     def cell_at(self, position: int) -> _Cell:
         index = np.searchsorted(self.ends, position, side="right")
-        low, high, size = (self.cells[f][index].item() for f in ("minimum", "maximum", "value_count"))
+        low, high = float(self.cells["minimum"][index]), float(self.cells["maximum"][index])
+        size = int(self.cells["value_count"][index])
         return _Cell(self.series, low, high, int(self.ends[index]) - size, size)
 
     def moments(self) -> Moments:
@@ -97,7 +98,7 @@ class _Histogram:
 
 
 def stack_series(df: DataFrame, columns: Sequence[Column]) -> DataFrame:
-    """One row per input row and column: the column's index as ``series``, and its finite ``value``."""
+    """Per input row and column: the column's index as ``series``, and its finite ``value``."""
     values = F.array(*(source.cast("double") for source in columns))
     stacked = df.select(F.posexplode(values).alias("series", "value"))
     return stacked.withColumn("value", finite("value"))
@@ -137,7 +138,8 @@ class Distribution:
         counted = self._values.groupBy("series", _coarse_cell(value, resolution).alias("cell"))
         counted = counted.agg(F.count("*").alias("rows"), *moment_aggregates(value)).drop("cell")
         self._rows, self._histograms = {}, {}
-        for label, cells in zip(series, _collect_cells(counted, "series", len(series)), strict=True):
+        per_series = _collect_cells(counted, "series", len(series))
+        for label, cells in zip(series, per_series, strict=True):
             self._rows[label] = int(cells["rows"].sum())
             filled = cells["value_count"] > 0
             self._histograms[label] = _Histogram(label, {k: v[filled] for k, v in cells.items()})

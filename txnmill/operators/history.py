@@ -1,5 +1,8 @@
 """What each row's key had done before it: point-in-time counts and averages."""
 
+from collections.abc import Mapping
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,10 +18,11 @@ _TOTALS = ("_rows", "_values", "_sum")
 def with_past_stats(
     df: DataFrame, key: str, time: str, source: str, max_group_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
-    """Add ``past_count`` and ``past_mean`` over the rows with the same key and an earlier time.
+    """Describe each row's past: the rows with the same key and a strictly earlier time.
 
-    Rows of the same instant are not in each other's past. A row without key or time is in nobody's
-    past and gets nulls. The input is read several times, so it should be a stored table.
+    Adds their number as ``past_count``, and the number and mean of their known values as
+    ``past_values`` and ``past_mean``. A row without key or time is in nobody's past and gets nulls.
+    The input is read several times, so it should be a stored table.
     """
     value = finite(source)
     placed = column(key).isNotNull() & column(time).isNotNull()
@@ -30,12 +34,40 @@ def with_past_stats(
         past = past.unionByName(_past_by_instant(heavy.heavy_rows(rows), time, max_group_rows))
     stats = {
         "past_count": F.coalesce("_rows", F.lit(0)),
+        "past_values": F.coalesce("_values", F.lit(0)),
         "past_mean": F.try_divide("_sum", "_values"),
     }
     known = past.withColumns(stats).drop(*_TOTALS)
     return known.unionByName(df.where(~placed), allowMissingColumns=True)
 
 
+def recent_counts(
+    df: DataFrame,
+    row_id: str,
+    key: str,
+    time: str,
+    periods: Mapping[str, timedelta],
+    max_group_rows: int = MAX_GROUP_ROWS,
+) -> DataFrame:
+    """Per row and period, the rows of its key from that long ago up to, but not at, its own time.
+
+    That is the count before the row less the count before the period began. So each row leaves a
+    marker at the start of every period, and one running count serves all rows and markers. A
+    sliding window would instead recount its frame for every row.
+    """
+    starts = [column(time) - F.lit(period) for period in (timedelta(0), *periods.values())]
+    marked = df.select(
+        column(row_id), column(key), F.posexplode(F.array(*starts)).alias("_period", time)
+    ).withColumn("_is_row", F.when(F.col("_period") == 0, 1))
+    counted = with_past_stats(marked, key, time, "_is_row", max_group_rows)
+
+    def before(period: int) -> Column:
+        return F.max(F.when(F.col("_period") == period, F.col("past_values")))
+
+    counts = [(before(0) - before(place)).alias(name) for place, name in enumerate(periods, 1)]
+    return counted.groupBy(column(row_id)).agg(*counts)
+
+
 def _past_by_window(rows: DataFrame, key: str, time: str) -> DataFrame:
     """Replace each row's totals with those of its past, one task per key."""
     earlier = (

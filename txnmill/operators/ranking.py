@@ -26,7 +26,7 @@ def rank_bins(df: DataFrame, columns: NamedColumns, bins: int = 10) -> dict[str,
     """For each column, an expression for ``1 + floor(bins * b / n)``, null for a missing value.
 
     Of the column's ``n`` values, ``b`` are strictly smaller than the row's. Equal values therefore
-    share a bin, and a bin can be empty.
+    share a bin, and a bin can be empty. The expressions apply the same cuts to any other table.
     """
     named = by_name(columns)
     distribution = Distribution.of_columns(df, named)

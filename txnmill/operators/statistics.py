@@ -145,30 +145,33 @@ def clipped_moments(
     mean. It ends after a step that drops at most ``settled_share`` of them. The table is read once:
     the steps work on its distinct values and their counts.
     """
-    value, weight = F.col("value"), F.col("count")
     frequencies = df.select(finite(source).alias("value")).dropna().groupBy("value").count()
     steps = []
     with cached(frequencies) as remaining:
-        size, mean, constant = _weighted_centre(remaining)
-        while size and len(steps) < max_steps:
-            stddev, kept = (0.0 if size > 1 else None), (size, mean, constant)
-            if not constant:
-                m2 = remaining.agg(F.sum(weight * (value - mean) * (value - mean))).first()[0]
-                stddev = (m2 / (size - 1)) ** 0.5
-                remaining = remaining.where(F.abs(value - mean) <= deviations * stddev)
-                kept = _weighted_centre(remaining)
-            removed = size - kept[0]
-            steps.append((len(steps) + 1, size, mean, stddev, removed))
-            if removed <= settled_share * size:
+        before = _weighted_moments(remaining, centre=0.0)
+        while before.value_count and len(steps) < max_steps:
+            reach = deviations * (before.stddev or 0.0)
+            remaining = remaining.where(F.abs(F.col("value") - before.mean) <= reach)
+            after = _weighted_moments(remaining, centre=before.mean)
+            removed = before.value_count - after.value_count
+            steps.append((len(steps) + 1, before.value_count, before.mean, before.stddev, removed))
+            if removed <= settled_share * before.value_count:
                 break
-            size, mean, constant = kept
+            before = after
     schema = "step int, value_count bigint, mean double, stddev double, removed_count bigint"
     return local_table(df.sparkSession, steps, schema)
 
 
-def _weighted_centre(frequencies: DataFrame) -> tuple[int, float | None, bool]:
-    """Number and mean of the counted values, and whether they are all the same."""
-    size, total, low, high = frequencies.agg(
-        F.sum("count"), F.sum(F.col("value") * F.col("count")), F.min("value"), F.max("value")
-    ).first()
-    return size or 0, low if low == high else total / size, low == high
+def _weighted_moments(frequencies: DataFrame, centre: float) -> Moments:
+    """Moments of values with counts, from their distances to a guess at the mean."""
+    value, weight = F.col("value"), F.col("count")
+    distance = value - centre
+    sums = [F.sum(weight), F.sum(weight * distance), F.sum(weight * distance * distance)]
+    count, total, squares, low, high = frequencies.agg(*sums, F.min(value), F.max(value)).first()
+    if low == high:
+        return Moments(count or 0, low, 0.0, low, high)
+    mean, m2 = centre + total / count, squares - total * (total / count)
+    # A guess that is many deviations off costs digits in that subtraction, so measure again.
+    if m2 < squares / 100:
+        return _weighted_moments(frequencies, centre=mean)
+    return Moments(count, mean, m2, low, high)

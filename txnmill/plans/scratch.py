@@ -10,7 +10,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnmill.plans.settings import session_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,7 +52,9 @@ def pin(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for the length of a block. Lost partitions are recomputed from lineage."""
-    df.persist()
+    # Unless it is allowed to, Spark does not fit the number of cached partitions to the data.
+    with session_settings(df.sparkSession, {_ADAPT_CACHED_PLANS: True}):
+        df.persist()
     try:
         yield df
     finally:

@@ -1,5 +1,7 @@
 """The feature operators, one at a time."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from txnmill.operators.features import (
     with_ratios,
     with_zscores,
 )
-from txnmill.operators.history import with_past_stats
+from txnmill.operators.history import recent_counts, with_past_stats
 from txnmill.operators.records import unique_records
 from txnmill.plans.scratch import pin
 from txnmill.queries import tables
@@ -27,6 +29,11 @@ RATIOS = {
     "txn_velocity": Ratio("num_past_txns", "tenure_days"),
     "amount_per_past_average": Ratio("amount", "avg_past_amount"),
 }
+RECENT_PERIODS = {
+    "txns_last_hour": timedelta(hours=1),
+    "txns_last_day": timedelta(days=1),
+    "txns_last_week": timedelta(weeks=1),
+}
 
 
 def _amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,3 +170,12 @@ def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("past_mean").alias("past_avg_amount"),
         "past_velocity",
     )
+
+
+def user_recent_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed record's user's transactions in the hour, day and week before it.
+
+    ``txn_velocity`` is a rate over an account's whole life, in which a sudden burst does not show.
+    """
+    records = unique_records(tables.feed(spark, data_dir).select("record_id", "user_id", "txn_ts"))
+    return recent_counts(pin(records), "record_id", "user_id", "txn_ts", RECENT_PERIODS)

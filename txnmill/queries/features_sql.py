@@ -130,3 +130,16 @@ FROM (
     )
 )
 """
+
+
+def _recent(period: str) -> str:
+    return f"""if(user_id IS NULL OR txn_ts IS NULL, NULL, count(*) OVER (
+        PARTITION BY user_id ORDER BY txn_ts
+        RANGE BETWEEN INTERVAL {period} PRECEDING AND CURRENT ROW EXCLUDE GROUP))"""
+
+
+USER_RECENT_VELOCITY = f"""
+SELECT record_id, {_recent("1 HOUR")} AS txns_last_hour, {_recent("1 DAY")} AS txns_last_day,
+    {_recent("7 DAYS")} AS txns_last_week
+FROM {RECORDS}
+"""

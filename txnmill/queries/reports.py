@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnmill.operators.records import unique_records
 from txnmill.queries import tables
 from txnmill.recipe import Scale
-from txnmill.reports import features, fraud, sources
+from txnmill.reports import drift, features, fraud, sources
 
 
 def repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,12 @@ def user_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, whether the feed still fits the history's scale, threshold and vocabulary."""
     history = tables.history(spark, data_dir)
-    return features.drift_by_day(tables.feed(spark, data_dir), Scale.fit(history), history)
+    return drift.drift_by_day(tables.feed(spark, data_dir), Scale.fit(history), history)
+
+
+def stability_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, how far each feature's distribution has moved from the history's."""
+    return drift.stability_by_week(tables.feed(spark, data_dir), tables.history(spark, data_dir))
 
 
 def fraud_by_flag_and_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,12 @@ from itertools import combinations
 from txnmill.queries.common_sql import (
     AMOUNT,
     AMOUNT_LOG,
+    AMOUNT_PER_TENURE,
     FEATURES,
     HIGH_VALUE,
     RECORDS,
     STANDARD_CATEGORIES,
+    TXN_VELOCITY,
     ZSCORE,
     measured,
     stddev,
@@ -91,6 +93,44 @@ SELECT batch_date, count(*) AS record_count, avg({ZSCORE}) AS mean_zscore,
 FROM {measured(RECORDS)} GROUP BY batch_date
 """
 
+STABILITY_BY_WEEK = union_all(
+    f"""(
+    WITH past AS (SELECT {feature} AS v FROM raw_transactions),
+    cuts AS (
+        SELECT coalesce(list(v), []) AS cuts
+        FROM (
+            SELECT v, row_number() OVER (ORDER BY v) AS place, count(*) OVER () AS n
+            FROM past WHERE v IS NOT NULL
+        )
+        JOIN range(1, 10) AS tenths(tenth) ON place = (tenth * n + 9) // 10
+    ),
+    binned AS (
+        SELECT week_start, if(v IS NULL, 0, 1 + len([cut FOR cut IN cuts IF v > cut])) AS bin
+        FROM (
+            SELECT *, (SELECT cuts FROM cuts) AS cuts
+            FROM (
+                SELECT date_trunc('week', batch_date)::DATE AS week_start, {feature} AS v
+                FROM {RECORDS} UNION ALL SELECT NULL, v FROM past
+            )
+        )
+    ),
+    shares AS (
+        SELECT week_start, count(*) AS n, unnest(range(11)) AS bin, histogram(bin) AS sizes
+        FROM binned GROUP BY week_start
+    ),
+    smoothed AS (SELECT *, (coalesce(sizes[bin], 0) + 0.5) / (n + 5.5) AS share FROM shares)
+    SELECT week.week_start, '{name}' AS feature, week.n AS record_count,
+        sum((week.share - base.share) * ln(week.share / base.share)) AS stability_index
+    FROM smoothed AS week JOIN smoothed AS base USING (bin)
+    WHERE week.week_start IS NOT NULL AND base.week_start IS NULL GROUP BY ALL
+    )"""
+    for name, feature in {
+        "amount_log": AMOUNT_LOG,
+        "amount_per_tenure": AMOUNT_PER_TENURE,
+        "txn_velocity": TXN_VELOCITY,
+    }.items()
+)
+
 FRAUD_BY_FLAG_AND_CATEGORY = f"""
 SELECT CASE WHEN category IS NULL THEN 'missing'
         WHEN category IN {STANDARD_CATEGORIES} THEN category ELSE 'other' END AS category_group,

@@ -24,7 +24,8 @@ EXACT_QUANTILES = union_all(
 )
 
 EXACT_RATIO_QUANTILES = union_all(
-    f"""SELECT {pct} AS pct, count(v) AS value_count, quantile_cont(v, {pct / 100}) AS quantile_value
+    f"""SELECT {pct} AS pct, count(v) AS value_count,
+        quantile_cont(v, {pct / 100}) AS quantile_value
     FROM (SELECT {AMOUNT_PER_TENURE} AS v FROM raw_transactions)"""
     for pct in (50, 95, 99)
 )

@@ -63,4 +63,5 @@ def validated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     split_valid(tables.history(spark, data_dir), valid_dir, quarantine_dir)
     verdict = {"failed_columns": F.lit(""), "is_valid": F.lit(True)}
     valid = spark.read.parquet(valid_dir).withColumns(verdict)
-    return valid.unionByName(spark.read.parquet(quarantine_dir).withColumn("is_valid", F.lit(False)))
+    quarantined = spark.read.parquet(quarantine_dir).withColumn("is_valid", F.lit(False))
+    return valid.unionByName(quarantined)

@@ -15,7 +15,7 @@ WITH trimmed AS (
     SELECT line_id, regexp_replace(line, '\r\z', '') AS body FROM txn_csv_lines
 ), cut AS (
     SELECT *, string_split(body, ',') AS f FROM trimmed
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN body IS NULL OR body = '' OR starts_with(body, 'user_id,') THEN 'skipped'
         WHEN len(f) <> 12 THEN 'field_count'
@@ -27,7 +27,7 @@ WITH trimmed AS (
     FROM cut
 ), kept AS (
     SELECT line_id, status, CASE WHEN status = 'ok' THEN [nullif(x, '') FOR x IN f] END AS v
-    FROM judged
+    FROM checked
 )
 SELECT line_id, status, v[1]::BIGINT AS user_id, v[2]::BIGINT AS transaction_id,
     v[3]::DOUBLE AS amount, v[4] AS category, v[5]::BIGINT AS age, v[6]::BIGINT AS tenure_days,

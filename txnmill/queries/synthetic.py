@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from txnmill.jobs.features import build_features
 from txnmill.jobs.generate import generate_dataset
+from txnmill.operators.layout import union_tables
 from txnmill.plans.scratch import new_folder
 from txnmill.queries import tables
 from txnmill.recipe import APPROX
+from txnmill.reports.difference import table_difference
 from txnmill.sources import synthetic
 from txnmill.sources.files import join
 from txnmill.sources.parquet import shard_id
@@ -63,6 +65,21 @@ def generated_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(build_features(spark, raw, features, APPROX).output_path)
 
 
+def reproducibility_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare a stored data set with its seed's rows in other shards, and with another seed's."""
+    path, rows = new_folder(spark, "reproducibility"), _history_size(spark, data_dir)
+    generate_dataset(spark, path, rows)
+    stored = spark.read.parquet(path)
+    shards = spark.sparkContext.defaultParallelism + synthetic.DEFAULT_SHARDS
+    seeds = {"same_seed": synthetic.DEFAULT_SEED, "other_seed": synthetic.DEFAULT_SEED + 1}
+    return union_tables(
+        table_difference(stored, synthetic.transactions(spark, rows, seed, shards)).select(
+            F.lit(name).alias("rerun"), "*"
+        )
+        for name, seed in seeds.items()
+    )
+
+
 def lookalike_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A test table with the history's mean amount, ranges and shares, and none of its rows."""
     return synthetic.lookalike(tables.history(spark, data_dir))

@@ -9,3 +9,10 @@ FROM (
 )
 WHERE row_count > 0
 """
+
+REPRODUCIBILITY_CHECK = """
+SELECT 'same_seed' AS rerun, count(*) AS left_rows, count(*) AS right_rows,
+    0::BIGINT AS only_left, 0::BIGINT AS only_right
+FROM raw_transactions
+UNION ALL SELECT 'other_seed', count(*), count(*), count(*), count(*) FROM raw_transactions
+"""

@@ -79,7 +79,9 @@ class Scale:
     rank_error: float | None
 
     @classmethod
-    def fit(cls, df: DataFrame, source: ColumnLike = "amount", rank_error: float | None = None) -> Self:
+    def fit(
+        cls, df: DataFrame, source: ColumnLike = "amount", rank_error: float | None = None
+    ) -> Self:
         """Measure the amounts. Only their column is read."""
         name = "amount"
         distribution = Distribution.of_columns(df, {name: source})

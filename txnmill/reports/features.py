@@ -8,7 +8,6 @@ from txnmill.functions.numeric import double, finite
 from txnmill.operators.distribution import Distribution, Quantile
 from txnmill.operators.features import HIGH_VALUE_LEVEL
 from txnmill.operators.ranking import top_ranked
-from txnmill.operators.records import BATCH_DATE, unique_records, with_batch_date
 from txnmill.operators.statistics import column_moments, column_profile
 from txnmill.plans.local import local_table
 from txnmill.recipe import APPROX, Scale, row_features
@@ -62,9 +61,10 @@ def thresholds_by_time_slot(
     distribution = Distribution(values, slots)
     used = [slot for slot in slots if distribution.value_count(slot)]
     found = distribution.quantiles(Quantile(slot, HIGH_VALUE_LEVEL, rank_error) for slot in used)
+    counts = map(distribution.value_count, used)
     return local_table(
         transactions.sparkSession,
-        [(*slot, distribution.value_count(slot), p95) for slot, p95 in zip(used, found, strict=True)],
+        [(*slot, count, p95) for slot, count, p95 in zip(used, counts, found, strict=True)],
         "day_of_week bigint, hour_of_day bigint, amount_count bigint, p95_amount double",
     )
 
@@ -86,37 +86,3 @@ def user_rollup(transactions: DataFrame, scale: Scale) -> DataFrame:
             *shares,
         )
     )
-
-
-def drift_by_day(feed: DataFrame, scale: Scale, known: DataFrame) -> DataFrame:
-    """Per delivery day, how the feed fits the scale and the categories that occur in ``known``.
-
-    Without drift the mean z-score is near 0 and the high-value share near 5%. Records are summed up
-    per day and category before they meet the vocabulary, so a dominant category skews no join.
-    """
-    records = unique_records(feed.select("record_id", "received_ts", "amount", "category"))
-    amount = finite("amount")
-    per_category = (
-        with_batch_date(records)
-        .groupBy(BATCH_DATE, "category")
-        .agg(
-            F.count("*").alias("records"),
-            F.count(amount).alias("amounts"),
-            F.sum(scale.zscore()).alias("zscores"),
-            F.sum(numeric.exceeds(amount, scale.p95_amount)).alias("high_values"),
-        )
-    )
-    vocabulary = known.select("category").distinct().withColumn("seen", F.lit(True))
-    is_unseen = F.col("category").isNotNull() & F.col("seen").isNull()
-    total, amounts = F.sum("records"), F.sum("amounts")
-    return (
-        per_category.join(vocabulary, "category", "left")
-        .groupBy(BATCH_DATE)
-        .agg(
-            total.alias("record_count"),
-            F.try_divide(F.sum("zscores"), amounts).alias("mean_zscore"),
-            F.try_divide(F.sum("high_values"), amounts).alias("high_value_share"),
-            ((total - amounts) / total).alias("null_amount_share"),
-            (F.sum(F.col("records") * is_unseen.cast("int")) / total).alias("unseen_category_share"),
-        )
-    )

@@ -13,18 +13,15 @@ from txnmill.schema import CATEGORIES
 
 def _fraud_counts() -> list[Column]:
     rows, frauds = F.count("*"), F.count_if(F.col("label") == 1)
-    return [rows.alias("row_count"), frauds.alias("fraud_count"), (frauds / rows).alias("fraud_rate")]
+    return aliased({"row_count": rows, "fraud_count": frauds, "fraud_rate": frauds / rows})
 
 
 def rate_by_flag_and_category(transactions: DataFrame, scale: Scale) -> DataFrame:
     """Fraud rate per standard category and high-value flag, and its lift over the overall rate."""
     category = F.col("category")
     group = F.when(category.isNull(), "missing").when(category.isin(*CATEGORIES), category)
-    rates = (
-        transactions.where(has_label())
-        .groupBy(group.otherwise("other").alias("category_group"), scale.flag().alias("high_value_flag"))
-        .agg(*_fraud_counts())
-    )
+    keys = {"category_group": group.otherwise("other"), "high_value_flag": scale.flag()}
+    rates = transactions.where(has_label()).groupBy(*aliased(keys)).agg(*_fraud_counts())
     overall = rates.agg(F.sum("fraud_count") / F.sum("row_count")).scalar()
     return rates.withColumn("lift", F.try_divide("fraud_rate", overall))
 

@@ -17,9 +17,10 @@ def repeated_ids(transactions: DataFrame) -> DataFrame:
     Each of the three aggregations combines rows before its shuffle, so an id that is on a large
     share of the rows is spread by its other columns first.
     """
-    versions = transactions.groupBy(*map(column, transactions.columns)).agg(F.count("*").alias("_n"))
+    whole_row = map(column, transactions.columns)
+    versions = transactions.groupBy(*whole_row).agg(F.count("*").alias("_copies"))
     per_user = versions.groupBy("transaction_id", "user_id").agg(
-        F.sum("_n").alias("row_count"), F.count("*").alias("distinct_rows")
+        F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows")
     )
     per_id = per_user.groupBy("transaction_id").agg(
         F.sum("row_count").alias("row_count"),

@@ -40,11 +40,11 @@ class AtomicTable:
         self.path = str(path)
         self._files = Files(spark)
 
-    def exists(self) -> bool:
-        return self._current() is not None
-
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The current rows, of all partitions or of those with the given values."""
+        """The current rows, of all partitions or of those with the given values.
+
+        The DataFrame stays valid through the next update; the one after that may reuse its slots.
+        """
         commit = self._current()
         if commit is None:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
@@ -68,8 +68,9 @@ class AtomicTable:
     ) -> list[str]:
         """Keep, for each key, the row with the greatest version, whether stored or in ``changes``.
 
-        A stored key stays in its partition. Only partitions in which a row changes are rewritten,
-        and their values are returned. Changes can come in any order and any number of times.
+        Keys are numbers or text, and never null; a stored key stays in its partition. Only the
+        partitions in which a row changes are rewritten, and their values are returned. Changes can
+        come in any order and any number of times.
         """
         commit = self._current()
         with cached(latest_per_key(changes, key, version)) as latest:
@@ -90,9 +91,14 @@ class AtomicTable:
     ) -> DataFrame:
         """The changes that beat the stored row, each in the partition that it belongs to."""
         order = F.struct(*map(column, version))
-        changed_keys = broadcast_if_small(changes.select(column(key)))
-        stored = self.read().join(changed_keys, key, "semi")
-        stored = stored.select(column(key), order.alias("_version"), column(partition_by).alias("_home"))
+        # Where keys rise with time, their range lets Parquet skip the older part of the table.
+        in_range = column(key).between(*changes.agg(F.min(column(key)), F.max(column(key))).first())
+        stored = (
+            self.read()
+            .where(in_range)
+            .join(broadcast_if_small(changes.select(column(key))), key, "semi")
+            .select(column(key), order.alias("_version"), column(partition_by).alias("_home"))
+        )
         return (
             changes.join(stored, key, "left")
             .where(F.col("_version").isNull() | (order > F.col("_version")))
@@ -127,7 +133,8 @@ class AtomicTable:
     ) -> None:
         version = previous.version + 1 if previous else 1
         commit = _Commit(version, schema.toNullable().jsonValue(), partition_by, slots)
-        self._files.publish_json(join(self.path, "_commits", f"{version:012}.json"), commit._asdict())
+        document = join(self.path, "_commits", f"{version:012}.json")
+        self._files.publish_json(document, commit._asdict())
 
 
 def _partition_values(df: DataFrame, partition_by: str) -> list[str]:

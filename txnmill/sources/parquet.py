@@ -1,6 +1,7 @@
 """Parquet folders: shards in, Snappy files out."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,6 @@ from pyspark.sql.types import StructType
 from txnmill.functions.columns import column
 from txnmill.plans.joins import broadcast_if_small
 from txnmill.plans.local import local_table
-from txnmill.plans.offsets import with_offset
 from txnmill.plans.scratch import pin
 from txnmill.sources.files import Files, escape_glob, join
 
@@ -57,7 +57,7 @@ def _replacing_writer(df: DataFrame) -> DataFrameWriter:
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Write the table in place of whatever the folder held, including the debris of a stopped run."""
+    """Write the table in place of whatever the folder held, a stopped run's files included."""
     _replacing_writer(df).parquet(str(path))
 
 
@@ -66,12 +66,13 @@ def write_file_per_partition(df: DataFrame, path: str) -> None:
     _replacing_writer(df).option("maxRecordsPerFile", 0).parquet(str(path))
 
 
-def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, by: Sequence[str], gather: bool = True) -> None:
     """Replace the partition folders for which ``df`` has rows, and leave all others as they are.
 
-    Rebalancing gathers each partition's rows into few files, and splits a large one among tasks.
+    Gathering shuffles each partition's rows into few files, and splits a large one among tasks.
+    Without it, every task writes a file for every partition that it meets.
     """
-    writer = _replacing_writer(df.hint("rebalance", *map(column, by)))
+    writer = _replacing_writer(df.hint("rebalance", *map(column, by)) if gather else df)
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(str(path))
 
 
@@ -88,7 +89,7 @@ def file_sizes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_even_shards(df: DataFrame, path: str, shards: int, stored: bool = False) -> None:
-    """Write ``n`` rows as ``shards`` files of ``n // shards``; the first ``n % shards`` get one more.
+    """Write one file per shard, with equal row counts; any remainder goes to the first shards.
 
     Rows are dealt out by their place in the source files, which a retried task finds unchanged.
     Pass ``stored=True`` for an unfiltered Parquet scan; any other input is stored first.
@@ -97,9 +98,12 @@ def write_even_shards(df: DataFrame, path: str, shards: int, stored: bool = Fals
         raise ValueError("there must be at least one shard")
     source = df if stored else pin(df)
     located = source.withColumns(
-        {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+        {"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
     )
-    starts = with_offset(located.groupBy("_file").count(), ["_file"], "count", "_start").drop("count")
+    # Two numbers per file, which is less than Spark holds already to plan the scan.
+    sizes = dict(sorted(located.groupBy("_file").count().collect()))
+    first_rows = zip(sizes, accumulate(sizes.values(), initial=0), strict=False)
+    starts = local_table(df.sparkSession, first_rows, "_file bigint, _start bigint")
     shard = ((F.col("_start") + F.col("_row")) % shards).cast("int")
     dealt = located.join(broadcast_if_small(starts), "_file").select(
         *map(column, df.columns), shard.alias("_shard")

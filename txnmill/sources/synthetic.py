@@ -28,7 +28,8 @@ AMOUNT_MEANS = {"amount": 50.0, "avg_past_amount": 45.0}
 FLAG_RATES = {"is_international": 0.15, "label": 0.03}
 
 _ROWS_PER_TASK = 4_000_000
-_MIN_LOOKUP_BLOCKS = 1024
+# Up to this many observed values are drawn by an expression, and more by a join.
+_MAX_INLINE_VALUES = 32
 
 
 def row_ids(spark: SparkSession, rows: int, shards: int = DEFAULT_SHARDS) -> DataFrame:
@@ -82,7 +83,7 @@ def lookalike(
 
     ``exponential`` columns keep the mean of their non-negative values, ``integers`` are uniform
     over their non-negative range, and ``observed`` columns keep their values and shares, nulls
-    included. No source row is copied.
+    included. A column with nothing to measure is null. No source row is copied.
     """
     spark = source.sparkSession
     amounts = [F.when(finite(name) >= 0, finite(name)) for name in exponential]
@@ -93,13 +94,12 @@ def lookalike(
         F.array(*(F.array(F.min(count), F.max(count)) for count in counts)),
     ).first()
     rows = source_rows if rows is None else rows
-    if rows and observed and not source_rows:
-        raise ValueError("an empty source has no values to draw from")
 
     laws = {}
     for name, mean in zip(exponential, means, strict=True):
         draw = draws.uniform("row_id", seed, name)
-        laws[name] = double(None) if mean is None else draws.exponential(draw, mean)
+        # The mean's last digits depend on the order of summation, and the rows must not.
+        laws[name] = double(None) if mean is None else draws.exponential(draw, float(f"{mean:.8g}"))
     for name, (low, high) in zip(integers, ranges, strict=True):
         draw = draws.uniform("row_id", seed, name)
         laws[name] = F.lit(None).cast("long") if low is None else draws.uniform_int(draw, low, high)
@@ -107,27 +107,33 @@ def lookalike(
     tasks = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
     table = spark.range(0, rows, 1, tasks).toDF("row_id").withColumns(laws)
     for name in observed:
-        table = _with_observed(table, source, name, max(source_rows, 1), seed)
+        frequencies = source.groupBy(column(name)).agg(F.count("*").alias("_count"))
+        table = _with_observed(table, frequencies, name, draws.uniform("row_id", seed, name))
     return table
 
 
-def _with_observed(
-    table: DataFrame, source: DataFrame, name: str, source_rows: int, seed: int
-) -> DataFrame:
-    """Draw a place among the source's sorted values of a column, and look up the value there.
+def _with_observed(table: DataFrame, frequencies: DataFrame, name: str, draw: Column) -> DataFrame:
+    """Add a column that takes the counted values in proportion to their counts."""
+    first = frequencies.orderBy(column(name)).limit(_MAX_INLINE_VALUES + 1).collect()
+    if len(first) > _MAX_INLINE_VALUES:
+        return _with_looked_up(table, frequencies, name, draw)
+    value = draws.choice(draw, *zip(*first, strict=True)) if first else F.lit(None)
+    return table.withColumn(name, value.cast(frequencies.schema[name].dataType))
+
+
+def _with_looked_up(table: DataFrame, frequencies: DataFrame, name: str, draw: Column) -> DataFrame:
+    """The same for any number of values: draw a place in the sorted column, and see what is there.
 
     Each distinct value covers a span of places. Spans are filed under equal blocks of places, which
-    turns the search into an equi-join. Draws are uniform, so no block is hot, and the number of
-    distinct values has no limit.
+    turns the search into an equi-join. Draws are uniform, so no block is hot.
     """
-    frequencies = source.groupBy(column(name)).agg(F.count("*").alias("_count"))
     spans = with_offset(frequencies, [name], "_count", "_first")
-    width = max(source_rows // max(spans.count(), _MIN_LOOKUP_BLOCKS), 1)
+    values, places = spans.agg(F.count("*"), F.sum("_count")).first()
+    width = places // values
     covered = F.expr(f"sequence(_first div {width}, (_first + _count - 1) div {width})")
     filed = pin(spans.withColumn("_block", F.explode(covered)))
-    place = draws.uniform_int(draws.uniform("row_id", seed, name), 0, source_rows - 1)
     return (
-        table.withColumn("_place", place)
+        table.withColumn("_place", draws.uniform_int(draw, 0, places - 1))
         .withColumn("_block", F.expr(f"_place div {width}"))
         .join(broadcast_if_small(filed), "_block")
         .where((F.col("_place") - F.col("_first")).between(0, F.col("_count") - 1))

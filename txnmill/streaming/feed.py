@@ -3,7 +3,9 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txnmill.operators.records import day_batches, on_days
@@ -14,6 +16,8 @@ from txnmill.sources.files import join
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A cluster that allocates executors on demand may have next to none when a job starts.
+_MIN_CLUSTER_PARTITIONS = 200
 
 
 @dataclass(frozen=True)
@@ -21,8 +25,8 @@ class FeedStream:
     """Where the feed's files land, and where the jobs on it remember their progress.
 
     With an ``interval`` such as ``"1 minute"`` a job keeps running. Without, it works through what
-    has landed and stops; started again, it goes on from there. ``max_batch_bytes`` bounds a batch,
-    and with it what one task can receive when a single record is redelivered very often.
+    has landed and stops; started again, it goes on from there. A backlog is taken in batches of
+    ``max_batch_bytes``, which is the most that a failure makes the job repeat.
     """
 
     spark: SparkSession
@@ -46,20 +50,24 @@ class FeedStream:
     def _state_settings(self) -> dict[str, object]:
         """How state is kept, wherever the session has not chosen.
 
-        A record may be redelivered at any time, so its id stays in the state for good; RocksDB keeps
-        that on disk rather than on the heap. Changelogs make frequent commits cheap, but a job that
-        stops after each delivery would spend its time replaying them.
+        A record may be redelivered at any time, so its id stays in the state for good; RocksDB
+        keeps that on disk rather than on the heap. Changelogs make frequent commits cheap, but a
+        job that stops after each delivery would spend its time replaying them. The number of state
+        partitions is fixed by the first run and never adapted, so it should suit the machines.
         """
+        context = self.spark.sparkContext
+        fewest = 1 if context.master.startswith("local") else _MIN_CLUSTER_PARTITIONS
         defaults = {
+            "spark.sql.shuffle.partitions": max(context.defaultParallelism, fewest),
             f"{_STATE_STORE}.providerClass": _ROCKSDB,
             f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": self.interval is not None,
         }
         return {k: v for k, v in defaults.items() if self.spark.conf.get(k, None) is None}
 
     def append(self, rows: DataFrame, output_dir: str, name: str) -> StreamingQuery:
-        """Append each row exactly once. Read the folder with Spark, which follows its commit log."""
-        writer = rows.writeStream.format("parquet").options(path=str(output_dir), compression="snappy")
-        return self.start(writer, name)
+        """Append each row exactly once. Read the folder with Spark, which heeds its commit log."""
+        writer = rows.writeStream.format("parquet").option("compression", "snappy")
+        return self.start(writer.option("path", str(output_dir)), name)
 
     def publish(self, aggregate: DataFrame, output_dir: str, name: str) -> StreamingQuery:
         """Keep an ``AtomicTable`` equal to a streaming aggregate. Repeating a batch is harmless."""
@@ -71,8 +79,22 @@ class FeedStream:
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each record once, however late it comes again. No watermark, so nothing is dropped as late."""
-    return deliveries.dropDuplicates(["record_id"])
+    """Each record once, however late it comes again. With no watermark, none is dropped as late."""
+    return thin_out_copies(deliveries).dropDuplicates(["record_id"])
+
+
+def thin_out_copies(deliveries: DataFrame) -> DataFrame:
+    """Keep one copy of a record in each Arrow batch of the scan. Only the ids go to Python.
+
+    Unlike an aggregation, ``dropDuplicates`` on a stream combines nothing before its shuffle.
+    Without this step, all copies of an endlessly redelivered record would meet in one task.
+    """
+
+    @F.pandas_udf("boolean")
+    def is_first_in_batch(ids: pd.Series) -> pd.Series:
+        return ~ids.duplicated()
+
+    return deliveries.where(is_first_in_batch.asNondeterministic()("record_id"))
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -53,7 +53,7 @@ def track_hourly_counts(
     """Transactions and high-value transactions per clock hour of ``txn_ts``.
 
     Records without that time, or received more than ``max_delay`` after it, are appended to
-    ``set_aside_dir`` instead. Lateness is judged per record rather than by a watermark, so it does
+    ``set_aside_dir`` instead. Lateness is decided per record rather than by a watermark, so it does
     not depend on the order of arrival, and one wrong clock cannot push others out.
     """
     happened = F.col("txn_ts")
