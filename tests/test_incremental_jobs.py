@@ -73,7 +73,7 @@ def test_late_load_rebuilds_only_its_dates(spark, feed, tmp_path, monkeypatch):
     before = files_by_day(table.features_dir)
 
     with monkeypatch.context() as stopped, pytest.raises(TypeError):
-        stopped.setattr(late, "transaction_features_within", None)
+        stopped.setattr(late, "write_features_by_day", None)
         table.load(second, "second")
     for _ in range(2):
         assert table.load(second, "second") == DAYS[1:2]

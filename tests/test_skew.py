@@ -101,8 +101,13 @@ def test_offsets_run_across_partitions(skewed):
     assert total == ROWS
 
 
-@pytest.mark.parametrize("max_group_rows", [20, 100_000], ids=["heavy", "light"])
-def test_past_stats_match_brute_force(spark, max_group_rows):
+@pytest.mark.parametrize(
+    ("max_group_rows", "small_lookup"),
+    [(100_000, True), (20, True), (8, False)],
+    ids=["light", "heavy", "heavy with too many instants to broadcast"],
+)
+def test_past_stats_match_brute_force(spark, monkeypatch, max_group_rows, small_lookup):
+    monkeypatch.setattr(joins, "fits_broadcast", lambda *_: small_lookup)
     rng = random.Random(5)
     gaps = [timedelta(0), timedelta(microseconds=1), timedelta(seconds=59.5), timedelta(minutes=1)]
     # These include 02:30 and 03:30 on the day that the session's clocks skip from 02:00 to 03:00.

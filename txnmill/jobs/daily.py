@@ -24,16 +24,26 @@ log = logging.getLogger(__name__)
 _FINISHED = "_SUCCESS"
 
 
+def write_features_by_day(deliveries: DataFrame, day: str, output_dir: str) -> list[str]:
+    """Replace the folder of each date in the column ``day`` with that date's features.
+
+    Each record counts once, and each date has its own mean, deviation and exact p95. Returns the
+    dates written.
+    """
+    with cached(unique_records(deliveries)) as records:
+        days = distinct_days(records, day)
+        features = transaction_features_within(records, [day])
+        replace_partitions(features, output_dir, [day], gather=len(days) > 1)
+    return days
+
+
 def build_days(feed: DataFrame, output_dir: str, days: Sequence[Day]) -> list[str]:
     """Write or replace the given days, in one job, and leave all other days alone.
 
     Returns those of the days that had records.
     """
-    records = with_batch_date(unique_records(feed.where(on_days("received_ts", days))))
-    with cached(records):
-        features = transaction_features_within(records, [BATCH_DATE])
-        replace_partitions(features, output_dir, [BATCH_DATE], gather=len(days) > 1)
-        written = distinct_days(records, BATCH_DATE)
+    deliveries = with_batch_date(feed.where(on_days("received_ts", days)))
+    written = write_features_by_day(deliveries, BATCH_DATE, output_dir)
     files = Files(feed.sparkSession)
     for day in written:
         files.touch(join(output_dir, f"{BATCH_DATE}={day}", _FINISHED))

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txnmill.jobs.daily import write_features_by_day
 from txnmill.operators.records import distinct_days, unique_records
-from txnmill.plans.scratch import cached
-from txnmill.recipe import transaction_features_within
 from txnmill.sources.files import escape_glob, join
 from txnmill.sources.parquet import replace_partitions
 
@@ -57,8 +56,6 @@ class TransactionDateTable:
     def _rebuild(self, days: list[str], schema: StructType) -> None:
         folders = [escape_glob(join(self.records_dir, f"{TXN_DATE}={day}")) for day in days]
         reader = self.spark.read.schema(schema).option("basePath", self.records_dir)
-        records = unique_records(reader.parquet(*folders).drop(_LOAD))
         is_late = F.col("received_ts").cast("date") > F.col(TXN_DATE)
-        with cached(records.withColumn("is_late", is_late)) as marked:
-            features = transaction_features_within(marked, [TXN_DATE])
-            replace_partitions(features, self.features_dir, [TXN_DATE])
+        deliveries = reader.parquet(*folders).drop(_LOAD).withColumn("is_late", is_late)
+        write_features_by_day(deliveries, TXN_DATE, self.features_dir)

@@ -69,12 +69,13 @@ class AmountSummaries:
 
     def trailing_thresholds(self, days: int = 7) -> DataFrame:
         """Per day, the approximate p95 of the last ``days`` calendar days, that day included."""
-        period = Window.orderBy(F.unix_date(BATCH_DATE)).rangeBetween(1 - days, 0)
-        return self._days().select(
-            BATCH_DATE,
-            F.sum("value_count").over(period).alias("amount_count"),
-            merged_quantile(HIGH_VALUE_LEVEL, period).alias("p95_amount"),
+        aged = self._days().withColumn("age", F.explode(F.lit(list(range(days)))))
+        periods = aged.groupBy(F.date_add(BATCH_DATE, "age").alias(BATCH_DATE)).agg(
+            F.sum("value_count").alias("amount_count"),
+            merged_quantile(HIGH_VALUE_LEVEL).alias("p95_amount"),
+            (F.min("age") == 0).alias("has_records"),
         )
+        return periods.where("has_records").drop("has_records")
 
     def _days(self) -> DataFrame:
         return read_written(self.spark, self.days_dir, f"{SUMMARY_SCHEMA}, {BATCH_DATE} date")

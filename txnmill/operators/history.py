@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnmill.functions.columns import column, quote
+from txnmill.functions.columns import aliased, column, quote
 from txnmill.functions.numeric import finite
 from txnmill.plans.joins import HEAVY_ID, MAX_GROUP_ROWS, HeavyKeys, join_lookup
 from txnmill.plans.scratch import pin
@@ -31,7 +31,8 @@ def with_past_stats(
     heavy = HeavyKeys(rows, [key], max_group_rows)
     past = _past_by_window(heavy.light_rows(rows), key, time)
     if heavy:
-        past = past.unionByName(_past_by_instant(heavy.heavy_rows(rows), time, max_group_rows))
+        crowded = heavy.heavy_rows(rows).drop(HEAVY_ID)
+        past = past.unionByName(_past_by_instant(crowded, key, time, max_group_rows))
     stats = {
         "past_count": F.coalesce("_rows", F.lit(0)),
         "past_values": F.coalesce("_values", F.lit(0)),
@@ -77,34 +78,23 @@ def _past_by_window(rows: DataFrame, key: str, time: str) -> DataFrame:
     return rows.withColumns({name: F.expr(f"sum({name}) OVER ({earlier})") for name in _TOTALS})
 
 
-def _past_by_instant(rows: DataFrame, time: str, max_group_rows: int) -> DataFrame:
+def _past_by_instant(rows: DataFrame, key: str, time: str, max_group_rows: int) -> DataFrame:
     """The same for heavy keys, with windows whose size depends on the clock and not on the rows.
 
     An instant's past is the earlier instants of its minute plus the key's earlier minutes.
     """
     sums = [F.sum(name).alias(name) for name in _TOTALS]
-    instant = column(time)
-    minute = F.unix_date(instant.cast("date")).cast("long") * 1440
-    minute = (minute + F.hour(instant) * 60 + F.minute(instant)).alias("_minute")
-    instants = rows.groupBy(HEAVY_ID, instant).agg(*sums).select("*", minute)
-    minutes = instants.groupBy(HEAVY_ID, "_minute").agg(*sums)
-    minutes = minutes.select(
-        HEAVY_ID,
-        "_minute",
-        *(_before(name, [HEAVY_ID], F.col("_minute")).alias(f"_start{name}") for name in _TOTALS),
-    )
-    past = instants.join(minutes, [HEAVY_ID, "_minute"]).select(
-        HEAVY_ID,
-        instant,
-        *(
-            (F.col(f"_start{name}") + _before(name, [HEAVY_ID, "_minute"], instant)).alias(name)
-            for name in _TOTALS
-        ),
-    )
-    joined = join_lookup(rows.drop(*_TOTALS), pin(past), [HEAVY_ID, time], max_rows=max_group_rows)
-    return joined.drop(HEAVY_ID)
-
-
-def _before(name: str, keys: list[str], order: Column) -> Column:
+    owner, instant, minute = column(key), column(time), F.col("_minute")
+    minute_of_day = F.hour(instant) * 60 + F.minute(instant)
+    since_epoch = F.unix_date(instant.cast("date")).cast("long") * 1440 + minute_of_day
+    instants = rows.groupBy(owner, instant).agg(*sums).withColumn("_minute", since_epoch)
+    starts = {f"_start{name}": _before(name, [owner], minute) for name in _TOTALS}
+    minutes = instants.groupBy(owner, minute).agg(*sums).select(owner, minute, *aliased(starts))
+    totals = {n: F.col(f"_start{n}") + _before(n, [owner, minute], instant) for n in _TOTALS}
+    past = instants.join(minutes, [key, "_minute"]).select(owner, instant, *aliased(totals))
+    return join_lookup(rows.drop(*_TOTALS), pin(past), [key, time], max_rows=max_group_rows)
+
+
+def _before(name: str, keys: list[Column], order: Column) -> Column:
     earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(name).over(earlier), F.lit(0))

@@ -37,11 +37,11 @@ def summarise(df: DataFrame, source: ColumnLike, by: Sequence[str] = ()) -> Data
     return few_partials(df).groupBy(*map(column, by)).agg(*moment_aggregates(value), sketch)
 
 
-def merged_quantile(level: float, frame: WindowSpec) -> Column:
-    """Approximate quantile of the values behind the summaries in a window frame."""
-    merged = F.kll_merge_agg_double("sketch", SKETCH_SIZE).over(frame)
-    has_values = F.sum("value_count").over(frame) > 0
-    return F.when(has_values, F.kll_sketch_get_quantile_double(merged, F.lit(level)))
+def merged_quantile(level: float, window: WindowSpec | None = None) -> Column:
+    """Aggregate of summaries: an approximate quantile of all the values behind them."""
+    parts = [F.sum("value_count"), F.kll_merge_agg_double("sketch", SKETCH_SIZE)]
+    count, merged = parts if window is None else (part.over(window) for part in parts)
+    return F.when(count > 0, F.kll_sketch_get_quantile_double(merged, F.lit(level)))
 
 
 def with_running_moments(summaries: DataFrame, order: str) -> DataFrame:
