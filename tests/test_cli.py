@@ -58,14 +58,13 @@ def test_feed_commands(run, spark, tmp_path, capsys):
     params = "--params {out}/params"
     run(f"fit {history} {params} --profile stable")
     run(f"apply {feed} {params} --output {{out}}/applied")
-    run(f"stream {feed} {params} --state {{out}}/progress --output {{out}}/streamed")
     run(f"daily {feed} --output {{out}}/daily --day 2025-03-09")
     run(f"daily {feed} --output {{out}}/daily")
     run(f"summarise {history} {feed} --state {{out}}/summaries")
     run(f"backfill {feed} --state {{out}}/summaries --output {{out}}/backfilled")
     run(f"train {history} --model {{out}}/model")
     run(f"score {feed} --model {{out}}/model --output {{out}}/scores")
-    for name in ("applied", "streamed", "daily", "backfilled", "scores"):
+    for name in ("applied", "daily", "backfilled", "scores"):
         assert spark.read.parquet(str(tmp_path / name)).count() == 401
     assert "2025-04-07" in capsys.readouterr().out
 
@@ -77,6 +76,26 @@ def test_feed_commands(run, spark, tmp_path, capsys):
     assert AtomicTable(spark, str(tmp_path / "fixed")).read().count() > 401
 
 
+def test_all_stream_jobs_run_side_by_side(run, spark, tmp_path):
+    published = ("latest-users", "category-stats", "threshold", "new-categories", "hourly")
+    jobs = " ".join(f"--job {name}" for name in ("features", *published))
+    folders = "--feed {data}/txn_feed.parquet --params {out}/p --state {out}/s --output {out}/live"
+    run("fit --history {data}/raw_transactions.parquet --params {out}/p")
+    run(f"stream {folders} {jobs}")
+    live = tmp_path / "live"
+    tables = {name: AtomicTable(spark, str(live / name)).read().collect() for name in published}
+    set_aside = spark.read.parquet(str(live / "set-aside")).count()
+    assert spark.read.parquet(str(live / "features")).count() == 401
+    assert sum(row.record_count for row in tables["category-stats"]) == 401
+    assert sum(row.txn_count for row in tables["hourly"]) + set_aside == 401
+    assert {row.category for row in tables["new-categories"]} == {"Crypto", "crypto", "crypto "}
+
+
+def test_ablation_is_shown(run, flat_dir, capsys):
+    run(f"ablate --history {flat_dir}/raw_transactions.parquet --feed {flat_dir}/txn_feed.parquet")
+    assert "all_engineered" in capsys.readouterr().out
+
+
 def test_report_is_shown_or_written(run, spark, tmp_path, capsys):
     run("report heavy_users --data {data}")
     assert "skew_factor" in capsys.readouterr().out

@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -17,15 +18,18 @@ from txnmill.jobs.generate import generate_dataset
 from txnmill.jobs.ingest import convert_csv, split_valid
 from txnmill.jobs.late import TransactionDateTable
 from txnmill.jobs.summaries import AmountSummaries, backfill_features
+from txnmill.models.ablation import feature_ablation
 from txnmill.operators.records import unique_records
+from txnmill.plans.local import local_table
 from txnmill.queries import reports
 from txnmill.recipe import PROFILES, FeatureParams
 from txnmill.reports.difference import table_difference
 from txnmill.sources import synthetic
 from txnmill.sources.csv import read_lines
-from txnmill.sources.files import require_apart
+from txnmill.sources.files import join, require_apart
 from txnmill.sources.parquet import read_shards, write_even_shards, write_table
-from txnmill.streaming import features as stream_features
+from txnmill.streaming import monitors
+from txnmill.streaming.features import append_features, keep_latest_user_features
 from txnmill.streaming.feed import FeedStream, await_all
 
 Arguments = argparse.Namespace
@@ -41,6 +45,15 @@ _SESSION_DEFAULTS = {
 _READ = ("input", "history", "feed", "corrections", "data")
 _WRITTEN = ("output", "quarantine", "params", "model", "state")
 
+_STREAM_JOBS = (
+    "features",
+    "latest-users",
+    "category-stats",
+    "threshold",
+    "new-categories",
+    "hourly",
+)
+
 _REPORTS = {
     name: function
     for name, function in inspect.getmembers(reports, inspect.isfunction)
@@ -140,10 +153,25 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
-    """Append the features of records as their files land in a folder."""
+    """Run streaming jobs on files as they land, each into its own subfolder of the output."""
     stream = FeedStream(spark, args.feed, args.state, args.interval)
     params = FeatureParams.load(spark, args.params)
-    await_all(stream_features.append_features(stream, params, args.output))
+    known = local_table(spark, zip(params.categories), "category string")
+    starters = {
+        "features": partial(append_features, stream, params),
+        "latest-users": partial(keep_latest_user_features, stream),
+        "category-stats": partial(monitors.track_category_stats, stream),
+        "threshold": partial(monitors.track_threshold, stream),
+        "new-categories": partial(monitors.track_new_categories, stream, known),
+        "hourly": partial(
+            monitors.track_hourly_counts,
+            stream,
+            params.scale,
+            set_aside_dir=join(args.output, "set-aside"),
+        ),
+    }
+    jobs = dict.fromkeys(args.job or ["features"])
+    await_all([query for job in jobs for query in starters[job](join(args.output, job))])
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
@@ -156,6 +184,12 @@ def _score(spark: SparkSession, args: Arguments) -> None:
     fraud.score_feed(read_shards(spark, args.feed), args.model, args.output)
 
 
+def _ablate(spark: SparkSession, args: Arguments) -> None:
+    """Show what the scoring model loses on the feed without each feature."""
+    later = unique_records(read_shards(spark, args.feed))
+    feature_ablation(read_shards(spark, args.history), later).show()
+
+
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Show the first rows of a report on a data folder, or write all of it."""
     report = _REPORTS[args.name](spark, args.data)
@@ -205,9 +239,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("summarise", _summarise, "state", optional=["history", "feed"]).add_argument("--day", **day)
     add("backfill", _backfill, "feed", "state", "output")
     command = add("stream", _stream, "feed", "params", "state", "output")
+    command.add_argument("--job", action="append", choices=_STREAM_JOBS, help="default: features")
     command.add_argument("--interval", help="keep running, with a batch every '1 minute' or so")
     add("train", _train, "history", "model")
     add("score", _score, "feed", "model", "output")
+    add("ablate", _ablate, "history", "feed")
     add("report", _report, "data", optional=["output"]).add_argument("name", choices=_REPORTS)
     return parser
 

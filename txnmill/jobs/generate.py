@@ -19,8 +19,8 @@ def generate_dataset(
 ) -> None:
     """Replace ``output_dir`` with one file per non-empty shard.
 
-    Each shard is one task, so choose the shard count with the size: about five million rows make a
-    file of 128 MB.
+    Each shard is one task, so choose the shard count with the size: about seven million rows make a
+    file of 128 MiB.
     """
     write_file_per_partition(transactions(spark, rows, seed, shards), output_dir)
     log.info("generated %d rows with seed %d in %d shards at %s", rows, seed, shards, output_dir)

@@ -64,7 +64,12 @@ class AtomicTable:
         self._publish(commit, df.schema, None, {_WHOLE_TABLE: slot})
 
     def upsert(
-        self, changes: DataFrame, key: str, version: Sequence[str], partition_by: str
+        self,
+        changes: DataFrame,
+        key: str,
+        version: Sequence[str],
+        partition_by: str,
+        key_decides_partition: bool = False,
     ) -> list[str]:
         """Keep, for each key, the row with the greatest version, whether stored or in ``changes``.
 
@@ -76,45 +81,31 @@ class AtomicTable:
         with cached(latest_per_key(changes, key, version)) as latest:
             if commit is None:
                 touched = _partition_values(latest, partition_by)
-                self._rewrite(None, latest, partition_by, touched)
-                return touched
-            with cached(self._newer(latest, key, version, partition_by)) as newer:
+                return self._rewrite(None, latest, partition_by, touched)
+            if key_decides_partition:
+                candidates = self.read(_partition_values(latest, partition_by))
+            else:
+                # Where keys rise with time, their range lets Parquet skip most of the table.
+                first, last = latest.agg(F.min(column(key)), F.max(column(key))).first()
+                candidates = self.read().where(column(key).between(first, last))
+            with cached(_newer(latest, candidates, key, version, partition_by)) as newer:
                 touched = _partition_values(newer, partition_by)
-                if touched:
-                    replaced = broadcast_if_small(newer.select(column(key)))
-                    kept = self.read(touched).join(replaced, key, "anti")
-                    self._rewrite(commit, kept.unionByName(newer), partition_by, touched)
-                return touched
-
-    def _newer(
-        self, changes: DataFrame, key: str, version: Sequence[str], partition_by: str
-    ) -> DataFrame:
-        """The changes that beat the stored row, each in the partition that it belongs to."""
-        order = F.struct(*map(column, version))
-        # Where keys rise with time, their range lets Parquet skip the older part of the table.
-        in_range = column(key).between(*changes.agg(F.min(column(key)), F.max(column(key))).first())
-        stored = (
-            self.read()
-            .where(in_range)
-            .join(broadcast_if_small(changes.select(column(key))), key, "semi")
-            .select(column(key), order.alias("_version"), column(partition_by).alias("_home"))
-        )
-        return (
-            changes.join(stored, key, "left")
-            .where(F.col("_version").isNull() | (order > F.col("_version")))
-            .withColumn(partition_by, F.coalesce("_home", column(partition_by)))
-            .select(*map(column, changes.columns))
-        )
+                if not touched:
+                    return []
+                replaced = broadcast_if_small(newer.select(column(key)))
+                kept = self.read(touched).join(replaced, key, "anti")
+                return self._rewrite(commit, kept.unionByName(newer), partition_by, touched)
 
     def _rewrite(
         self, commit: _Commit | None, rows: DataFrame, partition_by: str, touched: list[str]
-    ) -> None:
+    ) -> list[str]:
         slots = dict(commit.slots) if commit else {}
         slots.update({value: 1 - slots.get(value, 1) for value in touched})
         second = [value for value in touched if slots[value] == 1]
         slot = column(partition_by).cast("string").isin(second).cast("int")
         replace_partitions(rows.withColumn(_SLOT, slot), self.path, [partition_by, _SLOT])
         self._publish(commit, rows.schema, partition_by, slots)
+        return touched
 
     def _folder(self, partition_by: str | None, value: str, slot: int) -> str:
         partition = [f"{partition_by}={value}"] if partition_by else []
@@ -137,6 +128,22 @@ class AtomicTable:
         self._files.publish_json(document, commit._asdict())
 
 
+def _newer(
+    changes: DataFrame, stored: DataFrame, key: str, version: Sequence[str], partition_by: str
+) -> DataFrame:
+    """The changes that beat the stored row, each in the partition that it belongs to."""
+    order = F.struct(*map(column, version))
+    rivals = stored.join(broadcast_if_small(changes.select(column(key))), key, "semi").select(
+        column(key), order.alias("_version"), column(partition_by).alias("_home")
+    )
+    return (
+        changes.join(rivals, key, "left")
+        .where(F.col("_version").isNull() | (order > F.col("_version")))
+        .withColumn(partition_by, F.coalesce("_home", column(partition_by)))
+        .select(*map(column, changes.columns))
+    )
+
+
 def _partition_values(df: DataFrame, partition_by: str) -> list[str]:
     """The values as they appear in folder names. There is one folder each, so they are few."""
     values = [row[0] for row in df.select(column(partition_by).cast("string")).distinct().collect()]

@@ -26,8 +26,8 @@ def keep_latest_user_features(
     """Keep an ``AtomicTable`` with the features of each user's most recent transaction.
 
     The latest ``txn_ts`` wins, then the highest ``record_id``. That rule alone makes late records,
-    redeliveries and repeated batches harmless, so the stream needs no state. A batch rewrites only
-    the buckets in which a user changed; keep ``buckets`` the same for the life of the table.
+    redeliveries and repeated batches harmless, so the stream needs no state. A batch reads and
+    rewrites only its users' buckets, so a large table wants many. Their number must never change.
     """
     candidates = (
         stream.deliveries()
@@ -38,6 +38,7 @@ def keep_latest_user_features(
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         table = AtomicTable(batch.sparkSession, output_dir)
-        table.upsert(batch, "user_id", ["txn_ts", "record_id"], USER_BUCKET)
+        version = ["txn_ts", "record_id"]
+        table.upsert(batch, "user_id", version, USER_BUCKET, key_decides_partition=True)
 
     return [stream.start(candidates.writeStream.foreachBatch(upsert), "latest_user_features")]
