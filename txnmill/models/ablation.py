@@ -15,16 +15,13 @@ from txnmill.models.evaluation import compare_models, log_loss
 from txnmill.models.fraud import labelled_inputs, scoring_params
 from txnmill.models.logistic import LogisticModel, TrainingSet
 from txnmill.plans.local import local_table
+from txnmill.plans.scratch import pin
 from txnmill.recipe import CATEGORY_PREFIX, NUMERIC_FEATURES
 
 PENALTIES = (0.0001, 0.001, 0.01)
 NOTHING = "nothing"
 
 _VALIDATION_SHARE = 0.2
-_RESULT_SCHEMA = (
-    "removed string, penalty double, training_rows bigint, test_rows bigint, auc double, "
-    "auc_drop double, log_loss double, log_loss_increase double, log_loss_increase_stderr double"
-)
 
 
 def _fit_each(
@@ -79,13 +76,14 @@ def feature_ablation(
         models = _fit_each(spark, partial(training.fit, penalty), removals.values(), parallelism)
     log_odds = dict(zip(removals, (model.log_odds() for model in models), strict=True))
     with labelled_inputs(later, params) as test_rows:
-        quality = {row.model: row for row in compare_models(test_rows, log_odds, NOTHING).collect()}
-
-    results = []
-    for removed in removals:
-        measured = (0, None, None, None, None, None)
-        if removed in quality:
-            _, size, auc, *losses = quality[removed]
-            measured = (size, auc, None if auc is None else quality[NOTHING].auc - auc, *losses)
-        results.append((removed, penalty, training.size, *measured))
-    return local_table(spark, results, _RESULT_SCHEMA)
+        compared = compare_models(test_rows, log_odds, baseline=NOTHING)
+        quality = pin(compared.withColumnRenamed("model", "removed"))
+
+    variants = local_table(
+        spark,
+        [(removed, penalty, training.size) for removed in removals],
+        "removed string, penalty double, training_rows bigint",
+    )
+    full_auc = quality.where(F.col("removed") == NOTHING).select("auc").scalar()
+    quality = quality.withColumn("auc_drop", full_auc - F.col("auc"))
+    return variants.join(quality, "removed", "left").fillna({"test_rows": 0})

@@ -11,7 +11,7 @@ one sketch per input partition there and runs outside generated code.
 """
 
 import math
-from collections.abc import Hashable, Iterable, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple, Self
 
@@ -55,6 +55,20 @@ class Rank(NamedTuple):
     slack: int = 0
 
 
+class _Place(NamedTuple):
+    """The two ranks that a quantile lies between, and how far it is from the first."""
+
+    below: Rank
+    above: Rank
+    fraction: float
+
+    def interpolate(self, values: Mapping[Rank, float]) -> float:
+        low, high = values[self.below], values[self.above]
+        if math.isinf(high - low):
+            return low * (1 - self.fraction) + high * self.fraction
+        return low + (high - low) * self.fraction
+
+
 class _Cell(NamedTuple):
     """``size`` values from ``low`` to ``high``, which follow ``start`` smaller ones."""
 
@@ -82,12 +96,14 @@ class _Histogram:
         self.ends = start + np.cumsum(cells["value_count"])
 
     def cell_at(self, position: int) -> _Cell:
+        """The cell that holds a zero-based place in the whole series."""
         index = np.searchsorted(self.ends, position, side="right")
         low, high = float(self.cells["minimum"][index]), float(self.cells["maximum"][index])
         size = int(self.cells["value_count"][index])
         return _Cell(self.series, low, high, int(self.ends[index]) - size, size)
 
     def moments(self) -> Moments:
+        """The cells' moments pooled: their own spread, plus that of their means."""
         sizes, means = self.cells["value_count"], self.cells["mean"]
         if not sizes.size:
             return Moments()
@@ -126,20 +142,20 @@ class Distribution:
     """The distributions of several series of numbers, measured together.
 
     Creating it scans the input once; asking for quantiles may scan it again, so the input must give
-    the same rows every time. Null, NaN and infinite values are counted as missing.
+    the same rows every time. Null, NaN and infinite values in a column count as missing.
     """
 
-    def __init__(self, values: DataFrame, series: Sequence[Hashable]):
-        """``values`` has a ``series`` that indexes ``series`` and a ``value``, finite or null."""
+    def __init__(self, values: DataFrame, labels: Sequence[Hashable]):
+        """Measure rows of ``value``, finite or null, and ``series``, an index into the labels."""
         value = F.col("value")
         self._values = values.select(F.col("series").cast("int"), value)
-        self._index = {label: index for index, label in enumerate(series)}
-        resolution = self._resolution(len(series), _MAX_COARSE_CELLS)
+        self._index = {label: index for index, label in enumerate(labels)}
+        resolution = self._resolution(len(labels), _MAX_COARSE_CELLS)
         counted = self._values.groupBy("series", _coarse_cell(value, resolution).alias("cell"))
         counted = counted.agg(F.count("*").alias("rows"), *moment_aggregates(value)).drop("cell")
         self._rows, self._histograms = {}, {}
-        per_series = _collect_cells(counted, "series", len(series))
-        for label, cells in zip(series, per_series, strict=True):
+        per_series = _collect_cells(counted, "series", len(labels))
+        for label, cells in zip(labels, per_series, strict=True):
             self._rows[label] = int(cells["rows"].sum())
             filled = cells["value_count"] > 0
             self._histograms[label] = _Histogram(label, {k: v[filled] for k, v in cells.items()})
@@ -162,9 +178,9 @@ class Distribution:
 
     def quantiles(self, wanted: Iterable[Quantile]) -> list[float | None]:
         """The quantiles in the order asked for, None for a series without values."""
-        plans = [self._ranks_around(quantile) for quantile in wanted]
-        found = self.values_at(rank for plan in plans if plan for rank in plan[:2])
-        return [plan and _interpolate(found[plan[0]], found[plan[1]], plan[2]) for plan in plans]
+        places = [self._place_of(quantile) for quantile in wanted]
+        found = self.values_at(rank for p in places if p for rank in (p.below, p.above))
+        return [place.interpolate(found) if place else None for place in places]
 
     def values_at(self, ranks: Iterable[Rank]) -> dict[Rank, float]:
         """The values at places in the sorted series. All ranks share the same passes."""
@@ -177,8 +193,7 @@ class Distribution:
             cells = {rank: finer[cell].cell_at(rank.position) for rank, cell in unsettled.items()}
         return found
 
-    def _ranks_around(self, quantile: Quantile) -> tuple[Rank, Rank, float] | None:
-        """The two ranks that a quantile lies between, and how far it is from the first."""
+    def _place_of(self, quantile: Quantile) -> _Place | None:
         if not 0 <= quantile.level <= 1 or (quantile.rank_error or 0) < 0:
             raise ValueError(f"level must be from 0 to 1 and rank error not negative: {quantile}")
         count = self.value_count(quantile.series)
@@ -188,10 +203,10 @@ class Distribution:
         if quantile.rank_error is not None:
             position = max(math.ceil(level * count) - 1, 0)
             rank = Rank(quantile.series, position, math.floor(quantile.rank_error * count))
-            return rank, rank, 0.0
+            return _Place(rank, rank, 0.0)
         place = level * (count - 1)
         below, above = (Rank(quantile.series, side(place)) for side in (math.floor, math.ceil))
-        return below, above, float(place % 1)
+        return _Place(below, above, float(place % 1))
 
     def _split(self, cells: Sequence[_Cell]) -> dict[_Cell, _Histogram]:
         """Count the values of each cell into finer cells of equal width, in one pass."""
@@ -220,8 +235,3 @@ class Distribution:
     @staticmethod
     def _resolution(histograms: int, most: int) -> int:
         return max(_MIN_CELLS, min(most, CELL_BUDGET // max(histograms, 1)))
-
-
-def _interpolate(low: float, high: float, fraction: float) -> float:
-    gap = high - low
-    return low + gap * fraction if math.isfinite(gap) else low * (1 - fraction) + high * fraction

@@ -16,8 +16,14 @@ from txnmill.operators.distribution import Distribution, Quantile
 from txnmill.plans.joins import HEAVY_ID, MAX_GROUP_ROWS, HeavyKeys
 from txnmill.plans.local import local_table
 
-GROUP_COLUMNS = ("group_rows", "group_values", "group_mean", "group_stddev", "group_quantile")
-_GROUP_TYPES = ("bigint", "bigint", "double", "double", "double")
+# What is measured of each group: its rows, its known values, and their statistics.
+GROUP_COLUMNS = {
+    "group_rows": "bigint",
+    "group_values": "bigint",
+    "group_mean": "double",
+    "group_stddev": "double",
+    "group_quantile": "double",
+}
 
 
 def _light_stats(value: Column, level: float, window: WindowSpec | None = None) -> list[Column]:
@@ -38,7 +44,7 @@ def _heavy_stats(df: DataFrame, heavy: HeavyKeys, value: Column, level: float) -
         moments = distribution.moments(group)
         counts = (distribution.row_count(group), moments.value_count)
         rows.append((group, *counts, moments.mean, moments.stddev, quantile))
-    fields = ", ".join(map(" ".join, zip(GROUP_COLUMNS, _GROUP_TYPES, strict=True)))
+    fields = ", ".join(f"{name} {kind}" for name, kind in GROUP_COLUMNS.items())
     return local_table(df.sparkSession, rows, f"{HEAVY_ID} int, {fields}")
 
 

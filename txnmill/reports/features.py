@@ -1,5 +1,7 @@
 """Whether the features are sound, and where one scale for all rows stops fitting."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,13 +10,12 @@ from txnmill.functions.numeric import double, finite
 from txnmill.operators.distribution import Distribution, Quantile
 from txnmill.operators.features import HIGH_VALUE_LEVEL
 from txnmill.operators.ranking import top_ranked
+from txnmill.operators.sketches import few_partials
 from txnmill.operators.statistics import column_moments, column_profile
-from txnmill.plans.local import local_table
+from txnmill.operators.validation import transaction_rules
 from txnmill.recipe import APPROX, Scale, row_features
 from txnmill.schema import CATEGORIES
 
-DAYS_PER_WEEK, HOURS_PER_DAY = 7, 24
-
 
 def feature_audit(transactions: DataFrame) -> DataFrame:
     """Missing values, range, deviation and skewness of the amount and each continuous feature."""
@@ -51,21 +52,17 @@ def flag_disagreement(transactions: DataFrame, rank_error: float = APPROX.rank_e
 def thresholds_by_time_slot(
     transactions: DataFrame, rank_error: float = APPROX.rank_error
 ) -> DataFrame:
-    """The approximate p95 of the amounts in each hour of the week. Invalid slots are left out."""
-    day, hour = F.col("day_of_week"), F.col("hour_of_day")
-    is_valid = day.between(0, DAYS_PER_WEEK - 1) & hour.between(0, HOURS_PER_DAY - 1)
-    values = transactions.where(is_valid).select(
-        (day * HOURS_PER_DAY + hour).alias("series"), finite("amount").alias("value")
-    )
-    slots = [divmod(index, HOURS_PER_DAY) for index in range(DAYS_PER_WEEK * HOURS_PER_DAY)]
-    distribution = Distribution(values, slots)
-    used = [slot for slot in slots if distribution.value_count(slot)]
-    found = distribution.quantiles(Quantile(slot, HIGH_VALUE_LEVEL, rank_error) for slot in used)
-    counts = map(distribution.value_count, used)
-    return local_table(
-        transactions.sparkSession,
-        [(*slot, count, p95) for slot, count, p95 in zip(used, counts, found, strict=True)],
-        "day_of_week bigint, hour_of_day bigint, amount_count bigint, p95_amount double",
+    """The approximate p95 of the amounts in each hour of the week. Invalid slots are left out.
+
+    Each task sends one sketch per slot, so a busy slot costs no more to shuffle than a quiet one.
+    """
+    rules, amount = transaction_rules(), finite("amount")
+    usable = transactions.where(rules["day_of_week"] & rules["hour_of_day"] & amount.isNotNull())
+    p95 = F.percentile_approx(amount, HIGH_VALUE_LEVEL, math.ceil(2 / rank_error))
+    return (
+        few_partials(usable.select("day_of_week", "hour_of_day", "amount"))
+        .groupBy("day_of_week", "hour_of_day")
+        .agg(F.count("*").alias("amount_count"), p95.alias("p95_amount"))
     )
 
 
