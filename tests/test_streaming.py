@@ -1,5 +1,8 @@
 """Streams under redelivery, disorder and failure."""
 
+import os
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -51,6 +54,18 @@ def test_features_are_appended_once_per_record(spark, stream, output):
     assert_same_table(spark.read.parquet(output), params.transform(records))
 
 
+def test_file_that_lands_with_an_old_date_is_not_skipped(stream, output):
+    deliver(stream, [NEWEST])
+    await_all(monitors.track_threshold(stream, output))
+    known_files = set(Path(stream.inbox).iterdir())
+    deliver(stream, [VERY_LATE])
+    for path in set(Path(stream.inbox).iterdir()) - known_files:
+        last_year = path.stat().st_mtime - 365 * 24 * 3600
+        os.utime(path, (last_year, last_year))
+    await_all(monitors.track_threshold(stream, output))
+    assert AtomicTable(stream.spark, output).read().first().amount_count == 2
+
+
 def test_late_record_never_overwrites_a_newer_one(stream, output):
     published = after_each_delivery(
         stream, lambda: features.keep_latest_user_features(stream, output), output

@@ -59,6 +59,9 @@ def missing_days(feed: DataFrame, output_dir: str) -> list[str]:
 
 
 def catch_up(feed: DataFrame, output_dir: str, rerun: Sequence[Day] = ()) -> list[str]:
-    """Build every missing day, and build the days in ``rerun`` anew."""
+    """Build every missing day, and build the days in ``rerun`` anew.
+
+    A day counts as finished once it is written. If it was still receiving records, rerun it.
+    """
     days = [*missing_days(feed, output_dir), *rerun]
     return build_days(feed, output_dir, days) if days else []

@@ -18,6 +18,8 @@ _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # A cluster that allocates executors on demand may have next to none when a job starts.
 _MIN_CLUSTER_PARTITIONS = 200
+# By default Spark silently skips a file that lands dated a week before the newest one.
+_ANY_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -37,8 +39,8 @@ class FeedStream:
 
     def deliveries(self) -> DataFrame:
         """Every delivered row, redeliveries included."""
-        reader = self.spark.readStream.schema(FEED_SCHEMA)
-        return reader.option("maxBytesPerTrigger", self.max_batch_bytes).parquet(str(self.inbox))
+        options = {"maxBytesPerTrigger": self.max_batch_bytes, "maxFileAge": _ANY_FILE_AGE}
+        return self.spark.readStream.schema(FEED_SCHEMA).options(**options).parquet(str(self.inbox))
 
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start a query, or resume the one that last ran under this name."""
