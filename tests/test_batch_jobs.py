@@ -10,6 +10,7 @@ from tests.compare import assert_approx_features, assert_same_table
 from tests.datasets import GOOD_LINE, frame, transaction
 from txnmill.jobs.features import apply_params, build_features, fit_params, run_profiles
 from txnmill.jobs.ingest import convert_csv, split_valid
+from txnmill.queries import tables
 from txnmill.recipe import APPROX, EXACT, transaction_features
 from txnmill.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA, SchemaError
 from txnmill.sources.csv import read_lines
@@ -105,6 +106,17 @@ def test_csv_files_become_typed_rows_and_a_quarantine(spark, tmp_path):
     ]
 
 
+def test_each_csv_line_is_written_where_its_status_says(spark, odd_dir, tmp_path):
+    output, quarantine = str(tmp_path / "rows"), str(tmp_path / "bad")
+    parsed = convert_csv(tables.csv_lines(spark, odd_dir), output, quarantine)
+    good = parsed.where("status = 'ok'").select(*TRANSACTION_COLUMNS)
+    assert_same_table(spark.read.parquet(output), good)
+    damaged = parsed.where("status NOT IN ('ok', 'skipped')")
+    assert_same_table(
+        spark.read.parquet(quarantine), damaged.select("file_name", "line_id", "line", "status")
+    )
+
+
 def test_validation_checks_types_and_keeps_its_tables_apart(spark, tmp_path):
     rows = frame(spark, "raw_transactions", [transaction()])
     with pytest.raises(SchemaError, match="age is string, expected bigint"):

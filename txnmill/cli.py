@@ -200,6 +200,7 @@ def _report(spark: SparkSession, args: Arguments) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The options of all subcommands. Each sets ``run`` to the function that carries it out."""
     parser = argparse.ArgumentParser(prog="txnmill", description="Transaction features on Spark.")
     parser.add_argument("--master", help="Spark master, such as 'local[4]'")
     parser.add_argument(
@@ -258,6 +259,7 @@ def run(spark: SparkSession, args: Arguments) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Parse the command line, and run the command in a session of its own."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("txnmill").setLevel(logging.INFO)

@@ -18,6 +18,8 @@ _MAX_REWRITES = 4
 
 
 class Layout(NamedTuple):
+    """How a folder's bytes are spread over its files."""
+
     files: int
     total_bytes: int
     largest_bytes: int

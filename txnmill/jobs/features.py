@@ -41,6 +41,7 @@ class FeatureRun:
         return self.load_seconds + self.transform_seconds + self.save_seconds
 
     def metrics(self) -> dict:
+        """The run as it appears in the metrics file."""
         return {
             "profile": self.profile,
             "total_rows": self.total_rows,

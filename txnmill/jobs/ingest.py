@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnmill.operators.validation import transaction_rules, with_failed_columns
-from txnmill.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA, require_columns, require_schema
-from txnmill.sources.csv import BAD_NUMBER, FIELD_COUNT, OK, parse_lines
+from txnmill.schema import TRANSACTION_SCHEMA, require_columns, require_schema
+from txnmill.sources.csv import BAD_NUMBER, FIELD_COUNT, good_transactions, parse_lines, with_status
 from txnmill.sources.files import require_apart
 from txnmill.sources.parquet import write_table
 
@@ -22,12 +22,10 @@ def convert_csv(lines: DataFrame, output_dir: str, quarantine_dir: str) -> DataF
     """
     require_columns(lines, ["line_id", "file_name", "line"])
     _require_separate(lines, output_dir, quarantine_dir)
-    parsed = parse_lines(lines)
-    status = F.col("status")
-    write_table(parsed.where(status == OK).select(*TRANSACTION_COLUMNS), output_dir)
-    damaged = parsed.where(status.isin(FIELD_COUNT, BAD_NUMBER))
+    write_table(good_transactions(lines), output_dir)
+    damaged = with_status(lines).where(F.col("status").isin(FIELD_COUNT, BAD_NUMBER))
     write_table(damaged.select("file_name", "line_id", "line", "status"), quarantine_dir)
-    return parsed
+    return parse_lines(lines)
 
 
 def split_valid(transactions: DataFrame, output_dir: str, quarantine_dir: str) -> None:

@@ -118,11 +118,13 @@ class FraudModel:
         return local_table(spark, rows, _TERMS_SCHEMA)
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the feature parameters and the terms as two small Parquet tables."""
         self.params.save(spark, join(folder, "params"))
         write_table(self.terms(spark).coalesce(1), join(folder, "terms"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read a model that ``save`` stored."""
         stored = spark.read.schema(_TERMS_SCHEMA).parquet(join(folder, "terms")).collect()
         first, *terms = sorted(stored, key=lambda row: row.place)
         model = LogisticModel(

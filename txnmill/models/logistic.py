@@ -68,6 +68,7 @@ class TrainingSet:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Self:
+        """Count the rows and their positive labels."""
         return cls(rows, *rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
 
     @property

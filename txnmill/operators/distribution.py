@@ -171,6 +171,7 @@ class Distribution:
         return self._rows[series]
 
     def value_count(self, series: Hashable) -> int:
+        """Rows of the series that have a value."""
         return int(self._histograms[series].cells["value_count"].sum())
 
     def moments(self, series: Hashable) -> Moments:

@@ -34,6 +34,7 @@ def latest_per_key(df: DataFrame, key: str, version: Sequence[str]) -> DataFrame
 
 
 def with_batch_date(feed: DataFrame) -> DataFrame:
+    """Add the delivery day. A redelivery has the day of the first delivery."""
     return feed.withColumn(BATCH_DATE, F.col("received_ts").cast("date"))
 
 

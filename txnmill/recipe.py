@@ -91,9 +91,11 @@ class Scale:
         return cls(*counts, moments.mean, moments.stddev, threshold, rank_error)
 
     def zscore(self, source: ColumnLike = "amount") -> Column:
+        """The amount's distance from the measured mean, in deviations."""
         return numeric.zscore(source, self.mean_amount, self.stddev_amount)
 
     def flag(self, source: ColumnLike = "amount") -> Column:
+        """1 if the amount is strictly above the measured p95."""
         return numeric.exceeds(source, self.p95_amount, missing_flag(self.rank_error))
 
     def features(self) -> dict[str, Column]:
@@ -147,6 +149,7 @@ class FeatureParams:
 
     @classmethod
     def fit(cls, df: DataFrame, profile: Profile = EXACT) -> Self:
+        """Measure the table's scale, and find its categories unless the profile lists them."""
         require_columns(df, REQUIRED_COLUMNS)
         scale = Scale.fit(df, rank_error=profile.rank_error)
         if profile.categories is not None:
@@ -165,6 +168,7 @@ class FeatureParams:
         return features.columns[len(features.columns) - len(self.categories) :]
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        """The parameters as one row."""
         row = (*astuple(self.scale), list(self.categories), self.categories_discovered)
         return local_table(spark, [row], self.SCHEMA)
 
@@ -174,6 +178,7 @@ class FeatureParams:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read parameters that ``save`` stored."""
         rows = spark.read.schema(cls.SCHEMA).parquet(path).take(2)
         if len(rows) != 1 or rows[0].categories is None:
             raise ValueError(f"{path} does not hold one set of feature parameters")

@@ -4,14 +4,15 @@ Spark's CSV reader accepts exponents, NaN, padding and quotes, and does not say
 line. Exports have none of these, so anything of the kind is a damaged line and is reported as one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from txnmill.schema import TRANSACTION_SCHEMA
+from txnmill.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 
 OK, SKIPPED, FIELD_COUNT, BAD_NUMBER = "ok", "skipped", "field_count", "bad_number"
 
+_HEADER_START = f"{TRANSACTION_COLUMNS[0]},"
+
 # What a field of each type may hold. Every field may also be empty, which means null.
 _FIELD_PATTERNS = {
     "bigint": r"(?:-?[0-9]{1,18})?",
@@ -29,27 +30,39 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, schema: StructType = TRANSACTION_SCHEMA) -> DataFrame:
-    """Add a ``status`` and the schema's typed columns to a table with a ``line`` column.
+def _text() -> Column:
+    """The ``line`` column without the carriage return of a Windows line ending."""
+    line = F.col("line")
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
 
-    Blank lines and headers are skipped. The typed columns are null unless the status is ok.
-    """
-    line, text = F.col("line"), F.col("_text")
-    trimmed = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    fields = ",".join(_FIELD_PATTERNS[field.dataType.simpleString()] for field in schema)
+def with_status(lines: DataFrame) -> DataFrame:
+    """Add each ``line``'s ``status``. Blank lines and headers are skipped."""
+    text = F.col("_text")
+    fields = ",".join(_FIELD_PATTERNS[f.dataType.simpleString()] for f in TRANSACTION_SCHEMA)
     status = (
-        F.when(text.isNull() | (text == "") | text.startswith(f"{schema.names[0]},"), SKIPPED)
+        F.when(text.isNull() | (text == "") | text.startswith(_HEADER_START), SKIPPED)
         .when(text.rlike(rf"\A{fields}\z"), OK)
-        .when(F.size(F.split(text, ",")) != len(schema), FIELD_COUNT)
+        .when(F.size(F.split(text, ",")) != len(TRANSACTION_SCHEMA), FIELD_COUNT)
         .otherwise(BAD_NUMBER)
     )
-    split = (
-        lines.withColumn("_text", trimmed)
-        .withColumn("status", status)
-        .withColumn("_fields", F.when(F.col("status") == OK, F.split(text, ",")))
-    )
+    return lines.withColumn("_text", _text()).withColumn("status", status).drop("_text")
+
+
+def _with_values(lines: DataFrame, good_text: Column) -> DataFrame:
     typed = {
         field.name: F.nullif(F.get("_fields", index), F.lit("")).cast(field.dataType)
-        for index, field in enumerate(schema)
+        for index, field in enumerate(TRANSACTION_SCHEMA)
     }
-    return split.withColumns(typed).drop("_text", "_fields")
+    return lines.withColumn("_fields", F.split(good_text, ",")).withColumns(typed).drop("_fields")
+
+
+def good_transactions(lines: DataFrame) -> DataFrame:
+    """The lines whose status is ok, as typed transactions."""
+    good = with_status(lines).where(F.col("status") == OK)
+    return _with_values(good, _text()).select(*TRANSACTION_COLUMNS)
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its status and the transaction columns, which are null unless it is ok."""
+    return _with_values(with_status(lines), F.when(F.col("status") == OK, _text()))

@@ -66,6 +66,7 @@ class Files:
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
     def touch(self, path: str) -> None:
+        """Create an empty marker file."""
         system, location = self._open(path)
         system.create(location, True).close()
 

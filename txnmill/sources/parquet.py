@@ -22,6 +22,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder, by name."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
