@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnmill.llm.embedding_dedup import near_duplicate_vectors
 from txnmill.llm.language import LanguageModel
+from txnmill.llm.mixing import Mix
+from txnmill.llm.near_dedup import NearDuplicates
 from txnmill.llm.pieces import PieceModel, encode_pieces
+from txnmill.llm.substring_dedup import RepeatedPassages
 from txnmill.llm.tasks import tokenizer_file
 from txnmill.llm.token_counts import with_token_counts
 from txnmill.llm.token_files import read_token_files, write_token_files
@@ -15,6 +19,7 @@ from txnmill.sources.parquet import load_table
 WORD_BPE, BYTE_BPE, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_ID = 2
 CONTEXT_TOKENS = 512
+SOURCE_WEIGHTS, BUDGET_RATIO, MAX_EPOCHS = (3, 1, 2), 1.5, 2
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +49,27 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words a mix of one and a half times the corpus takes."""
+    return Mix.plan(documents(spark, data_dir), SOURCE_WEIGHTS, BUDGET_RATIO, MAX_EPOCHS).usage()
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of neighbours at a cosine of 0.95 or more, and the group they form."""
+    return near_duplicate_vectors(load_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 13-word windows of earlier ones, and a digest of the rest."""
+    cut = RepeatedPassages(window=13).remove(documents(spark, data_dir), keep_spacing=False)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group at a Jaccard similarity of 0.85 or more over 3-word shingles."""
+    return NearDuplicates(shingle_words=3, threshold=0.85).groups(documents(spark, data_dir))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of the held-out third."""
     docs, held_out = documents(spark, data_dir), in_fold(1, 3)

@@ -2,9 +2,10 @@
 
 import os
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,6 +69,29 @@ def map_batches(
     return df.mapInArrow(function, schema)
 
 
+def map_groups(
+    df: DataFrame, keys: Sequence[str], function: Callable[[pa.RecordBatch], dict], schema: str
+) -> DataFrame:
+    """Apply the function to batches of whole groups, sorted by all keys and grouped by the first.
+
+    Unlike ``applyInArrow`` it takes many small groups in one call. The caller bounds their size.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            groups = batch[keys[0]].to_numpy()
+            last_group = int(np.searchsorted(groups, groups[-1]))
+            if last_group or (held and held[-1][keys[0]][-1].as_py() != groups[0]):
+                yield pa.record_batch(function(pa.concat_batches([*held, batch[:last_group]])))
+                held = []
+            held.append(batch[last_group:])
+        if held:
+            yield pa.record_batch(function(pa.concat_batches(held)))
+
+    return map_batches(df.repartition(keys[0]).sortWithinPartitions(*keys), run, schema)
+
+
 def unused_name() -> str:
     """A name for a working column that no input has."""
     return f"_{uuid.uuid4().hex}"

@@ -7,6 +7,7 @@ commit the files on any store and split them among tasks.
 """
 
 import json
+import re
 from collections.abc import Iterator
 from functools import cached_property, partial
 from itertools import chain
@@ -14,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -35,7 +37,17 @@ _LARGE_ROWS = {
     "parquet.block.size": 16 * 1024**2,
     "parquet.enable.dictionary": False,
 }
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL, _WORDS_PER_LINE = 2048, 32
+_ID_LISTS = pa.list_(pa.int32())
+
+
+def _rare_word(tokenizer: Tokenizer) -> tuple[bytes, int] | None:
+    """The last word of the vocabulary that is a single token, and its id."""
+    for token_id in reversed(range(tokenizer.get_vocab_size())):
+        word = re.match("[a-z]*", tokenizer.id_to_token(token_id) or "")[0]
+        if tokenizer.encode(word, add_special_tokens=False).ids == [token_id]:
+            return word.encode(), token_id
+    return None
 
 
 class _Encoder:
@@ -46,7 +58,8 @@ class _Encoder:
         tokenizer = Tokenizer.from_str(self._definition)
         self.n_ids = max(end_id, *tokenizer.get_vocab().values()) + 1
         self.id_type = np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
-        self._by_word = self._ignores_spaces(tokenizer)
+        self._separator = _rare_word(tokenizer)
+        self._by_word = self._separator is not None and self._ignores_spaces(tokenizer)
 
     def _ignores_spaces(self, tokenizer: Tokenizer) -> bool:
         """Whether a text's ids are those of its words, so that a word is encoded only once."""
@@ -61,19 +74,36 @@ class _Encoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if self._by_word and hasattr(tokenizer.model, "_resize_cache"):
+            # It sees each word once, so its own cache would only cost time.
+            tokenizer.model._resize_cache(0)
         return tokenizer
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_each)
+        return WordMemo(self._encode_words, capacity=1_000_000)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for first in range(0, len(texts), _WORDS_PER_CALL):
-            strings = texts[first : first + _WORDS_PER_CALL].cast(pa.string())
-            strings = strings.to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
+        strings = texts.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words go to the tokenizer in lines, with a rare one between them to tell them apart."""
+        separator, separator_id = self._separator
+        parts = [pa.array([], _ID_LISTS)]
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            marked = pc.binary_join_element_wise(some, separator, b"", b" ")
+            offsets, data = from_binary(marked)
+            lines = to_binary(np.append(offsets[:-1:_WORDS_PER_LINE], offsets[-1]), data)
+            ids = self._encode_each(lines).flatten().to_numpy()
+            ends = np.flatnonzero(ids == separator_id)
+            if len(ends) == len(some):
+                offsets = np.append(0, ends - np.arange(len(ends)))
+                parts.append(to_lists(offsets, np.delete(ids, ends)))
+            else:
+                parts.append(self._encode_each(some))
         return pa.concat_arrays(parts)
 
     def __call__(self, texts: pa.Array) -> dict:
