@@ -54,7 +54,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if _is_settled(links):
             return links
         above = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("above"))
-        jumped = links.join(above, "parent", "left")
+        jumped = links.join(store(above), "parent", "left")
         links = jumped.select("node", F.coalesce("above", "parent").alias("parent"))
 
 

@@ -57,7 +57,7 @@ def _search(distinct: DataFrame, quantiser: Quantiser, threshold: float, tile_ro
     entries = coded.select("node", F.size("embedding").alias("size"), F.posexplode("keys"))
     bucket = F.xxhash64("size", "pos", "col").alias("bucket")
     entries = entries.select("node", F.col("pos").alias("table"), bucket)
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
+    shared = store(entries.groupBy("bucket").count().where(F.col("count") > 1))
     members = entries.join(shared, "bucket").join(coded, "node")
     tiles = F.ceil(F.col("count") / tile_rows)
     cells = in_cells(members, F.pmod(F.xxhash64("node"), tiles), tiles, tiles)

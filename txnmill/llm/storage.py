@@ -16,7 +16,11 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def store(df: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
-    """Write the rows to the shared folder and read them from there, whichever executors survive."""
+    """Write the rows to the shared folder and read them from there, whichever executors survive.
+
+    Aggregates are also stored before they are joined on a key that may be hot: Spark splits a
+    skewed join only if neither side finishes an aggregation in the same stage.
+    """
     spark = df.sparkSession
     path = new_folder(spark, "corpus")
     with releasing_shuffles(spark):
