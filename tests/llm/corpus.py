@@ -27,8 +27,8 @@ SYLLABLES = {
 ODD_TEXTS = [
     *(None, "", " ", " \t\r\n\x0b\x0c", "a", "  two  spaces ", "12 345 !?", "nul\x00byte \x1c\x85"),
     *("no\xa0break　space", "日本語のテキスト 😀", "café İ ΟΔΟΣ", "▁marker ▁ ▁▁"),
-    *("it's we'll 're''s ' s", "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|>", "jekyll and jekyll"),
-    *("x" * 3000, "la " * 2000, "\n" * 300 + "end"),
+    *("it's we'll 're''s ' s", "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|>"),
+    *("jekyll and Jekyll.", "x" * 3000, "la " * 2000, "\n" * 300 + "end"),
 ]
 # Names that the operators use for their results and working columns.
 CLASHING = (
@@ -38,7 +38,9 @@ CLASHING = (
 
 
 def prose(rng: random.Random, words: int, lang: str = "en") -> str:
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words)
+    )
 
 
 def edited(rng: random.Random, text: str, edits: int) -> str:

@@ -24,14 +24,18 @@ def languages(spark) -> LanguageModel:
 
 def test_mixture_shares_and_language_sets(spark, languages):
     rng = random.Random(2)
-    recipes = [{"de": 200}, {"en": 140, "fr": 60}, {"fr": 100, "de": 60, "en": 40}, {"en": 199, "de": 1}]
+    recipes = [
+        {"de": 200}, {"en": 140, "fr": 60}, {"fr": 100, "de": 60, "en": 40}, {"en": 199, "de": 1}
+    ]
     texts = [" ".join(prose(rng, n, lang) for lang, n in recipe.items()) for recipe in recipes]
     found = languages.predict(frame(spark, enumerate(texts))).orderBy("doc_id").collect()
     for row, recipe in zip(found, [*recipes[:3], {"en": 200}], strict=True):
         shares = {lang: words / 200 for lang, words in recipe.items()}
         assert [lang for lang, _ in row.languages] == list(shares)
         assert dict(row.languages) == pytest.approx(shares, abs=0.03)
-        assert (row.lang_pred, row.score) == (next(iter(shares)), pytest.approx(row.languages[0].share))
+        assert (row.lang_pred, row.score) == (
+            next(iter(shares)), pytest.approx(row.languages[0].share)
+        )
 
 
 def test_languages_of_odd_rows(spark, languages):
@@ -53,12 +57,14 @@ def test_tied_languages_go_to_the_first(spark):
 def test_held_out_languages_of_the_sample(spark, sample_dir):
     found = queries.predicted_languages(spark, sample_dir).where("held_out")
     right = (F.col("lang") == F.col("lang_pred")).cast("int")
-    assert found.join(queries.documents(spark, sample_dir), "doc_id").agg(F.avg(right)).first()[0] > 0.98
+    labelled = found.join(queries.documents(spark, sample_dir), "doc_id")
+    assert labelled.agg(F.avg(right)).first()[0] > 0.98
 
 
 def test_toxicity_learns_what_no_sum_of_weights_can(spark):
     """Made-up rule: "foo" is an insult only beside "red", and "bar" only beside "blue"."""
-    rng, pairs = random.Random(3), [("foo", "red"), ("bar", "blue"), ("foo", "blue"), ("bar", "red")]
+    rng = random.Random(3)
+    pairs = [("foo", "red"), ("bar", "blue"), ("foo", "blue"), ("bar", "red")]
     cases = [*pairs, ("", ""), ("", "")] * 150
     rows = [(n, f"{prose(rng, 8)} {a} {prose(rng, 8)} {b}") for n, (a, b) in enumerate(cases)]
     labels = spark.createDataFrame([(n, int(n % 6 < 2)) for n in range(600)], LABELS)
@@ -86,7 +92,8 @@ def test_held_out_toxicity_of_the_sample(spark, sample_dir):
 
 def test_nothing_to_learn_from(spark):
     empty, one = frame(spark, []), frame(spark, [(1, "some text")])
-    language, toxicity = LanguageModel.fit(empty), ToxicityModel.fit(empty, spark.createDataFrame([], LABELS))
+    language = LanguageModel.fit(empty)
+    toxicity = ToxicityModel.fit(empty, spark.createDataFrame([], LABELS))
     assert language.predict(one).first().lang_pred == "und"
     assert toxicity.predict(one).first().score == 0.5
     assert language.predict(empty).collect() == toxicity.predict(empty).collect() == []

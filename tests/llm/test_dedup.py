@@ -116,7 +116,9 @@ def test_repeated_passages_match_brute_force(spread, window, frequent_docs):
 
 
 def test_repeat_that_starts_inside_a_factor_is_found_and_spacing_kept(spark):
-    rows = [(1, "a b c x"), (2, "y b c d"), (3, " keep\ta b c d\n\nthis "), (4, "q\na b c"), (5, None)]
+    rows = [
+        (1, "a b c x"), (2, "y b c d"), (3, " keep\ta b c d\n\nthis "), (4, "q\na b c"), (5, None)
+    ]
     cut = RepeatedPassages(window=3).remove(frame(spark, rows)).orderBy("doc_id").collect()
     assert [row.kept_text for row in cut] == ["a b c x", "y b c d", " keep\tthis ", "q\n", None]
     assert [row.removed_spans for row in cut] == [[], [], [(1, 4)], [(1, 3)], []]

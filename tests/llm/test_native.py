@@ -45,7 +45,9 @@ def test_every_stretch_of_the_schedule_is_near_the_weights(spark):
     assert np.abs(ahead).max() < 3
     order = [row.doc_id for row in pieces.where("source = 'a'").orderBy("slot", "place").collect()]
     assert order != sorted(order)
-    assert rows_of(mix.documents(docs).groupBy("source").count(), "*") == Counter([("B", 20), ("a", 60)])
+    assert rows_of(mix.documents(docs).groupBy("source").count(), "*") == Counter(
+        [("B", 20), ("a", 60)]
+    )
 
 
 def test_mix_of_odd_rows(spark):
@@ -62,7 +64,9 @@ def test_mix_of_odd_rows(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_mix_without_words(spark, rows):
     usage = Mix.plan(frame(spark, rows), (3, 1, 2)).usage()
-    assert rows_of(usage, "size", "source_size", "target", "taken") == Counter([(0,) * 4] * len(rows))
+    assert rows_of(usage, "size", "source_size", "target", "taken") == Counter(
+        [(0,) * 4] * len(rows)
+    )
 
 
 @pytest.mark.parametrize(("bins", "rounds", "terms", "most"), [(1, 128, 6, 200), (128, 1, 1000, 6)])

@@ -26,7 +26,9 @@ def test_each_stage_takes_effect(spark):
     left = [*texts[:3], f"{clean[3]}\n", *texts[4:6]]
     expected = Counter((n, text, len(text)) for n, text in enumerate(left))
     assert rows_of(seen["substring_dedup"], "doc_id", "text", "n_chars") == expected
-    assert rows_of(seen["source_mix"].groupBy("source").count(), "*") == Counter([("s0", 6), ("s1", 3)])
+    assert rows_of(seen["source_mix"].groupBy("source").count(), "*") == Counter(
+        [("s0", 6), ("s1", 3)]
+    )
     encoded = seen["piece_encoding"].where("round_trip AND n_tokens > 0")
     assert rows_of(encoded, "doc_id") == rows_of(seen["source_mix"], "doc_id")
 

@@ -50,7 +50,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     halved in every pass, and each pass is stored.
     """
     while True:
-        links = store(map_batches(links.select("node", "parent").repartition("node"), _contract, LINKS))
+        links = store(
+            map_batches(links.select("node", "parent").repartition("node"), _contract, LINKS)
+        )
         if _is_settled(links):
             return links
         above = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("above"))
@@ -60,7 +62,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def with_component(df: DataFrame, id_column: str, components: DataFrame) -> DataFrame:
     """Add ``component_id`` and ``kept``. A row with a null id is kept and has no component."""
-    labels = components.select(F.col("node").alias(id_column), F.col("parent").alias("component_id"))
+    labels = components.select(
+        F.col("node").alias(id_column), F.col("parent").alias("component_id")
+    )
     component = F.coalesce("component_id", id_column)
     return df.join(labels, id_column, "left").withColumns(
         {"component_id": component, "kept": component.eqNullSafe(F.col(id_column))}

@@ -51,7 +51,9 @@ def _link_cells(cells: pa.RecordBatch, dimension: int, radius: int, threshold: f
     return {"node": nodes[found], "parent": nodes[roots][found], "n_links": n_links[found]}
 
 
-def _search(distinct: DataFrame, quantiser: Quantiser, threshold: float, tile_rows: int) -> DataFrame:
+def _search(
+    distinct: DataFrame, quantiser: Quantiser, threshold: float, tile_rows: int
+) -> DataFrame:
     schema = distinct.withColumn("keys", F.array(F.lit(0))).schema
     coded = store(map_batches(distinct, partial(_code, quantiser=quantiser), schema))
     entries = coded.select("node", F.size("embedding").alias("size"), F.posexplode("keys"))
@@ -89,7 +91,9 @@ def near_duplicate_vectors(
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    usable = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+    usable = rows.where(
+        F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
+    )
     vectors = usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
     by_value = vectors.groupBy("embedding")
     distinct = store(by_value.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
@@ -107,7 +111,9 @@ def near_duplicate_vectors(
     components = connected_components(found.where(F.col("node") != F.col("parent")))
     per_value = with_component(distinct.join(totals, "node", "left"), "node", components)
     n_links = F.col("copies") - 1 + F.coalesce("others", F.lit(0))
-    per_id = vectors.join(per_value, "embedding").select("vec_id", n_links.alias("n"), "component_id")
+    per_id = vectors.join(per_value, "embedding").select(
+        "vec_id", n_links.alias("n"), "component_id"
+    )
     component = F.coalesce("component_id", "vec_id")
     return rows.select("vec_id").join(per_id, "vec_id", "left").select(
         "vec_id",

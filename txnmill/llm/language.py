@@ -135,7 +135,9 @@ class LanguageModel:
         relative = np.exp((logs - logs.max(axis=0)) / len(_ORDERS))
         return (1 - _NOISE) * relative / relative.sum(axis=0) + _NOISE / len(self.languages)
 
-    def _select(self, likelihoods: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _select(
+        self, likelihoods: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The shares in each document's best set of languages, and each language's posterior."""
         alone = row_sums(np.log(likelihoods), offsets).astype(np.float64)
         best, sizes = alone.max(axis=0), np.diff(offsets)

@@ -49,7 +49,9 @@ def long_factors(
         source = oldest[cursor]
         limits = np.minimum(offsets[row + 1] - cursor, offsets[rows[source] + 1] - source)
         is_older, lengths = ages[rows[source]] < ages[row], np.zeros(len(row), np.int64)
-        lengths[is_older] = _match_lengths(words, cursor[is_older], source[is_older], limits[is_older])
+        lengths[is_older] = _match_lengths(
+            words, cursor[is_older], source[is_older], limits[is_older]
+        )
         is_long = lengths >= width
         found.append((row[is_long], (cursor - offsets[row])[is_long], lengths[is_long]))
         cursor = cursor + np.maximum(lengths - width + 1, 1)

@@ -30,7 +30,9 @@ def _identity() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content)
 
 
-def _total_before(df: DataFrame, group: Sequence[str], order: Sequence[str], size: Column) -> DataFrame:
+def _total_before(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], size: Column
+) -> DataFrame:
     """Add ``before``, the size of the group's rows that sort earlier by ``part`` and the order.
 
     A task sums up one part, and a group's window holds only one total for each part.
@@ -56,7 +58,8 @@ def _weight(weights: Weights) -> Column:
 
 def _targets(sources: DataFrame, budget_ratio: float, max_epochs: float) -> Column:
     """Raise the words per unit of weight until the sources below their limit take the excess."""
-    limit, weight, level, at_limit = F.col("source_size") * float(max_epochs), F.col("weight"), 0.0, -1
+    limit, weight = F.col("source_size") * float(max_epochs), F.col("weight")
+    level, at_limit = 0.0, -1
     while True:
         is_full = weight * level >= limit
         size, count, held, open_weight = sources.agg(
@@ -121,7 +124,7 @@ def _blocks(rows: DataFrame, block_words: int, parts: int, seed: int) -> DataFra
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix: each input row with its source's target, and the pieces that fill the slots."""
+    """A planned mix: each input row with its source's target, and the pieces in the slots."""
 
     rows: DataFrame
     pieces: DataFrame
@@ -166,10 +169,11 @@ class Mix:
         schedule = _schedule(sources, sources.agg(F.sum("blocks")).first()[0] or 0, parts)
         shares = sources.select("source", "number", "source_size", "target", "quota")
         rows = join_lookup(rows, shares, ["source"])
-        return cls(rows, _blocks(rows, block_words, parts, seed).join(schedule, ["number", "block"]))
+        blocks = _blocks(rows, block_words, parts, seed)
+        return cls(rows, blocks.join(schedule, ["number", "block"]))
 
     def schedule(self) -> DataFrame:
-        """The reading order: by ``slot`` and ``place``, ``n_words`` from a document's ``first_word``."""
+        """The reading order: by ``slot`` and ``place``, ``n_words`` from ``first_word`` on."""
         return self.pieces.select("slot", "place", "identity.doc_id", "first_word", "n_words")
 
     def _taken(self) -> DataFrame:
@@ -178,7 +182,7 @@ class Mix:
         return self.rows.join(totals, "identity", "left").fillna({"taken": 0})
 
     def usage(self) -> DataFrame:
-        """Per input row: its ``size``, its source's size and ``target``, and the words ``taken``."""
+        """Per input row: its ``size``, its source's size and ``target``, and words ``taken``."""
         columns = ["identity.doc_id", "source", "size", "source_size", "target", "taken"]
         return self._taken().select(*columns)
 

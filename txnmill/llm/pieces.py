@@ -36,7 +36,7 @@ _SPACE = ord(" ")
 
 
 class PieceModel:
-    """The pieces and scores of a ``.model`` file that has byte fallback and keeps texts as they are.
+    """The pieces and scores of a ``.model`` file that has byte fallback and no normalisation.
 
     The scores are taken as log probabilities whichever way the model was trained. For a unigram
     model the ids are SentencePiece's own. For a BPE model they are valid ids that SentencePiece
@@ -139,7 +139,9 @@ class PieceModel:
         try:
             return raw.cast(pa.string())
         except pa.ArrowInvalid:
-            return pa.array([text.decode(errors="replace") for text in raw.to_pylist()], pa.string())
+            return pa.array(
+                [text.decode(errors="replace") for text in raw.to_pylist()], pa.string()
+            )
 
 
 def _encode(texts: pa.Array, model: PieceModel, verify: bool) -> dict:

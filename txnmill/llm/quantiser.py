@@ -69,7 +69,9 @@ class Quantiser:
         codes, found, distances = [], np.zeros(len(probes), bool), 0
         while found.mean() < recall:
             if len(codes) * (axes.shape[1] // key_bits) >= MAX_TABLES:
-                return cls.fit(sample, key_bits - 1, cosine, recall) if key_bits > 1 else cls.flat(centre)
+                if key_bits == 1:
+                    return cls.flat(centre)
+                return cls.fit(sample, key_bits - 1, cosine, recall)
             whole_keys = axes.shape[1] // key_bits * key_bits
             codes.append((axes @ learn_rotation(points, rng))[:, :whole_keys])
             code = cls(centre, codes[-1], key_bits)
@@ -84,5 +86,6 @@ class Quantiser:
         return cls(centre, np.zeros((len(centre), 1)), 1)
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
-        bits = ((vectors - self.centre) @ self.projection > 0).reshape(len(vectors), -1, self.key_bits)
+        signs = (vectors - self.centre) @ self.projection > 0
+        bits = signs.reshape(len(vectors), -1, self.key_bits)
         return (bits @ (1 << np.arange(self.key_bits))).astype(np.int32)

@@ -62,7 +62,9 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to 13-word windows of earlier ones, and a digest of the rest."""
     cut = RepeatedPassages(window=13).remove(documents(spark, data_dir), keep_spacing=False)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    return cut.select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

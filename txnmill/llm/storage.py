@@ -12,7 +12,9 @@ from txnmill.plans.settings import session_settings
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside the block, Spark frees a job's shuffle files as soon as the job has ended."""
-    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True})
+    return session_settings(
+        spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+    )
 
 
 def store(df: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:

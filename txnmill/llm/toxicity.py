@@ -154,15 +154,20 @@ class ToxicityModel:
         known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
         known = known.join(docs.select("doc_id"), "doc_id", "semi")
         chosen = store(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows))
-        sample = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
+        sample = docs.select("doc_id", F.col("text").cast("string"))
+        sample = sample.join(F.broadcast(chosen), "doc_id")
         sample = store(sample.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
         n_docs, n_toxic = chosen.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
 
         counts = map_batches(sample, _count_terms, "term bigint, docs bigint, toxic bigint")
-        counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("docs", "toxic")))
+        counts = counts.groupBy("term").agg(
+            *(F.sum(name).alias(name) for name in ("docs", "toxic"))
+        )
         telling = counts.select("term", _evidence(n_docs, n_toxic).alias("evidence"))
-        telling = telling.where(F.col("evidence") >= min_evidence)
-        telling = telling.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow().sort_by("term")
+        telling = telling.where(F.col("evidence") >= min_evidence).orderBy(
+            F.desc("evidence"), "term"
+        )
+        telling = telling.limit(max_terms).toArrow().sort_by("term")
         terms = Terms(telling["term"].to_numpy())
 
         rows = annotate(sample, terms, "terms array<int>").drop("text").toArrow().sort_by("doc_id")
@@ -175,7 +180,7 @@ class ToxicityModel:
         return {"score": _forward(self.bias, self.table, *self.terms.find(texts))[0]}
 
     def predict(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
-        """Add ``score``, the probability of being toxic, and ``predicted``: 1 from the threshold on.
+        """Add ``score``, the probability of being toxic, and ``predicted``: 1 from the threshold.
 
         Only ``text`` is read, all of it, and nothing is shuffled. A null or empty text scores as
         one without known terms. Repeated rows are each scored, and an empty table stays empty.
