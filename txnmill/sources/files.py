@@ -3,18 +3,13 @@
 import json
 import re
 import uuid
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTERS = re.compile(r"([\\*?\[\]{}])")
 
 
-class FolderSummary(NamedTuple):
-    subfolders: int
-    total_bytes: int
-
-
 def join(folder: str, *names: str) -> str:
     """A path inside a folder. Unlike ``pathlib`` it leaves ``scheme://`` alone."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -45,16 +40,24 @@ class Files:
         system, location = self._open(path)
         return system.makeQualified(location).toString()
 
-    def summary(self, path: str) -> FolderSummary:
-        """Totals of everything below a folder, from a single request."""
-        system, location = self._open(path)
-        content = system.getContentSummary(location)
-        return FolderSummary(max(content.getDirectoryCount() - 1, 0), content.getLength())
+    def parquet_layout(self, path: str) -> str:
+        """The column names and types in a Parquet file's footer, as text."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        source = parquet.util.HadoopInputFile.fromPath(self._open(path)[1], self._configuration)
+        reader = parquet.ParquetFileReader.open(source)
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
 
     def _matches(self, folder: str, pattern: str) -> Any:
         system, location = self._open(join(escape_glob(str(folder)), pattern))
         return system.globStatus(location) or []
 
+    def has_match(self, folder: str, pattern: str) -> bool:
+        """Whether anything matches a glob pattern. The matches stay in the JVM."""
+        return len(self._matches(folder, pattern)) > 0
+
     def files(self, folder: str, pattern: str) -> list[str]:
         """Paths of the plain files that match a glob pattern, sorted."""
         matches = self._matches(folder, pattern)
@@ -65,6 +68,12 @@ class Files:
         matches = self._matches(folder, pattern)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
+    def move(self, source: str, folder: str) -> None:
+        """Move a file into a folder of the same file system, under its own name."""
+        system, location = self._open(source)
+        if not system.rename(location, self._open(join(folder, location.getName()))[1]):
+            raise OSError(f"could not move {source} to {folder}")
+
     def touch(self, path: str) -> None:
         """Create an empty marker file."""
         system, location = self._open(path)

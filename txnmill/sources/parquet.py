@@ -1,8 +1,14 @@
 """Parquet folders: shards in, Snappy files out."""
 
+import logging
+from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from itertools import accumulate
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,10 +17,16 @@ from txnmill.functions.columns import column
 from txnmill.plans.joins import broadcast_if_small
 from txnmill.plans.local import local_table
 from txnmill.plans.scratch import pin
+from txnmill.plans.settings import session_settings
 from txnmill.sources.files import Files, escape_glob, join
 
+log = logging.getLogger(__name__)
+
 SHARD_PATTERN = "*.parquet"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FOOTERS_AT_ONCE = 16
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one file or as a folder of shards."""
@@ -26,23 +38,60 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_shards(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
+def read_shards(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
     """Read the top-level ``.parquet`` files of a folder, or one such file, as a table.
 
-    Other files and all subfolders are ignored, as are names that start with ``_`` or ``.``.
-    With ``merge_schema`` every footer is read, and the table has the columns of all shards.
+    Other files and all subfolders are ignored. Spark cannot read names that start with ``_`` or
+    ``.``, so such shards are reported in a warning. The table has the columns of all shards, and a
+    column that is an integer in some and a double in others is a double. Without ``merge_schema``
+    only one footer is read, and all shards must be alike.
     """
-    reader = spark.read.options(pathGlobFilter=SHARD_PATTERN, mergeSchema=merge_schema)
     files = Files(spark)
     if not files.exists(path):
         raise FileNotFoundError(f"no such input: {path}")
-    if not files.summary(path).subfolders:
-        return reader.parquet(escape_glob(str(path)))
-    # Spark would take a subfolder such as day=1 for a partition, so the shards are named instead.
-    shards = files.files(path, SHARD_PATTERN)
-    if not shards:
+    if hidden := files.files(path, f"[_.]{SHARD_PATTERN}"):
+        log.warning("skipping %d hidden shards, such as %s; rename them", len(hidden), hidden[0])
+    reader = spark.read.options(pathGlobFilter=SHARD_PATTERN, mergeSchema=merge_schema)
+    # By default Spark spends a task on listing each path.
+    with session_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+        try:
+            return reader.parquet(*_shard_globs(files, path))
+        except (Py4JJavaError, PySparkException) as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+        return _read_unlike_shards(spark, files, path)
+
+
+def _shard_globs(files: Files, path: str) -> list[str]:
+    """As few patterns as keep Spark out of subfolders, which it would take for partitions."""
+    if not files.has_match(path, "*/*"):
+        return [escape_glob(str(path))]
+    if not files.has_match(path, SHARD_PATTERN):
         raise FileNotFoundError(f"no {SHARD_PATTERN} files directly in {path}")
-    return reader.parquet(*map(escape_glob, shards))
+    if not files.has_match(path, f"{SHARD_PATTERN}/*"):
+        return [join(escape_glob(str(path)), SHARD_PATTERN)]
+    return [escape_glob(shard) for shard in files.files(path, SHARD_PATTERN)]
+
+
+def _read_unlike_shards(spark: SparkSession, files: Files, path: str) -> DataFrame:
+    """One scan for each layout that occurs, and a union that widens their types."""
+    shards, by_layout = files.files(path, f"[^_.]*{SHARD_PATTERN[1:]}"), defaultdict(list)
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        for shard, layout in zip(shards, pool.map(files.parquet_layout, shards), strict=True):
+            by_layout[layout].append(escape_glob(shard))
+    scans = [spark.read.parquet(*alike) for alike in by_layout.values()]
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
+
+
+def read_partitions(
+    spark: SparkSession, path: str, by: str, values: Sequence[str], schema: StructType | str
+) -> DataFrame:
+    """Those of the partition folders with these values that exist. No other folder is listed."""
+    folders = filter(Files(spark).exists, (join(path, f"{by}={value}") for value in values))
+    if not (patterns := [escape_glob(folder) for folder in folders]):
+        return local_table(spark, [], schema)
+    with session_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+        return spark.read.schema(schema).option("basePath", str(path)).parquet(*patterns)
 
 
 def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -77,6 +126,12 @@ def replace_partitions(df: DataFrame, path: str, by: Sequence[str], gather: bool
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(str(path))
 
 
+def append_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Add the rows to their partition folders, gathered into few files."""
+    writer = df.hint("rebalance", *map(column, by)).write.mode("append")
+    writer.option("compression", "snappy").partitionBy(*by).parquet(str(path))
+
+
 def shard_id() -> Column:
     """Number of the file that a row was read from, in a folder written by Spark."""
     return F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
@@ -89,6 +144,14 @@ def file_sizes(spark: SparkSession, path: str) -> DataFrame:
     return listing.select("_metadata.file_name", F.col("length").alias("file_bytes"))
 
 
+def _is_one_scan(df: DataFrame) -> bool:
+    try:
+        df.metadataColumn("_metadata")
+    except AnalysisException:
+        return False
+    return True
+
+
 def write_even_shards(df: DataFrame, path: str, shards: int, stored: bool = False) -> None:
     """Write one file per shard, with equal row counts; any remainder goes to the first shards.
 
@@ -97,7 +160,7 @@ def write_even_shards(df: DataFrame, path: str, shards: int, stored: bool = Fals
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    source = df if stored else pin(df)
+    source = df if stored and _is_one_scan(df) else pin(df)
     located = source.withColumns(
         {"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
     )
