@@ -1,5 +1,6 @@
 """Jobs that take the feed in loads: reruns, stops and order must not change the result."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -12,10 +13,10 @@ from tests.datasets import correction, frame, record, transaction
 from tests.plans import plan_of
 from txnmill.jobs import late
 from txnmill.jobs.corrections import CorrectedFeatureTable
-from txnmill.jobs.daily import build_days, catch_up, missing_days
+from txnmill.jobs.daily import build_days, catch_up, features_by_day, missing_days
 from txnmill.jobs.late import TransactionDateTable
-from txnmill.jobs.summaries import AmountSummaries
-from txnmill.operators.records import on_days
+from txnmill.jobs.summaries import AmountSummaries, backfill_features
+from txnmill.operators.records import on_days, with_batch_date
 from txnmill.queries import tables
 from txnmill.recipe import STABLE, FeatureParams
 from txnmill.schema import FEED_SCHEMA
@@ -114,6 +115,41 @@ def test_summaries_take_days_in_any_order_and_more_than_once(spark, feed, tmp_pa
     assert first_day[1:] == (None, None, None)
 
 
+def test_redelivery_in_a_later_load_leaves_its_day_whole(spark, tmp_path):
+    rows = [record(n, n // 10, amount=float(n)) for n in range(20)]
+    summaries, output = AmountSummaries(spark, str(tmp_path / "state")), str(tmp_path / "features")
+    for load in (rows[:8], rows[10:] + rows[:1], rows[7:10]):
+        features = backfill_features(frame(spark, "txn_feed", load), summaries, output)
+    stats = summaries.running_stats().orderBy("batch_date").collect()
+    assert [row[1:4] for row in stats] == [(10, 10, 4.5), (10, 20, 9.5)]
+    assert sorted(row.record_id for row in features.collect()) == list(range(20))
+    summaries.load_days(frame(spark, "txn_feed", rows[:3]), DAYS[:1])
+    assert sorted(row.day_count for row in summaries.running_stats().collect()) == [3, 10]
+
+
+def test_day_first_seen_in_part_is_completed(spark, tmp_path):
+    rows = [record(n, amount=float(n)) for n in range(10)]
+    assert catch_up(frame(spark, "txn_feed", rows[:4]), str(tmp_path)) == DAYS[:1]
+    assert catch_up(frame(spark, "txn_feed", rows[:4] * 3), str(tmp_path)) == []
+    assert catch_up(frame(spark, "txn_feed", rows), str(tmp_path)) == DAYS[:1]
+    assert catch_up(frame(spark, "txn_feed", rows[:1]), str(tmp_path)) == []
+    assert spark.read.parquet(str(tmp_path)).count() == 10
+
+
+def test_undated_record_in_two_loads_is_set_aside_once(spark, tmp_path):
+    table = TransactionDateTable(spark, str(tmp_path))
+    undated = [record(n, 0, None) for n in (1, 2)]
+    for name, rows in (("a", undated[:1]), ("b", undated), ("a", undated[:1]), ("b", undated)):
+        table.load(frame(spark, "txn_feed", rows), name)
+    set_aside = spark.read.parquet(table.undated_dir).collect()
+    assert sorted(row.record_id for row in set_aside) == [1, 2]
+
+
+def test_whole_rows_cross_one_shuffle(spark, sample_dir):
+    features, _ = features_by_day(with_batch_date(tables.feed(spark, sample_dir)), "batch_date")
+    assert len(re.findall(r"\) Exchange\n.*memo#", plan_of(features))) == 1
+
+
 def test_running_deviation_is_accurate_far_from_zero(spark, feed, tmp_path):
     summaries = AmountSummaries(spark, str(tmp_path))
     summaries.load_history(frame(spark, "raw_transactions", [transaction(amount=1e9 + 0.5)]))

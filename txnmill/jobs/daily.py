@@ -4,37 +4,65 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from txnmill.operators.records import (
-    BATCH_DATE,
-    Day,
-    distinct_days,
-    on_days,
-    unique_records,
-    with_batch_date,
-)
+from txnmill.operators.features import HIGH_VALUE_LEVEL
+from txnmill.operators.groups import group_stats
+from txnmill.operators.records import BATCH_DATE, Day, on_days, unique_records, with_batch_date
+from txnmill.plans.joins import MAX_GROUP_ROWS, HeavyKeys
+from txnmill.plans.local import local_table
 from txnmill.plans.scratch import cached
-from txnmill.recipe import transaction_features_within
+from txnmill.recipe import features_on_group_scale
 from txnmill.sources.files import Files, join
 from txnmill.sources.parquet import replace_partitions
 
 log = logging.getLogger(__name__)
 
-# Put into a day's folder once all its files are there. Replacing the folder takes it away.
-_FINISHED = "_SUCCESS"
+RECORDS_PER_FILE = 1_000_000
 
+# Put into a day's folder, with its number of records, once all its files are there. Replacing the
+# folder takes it away.
+_FINISHED = "_FINISHED_"
+_FILE = "_file_of_day"
 
-def write_features_by_day(deliveries: DataFrame, day: str, output_dir: str) -> list[str]:
+
+def features_by_day(
+    deliveries: DataFrame, day: str, max_copies: int = MAX_GROUP_ROWS
+) -> tuple[DataFrame, dict[str, int]]:
+    """Each record's features on the scale of its date in ``day``, and the records per date.
+
+    The scales are measured on three narrow columns. Whole rows cross one shuffle, which both
+    brings a record's copies together and gathers a date's rows into files. Only a record with
+    more than ``max_copies`` copies is thinned out before that.
+    """
+    with cached(unique_records(deliveries.select("record_id", day, "amount"))) as amounts:
+        stats = group_stats(amounts, [day], "amount", HIGH_VALUE_LEVEL)
+        stats = stats.withColumn(day, F.col(day).cast("string"))
+        # One row per calendar day, so it is always small enough to collect and broadcast.
+        rows = stats.collect()
+    scales = local_table(deliveries.sparkSession, rows, stats.schema)
+    scales = F.broadcast(scales.withColumn(day, F.col(day).cast("date")))
+
+    repeated = HeavyKeys(deliveries, ["record_id"], max_copies)
+    thinned = repeated.light_rows(deliveries)
+    if repeated:
+        once = unique_records(repeated.heavy_rows(deliveries).select(*deliveries.columns))
+        thinned = thinned.unionByName(once)
+    file = F.pmod(F.xxhash64("record_id"), F.ceil(F.col("group_rows") / RECORDS_PER_FILE))
+    features = features_on_group_scale(thinned.join(scales, day).withColumn(_FILE, file))
+    features = unique_records(features.repartition(day, _FILE)).drop(_FILE)
+    return features, dict(sorted((row[day], row.group_rows) for row in rows))
+
+
+def write_features_by_day(deliveries: DataFrame, day: str, output_dir: str) -> dict[str, int]:
     """Replace the folder of each date in the column ``day`` with that date's features.
 
     Each record counts once, and each date has its own mean, deviation and exact p95. Returns the
-    dates written.
+    number of records written for each date.
     """
-    with cached(unique_records(deliveries)) as records:
-        days = distinct_days(records, day)
-        features = transaction_features_within(records, [day])
-        replace_partitions(features, output_dir, [day], gather=len(days) > 1)
-    return days
+    features, counts = features_by_day(deliveries, day)
+    replace_partitions(features, output_dir, [day], gather=False)
+    return counts
 
 
 def build_days(feed: DataFrame, output_dir: str, days: Sequence[Day]) -> list[str]:
@@ -45,23 +73,27 @@ def build_days(feed: DataFrame, output_dir: str, days: Sequence[Day]) -> list[st
     deliveries = with_batch_date(feed.where(on_days("received_ts", days)))
     written = write_features_by_day(deliveries, BATCH_DATE, output_dir)
     files = Files(feed.sparkSession)
-    for day in written:
-        files.touch(join(output_dir, f"{BATCH_DATE}={day}", _FINISHED))
+    for day, records in written.items():
+        files.touch(join(output_dir, f"{BATCH_DATE}={day}", f"{_FINISHED}{records}"))
     log.info("wrote %d days to %s", len(written), output_dir)
-    return written
+    return list(written)
 
 
 def missing_days(feed: DataFrame, output_dir: str) -> list[str]:
-    """The delivery days whose folder is absent, or was left unfinished by a stopped run."""
-    markers = Files(feed.sparkSession).files(output_dir, f"{BATCH_DATE}=*/{_FINISHED}")
-    finished = {marker.split("/")[-2].removeprefix(f"{BATCH_DATE}=") for marker in markers}
-    return [day for day in distinct_days(feed, "received_ts") if day not in finished]
+    """The delivery days that are absent, unfinished, or built from fewer records than now exist."""
+    finished = {}
+    for marker in Files(feed.sparkSession).files(output_dir, f"{BATCH_DATE}=*/{_FINISHED}*"):
+        folder, name = marker.split("/")[-2:]
+        finished[folder.removeprefix(f"{BATCH_DATE}=")] = int(name.removeprefix(_FINISHED))
+    records = unique_records(with_batch_date(feed).select("record_id", BATCH_DATE)).dropna()
+    counts = records.groupBy(BATCH_DATE).count().select(F.col(BATCH_DATE).cast("string"), "count")
+    return sorted(day for day, count in counts.collect() if count > finished.get(day, 0))
 
 
 def catch_up(feed: DataFrame, output_dir: str, rerun: Sequence[Day] = ()) -> list[str]:
-    """Build every missing day, and build the days in ``rerun`` anew.
+    """Build every missing day and every day that has grown, and build those in ``rerun`` anew.
 
-    A day counts as finished once it is written. If it was still receiving records, rerun it.
+    ``feed`` may leave out old days, but should hold all that has been delivered of the others.
     """
     days = [*missing_days(feed, output_dir), *rerun]
     return build_days(feed, output_dir, days) if days else []

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from txnmill.jobs.daily import write_features_by_day
 from txnmill.operators.records import distinct_days, unique_records
-from txnmill.sources.files import escape_glob, join
-from txnmill.sources.parquet import replace_partitions
+from txnmill.plans.scratch import pin
+from txnmill.sources.files import join
+from txnmill.sources.parquet import read_partitions, read_written, replace_partitions
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +24,7 @@ class TransactionDateTable:
 
     ``records/``   every load as it came, by transaction date and load name
     ``features/``  one folder per transaction date, derived from ``records/``
-    ``undated/``   records without a transaction time, by load name
+    ``undated/``   records without a transaction time, each under the load that first had it
 
     A late record changes the scale of its whole date, so that date is rebuilt. It is rebuilt from
     ``records/`` rather than from itself, so a load that stops halfway loses nothing.
@@ -44,7 +45,7 @@ class TransactionDateTable:
             raise ValueError(f"a load name takes letters, digits, '_', '.' and '-', not {name!r}")
         named = records.withColumn(_LOAD, F.lit(name))
         undated = F.col("txn_ts").isNull()
-        replace_partitions(unique_records(named.where(undated)), self.undated_dir, [_LOAD])
+        self._set_aside(named.where(undated), name)
         dated = named.where(~undated).withColumn(TXN_DATE, F.col("txn_ts").cast("date"))
         replace_partitions(dated, self.records_dir, [TXN_DATE, _LOAD])
         days = distinct_days(dated, TXN_DATE)
@@ -53,9 +54,14 @@ class TransactionDateTable:
         log.info("load %s rebuilt %d dates in %s", name, len(days), self.features_dir)
         return days
 
+    def _set_aside(self, undated: DataFrame, name: str) -> None:
+        stored = read_written(self.spark, self.undated_dir, f"record_id bigint, {_LOAD} string")
+        known = pin(stored.where(F.col(_LOAD) != name).select("record_id"))
+        unseen = unique_records(undated).join(known, "record_id", "anti")
+        replace_partitions(unseen, self.undated_dir, [_LOAD])
+
     def _rebuild(self, days: list[str], schema: StructType) -> None:
-        folders = [escape_glob(join(self.records_dir, f"{TXN_DATE}={day}")) for day in days]
-        reader = self.spark.read.schema(schema).option("basePath", self.records_dir)
+        stored = read_partitions(self.spark, self.records_dir, TXN_DATE, days, schema)
         is_late = F.col("received_ts").cast("date") > F.col(TXN_DATE)
-        deliveries = reader.parquet(*folders).drop(_LOAD).withColumn("is_late", is_late)
+        deliveries = stored.drop(_LOAD).withColumn("is_late", is_late)
         write_features_by_day(deliveries, TXN_DATE, self.features_dir)

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from txnmill.functions import numeric
 from txnmill.operators.features import HIGH_VALUE_LEVEL
-from txnmill.operators.records import BATCH_DATE, Day, on_days, unique_records, with_batch_date
+from txnmill.operators.records import (
+    BATCH_DATE,
+    Day,
+    distinct_days,
+    on_days,
+    unique_records,
+    with_batch_date,
+)
 from txnmill.operators.sketches import (
     SUMMARY_SCHEMA,
     merged_quantile,
@@ -15,34 +22,56 @@ from txnmill.operators.sketches import (
     with_running_moments,
 )
 from txnmill.sources.files import join
-from txnmill.sources.parquet import read_written, replace_partitions, write_table
+from txnmill.sources.parquet import (
+    append_partitions,
+    read_partitions,
+    read_written,
+    replace_partitions,
+    write_table,
+)
+
+_RECORDS_SCHEMA = f"record_id bigint, amount double, {BATCH_DATE} date"
 
 
 class AmountSummaries:
     """One stored summary of the history's amounts, and one of each delivery day's.
 
     All results come from the summaries alone. Their windows therefore hold one row per calendar
-    day, however many transactions there are.
+    day, however many transactions there are. Each day's record ids and amounts are kept beside
+    them, and are read only when a later load has records of that day.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.history_dir = join(folder, "history")
         self.days_dir = join(folder, "days")
+        self.records_dir = join(folder, "records")
 
     def load_history(self, history: DataFrame) -> None:
         """Summarise everything that came before the feed."""
         write_table(summarise(history, "amount"), self.history_dir)
 
-    def load_days(self, feed: DataFrame, days: Sequence[Day] | None = None) -> None:
-        """Summarise the given delivery days, by default all that ``feed`` has.
+    def load_days(self, feed: DataFrame, days: Sequence[Day] | None = None) -> list[str]:
+        """Add the records that are not known yet, and return the days that the load touched.
 
-        ``feed`` must hold those days in full. A day that is loaded again replaces its summary.
+        A load may hold any part of a day, and redeliveries of any day. Naming ``days`` instead
+        replaces those days with what ``feed`` has of them.
         """
         delivered = feed if days is None else feed.where(on_days("received_ts", days))
-        records = unique_records(delivered.select("record_id", "received_ts", "amount"))
-        summaries = summarise(with_batch_date(records), "amount", [BATCH_DATE])
+        delivered = with_batch_date(delivered).select("record_id", "amount", BATCH_DATE)
+        records, touched = unique_records(delivered), distinct_days(delivered, BATCH_DATE)
+        if days is None:
+            unseen = records.join(self.records(touched), "record_id", "anti")
+            append_partitions(unseen, self.records_dir, [BATCH_DATE])
+        else:
+            replace_partitions(records, self.records_dir, [BATCH_DATE])
+        summaries = summarise(self.records(touched), "amount", [BATCH_DATE])
         replace_partitions(summaries, self.days_dir, [BATCH_DATE])
+        return touched
+
+    def records(self, days: Sequence[str]) -> DataFrame:
+        """The id, amount and delivery day of all records loaded for these days."""
+        return read_partitions(self.spark, self.records_dir, BATCH_DATE, days, _RECORDS_SCHEMA)
 
     def running_stats(self) -> DataFrame:
         """Per day, the count, mean and deviation of all amounts up to and including that day."""
@@ -90,10 +119,10 @@ def backfill_features(feed: DataFrame, summaries: AmountSummaries, output_dir: s
     """Write each record's z-score and flag as they would have been on the day it was delivered.
 
     Nothing from that day or a later one enters a record's scale, so the result is safe to train on.
-    The feed's days are summarised first; the history should be in ``summaries`` already.
+    The feed is added to ``summaries`` first, which should have the history already. Every day that
+    it touches is written with all the records known of that day.
     """
-    summaries.load_days(feed)
-    records = with_batch_date(unique_records(feed.select("record_id", "received_ts", "amount")))
+    records = summaries.records(summaries.load_days(feed))
     # One row per calendar day, so it is always small enough to broadcast.
     scales = F.broadcast(summaries.scales_before())
     features = records.join(scales, BATCH_DATE).select(

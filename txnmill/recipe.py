@@ -23,7 +23,7 @@ from txnmill.functions.encoding import indicators
 from txnmill.operators.distribution import Distribution, Quantile
 from txnmill.operators.encoding import MAX_INDICATORS, vocabulary
 from txnmill.operators.features import HIGH_VALUE_LEVEL, missing_flag
-from txnmill.operators.groups import GROUP_COLUMNS, with_group_stats
+from txnmill.operators.groups import GROUP_COLUMNS
 from txnmill.plans.local import local_table
 from txnmill.schema import CATEGORIES, require_columns
 from txnmill.sources.parquet import write_table
@@ -51,13 +51,14 @@ class Profile:
 
     Without ``rank_error`` the p95 is exact and a missing amount is flagged 0; with it the p95 is
     approximate and the flag is null. Without ``categories`` they are found in the data and a null
-    category gives zeros; with them the schema is fixed and a null category gives nulls.
+    category gives zeros; with them the schema is fixed and a null category gives nulls. Finding
+    more than ``max_categories`` is an error, which guards against a table of endless columns.
     """
 
     name: str
     rank_error: float | None = None
     categories: tuple[str, ...] | None = None
-    max_categories: int = MAX_INDICATORS
+    max_categories: int | None = MAX_INDICATORS
 
 
 EXACT = Profile("exact")
@@ -191,15 +192,14 @@ def transaction_features(df: DataFrame, profile: Profile = EXACT) -> DataFrame:
     return FeatureParams.fit(df, profile).transform(df)
 
 
-def transaction_features_within(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The feature table with each group, such as a day, on its own scale.
+def features_on_group_scale(measured: DataFrame) -> DataFrame:
+    """The feature table of rows that carry the ``GROUP_COLUMNS`` of their group, such as a day.
 
-    The threshold is exact and the categories are the standard ones, so all groups share a schema.
+    The categories are the standard ones, so all groups share a schema.
     """
-    require_columns(df, REQUIRED_COLUMNS)
+    require_columns(measured, REQUIRED_COLUMNS)
     features = _numeric_features(
         numeric.zscore("amount", F.col("group_mean"), F.col("group_stddev")),
         numeric.exceeds("amount", F.col("group_quantile"), missing=0),
     )
-    measured = with_group_stats(df, keys, "amount", HIGH_VALUE_LEVEL)
     return _feature_table(measured, features, CATEGORIES, null_as_zero=False, dropped=GROUP_COLUMNS)
