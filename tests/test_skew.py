@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_table, finite_values
 from tests.datasets import START, frame, record
 from tests.plans import partition_sizes, plan_of
+from txnmill.jobs.daily import features_by_day
 from txnmill.operators.groups import group_stats, with_group_stats
 from txnmill.operators.history import recent_counts, with_past_stats
 from txnmill.operators.layout import rebalance
-from txnmill.operators.records import unique_records
+from txnmill.operators.records import BATCH_DATE, unique_records, with_batch_date
 from txnmill.plans import joins
 from txnmill.plans.joins import HeavyKeys, broadcast_if_small, fits_broadcast, join_lookup
 from txnmill.plans.offsets import with_offset
 from txnmill.plans.settings import session_settings
 from txnmill.queries import tables
 from txnmill.queries.features import RECENT_PERIODS
-from txnmill.streaming.feed import thin_out_copies
 
 ROWS = 30_000
 
@@ -57,9 +57,17 @@ def test_heavy_users_get_the_same_recent_counts(spark, odd_dir):
 
 def test_copies_of_a_record_are_thinned_before_they_meet(spark):
     hot_id = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("record_id")
-    thinned = thin_out_copies(spark.range(0, ROWS, 1, 8).select(hot_id))
-    assert thinned.where("record_id = -1").count() == 8
-    assert thinned.where("record_id >= 0").count() == ROWS * 2 / 3
+    records = unique_records(spark.range(0, ROWS, 1, 8).select(hot_id))
+    plan = plan_of(records)
+    assert plan.index(") HashAggregate") < plan.index(") Exchange")
+    assert records.count() == ROWS * 2 / 3 + 1
+
+
+def test_much_redelivered_records_get_the_same_daily_features(spark, odd_dir):
+    feed = with_batch_date(tables.feed(spark, odd_dir))
+    thinned_first, counts = features_by_day(feed, BATCH_DATE, max_copies=1)
+    assert_same_table(thinned_first, features_by_day(feed, BATCH_DATE)[0])
+    assert sum(counts.values()) == thinned_first.count()
 
 
 def test_heavy_groups_beyond_the_list_are_still_measured(spark, odd_dir, monkeypatch):

@@ -13,6 +13,7 @@ from txnmill.jobs.generate import generate_dataset
 from txnmill.plans.local import local_table
 from txnmill.plans.scratch import new_folder, pin, shared_folder
 from txnmill.plans.settings import session_settings
+from txnmill.sources import atomic
 from txnmill.sources.atomic import AtomicTable
 from txnmill.sources.files import Files, require_apart
 from txnmill.sources.parquet import read_shards, write_even_shards, write_table
@@ -50,6 +51,47 @@ def test_shards_with_different_columns_lose_none(spark, tmp_path):
     assert sorted(map(tuple, rows)) == [(1, "a", None), (2, None, 0.5)]
 
 
+def test_integer_and_double_shards_are_read_as_double(spark, tmp_path):
+    write_shard(tmp_path / "in" / "a.parquet", x=[1, 2], y=["a", "b"])
+    write_shard(tmp_path / "in" / "b.parquet", x=[2.5, None])
+    write_shard(tmp_path / "in" / "c.parquet", x=[4], y=["c"])
+    table = read_shards(spark, str(tmp_path / "in"))
+    assert table.dtypes == [("x", "double"), ("y", "string")]
+    assert set(table.collect()) == {(1, "a"), (2, "b"), (2.5, None), (None, None), (4, "c")}
+    write_even_shards(table, str(tmp_path / "out"), 2, stored=True)
+    assert_same_table(spark.read.parquet(str(tmp_path / "out")), table)
+
+
+def test_hidden_shards_are_reported(spark, tmp_path, caplog):
+    write_shard(tmp_path / "a.parquet", x=[1])
+    write_shard(tmp_path / "_x.parquet", x=[2])
+    assert read_shards(spark, str(tmp_path)).count() == 1
+    assert "_x.parquet" in caplog.text
+
+
+def test_subfolder_does_not_send_shard_names_through_python(spark, tmp_path, monkeypatch):
+    for number in range(100):
+        write_shard(tmp_path / f"{number}.parquet", x=[number])
+    write_shard(tmp_path / "archive" / "old.parquet", x=[-1])
+    listed, list_files = [], Files.files
+    monkeypatch.setattr(Files, "files", lambda *args: listed.extend(list_files(*args)) or listed)
+    assert read_shards(spark, str(tmp_path)).agg(F.min("x"), F.count("*")).first() == (0, 100)
+    assert listed == []
+
+
+def test_appended_changes_are_merged_on_read_and_folded_in(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(atomic, "MAX_DELTAS", 2)
+    table, expected = AtomicTable(spark, str(tmp_path)), {}
+    for step, (key, version) in enumerate([(1, 5), (2, 1), (1, 3), (2, 2), (3, 1), (1, 9), (4, 1)]):
+        before = set(tmp_path.glob("part=*/*/*.parquet"))
+        change = (key, version, key % 2, f"step {step}")
+        table.append_changes(local_table(spark, [change], CHANGES), "key", ["version"], "part")
+        expected[key] = max(expected.get(key, change), change)
+        assert sorted(table.read().collect()) == sorted(expected.values())
+        assert (set(tmp_path.glob("part=*/*/*.parquet")) != before) == (step % 3 == 2)
+    assert {row.key for row in table.read([0]).collect()} == {2, 4}
+
+
 def test_absent_input_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_shards(spark, str(tmp_path / "absent"))

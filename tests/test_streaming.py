@@ -11,6 +11,7 @@ from tests.datasets import frame, record
 from txnmill.recipe import STABLE, FeatureParams, Scale
 from txnmill.schema import FEED_SCHEMA
 from txnmill.sources.atomic import AtomicTable
+from txnmill.sources.files import Files
 from txnmill.streaming import features, monitors
 from txnmill.streaming.feed import FeedStream, await_all
 
@@ -54,6 +55,26 @@ def test_features_are_appended_once_per_record(spark, stream, output):
     assert_same_table(spark.read.parquet(output), params.transform(records))
 
 
+@pytest.mark.parametrize("step", ["move", "touch"])
+def test_append_that_fails_midway_is_finished_once(spark, stream, output, monkeypatch, step):
+    done = getattr(Files, step)
+
+    def do_then_fail(*args):
+        done(*args)
+        raise OSError("stopped")
+
+    records = frame(spark, "txn_feed", [NEWEST, VERY_LATE, UNDATED, SAME_SECOND])
+    deliver(stream, DELIVERIES[0])
+    with monkeypatch.context() as failing, pytest.raises(StreamingQueryException):
+        failing.setattr(Files, step, do_then_fail)
+        await_all([stream.append(stream.deliveries(), output, "copy")])
+    deliver(stream, DELIVERIES[1] + DELIVERIES[2])
+    query = stream.append(stream.deliveries(), output, "copy")
+    await_all([query])
+    assert_same_table(spark.read.parquet(output), records)
+    assert query.lastProgress.stateOperators == []
+
+
 def test_file_that_lands_with_an_old_date_is_not_skipped(stream, output):
     deliver(stream, [NEWEST])
     await_all(monitors.track_threshold(stream, output))

@@ -38,6 +38,26 @@ def moment_aggregates(value: Column) -> list[Column]:
     ]
 
 
+def pooled_moments() -> list[Column]:
+    """Aggregates that combine two rows of :class:`Moments` into one (Chan, Golub and LeVeque)."""
+    count, mean = F.col("value_count"), F.col("mean")
+    total, gap = F.sum(count), F.max(mean) - F.min(mean)
+    between = gap * gap * F.try_divide(F.max(count).cast("double") * F.min(count), total)
+    return [
+        total.alias("value_count"),
+        F.try_divide(F.sum(count * mean), total).alias("mean"),
+        (F.sum("m2") + between).alias("m2"),
+        F.min("minimum").alias("minimum"),
+        F.max("maximum").alias("maximum"),
+    ]
+
+
+def stored_stddev() -> Column:
+    """The sample standard deviation of a row of :class:`Moments`."""
+    count, varies = F.col("value_count"), F.col("minimum") < F.col("maximum")
+    return F.when(varies, F.sqrt(F.try_divide("m2", count - 1))).when(count > 1, 0.0)
+
+
 def sample_stddev(value: Column, window: WindowSpec | None = None) -> Column:
     """Aggregate like ``stddev_samp``, but exactly 0 for constant values.
 

@@ -37,9 +37,14 @@ def summarise(df: DataFrame, source: ColumnLike, by: Sequence[str] = ()) -> Data
     return few_partials(df).groupBy(*map(column, by)).agg(*moment_aggregates(value), sketch)
 
 
+def merged_sketch() -> Column:
+    """Aggregate of summaries: the sketch of all the values behind them."""
+    return F.kll_merge_agg_double("sketch", SKETCH_SIZE)
+
+
 def merged_quantile(level: float, window: WindowSpec | None = None) -> Column:
     """Aggregate of summaries: an approximate quantile of all the values behind them."""
-    parts = [F.sum("value_count"), F.kll_merge_agg_double("sketch", SKETCH_SIZE)]
+    parts = [F.sum("value_count"), merged_sketch()]
     count, merged = parts if window is None else (part.over(window) for part in parts)
     return F.when(count > 0, F.kll_sketch_get_quantile_double(merged, F.lit(level)))
 

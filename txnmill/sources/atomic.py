@@ -4,6 +4,9 @@ Overwriting a folder in place loses its rows if the job stops halfway, and here
 only copy. So every partition has two slots, ``<column>=<value>/slot=0`` and ``slot=1``. An update
 writes the slots that are not in use, then publishes a small document that names the current slots.
 Until that moment readers, and a rerun, see the previous state. It allows one writer at a time.
+
+Small changes that are spread over all partitions can be appended as deltas instead. Readers merge
+those in, and they are folded into the partitions when there are ``MAX_DELTAS`` of them.
 """
 
 from collections.abc import Iterable, Sequence
@@ -21,6 +24,8 @@ from txnmill.plans.scratch import cached
 from txnmill.sources.files import Files, escape_glob, join
 from txnmill.sources.parquet import replace_partitions, write_table
 
+MAX_DELTAS = 16
+
 _SLOT = "slot"
 _WHOLE_TABLE = ""
 
@@ -30,6 +35,9 @@ class _Commit(NamedTuple):
     schema: dict
     partition_by: str | None
     slots: dict[str, int]
+    deltas: Sequence[int] = ()
+    key: str | None = None
+    version_columns: Sequence[str] = ()
 
 
 class AtomicTable:
@@ -40,7 +48,10 @@ class AtomicTable:
         self.path = str(path)
         self._files = Files(spark)
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
+    def exists(self) -> bool:
+        return self._current() is not None
+
+    def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The current rows, of all partitions or of those with the given values.
 
         The DataFrame stays valid through the next update; the one after that may reuse its slots.
@@ -48,6 +59,24 @@ class AtomicTable:
         commit = self._current()
         if commit is None:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
+        stored = self._stored(commit, partitions)
+        if not commit.deltas:
+            return stored
+        changes = self._deltas(commit)
+        if partitions is not None:
+            wanted = [str(value) for value in partitions]
+            changes = changes.where(column(commit.partition_by).cast("string").isin(wanted))
+        return latest_per_key(stored.unionByName(changes), commit.key, commit.version_columns)
+
+    def _deltas(self, commit: _Commit) -> DataFrame:
+        folders = [escape_glob(self._delta_folder(version)) for version in commit.deltas]
+        return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*folders)
+
+    def _delta_folder(self, version: int) -> str:
+        """Folders are used in turn, and there are enough that no reader's is overwritten."""
+        return join(self.path, "deltas", str(version % (2 * MAX_DELTAS + 2)))
+
+    def _stored(self, commit: _Commit, partitions: Iterable | None) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
         wanted = commit.slots if partitions is None else commit.slots.keys() & map(str, partitions)
         folders = [self._folder(commit.partition_by, name, commit.slots[name]) for name in wanted]
@@ -63,13 +92,26 @@ class AtomicTable:
         write_table(df, self._folder(None, _WHOLE_TABLE, slot))
         self._publish(commit, df.schema, None, {_WHOLE_TABLE: slot})
 
+    def append_changes(
+        self, changes: DataFrame, key: str, version: Sequence[str], partition_by: str
+    ) -> None:
+        """Like ``upsert`` where the key decides the partition, but mostly writes only a delta."""
+        commit, latest = self._current(), latest_per_key(changes, key, version)
+        if commit and len(commit.deltas) >= MAX_DELTAS:
+            with cached(latest.unionByName(self._deltas(commit))) as pending:
+                touched = _partition_values(pending, partition_by)
+                rows = latest_per_key(
+                    self._stored(commit, touched).unionByName(pending), key, version
+                )
+                self._rewrite(commit, rows, partition_by, touched)
+            return
+        number = commit.version + 1 if commit else 1
+        write_table(latest, self._delta_folder(number))
+        slots, deltas = (commit.slots, commit.deltas) if commit else ({}, ())
+        self._publish(commit, latest.schema, partition_by, slots, [*deltas, number], key, version)
+
     def upsert(
-        self,
-        changes: DataFrame,
-        key: str,
-        version: Sequence[str],
-        partition_by: str,
-        key_decides_partition: bool = False,
+        self, changes: DataFrame, key: str, version: Sequence[str], partition_by: str
     ) -> list[str]:
         """Keep, for each key, the row with the greatest version, whether stored or in ``changes``.
 
@@ -78,16 +120,15 @@ class AtomicTable:
         come in any order and any number of times.
         """
         commit = self._current()
+        if commit and commit.deltas:
+            raise ValueError(f"{self.path} has deltas, so it takes changes by append_changes")
         with cached(latest_per_key(changes, key, version)) as latest:
             if commit is None:
                 touched = _partition_values(latest, partition_by)
                 return self._rewrite(None, latest, partition_by, touched)
-            if key_decides_partition:
-                candidates = self.read(_partition_values(latest, partition_by))
-            else:
-                # Where keys rise with time, their range lets Parquet skip most of the table.
-                first, last = latest.agg(F.min(column(key)), F.max(column(key))).first()
-                candidates = self.read().where(column(key).between(first, last))
+            # Where keys rise with time, their range lets Parquet skip most of the table.
+            first, last = latest.agg(F.min(column(key)), F.max(column(key))).first()
+            candidates = self.read().where(column(key).between(first, last))
             with cached(_newer(latest, candidates, key, version, partition_by)) as newer:
                 touched = _partition_values(newer, partition_by)
                 if not touched:
@@ -111,9 +152,18 @@ class AtomicTable:
         partition = [f"{partition_by}={value}"] if partition_by else []
         return join(self.path, *partition, f"{_SLOT}={slot}")
 
+    def _document(self, version: int) -> str:
+        return join(self.path, "_commits", f"{version:012}.json")
+
     def _current(self) -> _Commit | None:
-        latest = self._files.last(self.path, "_commits/*.json")
-        return _Commit(**self._files.read_json(latest)) if latest else None
+        """Versions have no gaps, so doubling and halving finds the last without a listing."""
+        found, step = 0, 1
+        while self._files.exists(self._document(step)):
+            found, step = step, 2 * step
+        while (step := step // 2) > 0:
+            if self._files.exists(self._document(found + step)):
+                found += step
+        return _Commit(**self._files.read_json(self._document(found))) if found else None
 
     def _publish(
         self,
@@ -121,11 +171,11 @@ class AtomicTable:
         schema: StructType,
         partition_by: str | None,
         slots: dict[str, int],
+        *deltas: object,
     ) -> None:
         version = previous.version + 1 if previous else 1
-        commit = _Commit(version, schema.toNullable().jsonValue(), partition_by, slots)
-        document = join(self.path, "_commits", f"{version:012}.json")
-        self._files.publish_json(document, commit._asdict())
+        commit = _Commit(version, schema.toNullable().jsonValue(), partition_by, slots, *deltas)
+        self._files.publish_json(self._document(version), commit._asdict())
 
 
 def _newer(

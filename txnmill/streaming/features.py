@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txnmill.functions.columns import aliased
 from txnmill.recipe import FeatureParams, row_features
 from txnmill.sources.atomic import AtomicTable
-from txnmill.streaming.feed import FeedStream, first_deliveries
+from txnmill.streaming.feed import FeedStream
 
 USER_BUCKET = "user_bucket"
 
@@ -16,8 +16,7 @@ def append_features(
     stream: FeedStream, params: FeatureParams, output_dir: str
 ) -> list[StreamingQuery]:
     """Append each record's features once, on the scale and categories of ``params``."""
-    features = params.transform(first_deliveries(stream.deliveries()))
-    return [stream.append(features, output_dir, "features")]
+    return [stream.append(stream.deliveries(), output_dir, "features", params.transform)]
 
 
 def keep_latest_user_features(
@@ -26,8 +25,9 @@ def keep_latest_user_features(
     """Keep an ``AtomicTable`` with the features of each user's most recent transaction.
 
     The latest ``txn_ts`` wins, then the highest ``record_id``. That rule alone makes late records,
-    redeliveries and repeated batches harmless, so the stream needs no state. A batch reads and
-    rewrites only its users' buckets, so a large table wants many. Their number must never change.
+    redeliveries and repeated batches harmless, so the stream needs no state. A batch writes only
+    its own users, as a delta, and every so many batches the deltas are folded into the buckets. The
+    number of buckets must never change.
     """
     candidates = (
         stream.deliveries()
@@ -38,7 +38,6 @@ def keep_latest_user_features(
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         table = AtomicTable(batch.sparkSession, output_dir)
-        version = ["txn_ts", "record_id"]
-        table.upsert(batch, "user_id", version, USER_BUCKET, key_decides_partition=True)
+        table.append_changes(batch, "user_id", ["txn_ts", "record_id"], USER_BUCKET)
 
     return [stream.start(candidates.writeStream.foreachBatch(upsert), "latest_user_features")]

@@ -1,23 +1,36 @@
-"""The feed as a stream of Parquet files that land in a folder."""
+"""The feed as a stream of Parquet files that land in a folder.
+
+A record may be redelivered at any time, so no watermark can end the search for its copies. They do
+share ``received_ts``, though. The ids seen so far are therefore kept as a table by delivery day,
+and a batch reads only the days that it has records of. Spark holds no state for these jobs.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from txnmill.operators.records import day_batches, on_days
+from txnmill.operators.records import (
+    BATCH_DATE,
+    day_batches,
+    distinct_days,
+    on_days,
+    unique_records,
+    with_batch_date,
+)
+from txnmill.plans.scratch import cached
 from txnmill.plans.settings import session_settings
 from txnmill.schema import FEED_SCHEMA
 from txnmill.sources.atomic import AtomicTable
-from txnmill.sources.files import join
+from txnmill.sources.files import Files, join
+from txnmill.sources.parquet import SHARD_PATTERN, append_partitions, read_partitions, write_table
+
+Step = Callable[[DataFrame], DataFrame]
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# A cluster that allocates executors on demand may have next to none when a job starts.
-_MIN_CLUSTER_PARTITIONS = 200
+_BATCH = "stream_batch"
+_SEEN_SCHEMA = f"record_id bigint, {_BATCH} bigint, {BATCH_DATE} date"
 # By default Spark silently skips a file that lands dated a week before the newest one.
 _ANY_FILE_AGE = "36500d"
 
@@ -46,57 +59,82 @@ class FeedStream:
         """Start a query, or resume the one that last ran under this name."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", join(self.checkpoint_dir, name))
-        with session_settings(self.spark, self._state_settings()):
-            return writer.trigger(**trigger).start()
+        return writer.trigger(**trigger).start()
 
-    def _state_settings(self) -> dict[str, object]:
-        """How state is kept, wherever the session has not chosen.
+    def each_record_once(
+        self, deliveries: DataFrame, name: str, handle: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Hand each batch's first deliveries, and its number, to a function.
 
-        A record may be redelivered at any time, so its id stays in the state for good; RocksDB
-        keeps that on disk rather than on the heap. Changelogs make frequent commits cheap, but a
-        job that stops after each delivery would spend its time replaying them. The number of state
-        partitions is fixed by the first run and never adapted, so it should suit the machines.
+        ``deliveries`` needs ``record_id`` and ``received_ts``. A batch that is repeated after a
+        failure has the same number and the same records.
+        """
+        seen_dir = join(self.checkpoint_dir, f"{name}-seen")
+
+        def run(batch: DataFrame, number: int) -> None:
+            spark = batch.sparkSession
+            # A stream's own session starts with adaptive execution off.
+            adaptive = session_settings(spark, {"spark.sql.adaptive.enabled": True})
+            with adaptive, cached(unique_records(batch)) as records:
+                days = distinct_days(records, "received_ts")
+                seen = read_partitions(spark, seen_dir, BATCH_DATE, days, _SEEN_SCHEMA)
+                fresh = records.join(seen.where(F.col(_BATCH) < number), "record_id", "anti")
+                handle(fresh, number)
+                ids = with_batch_date(fresh).select("record_id", BATCH_DATE)
+                append_partitions(_numbered(ids, number), seen_dir, [BATCH_DATE])
+
+        return self.start(deliveries.writeStream.foreachBatch(run), name)
+
+    def append(
+        self, deliveries: DataFrame, output_dir: str, name: str, derive: Step | None = None
+    ) -> StreamingQuery:
+        """Append each record, or what ``derive`` makes of it, exactly once.
+
+        A batch is written aside in full and then moved in, so a repeat only finishes the move.
         """
-        context = self.spark.sparkContext
-        fewest = 1 if context.master.startswith("local") else _MIN_CLUSTER_PARTITIONS
-        defaults = {
-            "spark.sql.shuffle.partitions": max(context.defaultParallelism, fewest),
-            f"{_STATE_STORE}.providerClass": _ROCKSDB,
-            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": self.interval is not None,
-        }
-        return {k: v for k, v in defaults.items() if self.spark.conf.get(k, None) is None}
-
-    def append(self, rows: DataFrame, output_dir: str, name: str) -> StreamingQuery:
-        """Append each row exactly once. Read the folder with Spark, which heeds its commit log."""
-        writer = rows.writeStream.format("parquet").option("compression", "snappy")
-        return self.start(writer.option("path", str(output_dir)), name)
-
-    def publish(self, aggregate: DataFrame, output_dir: str, name: str) -> StreamingQuery:
-        """Keep an ``AtomicTable`` equal to a streaming aggregate. Repeating a batch is harmless."""
-
-        def replace(result: DataFrame, _batch_id: int) -> None:
-            AtomicTable(result.sparkSession, output_dir).replace(result)
-
-        return self.start(aggregate.writeStream.outputMode("complete").foreachBatch(replace), name)
-
-
-def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each record once, however late it comes again. With no watermark, none is dropped as late."""
-    return thin_out_copies(deliveries).dropDuplicates(["record_id"])
 
+        def write(records: DataFrame, number: int) -> None:
+            files, aside = Files(records.sparkSession), join(output_dir, "_batches", str(number))
+            if not files.exists(join(aside, "_WRITTEN")):
+                write_table(derive(records) if derive else records, aside)
+                files.touch(join(aside, "_WRITTEN"))
+            for path in files.files(aside, SHARD_PATTERN):
+                files.move(path, output_dir)
+
+        return self.each_record_once(deliveries, name, write)
+
+    def aggregate(
+        self,
+        deliveries: DataFrame,
+        output_dir: str,
+        name: str,
+        summarise: Step,
+        merge: Step,
+        present: Step | None = None,
+    ) -> StreamingQuery:
+        """Keep an ``AtomicTable`` equal to an aggregate of all records so far.
+
+        ``summarise`` reduces a batch's records, ``merge`` combines such summaries, and ``present``
+        turns the total into what is published. The total remembers the last batch in it, so
+        repeating one is harmless.
+        """
 
-def thin_out_copies(deliveries: DataFrame) -> DataFrame:
-    """Keep one copy of a record in each Arrow batch of the scan. Only the ids go to Python.
+        def update(records: DataFrame, number: int) -> None:
+            spark, summary = records.sparkSession, summarise(records)
+            total = AtomicTable(spark, join(self.checkpoint_dir, f"{name}-total"))
+            if not total.exists():
+                total.replace(_numbered(summary, number))
+            elif total.read().where(F.col(_BATCH) == number).isEmpty():
+                merged = merge(total.read().drop(_BATCH).unionByName(summary))
+                total.replace(_numbered(merged, number))
+            result = total.read().drop(_BATCH)
+            AtomicTable(spark, output_dir).replace(present(result) if present else result)
 
-    Unlike an aggregation, ``dropDuplicates`` on a stream combines nothing before its shuffle.
-    Without this step, all copies of an endlessly redelivered record would meet in one task.
-    """
+        return self.each_record_once(deliveries, name, update)
 
-    @F.pandas_udf("boolean")
-    def is_first_in_batch(ids: pd.Series) -> pd.Series:
-        return ~ids.duplicated()
 
-    return deliveries.where(is_first_in_batch.asNondeterministic()("record_id"))
+def _numbered(df: DataFrame, batch: int) -> DataFrame:
+    return df.withColumn(_BATCH, F.lit(batch).cast("long"))
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -5,42 +5,60 @@ Every record counts once, so each result equals the batch computation over all r
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnmill.functions.moments import sample_stddev
+from txnmill.functions.moments import moment_aggregates, pooled_moments, stored_stddev
 from txnmill.functions.numeric import finite
+from txnmill.operators import sketches
 from txnmill.operators.features import HIGH_VALUE_LEVEL
 from txnmill.plans.joins import broadcast_if_small
 from txnmill.recipe import Scale
-from txnmill.streaming.feed import FeedStream, first_deliveries
+from txnmill.streaming.feed import FeedStream
+
+_IDENTITY = ("record_id", "received_ts")
+
+
+def _total(name: str) -> Column:
+    return F.sum(name).alias(name)
 
 
 def track_category_stats(stream: FeedStream, output_dir: str) -> list[StreamingQuery]:
     """Count, mean and deviation of the amounts per category."""
-    amount = finite("amount")
-    records = first_deliveries(stream.deliveries().select("record_id", "category", "amount"))
-    stats = records.groupBy("category").agg(
-        F.count("*").alias("record_count"),
-        F.count(amount).alias("amount_count"),
-        F.avg(amount).alias("mean_amount"),
-        sample_stddev(amount).alias("stddev_amount"),
-    )
-    return [stream.publish(stats, output_dir, "category_stats")]
 
+    def summarise(records: DataFrame) -> DataFrame:
+        moments = moment_aggregates(finite("amount"))
+        return records.groupBy("category").agg(F.count("*").alias("record_count"), *moments)
 
-def track_threshold(
-    stream: FeedStream, output_dir: str, rank_error: float = 0.0001
-) -> list[StreamingQuery]:
-    """The approximate p95 of all amounts, from a Greenwald-Khanna sketch held in the state."""
-    amount = finite("amount")
-    records = first_deliveries(stream.deliveries().select("record_id", "amount"))
-    threshold = records.agg(
-        F.count(amount).alias("amount_count"),
-        F.percentile_approx(amount, HIGH_VALUE_LEVEL, round(1 / rank_error)).alias("p95_amount"),
-    )
-    return [stream.publish(threshold, output_dir, "threshold")]
+    def merge(summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy("category").agg(_total("record_count"), *pooled_moments())
+
+    def present(total: DataFrame) -> DataFrame:
+        stats = total.select("category", "record_count", "value_count", "mean", stored_stddev())
+        return stats.toDF(
+            "category", "record_count", "amount_count", "mean_amount", "stddev_amount"
+        )
+
+    deliveries = stream.deliveries().select(*_IDENTITY, "category", "amount")
+    return [stream.aggregate(deliveries, output_dir, "category_stats", summarise, merge, present)]
+
+
+def track_threshold(stream: FeedStream, output_dir: str) -> list[StreamingQuery]:
+    """The p95 of all amounts within a rank error of 0.001, from one stored KLL sketch."""
+
+    def summarise(records: DataFrame) -> DataFrame:
+        return sketches.summarise(records, "amount").select("value_count", "sketch")
+
+    def merge(summaries: DataFrame) -> DataFrame:
+        return summaries.agg(_total("value_count"), sketches.merged_sketch().alias("sketch"))
+
+    def present(total: DataFrame) -> DataFrame:
+        p95 = sketches.merged_quantile(HIGH_VALUE_LEVEL).alias("p95_amount")
+        return total.agg(F.sum("value_count").alias("amount_count"), p95)
+
+    deliveries = stream.deliveries().select(*_IDENTITY, "amount")
+    return [stream.aggregate(deliveries, output_dir, "threshold", summarise, merge, present)]
 
 
 def track_hourly_counts(
@@ -59,18 +77,23 @@ def track_hourly_counts(
     happened = F.col("txn_ts")
     in_time = happened.isNotNull() & (happened >= F.col("received_ts") - F.lit(max_delay))
     deliveries = stream.deliveries()
-    counted = first_deliveries(deliveries.where(in_time).select("record_id", "txn_ts", "amount"))
+    counted = deliveries.where(in_time).select(*_IDENTITY, "txn_ts", "amount")
     # date_trunc would pass through the session's time zone and its daylight saving gaps.
     hour_start = happened.cast("date").cast("timestamp_ntz") + F.make_dt_interval(
         hours=F.hour(happened)
     )
-    hourly = counted.groupBy(hour_start.alias("hour_start")).agg(
-        F.count("*").alias("txn_count"), F.count_if(scale.flag() == 1).alias("high_value_count")
-    )
-    set_aside = first_deliveries(deliveries.where(~in_time))
+
+    def summarise(records: DataFrame) -> DataFrame:
+        return records.groupBy(hour_start.alias("hour_start")).agg(
+            F.count("*").alias("txn_count"), F.count_if(scale.flag() == 1).alias("high_value_count")
+        )
+
+    def merge(summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy("hour_start").agg(_total("txn_count"), _total("high_value_count"))
+
     return [
-        stream.publish(hourly, output_dir, "hourly_counts"),
-        stream.append(set_aside, set_aside_dir, "hourly_set_aside"),
+        stream.aggregate(counted, output_dir, "hourly_counts", summarise, merge),
+        stream.append(deliveries.where(~in_time), set_aside_dir, "hourly_set_aside"),
     ]
 
 
@@ -79,18 +102,18 @@ def track_new_categories(
 ) -> list[StreamingQuery]:
     """The categories that are not in the ``category`` column of the stored table ``known``.
 
-    Known categories are dropped first, so only the ids of the few other records enter the state.
+    Known categories are dropped first, so only the ids of the few other records are stored.
     """
     named = stream.deliveries().select("record_id", "received_ts", "category").dropna()
     unseen = named.join(broadcast_if_small(known.select("category")), "category", "anti")
-    first = F.min(F.struct("received_ts", "record_id"))
-    found = (
-        first_deliveries(unseen)
-        .groupBy("category")
-        .agg(
-            F.count("*").alias("record_count"),
-            first["received_ts"].alias("first_received_ts"),
-            first["record_id"].alias("first_record_id"),
-        )
-    )
-    return [stream.publish(found, output_dir, "new_categories")]
+
+    def merge(sightings: DataFrame) -> DataFrame:
+        first = F.min(F.struct("first_received_ts", "first_record_id"))
+        earliest = (first[name].alias(name) for name in ("first_received_ts", "first_record_id"))
+        return sightings.groupBy("category").agg(_total("record_count"), *earliest)
+
+    def summarise(records: DataFrame) -> DataFrame:
+        names = {"received_ts": "first_received_ts", "record_id": "first_record_id"}
+        return merge(records.withColumnsRenamed(names).withColumn("record_count", F.lit(1)))
+
+    return [stream.aggregate(unseen, output_dir, "new_categories", summarise, merge)]
