@@ -66,7 +66,10 @@ def test_feed_commands(run, spark, tmp_path, capsys):
     run(f"score {feed} --model {{out}}/model --output {{out}}/scores")
     for name in ("applied", "daily", "backfilled", "scores"):
         assert spark.read.parquet(str(tmp_path / name)).count() == 401
-    assert "2025-04-07" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "2025-03-08" in shown and "2025-04-07" in shown
+    run("summarise --state {out}/summaries --output {out}/figures")
+    assert spark.read.parquet(str(tmp_path / "figures")).count() == shown.count("|2025-")
 
     run(f"load-late {feed} --output {{out}}/late --name all")
     parts = [spark.read.parquet(str(tmp_path / "late" / name)) for name in ("features", "undated")]
@@ -91,6 +94,23 @@ def test_all_stream_jobs_run_side_by_side(run, spark, tmp_path):
     assert {row.category for row in tables["new-categories"]} == {"Crypto", "crypto", "crypto "}
 
 
+def test_new_categories_are_judged_by_the_history_under_any_profile(run, spark, tmp_path):
+    history = "--history {data}/raw_transactions.parquet"
+    folders = "--feed {data}/txn_feed.parquet --params {out}/p --state {out}/s --output {out}/live"
+    run(f"fit {history} --params {{out}}/p --profile stable")
+    with pytest.raises(ValueError, match="--history"):
+        run(f"stream {folders} --job new-categories")
+    run(f"stream {folders} {history} --job new-categories")
+    found = AtomicTable(spark, str(tmp_path / "live" / "new-categories")).read().collect()
+    assert {row.category for row in found} == {"Crypto", "crypto", "crypto "}
+
+
+def test_guard_on_indicator_columns_can_be_set(run):
+    folders = "--input {data}/raw_transactions.parquet --output {out}/features"
+    with pytest.raises(ValueError, match="more than 3 distinct"):
+        run(f"features {folders} --mode exact --max-categories 3")
+
+
 def test_ablation_is_shown(run, flat_dir, capsys):
     run(f"ablate --history {flat_dir}/raw_transactions.parquet --feed {flat_dir}/txn_feed.parquet")
     assert "all_engineered" in capsys.readouterr().out

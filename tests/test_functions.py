@@ -69,9 +69,8 @@ def test_indicator_names_never_clash(values):
 
 
 def test_indicator_vector_and_position(spark):
-    vector = indicator_vector("x", ["", "a", "b"])
-    vectors = evaluate(spark, vector, ["", "b", "z", None], "x string")
-    assert vectors == [[1, 0, 0], [0, 0, 1], [0, 0, 0], [0, 0, 0]]
+    vectors = evaluate(spark, indicator_vector(F.col("x"), 3), [0, 2, 1, None], "x int")
+    assert vectors == [[1, 0, 0], [0, 0, 1], [0, 1, 0], [0, 0, 0]]
     rows = [(1, 0), (0, 1), (0, 0)]
     assert evaluate(spark, hot_position(["a.a", "b"]), rows, "`a.a` int, b int") == [0, 1, None]
 

@@ -94,7 +94,7 @@ def test_model_comparison_matches_brute_force(spark):
     assert sorted(row.model for row in compared) == sorted(names)
     for name, size, area, loss, increase, stderr in compared:
         change = losses[name] - losses["sharp"]
-        assert area == pytest.approx(auc(table.label, table[name]), abs=1e-4)
+        assert area == pytest.approx(auc(table.label, table[name]), abs=1e-12)
         assert (size, loss) == (3000, pytest.approx(losses[name].mean()))
         assert (increase, stderr) == pytest.approx((change.mean(), change.sem()))
 
@@ -117,6 +117,25 @@ def test_ablation_finds_the_feature_that_matters(spark):
             assert abs(row.log_loss_increase) < 0.005
 
 
+def test_ablation_trains_on_a_bounded_sample_and_tests_on_all(spark):
+    rows = transactions(spark, 3000, shards=2)
+    results = feature_ablation(rows, rows, penalties=[0.01], max_training_rows=500).collect()
+    assert {(row.training_rows, row.test_rows) for row in results} == {(500, 3000)}
+
+
+def test_auc_tells_close_and_extreme_scores_apart(spark):
+    rows = spark.createDataFrame(
+        [(0, 1e-5), (1, 2e-5), (0, -50.0), (1, -40.0)], "label int, s double"
+    )
+    assert compare_models(rows, {"s": F.col("s")}, "s").first().auc == 0.75
+
+
+def test_scoring_model_has_every_category_of_the_history(spark):
+    names = [f"rare{number}" for number in range(20)]
+    history = frame(spark, "raw_transactions", [transaction(category=name) for name in names])
+    assert set(names) <= set(fit_scoring_model(history).params.categories)
+
+
 def test_ablation_without_rows_reports_no_quality(spark, empty_dir):
     rows = models.ablation_on_feed(spark, empty_dir).collect()
     assert [(row.test_rows, row.auc) for row in rows] == [(0, None)] * 8

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from txnmill.jobs import daily, fraud
 from txnmill.jobs.compact import compact
@@ -18,9 +18,11 @@ from txnmill.jobs.generate import generate_dataset
 from txnmill.jobs.ingest import convert_csv, split_valid
 from txnmill.jobs.late import TransactionDateTable
 from txnmill.jobs.summaries import AmountSummaries, backfill_features
-from txnmill.models.ablation import feature_ablation
+from txnmill.models.ablation import MAX_TRAINING_ROWS, feature_ablation
+from txnmill.operators.encoding import MAX_INDICATORS
 from txnmill.operators.records import unique_records
 from txnmill.plans.local import local_table
+from txnmill.plans.scratch import pin
 from txnmill.queries import reports
 from txnmill.recipe import PROFILES, FeatureParams
 from txnmill.reports.difference import table_difference
@@ -68,7 +70,8 @@ def _generate(spark: SparkSession, args: Arguments) -> None:
 
 def _features(spark: SparkSession, args: Arguments) -> None:
     """Derive the feature table of a folder of shards, in one profile or both."""
-    runs = run_profiles(spark, args.input, args.output, args.metrics, args.mode, args.workers)
+    folders = args.input, args.output, args.metrics
+    runs = run_profiles(spark, *folders, args.mode, args.workers, args.max_categories)
     print(json.dumps({name: run.metrics() for name, run in runs.items()}, indent=2))
 
 
@@ -99,13 +102,12 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 
 def _reshard(spark: SparkSession, args: Arguments) -> None:
     """Rewrite a table as a given number of files with equal row counts."""
-    rows = read_shards(spark, args.input, merge_schema=True)
-    write_even_shards(rows, args.output, args.shards, stored=True)
+    write_even_shards(read_shards(spark, args.input), args.output, args.shards, stored=True)
 
 
 def _diff(spark: SparkSession, args: Arguments) -> None:
     """Compare two folders row by row, and exit with status 1 if they differ."""
-    left, right = (read_shards(spark, path, merge_schema=True) for path in (args.left, args.right))
+    left, right = (read_shards(spark, path) for path in (args.left, args.right))
     difference = table_difference(left, right).first()
     print(json.dumps(difference.asDict()))
     if difference.only_left or difference.only_right:
@@ -113,7 +115,7 @@ def _diff(spark: SparkSession, args: Arguments) -> None:
 
 
 def _daily(spark: SparkSession, args: Arguments) -> None:
-    """Build the feature folders of all missing delivery days, or of the given ones."""
+    """Build the feature folders of all missing or grown delivery days, or of the given ones."""
     feed = read_shards(spark, args.feed)
     if args.day:
         daily.build_days(feed, args.output, args.day)
@@ -136,14 +138,17 @@ def _correct(spark: SparkSession, args: Arguments) -> None:
 
 
 def _summarise(spark: SparkSession, args: Arguments) -> None:
-    """Store amount summaries of the history or of delivery days, and show the running figures."""
+    """Store amount summaries of the history or of delivery days, and report every day."""
     summaries = AmountSummaries(spark, args.state)
     if args.history:
         summaries.load_history(read_shards(spark, args.history))
     if args.feed:
         summaries.load_days(read_shards(spark, args.feed), args.day)
     figures = summaries.running_stats().join(summaries.trailing_thresholds(), "batch_date")
-    figures.orderBy("batch_date", ascending=False).show()
+    if args.output:
+        write_table(figures.coalesce(1), args.output)
+    else:
+        figures.orderBy("batch_date").show(figures.count())
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
@@ -152,11 +157,20 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     backfill_features(read_shards(spark, args.feed), summaries, args.output)
 
 
+def _known_categories(spark: SparkSession, args: Arguments, params: FeatureParams) -> DataFrame:
+    if args.history:
+        return pin(read_shards(spark, args.history).select("category").distinct())
+    if not params.categories_discovered:
+        raise ValueError("new-categories needs --history, or parameters of the exact profile")
+    return local_table(spark, zip(params.categories), "category string")
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run streaming jobs on files as they land, each into its own subfolder of the output."""
     stream = FeedStream(spark, args.feed, args.state, args.interval)
     params = FeatureParams.load(spark, args.params)
-    known = local_table(spark, zip(params.categories), "category string")
+    jobs = dict.fromkeys(args.job or ["features"])
+    known = _known_categories(spark, args, params) if "new-categories" in jobs else None
     starters = {
         "features": partial(append_features, stream, params),
         "latest-users": partial(keep_latest_user_features, stream),
@@ -170,7 +184,6 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
             set_aside_dir=join(args.output, "set-aside"),
         ),
     }
-    jobs = dict.fromkeys(args.job or ["features"])
     await_all([query for job in jobs for query in starters[job](join(args.output, job))])
 
 
@@ -187,7 +200,8 @@ def _score(spark: SparkSession, args: Arguments) -> None:
 def _ablate(spark: SparkSession, args: Arguments) -> None:
     """Show what the scoring model loses on the feed without each feature."""
     later = unique_records(read_shards(spark, args.feed))
-    feature_ablation(read_shards(spark, args.history), later).show()
+    history = read_shards(spark, args.history)
+    feature_ablation(history, later, max_training_rows=args.max_training_rows).show()
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
@@ -225,6 +239,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--metrics", default="metrics", metavar="FOLDER")
     command.add_argument("--mode", choices=MODES, default="both")
     command.add_argument("--workers", type=int, help="first rebalance the rows for this many")
+    command.add_argument("--max-categories", type=int, default=MAX_INDICATORS)
     command = add("fit", _fit, "history", "params")
     command.add_argument("--profile", choices=PROFILES, default="exact")
     add("apply", _apply, "feed", "params", "output")
@@ -237,14 +252,16 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("load-late", _load_late, "feed", "output")
     command.add_argument("--name", required=True, help="name of the load; reuse it to repeat one")
     add("correct", _correct, "params", "output", optional=["feed", "corrections"])
-    add("summarise", _summarise, "state", optional=["history", "feed"]).add_argument("--day", **day)
+    command = add("summarise", _summarise, "state", optional=["history", "feed", "output"])
+    command.add_argument("--day", **day)
     add("backfill", _backfill, "feed", "state", "output")
-    command = add("stream", _stream, "feed", "params", "state", "output")
+    command = add("stream", _stream, "feed", "params", "state", "output", optional=["history"])
     command.add_argument("--job", action="append", choices=_STREAM_JOBS, help="default: features")
     command.add_argument("--interval", help="keep running, with a batch every '1 minute' or so")
     add("train", _train, "history", "model")
     add("score", _score, "feed", "model", "output")
-    add("ablate", _ablate, "history", "feed")
+    command = add("ablate", _ablate, "history", "feed")
+    command.add_argument("--max-training-rows", type=int, default=MAX_TRAINING_ROWS)
     add("report", _report, "data", optional=["output"]).add_argument("name", choices=_REPORTS)
     return parser
 

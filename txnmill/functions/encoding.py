@@ -51,16 +51,12 @@ def _zero_based(position: Column) -> Column:
     return F.nullif(position.cast("int") - 1, F.lit(-1))
 
 
-def indicator_vector(source: ColumnLike, values: Sequence) -> Column:
-    """The indicators as one array. A null or unlisted value gives all zeros."""
-    if not values:
-        return F.array().cast("array<int>")
-    place = F.array_position(F.lit(list(values)), column(source)).cast("int")
-    zero = F.lit(0)
-    one_set = F.concat(
-        F.array_repeat(zero, place - 1), F.lit([1]), F.array_repeat(zero, len(values) - place)
-    )
-    return F.when(place > 0, one_set).otherwise(F.array_repeat(zero, len(values)))
+def indicator_vector(position: Column, size: int) -> Column:
+    """``size`` indicators as one array, with a 1 at the zero-based position. A null gives zeros."""
+    place, zero = position.cast("int"), F.lit(0)
+    after = F.array_repeat(zero, size - 1 - place)
+    one_set = F.concat(F.array_repeat(zero, place), F.lit([1]), after)
+    return F.when(place.isNotNull(), one_set).otherwise(F.array_repeat(zero, size))
 
 
 def hot_position(indicator_columns: Sequence[str]) -> Column:

@@ -2,10 +2,11 @@
 
 import logging
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnmill.operators.encoding import MAX_INDICATORS
 from txnmill.operators.layout import rebalance
 from txnmill.recipe import APPROX, EXACT, FeatureParams, Profile
 from txnmill.sources.files import Files, join, require_apart
@@ -93,6 +94,7 @@ def run_profiles(
     metrics_dir: str,
     mode: str = "both",
     workers: int | None = None,
+    max_categories: int = MAX_INDICATORS,
 ) -> dict[str, FeatureRun]:
     """Run one profile or both, each into ``<output_dir>/<profile>``.
 
@@ -101,9 +103,10 @@ def run_profiles(
     try:
         if mode not in MODES:
             raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
+        profiles = [replace(each, max_categories=max_categories) for each in MODES[mode]]
         runs = {
             each.name: build_features(spark, input_dir, join(output_dir, each.name), each, workers)
-            for each in MODES[mode]
+            for each in profiles
         }
         if len(runs) > 1:
             metrics = {name: run.metrics() for name, run in runs.items()}
@@ -115,8 +118,11 @@ def run_profiles(
 
 
 def fit_params(history: DataFrame, params_dir: str, profile: Profile = EXACT) -> FeatureParams:
-    """Measure the history and store the result, replacing earlier parameters."""
-    params = FeatureParams.fit(history, profile)
+    """Measure the history and store the result, replacing earlier parameters.
+
+    The categories are stored as one list rather than as columns, so there can be any number.
+    """
+    params = FeatureParams.fit(history, replace(profile, max_categories=None))
     params.save(history.sparkSession, params_dir)
     return params
 

@@ -20,6 +20,7 @@ from txnmill.recipe import CATEGORY_PREFIX, NUMERIC_FEATURES
 
 PENALTIES = (0.0001, 0.001, 0.01)
 NOTHING = "nothing"
+MAX_TRAINING_ROWS = 1_000_000
 
 _VALIDATION_SHARE = 0.2
 
@@ -60,16 +61,20 @@ def feature_ablation(
     later: DataFrame,
     penalties: Sequence[float] = PENALTIES,
     parallelism: int = 4,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Retrain without each feature, and without all of them, and test on later transactions.
 
     Scaling, tuning and training see ``history`` alone. The row whose ``removed`` is ``nothing`` is
     the full model. A feature earns its place if ``log_loss_increase`` is well above its standard
     error; features that stand in for each other only show when all are removed.
+
+    The models learn from at most ``max_training_rows`` labelled rows. The scale is measured on all
+    of ``history``, and the test covers all labelled rows of ``later``.
     """
     spark = history.sparkSession
     params = scoring_params(history)
-    with labelled_inputs(history, params) as inputs:
+    with labelled_inputs(history, params, max_training_rows) as inputs:
         training = TrainingSet.of(inputs)
         penalty = tune_penalty(training, penalties, parallelism=parallelism)
         removals = _removals(training.inputs)

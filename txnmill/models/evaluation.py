@@ -2,14 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnmill.functions.columns import aliased, column
-
-# Rows are ranked by their log odds in steps of 0.001, from -30 to 30. That bounds the window below
-# to 60,001 rows per model; rows within one step count as tied.
-_STEPS_PER_UNIT, _MAX_LOG_ODDS = 1000, 30.0
+from txnmill.plans.offsets import with_offset
+from txnmill.plans.scratch import pin
 
 
 def log_loss(log_odds: Column) -> Column:
@@ -21,36 +19,37 @@ def log_loss(log_odds: Column) -> Column:
 def compare_models(rows: DataFrame, log_odds: Mapping[str, Column], baseline: str) -> DataFrame:
     """One row per model, from one pass over rows whose ``label`` is 0 or 1.
 
-    Besides ``auc`` and ``log_loss`` it gives ``log_loss_increase`` over the baseline model with its
-    standard error. The models are compared row by row, which makes that error small.
+    Besides the exact ``auc`` and ``log_loss`` it gives ``log_loss_increase`` over the baseline with
+    its standard error. The models are compared row by row, which makes that error small.
     """
     names = list(log_odds)
     scored = rows.select("label", *aliased(log_odds))
     odds = F.col("odds")
     increase = log_loss(odds) - log_loss(column(baseline))
-    bounded = F.least(F.greatest(odds, F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))
-    steps = (
+    scores = pin(
         scored.select("*", F.posexplode(F.array(*map(column, names))).alias("place", "odds"))
-        .groupBy("place", F.floor(bounded * _STEPS_PER_UNIT).alias("step"))
+        .groupBy("place", "odds")
         .agg(
             F.count_if(F.col("label") == 1).alias("frauds"),
-            F.count_if(F.col("label") == 0).cast("double").alias("others"),
+            F.count_if(F.col("label") == 0).alias("others"),
             F.sum(log_loss(odds)).alias("loss"),
             F.sum(increase).alias("increase"),
             F.sum(increase * increase).alias("squared_increase"),
         )
     )
-    up_to_here = Window.partitionBy("place").orderBy("step")
-    outranked = F.sum("others").over(up_to_here) - F.col("others") / 2
+    # Every model scores the same rows, so each earlier model adds all the others to the offset.
+    all_others = scores.where(F.col("place") == 0).agg(F.sum("others")).first()[0] or 0
+    ranked = with_offset(scores, ["place", "odds"], "others", "below")
+    outranked = F.col("below") - F.col("place").cast("long") * all_others + F.col("others") / 2
     size = F.sum("frauds") + F.sum("others")
     mean_increase = F.sum("increase") / size
     variance = F.greatest(F.sum("squared_increase") / size - mean_increase**2, F.lit(0.0))
     return (
-        steps.withColumn("won", F.col("frauds") * outranked)
+        ranked.withColumn("won", F.col("frauds") * outranked)
         .groupBy(F.get(F.lit(names), F.col("place")).alias("model"))
         .agg(
             size.cast("long").alias("test_rows"),
-            F.try_divide(F.sum("won"), F.sum("frauds") * F.sum("others")).alias("auc"),
+            F.try_divide(F.sum("won"), F.sum("frauds") * float(all_others)).alias("auc"),
             (F.sum("loss") / size).alias("log_loss"),
             mean_increase.alias("log_loss_increase"),
             F.sqrt(F.try_divide(variance, size - 1)).alias("log_loss_increase_stderr"),

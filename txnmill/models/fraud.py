@@ -13,12 +13,14 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnmill.functions.columns import aliased, by_name
+from txnmill.functions.columns import aliased, by_name, column
+from txnmill.functions.draws import uniform
 from txnmill.functions.numeric import finite, signed_log1p
 from txnmill.models.logistic import LogisticModel, Scaling, TrainingSet
+from txnmill.operators.encoding import vocabulary
 from txnmill.operators.validation import has_label, transaction_rules
 from txnmill.plans.local import local_table
-from txnmill.plans.scratch import cached
+from txnmill.plans.scratch import cached, pin
 from txnmill.plans.settings import wide_projections
 from txnmill.recipe import NUMERIC_FEATURES, STABLE, FeatureParams, Profile
 from txnmill.schema import CATEGORIES
@@ -28,10 +30,9 @@ from txnmill.sources.parquet import write_table
 FEATURES_PENALTY = 0.01
 SCORING_PENALTY = 0.001
 
-# The scoring model has an indicator for the standard categories and for this many common others.
-_EXTRA_CATEGORIES = 8
 # Outliers reach hundreds of deviations; unchecked, a few rows would decide the z-score's weight.
 _MAX_ZSCORE = 6.0
+_DRAW_MARGIN, _TRAINING_ROWS_PER_TASK = 1.2, 100_000
 _LAST_NIGHT_HOUR, _FIRST_WEEKEND_DAY = 4, 5
 _MARKED_IF_MISSING = (
     "amount_log",
@@ -146,18 +147,27 @@ def fit_feature_model(history: DataFrame, penalty: float = FEATURES_PENALTY) ->
 
 
 def scoring_params(history: DataFrame) -> FeatureParams:
-    """The history's scale, with its most common other categories beside the standard ones."""
-    category = F.col("category")
-    others = history.where(~category.isin(*CATEGORIES)).groupBy(category).count()
-    common = others.orderBy(F.desc("count"), category).limit(_EXTRA_CATEGORIES).collect()
-    categories = (*CATEGORIES, *sorted(row.category for row in common))
+    """The history's scale, with all its other categories beside the standard ones."""
+    others = [value for value in vocabulary(history, "category") if value not in CATEGORIES]
+    categories = (*CATEGORIES, *others)
     return FeatureParams.fit(history, Profile("scoring", categories=categories))
 
 
 @contextmanager
-def labelled_inputs(transactions: DataFrame, params: FeatureParams) -> Iterator[DataFrame]:
-    """The label and scoring inputs of the labelled rows, computed once for the block."""
-    inputs = scoring_inputs(transactions.where(has_label()), params, keep=["label"])
+def labelled_inputs(
+    transactions: DataFrame, params: FeatureParams, max_rows: int | None = None
+) -> Iterator[DataFrame]:
+    """The label and scoring inputs of the labelled rows, computed once for the block.
+
+    Of more than ``max_rows``, that many are drawn by a hash of their content.
+    """
+    labelled = transactions.where(has_label())
+    if max_rows is not None and (rows := labelled.count()) > max_rows:
+        draw = uniform(F.xxhash64(*map(column, labelled.columns)), 0, "training")
+        # The filter leaves the sort little more than the rows that it keeps.
+        drawn = labelled.where(draw < _DRAW_MARGIN * max_rows / rows).orderBy(draw).limit(max_rows)
+        labelled = pin(drawn).repartition(-(-max_rows // _TRAINING_ROWS_PER_TASK))
+    inputs = scoring_inputs(labelled, params, keep=["label"])
     with wide_projections(transactions.sparkSession), cached(inputs):
         yield inputs
 

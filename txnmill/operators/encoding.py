@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from txnmill.functions.columns import aliased, column
 from txnmill.functions.encoding import indicator_vector, indicators
+from txnmill.plans.joins import join_lookup
 from txnmill.plans.offsets import with_offset
+from txnmill.plans.scratch import pin
 
-# Every value found becomes a column or an array element of every row.
+# The default guard where every value found becomes a column.
 MAX_INDICATORS = 10_000
 
+_PLACE = "_vocabulary_place"
+
 
 class VocabularyTooLargeError(ValueError):
     """A column has too many distinct values to be one-hot encoded."""
@@ -27,13 +31,15 @@ def vocabulary_table(df: DataFrame, name: str) -> DataFrame:
     return with_offset(counts, ["value"], F.lit(1), "position")
 
 
-def vocabulary(df: DataFrame, name: str, max_values: int = MAX_INDICATORS) -> list:
+def vocabulary(df: DataFrame, name: str, max_values: int | None = MAX_INDICATORS) -> list:
     """All distinct non-null values, sorted; text in code point order.
 
-    The list is complete or the call fails: no value is ever left out.
+    No value is ever left out: with more than ``max_values``, unless that is None, the call fails.
     """
     value = column(name)
     distinct = df.select(value).where(value.isNotNull()).distinct()
+    if max_values is None:
+        return [row[0] for row in distinct.orderBy(value).collect()]
     values = [row[0] for row in distinct.orderBy(value).limit(max_values + 1).collect()]
     if len(values) > max_values:
         raise VocabularyTooLargeError(
@@ -62,9 +68,12 @@ def one_hot(
     return df.select(*map(column, kept), *aliased(encoded))
 
 
-def one_hot_vector(
-    df: DataFrame, name: str, output: str, drop: bool = True, max_values: int = MAX_INDICATORS
-) -> DataFrame:
-    """Replace a column with one array of 0/1 indicators over the values found in the data."""
-    encoded = df.withColumn(output, indicator_vector(name, vocabulary(df, name, max_values)))
+def one_hot_vector(df: DataFrame, name: str, output: str, drop: bool = True) -> DataFrame:
+    """Replace a column with one array of 0/1 indicators over all the values found in the data.
+
+    The vocabulary stays a table, so it can have any size. A null gives all zeros.
+    """
+    places = pin(vocabulary_table(df, name).select("value", "position")).toDF(name, _PLACE)
+    vector = indicator_vector(F.col(_PLACE), places.count())
+    encoded = join_lookup(df, places, [name]).withColumn(output, vector).drop(_PLACE)
     return encoded.drop(name) if drop else encoded
