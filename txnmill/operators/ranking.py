@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnmill.functions.columns import ColumnLike, NamedColumns, by_name
+from txnmill.functions.columns import ColumnLike, NamedColumns, by_name, column
 from txnmill.functions.numeric import finite
 from txnmill.operators.distribution import Distribution, Rank
 
@@ -17,7 +17,8 @@ def top_ranked(df: DataFrame, source: ColumnLike, count: int, name: str) -> Data
     value = finite(source)
     values = df.select(value.alias("value")).dropna()
     top = [row.value for row in values.orderBy(F.desc("value")).limit(count).collect()]
-    reaches_cut = value >= top[-1] if top else F.lit(False)
+    # The plain comparison is the part that reaches the Parquet scan.
+    reaches_cut = (column(source) >= top[-1]) & value.isNotNull() if top else F.lit(False)
     rank = F.array_position(F.lit(top).cast("array<double>"), value)
     return df.where(reaches_cut).withColumn(name, rank)
 

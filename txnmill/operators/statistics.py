@@ -17,6 +17,13 @@ from txnmill.plans.scratch import cached
 # 2**14 registers: a standard error of 0.8%, and exact counts for small sets.
 _DISTINCT_SKETCH_BITS = 14
 
+_STATISTICS = {
+    "row_count": lambda _: F.count("*"),
+    "value_count": F.count,
+    "mean": F.avg,
+    "stddev": sample_stddev,
+}
+
 
 def _one_row_per_struct(df: DataFrame, structs: Sequence[Column]) -> DataFrame:
     """Evaluate structs of aggregates in one pass, and return each struct as a row."""
@@ -32,17 +39,21 @@ def column_moments(df: DataFrame, columns: NamedColumns) -> dict[str, Moments]:
     return {name: found.get(series, Moments()) for series, name in enumerate(named)}
 
 
-def column_stats(df: DataFrame, columns: NamedColumns) -> DataFrame:
-    """One row per column with the row count, value count, mean and sample deviation."""
+def row_count(df: DataFrame) -> DataFrame:
+    """One row with the number of rows. No column is read."""
+    return df.agg(F.count("*").alias("row_count"))
+
+
+def column_stats(
+    df: DataFrame, columns: NamedColumns, wanted: Sequence[str] = tuple(_STATISTICS)
+) -> DataFrame:
+    """One row per column with the ``wanted`` of row count, value count, mean and deviation."""
     return _one_row_per_struct(
         df,
         [
             F.struct(
                 F.lit(name).alias("column_name"),
-                F.count("*").alias("row_count"),
-                F.count(finite(source)).alias("value_count"),
-                F.avg(finite(source)).alias("mean"),
-                sample_stddev(finite(source)).alias("stddev"),
+                *(_STATISTICS[each](finite(source)).alias(each) for each in wanted),
             )
             for name, source in by_name(columns).items()
         ],

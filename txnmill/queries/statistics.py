@@ -22,18 +22,18 @@ def measure_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of transactions. No column is read."""
-    return statistics.column_stats(tables.history(spark, data_dir), ["amount"]).select("row_count")
+    return statistics.row_count(tables.history(spark, data_dir))
 
 
 def mean_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centre of the z-score."""
-    stats = statistics.column_stats(tables.history(spark, data_dir), ["amount"])
+    stats = statistics.column_stats(tables.history(spark, data_dir), ["amount"], ["mean"])
     return stats.select(F.col("mean").alias("mean_amount"))
 
 
 def stddev_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit of the z-score: the sample standard deviation."""
-    stats = statistics.column_stats(tables.history(spark, data_dir), ["amount"])
+    stats = statistics.column_stats(tables.history(spark, data_dir), ["amount"], ["stddev"])
     return stats.select(F.col("stddev").alias("stddev_amount"))
 
 

@@ -1,7 +1,5 @@
 """Whether the features are sound, and where one scale for all rows stops fitting."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +8,14 @@ from txnmill.functions.numeric import double, finite
 from txnmill.operators.distribution import Distribution, Quantile
 from txnmill.operators.features import HIGH_VALUE_LEVEL
 from txnmill.operators.ranking import top_ranked
-from txnmill.operators.sketches import few_partials
 from txnmill.operators.statistics import column_moments, column_profile
 from txnmill.operators.validation import transaction_rules
+from txnmill.plans.local import local_table
 from txnmill.recipe import APPROX, Scale, row_features
 from txnmill.schema import CATEGORIES
 
+_HOURS = 24
+
 
 def feature_audit(transactions: DataFrame) -> DataFrame:
     """Missing values, range, deviation and skewness of the amount and each continuous feature."""
@@ -54,16 +54,20 @@ def thresholds_by_time_slot(
 ) -> DataFrame:
     """The approximate p95 of the amounts in each hour of the week. Invalid slots are left out.
 
-    Each task sends one sketch per slot, so a busy slot costs no more to shuffle than a quiet one.
+    Each task sends one histogram per slot, so a busy slot costs no more than a quiet one.
     """
-    rules, amount = transaction_rules(), finite("amount")
-    usable = transactions.where(rules["day_of_week"] & rules["hour_of_day"] & amount.isNotNull())
-    p95 = F.percentile_approx(amount, HIGH_VALUE_LEVEL, math.ceil(2 / rank_error))
-    return (
-        few_partials(usable.select("day_of_week", "hour_of_day", "amount"))
-        .groupBy("day_of_week", "hour_of_day")
-        .agg(F.count("*").alias("amount_count"), p95.alias("p95_amount"))
-    )
+    rules = transaction_rules()
+    slot = (F.col("day_of_week") * _HOURS + F.col("hour_of_day")).cast("int").alias("series")
+    usable = transactions.where(rules["day_of_week"] & rules["hour_of_day"])
+    slots = range(7 * _HOURS)
+    distribution = Distribution(usable.select(slot, finite("amount").alias("value")), slots)
+    counts = {slot: count for slot in slots if (count := distribution.value_count(slot))}
+    p95s = distribution.quantiles(Quantile(slot, HIGH_VALUE_LEVEL, rank_error) for slot in counts)
+    rows = [
+        (*divmod(slot, _HOURS), counts[slot], p95) for slot, p95 in zip(counts, p95s, strict=True)
+    ]
+    schema = "day_of_week bigint, hour_of_day bigint, amount_count bigint, p95_amount double"
+    return local_table(transactions.sparkSession, rows, schema)
 
 
 def user_rollup(transactions: DataFrame, scale: Scale) -> DataFrame:

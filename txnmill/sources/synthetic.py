@@ -32,6 +32,10 @@ _ROWS_PER_TASK = 4_000_000
 _MAX_INLINE_VALUES = 32
 
 
+def _task_count(spark: SparkSession, rows: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
+
+
 def row_ids(spark: SparkSession, rows: int, shards: int = DEFAULT_SHARDS) -> DataFrame:
     """``row_id`` from 0 to ``rows - 1``, dealt out like cards to one partition per ``shard_id``.
 
@@ -65,9 +69,13 @@ def transactions(
     spark: SparkSession,
     rows: int = DEFAULT_ROWS,
     seed: int = DEFAULT_SEED,
-    shards: int = DEFAULT_SHARDS,
+    shards: int | None = None,
 ) -> DataFrame:
-    """A transaction table with one partition per shard. Its rows do not depend on ``shards``."""
+    """A transaction table with one partition per shard, by default as many as suit its size.
+
+    Its rows do not depend on ``shards``.
+    """
+    shards = _task_count(spark, rows) if shards is None else shards
     return row_ids(spark, rows, shards).select(*aliased(transaction_draws(seed)))
 
 
@@ -104,8 +112,7 @@ def lookalike(
         draw = draws.uniform("row_id", seed, name)
         laws[name] = F.lit(None).cast("long") if low is None else draws.uniform_int(draw, low, high)
 
-    tasks = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
-    table = spark.range(0, rows, 1, tasks).toDF("row_id").withColumns(laws)
+    table = spark.range(0, rows, 1, _task_count(spark, rows)).toDF("row_id").withColumns(laws)
     for name in observed:
         frequencies = source.groupBy(column(name)).agg(F.count("*").alias("_count"))
         table = _with_observed(table, frequencies, name, draws.uniform("row_id", seed, name))
