@@ -34,7 +34,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, keep the one with the smallest id."""
+    """Of documents that share 80% of their five-word shingles, keep the smallest id."""
     return NearDuplicates(shingle_words=5, threshold=0.8).drop(docs.select(*DOCUMENT_COLUMNS))
 
 
