@@ -66,7 +66,7 @@ def test_block_round_trip_is_near_the_entropy(size):
 
 
 def test_segment_decodes_from_its_checkpoint_and_damage_is_noticed():
-    ids = np.arange(600_000) % 7
+    ids = np.arange(2_500_000) % 7
     table = FrequencyTable.from_counts(np.bincount(ids))
     data = encode_block(ids, table)
     block = Block(data, table)
@@ -92,7 +92,8 @@ def test_token_files_hold_odd_rows_in_order(spark, tmp_path, name):
     stored = read_token_files(spark, path).orderBy("start").collect()
     expected = Counter((doc_id, (*ids_of(name, text), 2)) for doc_id, text in rows)
     assert Counter((row.doc_id, tuple(row.ids)) for row in stored) == expected
-    assert [row.doc_id for row in stored] == sorted((r[0] for r in rows), key=lambda n: n or -9 * (n is None))
+    named = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in stored] == [None, None, *named]
     assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored)][:-1]
 
 
@@ -106,7 +107,10 @@ def test_stored_tokens_of_the_sample(spark, sample_dir):
 
 
 def test_memo_stays_right_when_it_forgets():
-    lengths = WordMemo(lambda words: pa.array([[len(w)] for w in words.to_pylist()], pa.list_(pa.int32())), 2)
+    def measure(words: pa.Array) -> pa.ListArray:
+        return pa.array([[len(word)] for word in words.to_pylist()], pa.list_(pa.int32()))
+
+    lengths = WordMemo(measure, capacity=2)
     for words in ([b"a", b"bb", b"a", b"ccc"], [], [b"dddd", b"ccc", b"bb", b"a"]):
         assert lengths(pa.array(words, pa.binary())).to_pylist() == [[len(w)] for w in words]
 
@@ -120,13 +124,17 @@ def test_transducers_count_as_the_library_does(batch):
 
 def test_token_counts_of_odd_rows_and_the_sample(spark, sample_dir):
     def expected(rows: list[tuple]) -> Counter:
-        sizes = ((key, len((text or "").encode()), ids_of(queries.BYTE_BPE, text)) for key, text in rows)
+        sizes = (
+            (key, len((text or "").encode()), ids_of(queries.BYTE_BPE, text)) for key, text in rows
+        )
         return Counter((key, size, len(ids)) for key, size, ids in sizes)
 
     counted = with_token_counts(frame(spark, odd_rows()), tokenizer_file(queries.BYTE_BPE))
     assert rows_of(counted, "doc_id", "n_bytes", "n_tokens") == expected(odd_rows())
     counted = queries.token_counts(spark, sample_dir).where("over_limit = (n_tokens > 512)")
-    assert rows_of(counted, "doc_id", "n_bytes", "n_tokens") == expected(sample_documents(sample_dir))
+    assert rows_of(counted, "doc_id", "n_bytes", "n_tokens") == expected(
+        sample_documents(sample_dir)
+    )
 
 
 def test_other_kinds_of_tokenizer_are_not_compiled():
@@ -139,7 +147,9 @@ def test_other_kinds_of_tokenizer_are_not_compiled():
 def test_trie_finds_every_key(keys, data):
     values = {key: number for number, key in enumerate(keys)}
     text = b"".join(data.draw(st.lists(st.sampled_from([b"\x00", b"\xff", *keys]))))
-    found = DoubleArrayTrie(values).matches(np.frombuffer(text, np.uint8), np.full(len(text), len(text)))
+    found = DoubleArrayTrie(values).matches(
+        np.frombuffer(text, np.uint8), np.full(len(text), len(text))
+    )
     places = ((at, key) for at in range(len(text)) for key in keys if text.startswith(key, at))
     assert set(zip(*found, strict=True)) == {(at, at + len(key), values[key]) for at, key in places}
 
@@ -178,7 +188,8 @@ def test_decoding_takes_ids_from_elsewhere(spark):
     source, plain = piece_scores()[0], [text for text in ODD_TEXTS if text and "▁" not in text]
     ids = [[1, *source.encode(text), 2] for text in plain] + [None, [None], [3 + 0xFF]]
     encoded = spark.createDataFrame([(each,) for each in ids], "ids array<bigint>")
-    assert [row.text for row in decode_pieces(encoded, piece_model()).collect()] == [*plain, "", "", "�"]
+    decoded = [row.text for row in decode_pieces(encoded, piece_model()).collect()]
+    assert decoded == [*plain, "", "", "\ufffd"]
 
 
 def test_empty_table(spark, tmp_path):

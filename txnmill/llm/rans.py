@@ -17,7 +17,7 @@ import numpy as np
 from txnmill.llm.arrays import offsets_of
 
 PRECISION = 20
-MAX_LANES = 1024
+MAX_LANES = 4096
 SEGMENT_STEPS = 256
 
 _MAGIC = b"rAN1"
@@ -69,18 +69,17 @@ def encode_block(ids: np.ndarray, table: FrequencyTable) -> bytes:
     states, stream, written = np.full(lanes, _LOWEST_STATE), [], 0
     for segment in reversed(range(len(checkpoints))):
         part = ids[segment * segment_size :][:segment_size]
-        frequencies, first_slots = table.frequencies[part], table.first_slots[part]
-        if not frequencies.all():
-            raise ValueError("an id is missing from the frequency table")
-        limits = frequencies << np.uint64(63 - PRECISION)
         for first in reversed(range(0, len(part), lanes)):
-            step, state = slice(first, first + lanes), states[: len(part) - first]
-            full = np.flatnonzero(state >= limits[step])
+            step, state = part[first : first + lanes].astype(np.intp), states[: len(part) - first]
+            frequencies = table.frequencies.take(step)
+            if not frequencies.all():
+                raise ValueError("an id is missing from the frequency table")
+            full = np.flatnonzero(state >= frequencies << np.uint64(63 - PRECISION))
             stream.append(state[full].astype("<u4"))
             written += len(full)
             state[full] >>= _WORD_BITS
-            quotient, remainder = np.divmod(state, frequencies[step])
-            state[:] = (quotient << _BITS) + remainder + first_slots[step]
+            quotient, remainder = np.divmod(state, frequencies)
+            state[:] = (quotient << _BITS) + remainder + table.first_slots.take(step)
         checkpoints[segment] = (written, zlib.crc32(part), states)
     checkpoints["position"] = written - checkpoints["position"]
     header = _HEADER.pack(_MAGIC, table.checksum, lanes, SEGMENT_STEPS, len(ids))
@@ -112,9 +111,10 @@ class Block:
         for first in range(0, len(ids), self._lanes):
             state = states[: len(ids) - first]
             slots = state & np.uint64((1 << PRECISION) - 1)
-            found = table.slot_owners[slots.view(np.int64)].astype(np.intp)
+            found = table.slot_owners.take(slots.view(np.int64)).astype(np.intp)
             ids[first : first + self._lanes] = found
-            state[:] = table.frequencies[found] * (state >> _BITS) + slots - table.first_slots[found]
+            slots -= table.first_slots.take(found)
+            state[:] = table.frequencies.take(found) * (state >> _BITS) + slots
             low = np.flatnonzero(state < _LOWEST_STATE)
             state[low] = state[low] << _WORD_BITS | self._stream[position : position + len(low)]
             position += len(low)

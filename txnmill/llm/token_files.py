@@ -24,15 +24,16 @@ from txnmill.llm.arrays import from_binary, from_lists, offsets_of, to_binary, t
 from txnmill.llm.ranges import IdRanges, constant_array
 from txnmill.llm.rans import Block, CorruptBlock, FrequencyTable, encode_block
 from txnmill.llm.storage import store
-from txnmill.llm.tasks import annotate, map_batches
+from txnmill.llm.tasks import PORTION_BYTES, annotate, map_batches
 from txnmill.llm.words import WordMemo, Words
 from txnmill.sources.files import escape_glob, join
 
-BLOCK_TOKENS = 1024**2
+BLOCK_TOKENS = 2 * 1024**2
 SHARD_TEXT_BYTES = 64 * 1024**2
 
 _INDEX = "shard int, start bigint, doc_ids array<bigint>, lengths array<int>"
 _LARGE_ROWS = {
+    "compression": "none",
     "parquet.page.size.row.check.min": 1,
     "parquet.block.size": 16 * 1024**2,
     "parquet.enable.dictionary": False,
@@ -50,6 +51,23 @@ def _rare_word(tokenizer: Tokenizer) -> tuple[bytes, int] | None:
     return None
 
 
+def _plain_words(texts: pa.Array) -> tuple[np.ndarray, pa.BinaryArray]:
+    """Offsets by text and the words, made to repeat more often.
+
+    A capital before a small letter is lowered, and a stop or comma after one starts a new word.
+    """
+    words = Words(texts)
+    offsets, data = from_binary(words.values())
+    data, firsts = data.copy(), offsets[:-1][words.lengths > 1]
+    firsts = firsts[data[firsts] - ord("A") < 26]
+    data[firsts[data[firsts + 1] - ord("a") < 26]] += ord("a") - ord("A")
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ((data[1:] == ord(".")) | (data[1:] == ord(","))) & (data[:-1] - ord("a") < 26)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return np.searchsorted(cuts, offsets[words.offsets]), to_binary(cuts, data)
+
+
 class _Encoder:
     """A tokenizer file applied to batches of texts, giving each text's ids as packed bytes."""
 
@@ -59,15 +77,16 @@ class _Encoder:
         self.n_ids = max(end_id, *tokenizer.get_vocab().values()) + 1
         self.id_type = np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
         self._separator = _rare_word(tokenizer)
-        self._by_word = self._separator is not None and self._ignores_spaces(tokenizer)
+        self._by_word = self._separator is not None and self._goes_by_words(tokenizer)
 
-    def _ignores_spaces(self, tokenizer: Tokenizer) -> bool:
-        """Whether a text's ids are those of its words, so that a word is encoded only once."""
+    def _goes_by_words(self, tokenizer: Tokenizer) -> bool:
+        """Whether a text's ids are those of its ``_plain_words``, so that each is encoded once."""
         added = [token["content"] for token in json.loads(self._definition)["added_tokens"]]
-        probe = " It's 1 2\ta.\n\n, b\x0b\x0c\r  of the "
+        probe = " It's 1 2\ta.\n\n, Bee,\x0b\x0c\r  Of the... e.g.,x "
+        words = _plain_words(pa.array([probe]))[1].cast(pa.string()).to_pylist()
         whole = tokenizer.encode(probe, add_special_tokens=False)
-        apart = tokenizer.encode(probe.split(), is_pretokenized=True, add_special_tokens=False)
-        return whole.ids == apart.ids and all(token.split() == [token] for token in added)
+        apart = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return whole.ids == apart.ids and not any(re.search(r"^\w|[\s.,]", each) for each in added)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -81,7 +100,7 @@ class _Encoder:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_words, capacity=1_000_000)
+        return WordMemo(self._encode_words, capacity=1_200_000)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         strings = texts.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
@@ -108,9 +127,9 @@ class _Encoder:
 
     def __call__(self, texts: pa.Array) -> dict:
         if self._by_word:
-            words = Words(texts)
-            offsets, ids = from_lists(self._memo(words.values()))
-            offsets = offsets[words.offsets]
+            by_text, words = _plain_words(texts)
+            offsets, ids = from_lists(self._memo(words))
+            offsets = offsets[by_text]
         else:
             offsets, ids = from_lists(self._encode_each(texts.fill_null("")))
         ids = np.insert(ids.astype(self.id_type), offsets[1:], self._end_id)
@@ -178,7 +197,7 @@ def write_token_files(
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     shards = IdRanges(docs, SHARD_TEXT_BYTES)
     ordered = (
-        annotate(docs, encoder, "ids binary", size=8 * 1024**2)
+        annotate(docs, encoder, "ids binary", size=4 * PORTION_BYTES)
         .select(shards.number().alias("shard"), "doc_id", "ids")
         .repartitionById(len(shards), "shard")
         .sortWithinPartitions("shard", "doc_id", "ids")
@@ -195,7 +214,7 @@ def write_token_files(
     compress = partial(_compress, table=table, id_type=encoder.id_type)
     blocks = annotate(placed, compress, "block binary", F.col("block"))
     writer = blocks.sortWithinPartitions("shard", "start").write.partitionBy("shard")
-    writer.options(compression="none", **_LARGE_ROWS).parquet(join(path, "blocks"))
+    writer.options(**_LARGE_ROWS).parquet(join(path, "blocks"))
 
     used = np.flatnonzero(table.frequencies)
     rows = pa.table({"id": used, "frequency": table.frequencies[used].astype(np.int64)})
@@ -220,11 +239,12 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
                 offsets = offsets_of(lengths.values.to_numpy())
                 if offsets[-1] != len(ids):
                     raise CorruptBlock("the block does not match the lengths of its documents")
-                values = to_binary(4 * offsets, ids) if packed else to_lists(offsets, ids.view("<i4"))
+                ids = ids.view("<i4")
+                values = to_binary(4 * offsets, ids) if packed else to_lists(offsets, ids)
                 columns = [doc_ids.values, start.as_py() + offsets[:-1], np.diff(offsets), values]
                 yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
 
     reader = spark.read.schema(f"{_INDEX}, block binary")
     blocks = reader.parquet(escape_glob(join(path, "blocks"))).drop("shard")
-    id_type = "binary" if packed else "array<int>"
-    return map_batches(blocks, decode, f"doc_id bigint, start bigint, n_tokens bigint, ids {id_type}")
+    ids = "ids binary" if packed else "ids array<int>"
+    return map_batches(blocks, decode, f"doc_id bigint, start bigint, n_tokens bigint, {ids}")

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from txnmill.llm.arrays import GOLDEN, from_binary, mix, offsets_of, to_binary
@@ -72,26 +73,44 @@ class Words:
 
 
 class WordMemo:
-    """Encodes each distinct word once, and remembers the ids of the most used ``capacity``."""
+    """Encodes each distinct word once, and remembers about ``capacity`` of the most used."""
 
-    def __init__(self, encode: Callable[[pa.BinaryArray], pa.ListArray], capacity: int = 600_000):
+    def __init__(self, encode: Callable[[pa.BinaryArray], pa.ListArray], capacity: int):
         self._encode, self._capacity = encode, capacity
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
-        self._uses = np.zeros(0, np.float32)
+        self._words, self._ids = pa.array([b""]), pa.array([[]], pa.list_(pa.int32()))
+        self._uses = np.array([np.inf], np.float32)
+        # The words' hashes in order, and their rows. The empty word ends every search.
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def _rows_of(self, distinct: pa.BinaryArray) -> np.ndarray:
+        offsets, data = from_binary(distinct)
+        hashes = hash_bytes(data, offsets[:-1], np.diff(offsets))
+        order, rows = np.argsort(hashes), np.empty(len(hashes), np.int32)
+        places = np.searchsorted(self._hashes, hashes[order])
+        rows[order] = self._rows[places]
+        is_new = pc.not_equal(self._words.take(rows), distinct).to_numpy(zero_copy_only=False)
+        new = distinct.filter(is_new)
+        rows[is_new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        self._uses = np.append(0.99 * self._uses, np.zeros(len(new), np.float32))
+        places, order = places[is_new[order]], order[is_new[order]]
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._rows = np.insert(self._rows, places, rows[order])
+        return rows
+
+    def _forget_rare(self) -> None:
+        kept = np.zeros(len(self._uses), bool)
+        kept[np.argpartition(-self._uses, self._capacity)[: self._capacity]] = True
+        self._words, self._ids = self._words.filter(kept), self._ids.filter(kept)
+        self._uses, listed = self._uses[kept], kept[self._rows]
+        renumbered = np.cumsum(kept, dtype=np.int32) - 1
+        self._hashes, self._rows = self._hashes[listed], renumbered[self._rows[listed]]
 
     def __call__(self, words: pa.BinaryArray) -> pa.ListArray:
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        places = coded.indices[known:]
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode(self._words[known:])])
-        uses = np.bincount(places.to_numpy(), minlength=len(self._words)).astype(np.float32)
-        uses[:known] += 0.99 * self._uses
-        self._uses = uses
-        ids = self._ids.take(places)
-        if len(uses) > self._capacity:
-            kept = np.sort(np.argpartition(-uses, self._capacity)[: self._capacity])
-            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
-            self._uses = uses[kept]
-        return ids
+        if len(self._uses) > 1.25 * self._capacity:
+            self._forget_rare()
+        coded = words.dictionary_encode()
+        rows = self._rows_of(coded.dictionary)
+        self._uses[rows] += 1
+        return self._ids.take(rows).take(coded.indices)
