@@ -77,6 +77,12 @@ def test_feed_commands(run, spark, tmp_path, capsys):
     corrections = "--corrections {data}/txn_corrections.parquet"
     run(f"correct {feed} {corrections} {params} --output {{out}}/fixed")
     assert AtomicTable(spark, str(tmp_path / "fixed")).read().count() > 401
+    run(f"versions {feed} {corrections} {params} --output {{out}}/versions")
+    assert AtomicTable(spark, str(tmp_path / "versions")).read().count() > 401
+    run(f"refit {history} {feed} --output {{out}}/weekly")
+    run(f"intake {feed} --output {{out}}/intake --number 1")
+    for name in ("weekly/features", "intake/records"):
+        assert spark.read.parquet(str(tmp_path / name)).count() == 401
 
 
 def test_all_stream_jobs_run_side_by_side(run, spark, tmp_path):

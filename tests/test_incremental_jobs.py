@@ -1,7 +1,7 @@
 """Jobs that take the feed in loads: reruns, stops and order must not change the result."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -9,16 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table, assert_within_rank
-from tests.datasets import correction, frame, record, transaction
+from tests.datasets import START, correction, frame, record, transaction
 from tests.plans import plan_of
-from txnmill.jobs import late
+from txnmill.jobs import intake, late
 from txnmill.jobs.corrections import CorrectedFeatureTable
 from txnmill.jobs.daily import build_days, catch_up, features_by_day, missing_days
 from txnmill.jobs.late import TransactionDateTable
+from txnmill.jobs.refit import RefittedFeatures
 from txnmill.jobs.summaries import AmountSummaries, backfill_features
+from txnmill.jobs.versions import FeatureVersions, with_valid_to
 from txnmill.operators.records import on_days, with_batch_date
 from txnmill.queries import tables
-from txnmill.recipe import STABLE, FeatureParams
+from txnmill.recipe import STABLE, FeatureParams, Scale
 from txnmill.schema import FEED_SCHEMA
 
 DAYS = ["2025-03-08", "2025-03-09", "2025-03-10"]
@@ -104,6 +106,66 @@ def test_older_correction_in_a_later_load_undoes_nothing(spark, tmp_path):
     assert rows == [(1, 6, None), (2, 1, 3.0), (3, None, 10.0), (8, 7, 10.0)]
 
 
+def test_older_correction_takes_its_place_between_versions(spark, tmp_path):
+    table = FeatureVersions(spark, str(tmp_path), Scale(9, 9, 10.0, 5.0, 15.0, None))
+    newer = [correction(1, 0, 6, void=True), correction(2, 0, 8, amount=30.0)]
+    older = [correction(4, 0, 3, amount=20.0), correction(3, 0, 3, amount=0.0)]
+    table.load_feed(frame(spark, "txn_feed", [record(0, received_day=1)] * 2))
+    for load in (newer, older, older + newer):
+        table.load_corrections(frame(spark, "txn_corrections", load))
+    day = [START + timedelta(days=number) for number in range(9)]
+    rows = table.read().select("valid_from", "valid_to", "amount_zscore", "high_value_flag")
+    expected = [(day[1], day[3], 0, 0), (day[3], day[6], 2, 1), (day[8], None, 4, 1)]
+    assert sorted(rows.collect()) == expected
+    seen = [[row.amount for row in table.as_of(day[n]).collect()] for n in (0, 1, 3, 6, 8)]
+    assert seen == [[], [10], [20], [], [30]]
+
+
+def test_heavy_record_gets_the_same_periods(spark):
+    start = F.lit("2025-03-09").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id") * 17)
+    versions = spark.range(300).select(
+        (F.col("id") % 7 > 0).cast("long").alias("record_id"),
+        (~F.col("id").isin(150, 154)).alias("is_correction"),
+        start.alias("valid_from"),
+    )
+    assert_same_table(with_valid_to(versions, max_group_rows=50), with_valid_to(versions))
+
+
+def test_drifted_week_refits_for_the_following_ones_only_once(spark, tmp_path):
+    def week(number: int, lowest: int) -> list[dict]:
+        ids = range(100 * number, 100 * number + 100)
+        return [record(n, 2 + 7 * number, amount=float(lowest + n % 100)) for n in ids]
+
+    job, weeks = RefittedFeatures(spark, str(tmp_path)), [week(0, 1), week(1, 50), week(2, 50)]
+    job.fit_history(frame(spark, "txn_feed", week(0, 0)))
+    for rows in (weeks[0] + weeks[1] * 2, weeks[2], weeks[1], weeks[0]):
+        job.run(frame(spark, "txn_feed", rows))
+    assert [version[:2] for version in job.versions()] == [(1, None), (2, "2025-03-17")]
+    written = spark.read.parquet(job.features_dir).groupBy("week_start", "params_version")
+    found = written.agg(F.count("*"), F.sum("high_value_flag")).orderBy("week_start").collect()
+    assert [row[1:] for row in found] == [(1, 100, 6), (1, 100, 55), (2, 100, 5)]
+
+
+def test_load_that_stopped_before_its_ledger_is_taken_again(spark, tmp_path, monkeypatch):
+    rows = [record(n, n // 2, amount=float(n)) for n in range(4)]
+    first, second = (frame(spark, "txn_feed", load) for load in (rows[:3], rows[1:] + rows[3:]))
+    job = intake.FeedIntake(spark, str(tmp_path))
+    job.take(first, 1)
+    before = files_by_day(job.records_dir)
+    with monkeypatch.context() as stopped, pytest.raises(TypeError):
+        stopped.setattr(intake, "replace_partitions", None)
+        job.take(second, 2)
+    for load, number in ((second, 2), (first, 1)):
+        job.take(load, number)
+    entries = [(row.load_no, *row[2:]) for row in sorted(job.ledger().collect())]
+    expected = [
+        (1, 2, 2, 0, 2, 0.5), (1, 1, 1, 0, 1, 2), (2, 1, 0, 1, 2, 0.5), (2, 3, 1, 2, 2, 2.5)
+    ]
+    assert entries == expected
+    assert files_by_day(job.records_dir)[DAYS[0]] == before[DAYS[0]]
+    assert spark.read.parquet(job.records_dir).count() == 4
+
+
 def test_summaries_take_days_in_any_order_and_more_than_once(spark, feed, tmp_path):
     at_once, by_day = (AmountSummaries(spark, str(tmp_path / name)) for name in "ab")
     at_once.load_days(feed)

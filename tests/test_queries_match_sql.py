@@ -52,6 +52,8 @@ DEFINITIONS = {
     incremental.running_amount_stats: incremental_sql.RUNNING_AMOUNT_STATS,
     incremental.features_by_transaction_date: incremental_sql.FEATURES_BY_TRANSACTION_DATE,
     incremental.corrected_features: incremental_sql.CORRECTED_FEATURES,
+    incremental.feature_versions: incremental_sql.FEATURE_VERSIONS,
+    incremental.refitted_features: incremental_sql.REFITTED_FEATURES,
     reports.repeated_ids: reports_sql.REPEATED_IDS,
     reports.heavy_users: reports_sql.HEAVY_USERS,
     reports.unlisted_categories: reports_sql.UNLISTED_CATEGORIES,

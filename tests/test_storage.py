@@ -62,11 +62,13 @@ def test_integer_and_double_shards_are_read_as_double(spark, tmp_path):
     assert_same_table(spark.read.parquet(str(tmp_path / "out")), table)
 
 
-def test_hidden_shards_are_reported(spark, tmp_path, caplog):
-    write_shard(tmp_path / "a.parquet", x=[1])
-    write_shard(tmp_path / "_x.parquet", x=[2])
-    assert read_shards(spark, str(tmp_path)).count() == 1
-    assert "_x.parquet" in caplog.text
+@pytest.mark.parametrize("first", [1, 1.0])
+def test_hidden_shards_are_read_once_and_left_in_place(spark, tmp_path, first):
+    names = ["a.parquet", "_x.parquet", ".y.parquet", "_day=1.parquet"]
+    for name, value in zip(names, [first, 2, 3, 4], strict=True):
+        write_shard(tmp_path / name, x=[value])
+    assert sorted(row.x for row in read_shards(spark, str(tmp_path)).collect()) == [1, 2, 3, 4]
+    assert sorted(path.name for path in tmp_path.iterdir()) == sorted(names)
 
 
 def test_subfolder_does_not_send_shard_names_through_python(spark, tmp_path, monkeypatch):

@@ -16,8 +16,11 @@ from txnmill.jobs.corrections import CorrectedFeatureTable
 from txnmill.jobs.features import MODES, apply_params, fit_params, run_profiles
 from txnmill.jobs.generate import generate_dataset
 from txnmill.jobs.ingest import convert_csv, split_valid
+from txnmill.jobs.intake import FeedIntake
 from txnmill.jobs.late import TransactionDateTable
+from txnmill.jobs.refit import RefittedFeatures
 from txnmill.jobs.summaries import AmountSummaries, backfill_features
+from txnmill.jobs.versions import FeatureVersions
 from txnmill.models.ablation import MAX_TRAINING_ROWS, feature_ablation
 from txnmill.operators.encoding import MAX_INDICATORS
 from txnmill.operators.records import unique_records
@@ -137,6 +140,28 @@ def _correct(spark: SparkSession, args: Arguments) -> None:
         table.merge_corrections(read_shards(spark, args.corrections))
 
 
+def _versions(spark: SparkSession, args: Arguments) -> None:
+    """Add feed records, corrections or both to the table of all versions of the features."""
+    table = FeatureVersions(spark, args.output, FeatureParams.load(spark, args.params).scale)
+    if args.feed:
+        table.load_feed(read_shards(spark, args.feed))
+    if args.corrections:
+        table.load_corrections(read_shards(spark, args.corrections))
+
+
+def _refit(spark: SparkSession, args: Arguments) -> None:
+    """Write the features of whole weeks, refitting the parameters after a week that drifted."""
+    job = RefittedFeatures(spark, args.output)
+    if args.history:
+        job.fit_history(read_shards(spark, args.history))
+    job.run(read_shards(spark, args.feed))
+
+
+def _intake(spark: SparkSession, args: Arguments) -> None:
+    """Store the new records of a load, and enter it into the ledger."""
+    FeedIntake(spark, args.output).take(read_shards(spark, args.feed), args.number)
+
+
 def _summarise(spark: SparkSession, args: Arguments) -> None:
     """Store amount summaries of the history or of delivery days, and report every day."""
     summaries = AmountSummaries(spark, args.state)
@@ -252,6 +277,10 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("load-late", _load_late, "feed", "output")
     command.add_argument("--name", required=True, help="name of the load; reuse it to repeat one")
     add("correct", _correct, "params", "output", optional=["feed", "corrections"])
+    add("versions", _versions, "params", "output", optional=["feed", "corrections"])
+    add("refit", _refit, "feed", "output", optional=["history"])
+    command = add("intake", _intake, "feed", "output")
+    command.add_argument("--number", type=int, required=True, help="reuse it to repeat a load")
     command = add("summarise", _summarise, "state", optional=["history", "feed", "output"])
     command.add_argument("--day", **day)
     add("backfill", _backfill, "feed", "state", "output")

@@ -26,32 +26,41 @@ _FINISHED = "_FINISHED_"
 _FILE = "_file_of_day"
 
 
+def features_on_scales(
+    deliveries: DataFrame, day: str, scales: DataFrame, max_copies: int = MAX_GROUP_ROWS
+) -> DataFrame:
+    """Each record's features, given the ``GROUP_COLUMNS`` of each date in the column ``day``.
+
+    Whole rows cross one shuffle, which both brings a record's copies together and gathers a date's
+    rows into files. Only a record with more than ``max_copies`` copies is thinned out before that.
+    """
+    repeated = HeavyKeys(deliveries, ["record_id"], max_copies)
+    thinned = repeated.light_rows(deliveries)
+    if repeated:
+        once = unique_records(repeated.heavy_rows(deliveries).select(*deliveries.columns))
+        thinned = thinned.unionByName(once)
+    file = F.pmod(F.xxhash64("record_id"), F.ceil(F.col("group_rows") / RECORDS_PER_FILE))
+    # One row per calendar day at most, so it is always small enough to broadcast.
+    measured = thinned.join(F.broadcast(scales), day).withColumn(_FILE, file)
+    return unique_records(features_on_group_scale(measured).repartition(day, _FILE)).drop(_FILE)
+
+
 def features_by_day(
     deliveries: DataFrame, day: str, max_copies: int = MAX_GROUP_ROWS
 ) -> tuple[DataFrame, dict[str, int]]:
-    """Each record's features on the scale of its date in ``day``, and the records per date.
+    """Each record's features on the scale of its own date, and the records per date.
 
-    The scales are measured on three narrow columns. Whole rows cross one shuffle, which both
-    brings a record's copies together and gathers a date's rows into files. Only a record with
-    more than ``max_copies`` copies is thinned out before that.
+    The scales are measured on three narrow columns.
     """
     with cached(unique_records(deliveries.select("record_id", day, "amount"))) as amounts:
         stats = group_stats(amounts, [day], "amount", HIGH_VALUE_LEVEL)
+        # Text holds any date that Spark can, which Python's ``date`` does not.
         stats = stats.withColumn(day, F.col(day).cast("string"))
-        # One row per calendar day, so it is always small enough to collect and broadcast.
         rows = stats.collect()
     scales = local_table(deliveries.sparkSession, rows, stats.schema)
-    scales = F.broadcast(scales.withColumn(day, F.col(day).cast("date")))
-
-    repeated = HeavyKeys(deliveries, ["record_id"], max_copies)
-    thinned = repeated.light_rows(deliveries)
-    if repeated:
-        once = unique_records(repeated.heavy_rows(deliveries).select(*deliveries.columns))
-        thinned = thinned.unionByName(once)
-    file = F.pmod(F.xxhash64("record_id"), F.ceil(F.col("group_rows") / RECORDS_PER_FILE))
-    features = features_on_group_scale(thinned.join(scales, day).withColumn(_FILE, file))
-    features = unique_records(features.repartition(day, _FILE)).drop(_FILE)
-    return features, dict(sorted((row[day], row.group_rows) for row in rows))
+    scales = scales.withColumn(day, F.col(day).cast("date"))
+    counts = dict(sorted((row[day], row.group_rows) for row in rows))
+    return features_on_scales(deliveries, day, scales, max_copies), counts
 
 
 def write_features_by_day(deliveries: DataFrame, day: str, output_dir: str) -> dict[str, int]:

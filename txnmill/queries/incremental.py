@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from txnmill.jobs.corrections import CorrectedFeatureTable
 from txnmill.jobs.daily import build_days, catch_up
 from txnmill.jobs.late import TXN_DATE, TransactionDateTable
+from txnmill.jobs.refit import WEEK, RefittedFeatures, with_week
 from txnmill.jobs.summaries import AmountSummaries, backfill_features
+from txnmill.jobs.versions import FeatureVersions
 from txnmill.operators.records import BATCH_DATE, day_batches, on_days
 from txnmill.plans.scratch import new_folder
 from txnmill.queries import tables
-from txnmill.recipe import NUMERIC_FEATURES, STABLE, STANDARD_FEATURES_SCHEMA, FeatureParams
+from txnmill.recipe import NUMERIC_FEATURES, STABLE, STANDARD_FEATURES_SCHEMA, FeatureParams, Scale
 from txnmill.sources.files import join
 from txnmill.sources.parquet import read_written
 
@@ -73,3 +75,29 @@ def corrected_features(spark: SparkSession, data_dir: str) -> DataFrame:
     for days in day_batches(corrections, "issued_ts", LOADS):
         table.merge_corrections(corrections.where(on_days("issued_ts", days)))
     return table.read().select("record_id", "correction_id", "amount", *NUMERIC_FEATURES)
+
+
+def feature_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each record's features, with the later corrections loaded first."""
+    scale = Scale.fit(tables.history(spark, data_dir))
+    table = FeatureVersions(spark, new_folder(spark, "versions"), scale)
+    table.load_feed(tables.feed(spark, data_dir))
+    corrections = tables.corrections(spark, data_dir)
+    for days in reversed(day_batches(corrections, "issued_ts", LOADS)):
+        table.load_corrections(corrections.where(on_days("issued_ts", days)))
+    period = ("record_id", "valid_from", "valid_to", "correction_id")
+    return table.read().select(*period, "amount", "label", *NUMERIC_FEATURES)
+
+
+def refitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week on the newest parameters; the second run also repeats the last week before."""
+    feed, job = tables.feed(spark, data_dir), RefittedFeatures(spark, new_folder(spark, "refit"))
+    job.fit_history(tables.history(spark, data_dir))
+    earlier, later = day_batches(with_week(feed), WEEK, LOADS)
+    for weeks in (earlier, earlier[-1:] + later):
+        job.run(with_week(feed).where(on_days(WEEK, weeks)))
+    schema = (
+        f"record_id bigint, {WEEK} date, params_version int, "
+        "amount_zscore double, high_value_flag int"
+    )
+    return read_written(spark, job.features_dir, schema)

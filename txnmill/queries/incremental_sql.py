@@ -51,3 +51,43 @@ WITH winners AS (
 )
 SELECT record_id, correction_id, amount, {FEATURES} FROM {measured("remaining")}
 """
+
+FEATURE_VERSIONS = f"""
+WITH versions AS (
+    SELECT *, received_ts AS valid_from, false AS is_void FROM {RECORDS}
+    UNION ALL BY NAME SELECT DISTINCT *, issued_ts AS valid_from FROM txn_corrections
+), periods AS (
+    SELECT *, lead(valid_from) OVER (
+        PARTITION BY record_id ORDER BY issued_ts NULLS FIRST, correction_id
+    ) AS valid_to
+    FROM versions
+)
+SELECT record_id, valid_from, valid_to, correction_id, amount, label, {FEATURES}
+FROM {measured("periods")} WHERE NOT is_void AND coalesce(valid_to > valid_from, true)
+"""
+
+# Step n is the version that week n uses: that of the week before, or one fitted on that week.
+REFITTED_FEATURES = f"""
+WITH RECURSIVE records AS (
+    SELECT record_id, amount, date_trunc('week', batch_date)::DATE AS week_start,
+        dense_rank() OVER (ORDER BY week_start) AS step
+    FROM {RECORDS}
+), weeks AS (
+    SELECT step, list({AMOUNT}) FILTER ({AMOUNT} IS NOT NULL) AS amounts, avg({AMOUNT}) AS own_mean,
+        {stddev(AMOUNT)} AS own_sd, quantile_cont({AMOUNT}, 0.95) AS own_p95
+    FROM records GROUP BY step
+), used AS (
+    SELECT 1 AS step, 1 AS params_version, mean, sd, p95 FROM {measured("(SELECT 1)")}
+    UNION ALL
+    SELECT step + 1, params_version + drifted::INT, if(drifted, own_mean, mean),
+        if(drifted, own_sd, sd), if(drifted, own_p95, p95)
+    FROM (
+        SELECT *, coalesce(100 * len([a FOR a IN amounts IF a > p95])
+            NOT BETWEEN 4 * len(amounts) AND 6 * len(amounts), false) AS drifted
+        FROM used JOIN weeks USING (step)
+    )
+)
+SELECT record_id, week_start, params_version, {ZSCORE} AS amount_zscore,
+    {HIGH_VALUE} AS high_value_flag
+FROM records JOIN used USING (step)
+"""

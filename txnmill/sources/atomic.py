@@ -9,7 +9,7 @@ Small changes that are spread over all partitions can be appended as deltas inst
 those in, and they are folded into the partitions when there are ``MAX_DELTAS`` of them.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,6 +92,18 @@ class AtomicTable:
         write_table(df, self._folder(None, _WHOLE_TABLE, slot))
         self._publish(commit, df.schema, None, {_WHOLE_TABLE: slot})
 
+    def update(
+        self, changes: DataFrame, partition_by: str, merge: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Rewrite the partitions that ``changes`` has rows for, as ``merge`` of those and theirs.
+
+        Stored rows are handed over in the columns of ``changes``. No partition may end up empty.
+        """
+        commit, touched = self._current(), _partition_values(changes, partition_by)
+        if commit:
+            changes = changes.union(self.read(touched).select(*map(column, changes.columns)))
+        self._rewrite(commit, merge(changes), partition_by, touched)
+
     def append_changes(
         self, changes: DataFrame, key: str, version: Sequence[str], partition_by: str
     ) -> None:

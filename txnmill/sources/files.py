@@ -68,11 +68,16 @@ class Files:
         matches = self._matches(folder, pattern)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
-    def move(self, source: str, folder: str) -> None:
-        """Move a file into a folder of the same file system, under its own name."""
+    def move(self, source: str, target: str) -> None:
+        """Give a file another path in the same file system."""
         system, location = self._open(source)
-        if not system.rename(location, self._open(join(folder, location.getName()))[1]):
-            raise OSError(f"could not move {source} to {folder}")
+        if not system.rename(location, self._open(target)[1]):
+            raise OSError(f"could not move {source} to {target}")
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file to a new path. Its bytes stream through the JVM of this process."""
+        ends = *self._open(source), *self._open(target)
+        self._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, False, self._configuration)
 
     def touch(self, path: str) -> None:
         """Create an empty marker file."""

@@ -1,6 +1,5 @@
 """Parquet folders: shards in, Snappy files out."""
 
-import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -16,16 +15,14 @@ from pyspark.sql.types import StructType
 from txnmill.functions.columns import column
 from txnmill.plans.joins import broadcast_if_small
 from txnmill.plans.local import local_table
-from txnmill.plans.scratch import pin
+from txnmill.plans.scratch import new_folder, pin
 from txnmill.plans.settings import session_settings
 from txnmill.sources.files import Files, escape_glob, join
 
-log = logging.getLogger(__name__)
-
 SHARD_PATTERN = "*.parquet"
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_FOOTERS_AT_ONCE = 16
+_FILES_AT_ONCE = 16
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -41,25 +38,41 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_shards(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
     """Read the top-level ``.parquet`` files of a folder, or one such file, as a table.
 
-    Other files and all subfolders are ignored. Spark cannot read names that start with ``_`` or
-    ``.``, so such shards are reported in a warning. The table has the columns of all shards, and a
+    Other files and all subfolders are ignored. The table has the columns of all shards, and a
     column that is an integer in some and a double in others is a double. Without ``merge_schema``
     only one footer is read, and all shards must be alike.
     """
     files = Files(spark)
     if not files.exists(path):
         raise FileNotFoundError(f"no such input: {path}")
-    if hidden := files.files(path, f"[_.]{SHARD_PATTERN}"):
-        log.warning("skipping %d hidden shards, such as %s; rename them", len(hidden), hidden[0])
+    copies = _visible_copies(spark, files, path)
     reader = spark.read.options(pathGlobFilter=SHARD_PATTERN, mergeSchema=merge_schema)
     # By default Spark spends a task on listing each path.
     with session_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
         try:
-            return reader.parquet(*_shard_globs(files, path))
+            return reader.parquet(*_shard_globs(files, path), *map(escape_glob, copies))
         except (Py4JJavaError, PySparkException) as error:
             if "CANNOT_MERGE_SCHEMAS" not in str(error):
                 raise
-        return _read_unlike_shards(spark, files, path)
+        visible = [shard for shard in files.files(path, SHARD_PATTERN) if not _is_skipped(shard)]
+        return _read_unlike_shards(spark, files, visible + copies)
+
+
+def _visible_copies(spark: SparkSession, files: Files, path: str) -> list[str]:
+    """Spark skips names that start with ``_`` or ``.``, so such shards are read from copies."""
+    hidden = [shard for shard in files.files(path, f"[_.]{SHARD_PATTERN}") if _is_skipped(shard)]
+    if not hidden:
+        return []
+    folder = new_folder(spark, "hidden-shards")
+    copies = [join(folder, f"{number}.parquet") for number in range(len(hidden))]
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        list(pool.map(files.copy, hidden, copies))
+    return copies
+
+
+def _is_skipped(shard: str) -> bool:
+    name = shard.rpartition("/")[2]
+    return name.startswith(".") or name.startswith("_") and "=" not in name
 
 
 def _shard_globs(files: Files, path: str) -> list[str]:
@@ -73,10 +86,10 @@ def _shard_globs(files: Files, path: str) -> list[str]:
     return [escape_glob(shard) for shard in files.files(path, SHARD_PATTERN)]
 
 
-def _read_unlike_shards(spark: SparkSession, files: Files, path: str) -> DataFrame:
+def _read_unlike_shards(spark: SparkSession, files: Files, shards: list[str]) -> DataFrame:
     """One scan for each layout that occurs, and a union that widens their types."""
-    shards, by_layout = files.files(path, f"[^_.]*{SHARD_PATTERN[1:]}"), defaultdict(list)
-    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+    by_layout = defaultdict(list)
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
         for shard, layout in zip(shards, pool.map(files.parquet_layout, shards), strict=True):
             by_layout[layout].append(escape_glob(shard))
     scans = [spark.read.parquet(*alike) for alike in by_layout.values()]

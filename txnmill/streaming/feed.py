@@ -99,7 +99,7 @@ class FeedStream:
                 write_table(derive(records) if derive else records, aside)
                 files.touch(join(aside, "_WRITTEN"))
             for path in files.files(aside, SHARD_PATTERN):
-                files.move(path, output_dir)
+                files.move(path, join(output_dir, path.rpartition("/")[2]))
 
         return self.each_record_once(deliveries, name, write)
 
