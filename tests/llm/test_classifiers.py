@@ -72,6 +72,15 @@ def test_toxicity_learns_what_no_sum_of_weights_can(spark):
     assert np.mean([row.predicted == (row.doc_id % 6 < 2) for row in scored.collect()]) > 0.98
 
 
+def test_toxicity_tells_dwelling_on_a_word_from_mentioning_it(spark):
+    # "grr" is a made-up insult.
+    rng = random.Random(9)
+    rows = [(n, prose(rng, 200) + " grr" * (5 if n % 4 == 0 else 1)) for n in range(240)]
+    labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(160)], LABELS)
+    scored = ToxicityModel.fit(frame(spark, rows), labels).predict(frame(spark, rows[160:]))
+    assert all(row.predicted == (row.doc_id % 4 == 0) for row in scored.collect())
+
+
 def test_toxicity_of_odd_rows_and_labels(spark):
     # "grr" is a made-up insult.
     rows = odd_rows() + [(200 + n, "well grr" if n % 4 == 0 else "well") for n in range(80)]

@@ -14,23 +14,29 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnmill.llm.arrays import from_lists, mix, owners, row_sums, run_starts, to_lists
+from txnmill.llm.arrays import from_lists, mix, owners, row_sums, run_offsets, to_lists
 from txnmill.llm.storage import store
-from txnmill.llm.tasks import annotate, map_batches, text_portions
+from txnmill.llm.tasks import PORTION_BYTES, annotate, map_batches, text_portions
 from txnmill.llm.words import Words, hash_bytes
 
 # Besides whole words, their first bytes are terms, which lets one form of a word teach the others.
 _STEM_BYTES = (4, 5, 6, 7)
+# A term counts again at each of these levels that it reaches: so many uses and this share of the
+# words. That tells a text that dwells on something from a long one that mentions it.
+_LEVELS = ((1, 0.0), (2, 0.004), (3, 0.01))
+_LEVEL_BITS = 2
 _IS_SEPARATOR = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 _SIEVE_SIZE = 1 << 20
 
 
-def _hashed_terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of term, the row of every occurrence and its hash."""
-    words = Words(pc.utf8_lower(texts), _IS_SEPARATOR.take)
-    rows = owners(words.offsets)
+def _sieve_slots(terms: np.ndarray) -> np.ndarray:
+    return terms >> _LEVEL_BITS & _SIEVE_SIZE - 1
+
+
+def _occurrences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For whole words and each size of stem: the row of every occurrence, and its hash."""
+    rows, starts, lengths = owners(words.offsets), words.starts, words.lengths
     yield rows, words.hashes().view(np.int64)
-    starts, lengths = words.starts, words.lengths
     for size in _STEM_BYTES:
         long_enough = lengths >= size
         rows, starts, lengths = rows[long_enough], starts[long_enough], lengths[long_enough]
@@ -38,17 +44,30 @@ def _hashed_terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, mix(stems).view(np.int64)
 
 
+def _hashed_terms(
+    texts: pa.Array, sieve: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows and their distinct terms, sorted by term, for each kind and level of term."""
+    words = Words(pc.utf8_lower(texts), _IS_SEPARATOR.take)
+    for rows, terms in _occurrences(words):
+        if sieve is not None:
+            likely = sieve[_sieve_slots(terms)]
+            rows, terms = rows[likely], terms[likely]
+        order = np.argsort(terms, kind="stable")
+        runs = run_offsets(terms[order], rows[order])
+        rows, terms, uses = rows[order[runs[:-1]]], terms[order[runs[:-1]]], np.diff(runs)
+        for level, (fewest, share) in enumerate(_LEVELS):
+            reached = uses >= np.maximum(fewest, share * words.counts)[rows]
+            yield rows[reached], terms[reached] >> _LEVEL_BITS << _LEVEL_BITS | level
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per portion of rows: in how many each term occurs, and in how many toxic ones."""
-    for batch in text_portions(batches, 2 * 1024**2):
-        labels = batch["label"].to_numpy()
+    for batch in text_portions(batches, 4 * PORTION_BYTES):
+        labels = batch["label"].to_numpy().astype(np.int64)
         for rows, terms in _hashed_terms(batch["text"]):
-            order = np.argsort(terms, kind="stable")
-            once = order[run_starts(terms[order], rows[order])]
-            is_new = run_starts(terms[once])
-            number = np.cumsum(is_new) - 1
-            toxic = np.bincount(number, labels[rows[once]]).astype(np.int64)
-            columns = [terms[once[is_new]], np.bincount(number), toxic]
+            runs = run_offsets(terms)
+            columns = [terms[runs[:-1]], np.diff(runs), row_sums(labels[rows], runs)]
             yield pa.record_batch(columns, ["term", "docs", "toxic"])
 
 
@@ -72,17 +91,15 @@ class Terms:
 
     @cached_property
     def _sieve(self) -> np.ndarray:
-        return np.bincount(self.hashes & (_SIEVE_SIZE - 1), minlength=_SIEVE_SIZE) > 0
+        return np.bincount(_sieve_slots(self.hashes), minlength=_SIEVE_SIZE) > 0
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct known terms, as offsets and their numbers."""
         found, size = [], max(len(self.hashes), 1)
-        for rows, terms in _hashed_terms(texts):
-            likely = np.flatnonzero(self._sieve[terms & (_SIEVE_SIZE - 1)])
-            numbers = np.searchsorted(self.hashes, terms[likely]) % size
-            found.append((rows[likely] * size + numbers)[self.hashes[numbers] == terms[likely]])
-        pairs = np.sort(np.concatenate(found))
-        rows, numbers = np.divmod(pairs[run_starts(pairs)], size)
+        for rows, terms in _hashed_terms(texts, self._sieve):
+            numbers = np.searchsorted(self.hashes, terms) % size
+            found.append((rows * size + numbers)[self.hashes[numbers] == terms])
+        rows, numbers = np.divmod(np.sort(np.concatenate(found)), size)
         return np.searchsorted(rows, np.arange(len(texts) + 1)), numbers
 
     def __call__(self, texts: pa.Array) -> dict:
@@ -172,7 +189,7 @@ class ToxicityModel:
 
         rows = annotate(sample, terms, "terms array<int>").drop("text").toArrow().sort_by("doc_id")
         # A term that only just passed may have done so by chance, so it is held closer to zero.
-        decay = 0.02 + (2 * min_evidence / telling["evidence"].to_numpy()) ** 4
+        decay = 0.02 + (1.25 * min_evidence / telling["evidence"].to_numpy()) ** 4
         offsets, numbers = from_lists(rows["terms"].combine_chunks())
         return cls(terms, *_train(offsets, numbers, rows["label"].to_numpy(), decay, factors))
 
