@@ -46,7 +46,7 @@ MAX_FREQUENT_ANCHORS = 100_000
 _ANCHORS_AT_ONCE = 1_000_000
 _REMEMBERED_PHRASES = 20_000
 _ANCHOR_LISTS = "block bigint, anchors array<bigint>, doc_ids array<bigint>, uses array<int>"
-_FACTORS = "doc_id bigint, version bigint, start int, length int"
+_FACTORS = "doc_id bigint, version bigint, starts array<int>, length int"
 _RESULT = (
     "kept_text string, n_words bigint, n_removed bigint, "
     "removed_spans array<struct<start: bigint, length: bigint>>"
@@ -72,7 +72,9 @@ def _pack_anchors(found: list[tuple[np.ndarray, np.ndarray]], blocks: int) -> pa
     order = np.argsort(block.astype(np.min_scalar_type(blocks)), kind="stable")
     runs = run_offsets(block[order])
     lists = [to_lists(runs, column[order]) for column in (anchors, doc_ids, uses)]
-    return pa.record_batch([block[order][runs[:-1]], *lists], ["block", "anchors", "doc_ids", "uses"])
+    return pa.record_batch(
+        [block[order][runs[:-1]], *lists], ["block", "anchors", "doc_ids", "uses"]
+    )
 
 
 def _shared_anchors(blocks: pa.RecordBatch) -> dict:
@@ -127,7 +129,7 @@ def _cut_out(texts: pa.Array, starts: pa.Array, lengths: pa.Array, keep_spacing:
 
 @dataclass(frozen=True)
 class RepeatedPassages:
-    """Finds the words covered by a ``window`` of words that a document with a smaller id has too."""
+    """Finds the words inside any ``window`` of words that a document with a smaller id has too."""
 
     window: int = 50
     block_bytes: int = 4 * 1024**2
@@ -189,22 +191,29 @@ class RepeatedPassages:
             coded = pa.concat_arrays([seen, phrases]).dictionary_encode()
             codes, oldest = coded.indices.to_numpy(), np.full(len(coded.dictionary), 2**63 - 1)
             np.minimum.at(oldest, codes, np.append(seen_in, doc_ids[rows]))
-            sent = doc_ids[rows] == oldest[codes[len(seen) :]]
             repeats = np.flatnonzero(np.bincount(codes) > 1)[:_REMEMBERED_PHRASES]
+            codes = codes[len(seen) :]
+            sent = doc_ids[rows] == oldest[codes]
             seen, seen_in = coded.dictionary.take(repeats), oldest[repeats]
 
             settled = _covered(len(words.starts), firsts[~sent], (firsts + lengths)[~sent])
             done_rows, done_firsts, done_lengths = _runs(settled, words.offsets)
-            rows, firsts = np.append(rows[sent], done_rows), np.append(firsts[sent], done_firsts)
-            unsent = pa.nulls(len(done_rows), pa.binary())
+            # A phrase that a text repeats travels once, with all its starts.
+            sent = np.flatnonzero(sent)[np.argsort(codes[sent], kind="stable")]
+            runs = run_offsets(codes[sent], rows[sent])
+            once = sent[runs[:-1]]
+            offsets = np.append(runs, len(sent) + 1 + np.arange(len(done_rows)))
+            starts = np.append(firsts[sent], done_firsts)
+            starts -= words.offsets[np.append(rows[sent], done_rows)]
+            rows, unsent = np.append(rows[once], done_rows), pa.nulls(len(done_rows), pa.binary())
             yield pa.record_batch(
                 {
-                    "block": _block_of(np.append(keys[sent], doc_ids[done_rows]), blocks),
+                    "block": _block_of(np.append(keys[once], doc_ids[done_rows]), blocks),
                     "doc_id": doc_ids[rows],
                     "version": batch["version"].take(rows),
-                    "start": (firsts - words.offsets[rows]).astype(np.int32),
-                    "length": np.append(lengths[sent], done_lengths).astype(np.int32),
-                    "phrase": pa.concat_arrays([phrases.filter(sent), unsent]),
+                    "starts": to_lists(offsets, starts.astype(np.int32)),
+                    "length": np.append(lengths[once], done_lengths).astype(np.int32),
+                    "phrase": pa.concat_arrays([phrases.take(once), unsent]),
                 }
             )
 
@@ -215,15 +224,16 @@ class RepeatedPassages:
         rows, shifts, lengths = long_factors(numbers, words.offsets, doc_ids, self.window)
         settled = np.flatnonzero(words.counts == 0)
         rows, shifts = np.append(rows, settled), np.append(shifts, np.zeros_like(settled))
+        offsets, starts = from_lists(blocks["starts"].take(rows))
         return {
             "doc_id": doc_ids[rows],
             "version": blocks["version"].take(rows),
-            "start": (blocks["start"].to_numpy()[rows] + shifts).astype(np.int32),
+            "starts": to_lists(offsets, (starts + shifts[owners(offsets)]).astype(np.int32)),
             "length": np.append(lengths, blocks["length"].to_numpy()[settled]).astype(np.int32),
         }
 
     def factors(self, docs: DataFrame) -> DataFrame:
-        """Stored spans of repeated words, which may overlap. ``version`` is a hash of the text."""
+        """Spans of repeated words, which may overlap. ``version`` is a hash of the text."""
         docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
         blocks = max(4 * shuffle_partitions(docs), text_bytes(docs) // self.block_bytes)
         anchors = map_batches(docs, partial(self._anchors, blocks=blocks), _ANCHOR_LISTS)
@@ -236,7 +246,8 @@ class RepeatedPassages:
         marked = docs.join(by_document, "doc_id").withColumn("version", F.xxhash64("text"))
         route = partial(self._route, blocks=blocks, frequent=np.sort(frequent.to_numpy()))
         phrases = map_batches(marked, route, f"block bigint, {_FACTORS}, phrase binary")
-        return store(map_groups(phrases, ["block"], self._parse, _FACTORS))
+        factors = store(map_groups(phrases, ["block"], self._parse, _FACTORS))
+        return factors.select("doc_id", "version", F.explode("starts").alias("start"), "length")
 
     def remove(self, docs: DataFrame, keep_spacing: bool = True) -> DataFrame:
         """Add ``kept_text``, ``n_words``, ``n_removed`` and ``removed_spans``, counted in words.
@@ -248,10 +259,13 @@ class RepeatedPassages:
         any. Rows that share an id do not count against each other. An empty table stays empty.
         """
         key, version, found = unused_name(), unused_name(), unused_name()
-        by_text = self.factors(docs).groupBy(F.col("doc_id").alias(key), F.col("version").alias(version))
+        by_text = self.factors(docs).groupBy(
+            F.col("doc_id").alias(key), F.col("version").alias(version)
+        )
         by_text = by_text.agg(F.collect_set(F.struct("start", "length")).alias(found))
         text = F.col("text").cast("string")
         same = (F.col("doc_id") == F.col(key)) & (F.xxhash64(text) == F.col(version))
         cut = partial(_cut_out, keep_spacing=keep_spacing)
         inputs = text, F.col(found)["start"], F.col(found)["length"]
-        return annotate(docs.join(by_text, same, "left"), cut, _RESULT, *inputs).drop(key, version, found)
+        joined = docs.join(by_text, same, "left")
+        return annotate(joined, cut, _RESULT, *inputs).drop(key, version, found)
