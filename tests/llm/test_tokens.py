@@ -137,6 +137,13 @@ def test_token_counts_of_odd_rows_and_the_sample(spark, sample_dir):
     )
 
 
+@pytest.mark.parametrize("text", ["x" * 300_000, "the" * 100_000, " " * 50_000 + "a"], ids=len)
+def test_one_very_long_word(text):
+    texts = pa.array([text, "short"])
+    assert counter()(texts)["n_tokens"][0] == len(ids_of(queries.BYTE_BPE, text))
+    assert piece_model().decode(piece_model().encode(texts)) == texts
+
+
 def test_other_kinds_of_tokenizer_are_not_compiled():
     with pytest.raises(ValueError, match="byte-level"):
         TokenCounter(tokenizer_file(queries.WORD_BPE))

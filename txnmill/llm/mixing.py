@@ -183,7 +183,7 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """Per input row: its ``size``, its source's size and ``target``, and words ``taken``."""
-        columns = ["identity.doc_id", "source", "size", "source_size", "target", "taken"]
+        columns = ["identity.doc_id", "size", "source_size", "target", "taken", "source"]
         return self._taken().select(*columns)
 
     def documents(self, docs: DataFrame) -> DataFrame:

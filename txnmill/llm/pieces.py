@@ -6,6 +6,7 @@ falls back to its UTF-8 bytes, so decoding gives back exactly the text.
 
 import re
 from functools import cached_property, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -33,6 +34,7 @@ SPACE_MARKER = "▁"
 # How much less than the rarest piece a character scores that is spelled in bytes.
 _FALLBACK_PENALTY = 10.0
 _SPACE = ord(" ")
+_FEW_EDGES = 16
 
 
 class PieceModel:
@@ -97,10 +99,18 @@ class PieceModel:
         depths = (places - np.maximum.accumulate(places * is_cut))[starts]
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
         best, via = np.full(len(places), -np.inf), np.zeros(len(places), np.int64)
-        for step, edges in enumerate(np.split(order, run_offsets(depths[order])[1:-1])):
+        steps = run_offsets(depths[order])
+        together = max(np.count_nonzero(np.diff(steps) > _FEW_EDGES), 1)
+        for step, (first, end) in enumerate(pairwise(steps[: together + 1])):
+            edges = order[first:end]
             totals = scores[edges] + (best[starts[edges]] if step else 0)
             better = totals > best[ends[edges]]
             best[ends[edges[better]]], via[ends[edges[better]]] = totals[better], edges[better]
+        # The rest of the few longest stretches is quicker one piece at a time.
+        for edge in order[steps[min(together, len(steps) - 1)] :]:
+            total, end = best[starts[edge]] + scores[edge], ends[edge]
+            if total > best[end]:
+                best[end], via[end] = total, edge
         on_path, heads = np.zeros(len(places), bool), np.flatnonzero(is_cut)[1:]
         while len(heads):
             on_path[heads] = True

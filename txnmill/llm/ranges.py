@@ -30,10 +30,12 @@ class IdRanges:
     def __init__(self, docs: DataFrame, range_bytes: int):
         count = max(shuffle_partitions(docs), text_bytes(docs) // range_bytes)
         count = min(count, MAX_RANGES)
-        levels = F.lit([step / count for step in range(1, count + 1)])
-        quantiles = F.percentile_approx(sort_key(), levels, 10 * count)
-        ends, largest = docs.agg(quantiles, F.max(sort_key())).first()
-        self.ends = sorted({*ends, largest}) if ends else [0]
+        levels = F.lit([step / count for step in range(1, count)]).cast("array<double>")
+        (cuts,) = docs.agg(F.percentile_approx(sort_key(), levels, 10 * count)).first()
+        # Percentiles pass through doubles, which round large ids, so the true ends are looked up.
+        self.ends = sorted(set(cuts or []))
+        largest = docs.groupBy(self.number()).agg(F.max(sort_key())).collect()
+        self.ends = sorted(end for _, end in largest) or [0]
 
     def __len__(self) -> int:
         return len(self.ends)

@@ -36,7 +36,14 @@ from txnmill.llm.arrays import (
 )
 from txnmill.llm.lempel_ziv import long_factors, windows
 from txnmill.llm.storage import shuffle_partitions, store, text_bytes
-from txnmill.llm.tasks import annotate, map_batches, map_groups, text_portions, unused_name
+from txnmill.llm.tasks import (
+    PORTION_BYTES,
+    annotate,
+    map_batches,
+    map_groups,
+    text_portions,
+    unused_name,
+)
 from txnmill.llm.words import Words, hash_windows
 
 # Bounds the list of frequent anchors, which is broadcast. Should there be more, any other is
@@ -181,7 +188,7 @@ class RepeatedPassages:
     ) -> Iterator[pa.RecordBatch]:
         """Phrases for their blocks and, without a phrase, the spans that this task could settle."""
         seen, seen_in = pa.array([], pa.binary()), np.zeros(0, np.int64)
-        for batch in text_portions(batches, 4 * 1024**2 // self.window + 256 * 1024):
+        for batch in text_portions(batches, PORTION_BYTES // 2):
             words, doc_ids = Words(batch["text"]), batch["doc_id"].to_numpy()
             shared = batch["anchors"].flatten().to_numpy()
             rows, firsts, lengths, keys = self._candidates(words, shared, frequent)

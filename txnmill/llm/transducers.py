@@ -110,6 +110,7 @@ class Splitter:
 _Match = tuple[bytes, bytes, int]
 _START: tuple[_Match, ...] = ((b"", b"", 0),)
 _EMISSION_BITS = 16
+_FEW_PRE_TOKENS = 16
 
 
 class MergeCounter:
@@ -170,14 +171,22 @@ class MergeCounter:
         self._transitions[key] = number << _EMISSION_BITS | emitted & 0xFFFF
         return self._transitions[key]
 
+    def _run(self, state: int, data: bytes) -> int:
+        total = 0
+        for byte in data:
+            taken = self._transitions.get(state << 8 | byte) or self._compile(state << 8 | byte)
+            state, total = taken >> _EMISSION_BITS, total + ((taken & 0xFFFF) ^ 0x8000) - 0x8000
+        return total
+
     def counts(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
-        """The number of tokens in each pre-token. All of them advance together."""
+        """The number of tokens in each pre-token. All but the last few advance together."""
         if len(self._transitions) > self._capacity:
             self._forget()
         lengths = np.diff(offsets)
         totals, states = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
         active, known = np.flatnonzero(lengths), self._transitions.get
-        for depth in range(lengths.max(initial=0)):
+        depth = 0
+        while len(active) > _FEW_PRE_TOKENS:
             keys = states[active] << 8 | data[offsets[active] + depth]
             order = np.argsort(keys)
             active, keys = active[order], keys[order]
@@ -186,5 +195,9 @@ class MergeCounter:
             taken = np.array(taken)[np.cumsum(is_new) - 1]
             states[active] = taken >> _EMISSION_BITS
             totals[active] += taken.astype(np.int16)
-            active = active[lengths[active] > depth + 1]
+            depth += 1
+            active = active[lengths[active] > depth]
+        for index in active:
+            rest = data[offsets[index] + depth : offsets[index + 1]]
+            totals[index] += self._run(int(states[index]), rest.tobytes())
         return totals
