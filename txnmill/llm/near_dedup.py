@@ -22,7 +22,7 @@ from txnmill.llm.components import LINKS, connected_components, unite, with_comp
 from txnmill.llm.storage import store
 from txnmill.llm.superminhash import band_keys, shingle_sets, signatures
 from txnmill.llm.tasks import PORTION_BYTES, map_batches, map_groups, text_portions
-from txnmill.llm.tiles import CELL_ORDER, in_cells
+from txnmill.llm.tiles import in_cells
 from txnmill.plans.joins import broadcast_if_small
 
 _SKETCHES = "doc_id bigint, n_shingles bigint, sum_1 bigint, sum_2 bigint, bands array<bigint>"
@@ -76,7 +76,9 @@ class NearDuplicates:
             sets = to_lists(offsets, shingles.view(np.int64))
             yield pa.record_batch({"node": batch["doc_id"], "shingles": sets})
 
-    def _alike(self, shared: Column | np.ndarray, sizes: Column | np.ndarray) -> Column | np.ndarray:
+    def _alike(
+        self, shared: Column | np.ndarray, sizes: Column | np.ndarray
+    ) -> Column | np.ndarray:
         """The threshold in whole numbers, given the intersection and the sum of both sizes."""
         above, below = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
         return (shared > 0) & (shared * below >= (sizes - shared) * above)
@@ -101,7 +103,8 @@ class NearDuplicates:
             F.count("*").alias("members"),
             F.bit_xor(F.xxhash64("node", "n_shingles")).alias("bucket"),
         )
-        return entries.join(shared.where(F.col("members") > 1), "band").drop("band").distinct()
+        shared = store(shared.where(F.col("members") > 1))
+        return entries.join(shared, "band").drop("band").distinct()
 
     def _links_to_smallest(self, members: DataFrame, sets: DataFrame) -> DataFrame:
         pairs = members.select("node", "parent").where(F.col("node") != F.col("parent")).distinct()
@@ -121,11 +124,12 @@ class NearDuplicates:
             F.ceil(F.max("load") / self.tile_shingles).alias("main_tiles"),
             F.ceil((F.sum("load") - F.max("load")) / self.tile_shingles).alias("open_tiles"),
         )
-        members = members.join(mixed.where(F.col("open_tiles") > 0), "bucket").join(sets, "node")
+        mixed = store(mixed.where(F.col("open_tiles") > 0))
+        members = members.join(mixed, "bucket").join(sets, "node")
         opened, main, dealt = F.col("open_tiles"), F.col("main_tiles"), F.xxhash64("node")
         is_main = F.col("component_id") == F.col("main")
         tile = F.when(is_main, opened + F.pmod(dealt, main)).otherwise(F.pmod(dealt, opened))
-        cells = in_cells(members, tile, opened, opened + main).select(*CELL_ORDER, "node", "shingles")
+        cells = in_cells(members, tile, opened, opened + main).select("cell", "node", "shingles")
         return map_groups(cells, ["cell", "node"], self._link_cells, LINKS)
 
     def groups(self, docs: DataFrame) -> DataFrame:
@@ -156,7 +160,7 @@ class NearDuplicates:
 
     def drop(self, docs: DataFrame) -> DataFrame:
         """The rows of the kept documents, with all columns. Of equal rows with an id, one stays."""
-        by_id = self.groups(docs).where(F.col("doc_id").isNotNull()).groupBy("doc_id", "kept").count()
+        by_id = self.groups(docs).dropna(subset="doc_id").groupBy("doc_id", "kept").count()
         special = store(by_id.where(~F.col("kept") | (F.col("count") > 1)))
         ids = special.select("doc_id")
         kept = docs.join(broadcast_if_small(ids), "doc_id", "anti")
