@@ -113,7 +113,7 @@ def _forward(
     """Each row's probability and its sum of vectors. Row 0 of the table has the plain weights."""
     vectors = table[1:]
     own = table[0] - 0.5 * np.square(vectors).sum(axis=0)
-    sums = row_sums(vectors.take(terms, axis=1), offsets)
+    sums = np.array([row_sums(factor[terms], offsets) for factor in vectors])
     logits = bias + row_sums(own[terms], offsets) + 0.5 * np.square(sums).sum(axis=0)
     return 0.5 + 0.5 * np.tanh(logits / 2), sums
 
@@ -177,14 +177,12 @@ class ToxicityModel:
         n_docs, n_toxic = chosen.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
 
         counts = map_batches(sample, _count_terms, "term bigint, docs bigint, toxic bigint")
-        counts = counts.groupBy("term").agg(
-            *(F.sum(name).alias(name) for name in ("docs", "toxic"))
-        )
-        telling = counts.select("term", _evidence(n_docs, n_toxic).alias("evidence"))
-        telling = telling.where(F.col("evidence") >= min_evidence).orderBy(
-            F.desc("evidence"), "term"
-        )
-        telling = telling.limit(max_terms).toArrow().sort_by("term")
+        totals = (F.sum(name).alias(name) for name in ("docs", "toxic"))
+        counts = counts.groupBy("term").agg(*totals)
+        evidence = counts.select("term", _evidence(n_docs, n_toxic).alias("evidence"))
+        passed = evidence.where(F.col("evidence") >= min_evidence)
+        telling = passed.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
+        telling = telling.sort_by("term")
         terms = Terms(telling["term"].to_numpy())
 
         rows = annotate(sample, terms, "terms array<int>").drop("text").toArrow().sort_by("doc_id")
