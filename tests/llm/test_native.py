@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame, odd_rows, prose, rows_of, words_of
 from tests.plans import plan_of
-from txnmill.llm.fingerprints import likeness, with_fingerprint
+from txnmill.llm.fingerprints import fingerprints, likeness
 from txnmill.llm.mixing import Mix
 
 
@@ -69,30 +69,31 @@ def test_mix_without_words(spark, rows):
     )
 
 
-@pytest.mark.parametrize(("bins", "rounds", "terms", "most"), [(1, 128, 6, 200), (128, 1, 1000, 6)])
-def test_collision_rate_is_the_generalised_jaccard_similarity(spark, bins, rounds, terms, most):
-    rng, pairs, exact = np.random.default_rng(0), [], []
+@pytest.mark.parametrize(("terms", "most"), [(2, 9), (6, 200), (1000, 6), (20_000, 3)])
+def test_collision_rate_is_the_generalised_jaccard_similarity(spark, terms, most):
+    rng, rows, exact = np.random.default_rng(0), [], []
     for pair in range(40):
         weights = rng.integers(0, most, (2, terms))
+        # One term that both texts have carries much of the weight.
+        weights[:, 0] += terms * most // 4
         names = [f"t{pair}x{term}" for term in range(terms)]
-        pairs.append((pair, *(" ".join(np.repeat(names, own)) for own in weights)))
+        rows += [(pair, " ".join(np.repeat(names, own))) for own in weights]
         exact.append(weights.min(axis=0).sum() / weights.max(axis=0).sum())
-    both = frame(spark, pairs)
-    for text, name in (("text", "left"), ("lang", "right")):
-        both = with_fingerprint(both, text, name, term_words=1, bins=bins, rounds=rounds)
-    found = both.orderBy("doc_id").select(likeness(F.col("left"), F.col("right"))).collect()
-    errors = np.ravel(found) - exact
+    both = fingerprints(frame(spark, rows), term_words=1, samples=64).groupBy("doc_id")
+    found = both.agg(likeness(F.min("fingerprint"), F.max("fingerprint"))).orderBy("doc_id")
+    errors = np.array([row[1] for row in found.collect()]) - exact
     assert abs(errors.mean()) < 0.02
-    assert errors.std() < 0.06
+    assert errors.std() < 0.075
 
 
 def test_fingerprints_of_odd_rows(spark):
-    docs = frame(spark, odd_rows())
-    marked = with_fingerprint(docs)
-    assert marked.columns == docs.columns and not has_python(marked)
-    own = F.col("fingerprint")
-    rows = marked.select("text", own, likeness(own, own)).collect()
-    assert len(rows) == len(odd_rows()) and {row[2] for row in rows} == {1}
-    pairs = {(tuple(words_of(text)), fingerprint) for text, fingerprint, _ in rows}
+    texts = {str(hash(text)): text for _, text in odd_rows()}
+    docs = frame(spark, [(key, text, None, str(hash(text))) for key, text in odd_rows()])
+    marked, own = fingerprints(docs, keys=["doc_id", "source", "a.b"]), F.col("fingerprint")
+    assert not has_python(marked)
+    rows = marked.select("doc_id", "source", "copies", own, likeness(own, own)).collect()
+    assert {(row.doc_id, texts[row.source]): row.copies for row in rows} == Counter(odd_rows())
+    assert {row[4] for row in rows} == {1}
+    pairs = {(tuple(words_of(texts[row.source])), row.fingerprint) for row in rows}
     assert len(pairs) == len(dict(pairs)) == len({fingerprint for _, fingerprint in pairs})
-    assert with_fingerprint(frame(spark, [])).collect() == []
+    assert fingerprints(frame(spark, [])).collect() == []

@@ -1,113 +1,121 @@
 """Document fingerprints by improved consistent weighted sampling (Ioffe, 2010), in Spark SQL.
 
-A text is a bag of terms weighted by their counts. Each term draws Gamma(2, 1) variables from its
-hash, which turn its weight into a sample and a level, and the lowest level wins. Two bags have the
-same winner with probability sum(min weight) / sum(max weight), their generalised Jaccard
-similarity.
-
-A signature needs many such contests. Holding each among all terms costs ``rounds`` times the
-text, so by default the terms are hashed into ``bins`` and each bin holds its own (Li et al., 2019).
-Each position then collides at the similarity of its bin's terms, which is that of the texts unless
-a few terms carry most of the weight. ``bins=1`` with many ``rounds`` is exact even then.
+A text is a bag of terms weighted by their counts. For each sample, every term draws two Gamma(2, 1)
+variables and a uniform one from its hash, which turn its weight into a step and a level. The lowest
+level wins. Two bags have the same winner, at the same step, with probability
+sum(min weight) / sum(max weight), their generalised Jaccard similarity.
+
+That is three logarithms per term and sample, so they are read from two tables instead. All samples
+are aggregates of one pass over the terms, which runs as generated code and ends before the shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnmill.llm.tasks import unused_name
+from txnmill.functions.columns import column
 from txnmill.llm.words import WORD_PATTERN
 
-MAX_POSITIONS = 2048
+SAMPLE_DIGITS = 6
 
-# A sample is one integer, so that sorting finds the winners: position, level, identity.
-_LEVEL_BITS, _IDENTITY_BITS = 28, 24
-_POSITION_SHIFT = _LEVEL_BITS + _IDENTITY_BITS
-# Levels lie within this distance of zero.
-_LEVEL_SPAN = 64.0
-_POSITION_DIGITS, _SAMPLE_DIGITS = 3, 9
+# One 64-bit hash gives the places in the tables, and the uniform variable.
+_TABLE_BITS = 12
+_TABLE_SIZE, _GRID = 1 << _TABLE_BITS, 1 << _TABLE_BITS // 2
 
 
-def _uniform(seed: Column, number: int) -> Column:
-    return (F.shiftrightunsigned(F.xxhash64(seed, F.lit(number)), 12) + 0.5) * 2.0**-52
+def _tables(spark: SparkSession) -> list[Column]:
+    """Evenly spaced quantiles of an exponential variable, and logarithms of sums of two such.
 
+    Being subqueries, they are computed once rather than copied into every expression.
+    """
 
-def _gamma(seed: Column, number: int) -> Column:
-    """Gamma(2, 1): the sum of two exponential variables."""
-    return -F.log(_uniform(seed, number) * _uniform(seed, number + 1))
+    def exponential(place: Column, places: int) -> Column:
+        return -F.log((place + 0.5) / places)
 
+    def log_gamma(place: Column) -> Column:
+        return F.log(exponential(F.floor(place / _GRID), _GRID) + exponential(place % _GRID, _GRID))
 
-def _draws(seed: Column, weight: Column) -> Column:
-    width, phase = _gamma(seed, 0).alias("width"), _uniform(seed, 2).alias("phase")
-    return F.struct(seed.alias("seed"), weight.alias("weight"), width, phase)
+    laws = {
+        "_exponentials": lambda place: exponential(place, _TABLE_SIZE), "_log_gammas": log_gamma
+    }
+    places = F.sequence(F.lit(0), F.lit(_TABLE_SIZE - 1))
+    return [
+        spark.range(1).select(F.transform(places, law)).scalar().alias(name)
+        for name, law in laws.items()
+    ]
 
 
-def _sample(draws: Column, first_position: Column, bins: int) -> Column:
-    seed, weight, width, phase = (draws[name] for name in ("seed", "weight", "width", "phase"))
-    step = F.when(weight > 1, F.floor(F.log(weight) / width + phase)).otherwise(0)
-    level = F.log(_gamma(seed, 3)) - width * (step - phase + 1)
-    level = ((level + _LEVEL_SPAN) * (2 ** (_LEVEL_BITS - 1) / _LEVEL_SPAN)).cast("long")
-    position = F.shiftleft(first_position + F.pmod(seed, bins), _POSITION_SHIFT)
-    identity = F.shiftrightunsigned(F.xxhash64(step, seed), 64 - _IDENTITY_BITS)
-    return position + F.shiftleft(F.greatest(level, F.lit(0)), _IDENTITY_BITS) + identity
+def _level(sample: int) -> Column:
+    """The term's level in one sample. Equal levels mean the same term at the same step."""
+    draws = f"xxhash64(_term ^ {sample})"
+    first, second, third, fourth = (
+        f"int(shiftright({draws}, {part * _TABLE_BITS}) & {_TABLE_SIZE - 1})" for part in range(4)
+    )
+    # Long texts are won in the far tail. An exponential has no memory, so it starts anew there.
+    tail = f"if({first} * {second} = 0, _exponentials[{fourth}] - ln(2), 0)"
+    width = f"(_exponentials[{first}] + _exponentials[{second}] + {tail})"
+    phase = f"(shiftrightunsigned({draws}, {3 * _TABLE_BITS}) * {2.0 ** (3 * _TABLE_BITS - 64)}D)"
+    step = f"floor(_log_weight / {width} + {phase})"
+    return F.expr(f"_log_gammas[{third}] - {width} * ({step} - {phase} + 1)")
 
 
-def _as_digits(sample: Column) -> Column:
-    position = F.shiftleft(F.shiftright(sample, _POSITION_SHIFT), _IDENTITY_BITS)
-    return F.lpad(F.hex(position + sample % (1 << _IDENTITY_BITS)), _SAMPLE_DIGITS, "0")
+def _weighted_terms(docs: DataFrame, keys: Sequence[str], text: str, term_words: int) -> DataFrame:
+    """One row per text and distinct term. Terms are counted by sorting them inside their row."""
+    whole = F.coalesce(column(text).cast("string"), F.lit(""))
+    words, terms, ends, end = map(F.col, ("_words", "_terms", "_ends", "_end"))
+    kept = [*map(column, keys), "_version"]
 
+    def term(first: Column) -> Column:
+        return F.xxhash64(*(F.get(words, first + shift) for shift in range(term_words)))
+
+    def ends_run(place: Column) -> Column:
+        return ~F.get(terms, place).eqNullSafe(terms[place - 1])
+
+    split = F.regexp_extract_all(whole, F.lit(WORD_PATTERN), 0).alias("_words")
+    firsts = F.sequence(F.lit(0), F.greatest(F.size(words) - term_words, F.lit(0)))
+    weight = end - F.coalesce(F.get(ends, F.col("_run") - 1), F.lit(0))
+    return (
+        docs.select(*map(column, keys), F.xxhash64(whole).alias("_version"), split)
+        .select(*kept, F.sort_array(F.transform(firsts, term)).alias("_terms"))
+        .withColumn("_ends", F.filter(F.sequence(F.lit(1), F.size(terms)), ends_run))
+        # For a plain explode, Spark would add a filter that computes all of the above again.
+        .select("*", F.posexplode_outer(ends).alias("_run", "_end"))
+        .select(*kept, "_run", terms[end - 1].alias("_term"), F.log(weight).alias("_log_weight"))
+    )
 
-def with_fingerprint(
+
+def fingerprints(
     docs: DataFrame,
+    keys: Sequence[str] = ("doc_id",),
     text: str = "text",
-    name: str = "fingerprint",
     term_words: int = 2,
-    bins: int = 128,
-    rounds: int = 1,
+    samples: int = 48,
 ) -> DataFrame:
-    """Add the fingerprint of the whole text: nine hex digits for each bin that has a term.
+    """The ``keys``, the ``fingerprint`` of the whole text in hex digits, and ``copies``.
 
     Terms are runs of ``term_words`` words. A text with fewer words is one term, so null, empty and
-    blank texts share one fingerprint. Equal texts and repeated rows get equal fingerprints, tied
-    levels go to the lower hash, and an empty table stays empty. Nothing is shuffled.
+    blank texts share one fingerprint. Rows with equal keys and text become one, with their number
+    in ``copies``; a null key is like any other. Tied levels are the same sample. An empty table
+    gives no rows, and other columns are ignored. Only fingerprints are shuffled. The keys are
+    compared once for every term, so they should be short.
     """
-    if not 0 < bins * rounds <= MAX_POSITIONS:
-        raise ValueError(f"bins times rounds must be between 1 and {MAX_POSITIONS}")
-    # Each step is a column of its own, so that it is computed once however often the next reads it.
-    names = [unused_name() for _ in range(4)]
-    words, terms, ends, samples = map(F.col, names)
-
-    def term(first: Column) -> Column:
-        return F.xxhash64(*(F.get(words, first + shift) for shift in range(term_words)))
-
-    def contest(number: Column) -> Column:
-        def draw(end: Column, index: Column) -> Column:
-            weight = end - F.coalesce(F.get(ends, index - 1), F.lit(0))
-            return _draws(F.xxhash64(terms[end - 1], number), weight)
+    terms = _weighted_terms(docs, keys, text, term_words).select("*", *_tables(docs.sparkSession))
+    winners = F.array(*(F.min(_level(sample)) for sample in range(samples)))
 
-        return F.transform(F.transform(ends, draw), lambda own: _sample(own, number * bins, bins))
+    def digits(level: Column) -> Column:
+        return F.lpad(F.hex(F.pmod(F.xxhash64(level), 16**SAMPLE_DIGITS)), SAMPLE_DIGITS, "0")
 
-    def wins(sample: Column, index: Column) -> Column:
-        before = F.shiftright(F.get(samples, index - 1), _POSITION_SHIFT)
-        return ~before.eqNullSafe(F.shiftright(sample, _POSITION_SHIFT))
-
-    firsts = F.sequence(F.lit(0), F.greatest(F.size(words) - term_words, F.lit(0)))
-    places = F.sequence(F.lit(1), F.size(terms))
-    steps = [
-        F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(WORD_PATTERN), 0),
-        F.sort_array(F.transform(firsts, term)),
-        F.filter(places, lambda end: ~F.get(terms, end).eqNullSafe(terms[end - 1])),
-        F.sort_array(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(rounds - 1)), contest))),
-    ]
-    for step_name, step in zip(names, steps, strict=True):
-        docs = docs.withColumn(step_name, step)
-    digits = F.transform(F.filter(samples, wins), _as_digits)
-    return docs.withColumn(name, F.array_join(digits, "")).drop(*names)
+    signed = terms.groupBy(*map(column, keys), "_version").agg(
+        F.array_join(F.transform(winners, digits), "").alias("fingerprint"),
+        F.count_if(F.col("_run") == 0).alias("copies"),
+    )
+    return signed.drop("_version")
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """The share of equal samples among the positions that either fingerprint has, from 0 to 1."""
-    pattern = F.lit(f"(.{{{_POSITION_DIGITS}}}).{{{_SAMPLE_DIGITS - _POSITION_DIGITS}}}")
-    samples, positions = (
-        [F.regexp_extract_all(side, pattern, group) for side in (left, right)] for group in (0, 1)
-    )
-    return F.size(F.array_intersect(*samples)) / F.size(F.array_union(*positions))
+    """The share of equal samples in two fingerprints: an estimate of their texts' similarity."""
+    sample = F.lit(f".{{{SAMPLE_DIGITS}}}")
+    ours, theirs = (F.regexp_extract_all(side, sample, 0) for side in (left, right))
+    equal = F.filter(F.zip_with(ours, theirs, lambda one, other: one == other), lambda same: same)
+    return F.size(equal) * SAMPLE_DIGITS / F.length(left)
