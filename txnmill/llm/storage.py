@@ -26,7 +26,7 @@ def store(df: DataFrame, options: Mapping[str, object] | None = None) -> DataFra
     spark = df.sparkSession
     path = new_folder(spark, "corpus")
     with releasing_shuffles(spark):
-        df.write.options(**{"compression": "zstd", **(options or {})}).parquet(path)
+        df.write.options(**(options or {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

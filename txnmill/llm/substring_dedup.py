@@ -188,7 +188,8 @@ class RepeatedPassages:
     ) -> Iterator[pa.RecordBatch]:
         """Phrases for their blocks and, without a phrase, the spans that this task could settle."""
         seen, seen_in = pa.array([], pa.binary()), np.zeros(0, np.int64)
-        for batch in text_portions(batches, PORTION_BYTES // 2):
+        # Sent one by one, windows take up to this many times the room of their text.
+        for batch in text_portions(batches, 4 * PORTION_BYTES // self.window):
             words, doc_ids = Words(batch["text"]), batch["doc_id"].to_numpy()
             shared = batch["anchors"].flatten().to_numpy()
             rows, firsts, lengths, keys = self._candidates(words, shared, frequent)

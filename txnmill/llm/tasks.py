@@ -45,6 +45,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
+def _release_memory() -> None:
+    """Give freed memory back at the end of a task, as the worker lives on for other jobs."""
+    pa.system_memory_pool().release_unused()
+
+
 def _portions(values: pa.Array, size: int) -> Iterator[slice]:
     lengths = values.value_lengths() if pa.types.is_list(values.type) else pc.binary_length(values)
     return portions(offsets_of(lengths.fill_null(0).to_numpy() + 64), size)
@@ -65,8 +70,13 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
     prepare_workers(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
 
 
 def map_groups(
@@ -114,13 +124,18 @@ def annotate(
     fields = StructType.fromDDL(schema)
     names = fields.names
 
-    def run(*columns: pa.Array) -> pa.Array:
+    def annotations(columns: Sequence[pa.Array]) -> pa.Array:
         parts = []
         for rows in _portions(columns[0], size):
             made = shared.value(*(values[rows] for values in columns))
             parts.append(pa.StructArray.from_arrays([made[name] for name in names], names))
         return pa.concat_arrays(parts)
 
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            yield annotations(columns if isinstance(columns, tuple) else (columns,))
+        _release_memory()
+
     # Marked like this, it is not evaluated a second time for a filter on its result.
     udf, result = F.arrow_udf(run, fields).asNondeterministic(), unused_name()
     annotated = df.withColumn(result, udf(*(inputs or [F.col("text").cast("string")])))
