@@ -68,12 +68,17 @@ def map_batches(
     df: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: str,
+    release: bool = True,
 ) -> DataFrame:
-    """``mapInArrow`` for functions of this package."""
+    """``mapInArrow`` for functions of this package.
+
+    Without ``release`` a worker keeps its freed memory, which spares its next task the page faults.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
-        _release_memory()
+        if release:
+            _release_memory()
 
     prepare_workers(df.sparkSession)
     return df.mapInArrow(run, schema)
@@ -113,11 +118,13 @@ def annotate(
     schema: str,
     *inputs: Column,
     size: int = PORTION_BYTES,
+    release: bool = True,
 ) -> DataFrame:
     """Add the columns that ``function`` makes of the inputs, which by default are just ``text``.
 
     The function is broadcast, so a model that it is bound to reaches each worker once. It gets
     portions of about ``size`` bytes or elements of the first input. Other columns stay in the JVM.
+    ``release`` is as for ``map_batches``.
     """
     prepare_workers(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(function)
@@ -134,7 +141,8 @@ def annotate(
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for columns in batches:
             yield annotations(columns if isinstance(columns, tuple) else (columns,))
-        _release_memory()
+        if release:
+            _release_memory()
 
     # Marked like this, it is not evaluated a second time for a filter on its result.
     udf, result = F.arrow_udf(run, fields).asNondeterministic(), unused_name()

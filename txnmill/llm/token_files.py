@@ -197,14 +197,14 @@ def write_token_files(
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     shards = IdRanges(docs, SHARD_TEXT_BYTES)
     ordered = (
-        annotate(docs, encoder, "ids binary", size=4 * PORTION_BYTES)
+        annotate(docs, encoder, "ids binary", size=4 * PORTION_BYTES, release=False)
         .select(shards.number().alias("shard"), "doc_id", "ids")
         .repartitionById(len(shards), "shard")
         .sortWithinPartitions("shard", "doc_id", "ids")
     )
     cut = partial(_cut_blocks, id_type=encoder.id_type, block_tokens=block_tokens)
     layout = f"{_INDEX}, n_tokens bigint, used array<bigint>, counts array<bigint>, block binary"
-    raw = store(map_batches(ordered, cut, layout), _LARGE_ROWS)
+    raw = store(map_batches(ordered, cut, layout, release=False), _LARGE_ROWS)
 
     counts = raw.select(F.inline(F.arrays_zip("used", "counts"))).groupBy("used").sum("counts")
     table = FrequencyTable.from_counts(_as_dense(counts, encoder.n_ids))
@@ -212,7 +212,7 @@ def write_token_files(
     start = constant_array(shard_starts.tolist())[F.col("shard")] + F.col("start")
     placed = raw.select("shard", start.alias("start"), "doc_ids", "lengths", "block")
     compress = partial(_compress, table=table, id_type=encoder.id_type)
-    blocks = annotate(placed, compress, "block binary", F.col("block"))
+    blocks = annotate(placed, compress, "block binary", F.col("block"), release=False)
     writer = blocks.sortWithinPartitions("shard", "start").write.partitionBy("shard")
     writer.options(**_LARGE_ROWS).parquet(join(path, "blocks"))
 
@@ -247,4 +247,5 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
     reader = spark.read.schema(f"{_INDEX}, block binary")
     blocks = reader.parquet(escape_glob(join(path, "blocks"))).drop("shard")
     ids = "ids binary" if packed else "ids array<int>"
-    return map_batches(blocks, decode, f"doc_id bigint, start bigint, n_tokens bigint, {ids}")
+    schema = f"doc_id bigint, start bigint, n_tokens bigint, {ids}"
+    return map_batches(blocks, decode, schema, release=False)
