@@ -139,3 +139,12 @@ def test_past_stats_match_brute_force(spark, monkeypatch, max_group_rows, small_
         amounts = finite_values([p["amount"] for p in past])
         assert count == len(past)
         assert mean == (pytest.approx(amounts.mean()) if amounts.size else None)
+
+
+def test_heavy_text_keys_are_listed_within_a_size_in_bytes(spark):
+    counts = {"a" * 400: 9, "b" * 400: 7, "c" * 400: 5, "light": 1}
+    rows = [(key,) for key, count in counts.items() for _ in range(count)]
+    df = spark.createDataFrame(rows, "key string")
+    heavy = HeavyKeys(df, ["key"], max_rows=2, max_bytes=1000)
+    assert {row.key[0] for row in heavy.table.collect()} == {"a", "b"}
+    assert (heavy.heavy_rows(df).count(), heavy.light_rows(df).count()) == (16, 6)

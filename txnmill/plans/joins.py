@@ -5,7 +5,7 @@ from functools import reduce
 from operator import add, and_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnmill.functions.columns import column
@@ -22,12 +22,18 @@ MAX_HEAVY_KEYS = 50_000
 HEAVY_ID = "_heavy_id"
 
 
+def _variable_columns(df: DataFrame) -> list[Column]:
+    return [column(name) for name, kind in df.dtypes if kind in ("string", "binary")]
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    lengths = [F.coalesce(F.octet_length(value), F.lit(0)) for value in _variable_columns(df)]
+    return reduce(add, lengths, F.lit(8 * (len(df.columns) + 1)))
+
+
 def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure a flat table against the broadcast limit. Runs a job, so pass stored rows."""
-    variable = [name for name, kind in df.dtypes if kind in ("string", "binary")]
-    lengths = [F.coalesce(F.octet_length(column(name)), F.lit(0)) for name in variable]
-    row_bytes = reduce(add, lengths, F.lit(8 * (len(df.columns) + 1)))
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
+    return (df.agg(F.sum(_row_bytes(df))).first()[0] or 0) <= max_bytes
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -44,13 +50,28 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 
 
 class HeavyKeys:
-    """The keys whose groups are too large for one task, found by one pre-aggregated count."""
+    """The keys whose groups are too large for one task, found by one pre-aggregated count.
+
+    Text keys are listed from the largest group down for as long as they fit ``max_bytes``. A key
+    that is not listed takes the ordinary route, with the same result.
+    """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS):
+    def __init__(
+        self,
+        df: DataFrame,
+        keys: Sequence[str],
+        max_rows: int = MAX_GROUP_ROWS,
+        max_bytes: int = MAX_BROADCAST_BYTES,
+    ):
         self.keys = list(keys)
         sizes = df.groupBy(*map(column, keys)).agg(F.count("*").alias("_rows"))
         largest = sizes.where(F.col("_rows") > max_rows).orderBy(F.desc("_rows"))
-        found = largest.limit(MAX_HEAVY_KEYS).drop("_rows").toArrow()
+        largest = largest.limit(MAX_HEAVY_KEYS)
+        if _variable_columns(sizes):
+            so_far = Window.orderBy(F.desc("_rows")).rowsBetween(Window.unboundedPreceding, 0)
+            listed = largest.withColumn("_bytes", F.sum(_row_bytes(sizes)).over(so_far))
+            largest = listed.where(F.col("_bytes") <= max_bytes)
+        found = largest.drop("_rows", "_bytes").toArrow()
         self._count = found.num_rows
         numbered = found.append_column(HEAVY_ID, pa.array(range(self._count), pa.int32()))
         schema = sizes.drop("_rows").withColumn(HEAVY_ID, F.lit(0)).schema
@@ -77,8 +98,8 @@ def join_lookup(
 ) -> DataFrame:
     """Left-join a stored table that has at most one row per key.
 
-    A small lookup is broadcast. Of a large one only the entries of heavy keys are broadcast, and
-    the other rows meet theirs in a shuffle.
+    A small lookup is broadcast. Of a large one only the entries of heavy keys are broadcast, once
+    they too have been measured, and the other rows meet theirs in a shuffle.
     """
     if fits_broadcast(lookup, max_bytes):
         return join_on_keys(rows, F.broadcast(lookup), keys, "left")
@@ -86,6 +107,6 @@ def join_lookup(
     shuffled = join_on_keys(heavy.light_rows(rows), lookup, keys, "left")
     if not heavy:
         return shuffled
-    entries = F.broadcast(heavy.heavy_rows(lookup).drop(HEAVY_ID))
+    entries = broadcast_if_small(heavy.heavy_rows(lookup).drop(HEAVY_ID))
     in_place = join_on_keys(heavy.heavy_rows(rows).drop(HEAVY_ID), entries, keys, "left")
     return shuffled.unionByName(in_place)
