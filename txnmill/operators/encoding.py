@@ -2,18 +2,23 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnmill.functions.columns import aliased, column
 from txnmill.functions.encoding import indicator_vector, indicators
-from txnmill.plans.joins import join_lookup
+from txnmill.plans.joins import join_lookup, join_on_keys
 from txnmill.plans.offsets import with_offset
 from txnmill.plans.scratch import pin
 
 # The default guard where every value found becomes a column.
 MAX_INDICATORS = 10_000
 
+# A vocabulary within both limits, so of about 1 MB at most, is found in one pass and broadcast.
+_SHORT_VOCABULARY = 1_000
+_SHORT_VALUE_BYTES = 1_024
+
 _PLACE = "_vocabulary_place"
 
 
@@ -68,12 +73,33 @@ def one_hot(
     return df.select(*map(column, kept), *aliased(encoded))
 
 
+def _short_vocabulary(df: DataFrame, name: str) -> pa.Table | None:
+    """All distinct non-null values in sorted order, or None if they are many or any is long."""
+    value = column(name)
+    # A long value becomes a null, which sorts first, so it is noticed without being fetched.
+    short = F.when(F.octet_length(value.cast("string")) <= _SHORT_VALUE_BYTES, value)
+    distinct = df.where(value.isNotNull()).select(short.alias("value")).distinct()
+    found = distinct.orderBy("value").limit(_SHORT_VOCABULARY + 1).toArrow()
+    return None if found.num_rows > _SHORT_VOCABULARY or found["value"].null_count else found
+
+
+def _with_places(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """The rows with their value's place in the sorted vocabulary, and the vocabulary's size."""
+    found = _short_vocabulary(df, name)
+    if found is None:
+        places = pin(vocabulary_table(df, name).select("value", "position")).toDF(name, _PLACE)
+        return join_lookup(df, places, [name]), places.count()
+    numbered = found.append_column(_PLACE, pa.array(range(found.num_rows), pa.int64()))
+    schema = df.select(column(name).alias("value"), F.lit(0).cast("long").alias(_PLACE)).schema
+    places = df.sparkSession.createDataFrame(numbered, schema).toDF(name, _PLACE)
+    return join_on_keys(df, F.broadcast(places), [name], "left"), found.num_rows
+
+
 def one_hot_vector(df: DataFrame, name: str, output: str, drop: bool = True) -> DataFrame:
     """Replace a column with one array of 0/1 indicators over all the values found in the data.
 
-    The vocabulary stays a table, so it can have any size. A null gives all zeros.
+    A large vocabulary stays a table, so it can have any size. A null gives all zeros.
     """
-    places = pin(vocabulary_table(df, name).select("value", "position")).toDF(name, _PLACE)
-    vector = indicator_vector(F.col(_PLACE), places.count())
-    encoded = join_lookup(df, places, [name]).withColumn(output, vector).drop(_PLACE)
+    placed, size = _with_places(df, name)
+    encoded = placed.withColumn(output, indicator_vector(F.col(_PLACE), size)).drop(_PLACE)
     return encoded.drop(name) if drop else encoded
