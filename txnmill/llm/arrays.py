@@ -54,6 +54,28 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_starts(*keys)), len(keys[0]))
 
 
+def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Marks the positions inside any of the spans."""
+    opened = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(opened[:-1]) > 0
+
+
+def marked_runs(marked: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Row, first position and length of each run of marks inside a row."""
+    rows = owners(offsets)
+    bounds = run_offsets(marked, rows)
+    is_marked = marked[bounds[:-1]]
+    firsts = bounds[:-1][is_marked]
+    return rows[firsts], firsts, np.diff(bounds)[is_marked]
+
+
+def cut_spans(starts: np.ndarray, lengths: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Cut spans into pieces of at most ``size``: the span, start and length of each piece."""
+    counts = -(-lengths // size)
+    span, passed = owners(offsets_of(counts)), spans(np.zeros_like(counts), counts) * size
+    return span, starts[span] + passed, np.minimum(lengths[span] - passed, size)
+
+
 def portions(offsets: np.ndarray, size: int) -> Iterator[slice]:
     """Runs of whole rows with at most ``size`` elements. A longer row stands alone."""
     first = 0

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnmill.llm.decontamination import Benchmark
 from txnmill.llm.embedding_dedup import near_duplicate_vectors
 from txnmill.llm.language import LanguageModel
 from txnmill.llm.mixing import Mix
@@ -91,3 +92,16 @@ def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     model = PieceModel(tokenizer_file(PIECES))
     encoded = encode_pieces(documents(spark, data_dir), model, verify=True)
     return encoded.select("doc_id", "ids", "n_tokens", "round_trip")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in a 10-word window of a test item, and of which."""
+    benchmark = Benchmark(load_table(spark, data_dir, "benchmark"), window=10)
+    return benchmark.scan(documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

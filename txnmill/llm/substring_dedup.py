@@ -22,8 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnmill.llm.arrays import (
+    covered,
     from_binary,
     from_lists,
+    marked_runs,
     mix,
     offsets_of,
     owners,
@@ -96,26 +98,11 @@ def _shared_anchors(blocks: pa.RecordBatch) -> dict:
     return {"doc_id": doc_ids[shared], "anchor": anchors[shared], "uses": counts[is_shared]}
 
 
-def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Marks the positions inside any of the spans."""
-    opened = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return np.cumsum(opened[:-1]) > 0
-
-
-def _runs(marked: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first position and length of each run of marks inside a row."""
-    rows = owners(offsets)
-    bounds = run_offsets(marked, rows)
-    is_marked = marked[bounds[:-1]]
-    firsts = bounds[:-1][is_marked]
-    return rows[firsts], firsts, np.diff(bounds)[is_marked]
-
-
 def _cut_out(texts: pa.Array, starts: pa.Array, lengths: pa.Array, keep_spacing: bool) -> dict:
     words, (offsets, starts) = Words(texts), from_lists(starts)
     starts = starts + words.offsets[owners(offsets)]
-    removed = _covered(len(words.starts), starts, starts + from_lists(lengths)[1])
-    rows, firsts, sizes = _runs(removed, words.offsets)
+    removed = covered(len(words.starts), starts, starts + from_lists(lengths)[1])
+    rows, firsts, sizes = marked_runs(removed, words.offsets)
     if keep_spacing:
         bounds, data = from_binary(texts)
         ends = np.minimum(np.append(words.starts, len(data))[firsts + sizes], bounds[rows + 1])
@@ -145,11 +132,11 @@ class RepeatedPassages:
     def _phrases(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Row, first word, number of windows and anchor of each phrase."""
         part = max(self.window // 2, 1)
-        choices, covered = self.window - part + 1, 1
+        choices, seen = self.window - part + 1, 1
         lowest = hash_windows(words.hashes(), part).view(np.int64)
-        while covered < choices:
-            shift = min(covered, choices - covered)
-            lowest, covered = np.minimum(lowest[:-shift], lowest[shift:]), covered + shift
+        while seen < choices:
+            shift = min(seen, choices - seen)
+            lowest, seen = np.minimum(lowest[:-shift], lowest[shift:]), seen + shift
         offsets, starts = windows(words.offsets, self.window)
         rows, anchors = owners(offsets), lowest[starts]
         runs = run_offsets(anchors, rows)
@@ -204,8 +191,8 @@ class RepeatedPassages:
             sent = doc_ids[rows] == oldest[codes]
             seen, seen_in = coded.dictionary.take(repeats), oldest[repeats]
 
-            settled = _covered(len(words.starts), firsts[~sent], (firsts + lengths)[~sent])
-            done_rows, done_firsts, done_lengths = _runs(settled, words.offsets)
+            settled = covered(len(words.starts), firsts[~sent], (firsts + lengths)[~sent])
+            done_rows, done_firsts, done_lengths = marked_runs(settled, words.offsets)
             # A phrase that a text repeats travels once, with all its starts.
             sent = np.flatnonzero(sent)[np.argsort(codes[sent], kind="stable")]
             runs = run_offsets(codes[sent], rows[sent])

@@ -56,11 +56,11 @@ def _portions(values: pa.Array, size: int) -> Iterator[slice]:
 
 
 def text_portions(
-    batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES
+    batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES, name: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about ``size`` bytes of ``text``, or one longer text."""
+    """The same rows in batches with about ``size`` bytes of a column, or one longer value."""
     for batch in batches:
-        for rows in _portions(batch["text"], size):
+        for rows in _portions(batch[name], size):
             yield batch[rows]
 
 

@@ -1,11 +1,14 @@
 """Splitting a batch of texts into words and hashing them, without a Python step per word."""
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from txnmill.llm.arrays import GOLDEN, from_binary, mix, offsets_of, to_binary
 
@@ -13,6 +16,13 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 64
+_IS_PUNCTUATION = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
+
+
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z in lower case, and every other character as it is."""
+    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(text.rlike("[A-Z]"), lowered).otherwise(text)
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
@@ -20,6 +30,11 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
+def is_punctuation(data: np.ndarray) -> np.ndarray:
+    """Marks the ASCII bytes that are neither letters nor digits, white space included."""
+    return _IS_PUNCTUATION.take(data)
+
+
 def hash_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of the data, read eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
