@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table
+from tests.plans import plan_of
 from txnmill.jobs.compact import compact
 from txnmill.jobs.generate import generate_dataset
 from txnmill.plans.local import local_table
 from txnmill.plans.scratch import new_folder, pin, shared_folder
 from txnmill.plans.settings import session_settings
-from txnmill.sources import atomic
+from txnmill.sources import atomic, footers
 from txnmill.sources.atomic import AtomicTable
 from txnmill.sources.files import Files, require_apart
 from txnmill.sources.parquet import read_shards, write_even_shards, write_table
@@ -71,6 +72,39 @@ def test_hidden_shards_are_read_once_and_left_in_place(spark, tmp_path, first):
     assert sorted(path.name for path in tmp_path.iterdir()) == sorted(names)
 
 
+@pytest.mark.parametrize("arrow_reaches_store", [True, False])
+def test_only_tasks_open_hidden_and_unlike_shards(spark, tmp_path, monkeypatch, arrow_reaches_store):
+    folder = tmp_path / "in[1] {a,b} 100%"
+    values = {"a b.parquet": 1, "c.parquet": 2.5, "_X,é%.parquet": 3, ".y[0].parquet": 4.5}
+    for name, value in values.items():
+        write_shard(folder / name, x=[value], y=[name])
+
+    def refuse(*args):
+        raise AssertionError("a shard was opened outside a task")
+
+    # Workers are other processes, so these patches reach only the one that plans the job.
+    for owner, name in [(Files, "copy"), (pq, "read_metadata"), (pq, "ParquetFile")]:
+        monkeypatch.setattr(owner, name, refuse)
+    if not arrow_reaches_store:
+        monkeypatch.setattr(footers, "ARROW_SCHEMES", {})
+    scratch = set(Path(shared_folder(spark)).glob("*/*"))
+    table = read_shards(spark, str(folder))
+    assert dict(table.select("y", "x").collect()) == values
+    assert set(Path(shared_folder(spark)).glob("*/*")) == scratch
+    assert plan_of(table.select("y")).count("ReadSchema: struct<y:string>") == 2
+
+
+def test_hidden_shard_is_split_and_filtered_like_any_other(spark, tmp_path):
+    shard = tmp_path / "_only.parquet"
+    pq.write_table(pa.table({"x": range(50_000)}), shard, row_group_size=5_000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        for path in (tmp_path, shard):
+            large = read_shards(spark, str(path)).where("x >= 100")
+            sizes = dict(large.groupBy(F.spark_partition_id()).count().collect())
+            assert len(sizes) > 1 and sum(sizes.values()) == 49_900
+            assert "GreaterThanOrEqual(x,100)" in plan_of(large)
+
+
 def test_subfolder_does_not_send_shard_names_through_python(spark, tmp_path, monkeypatch):
     for number in range(100):
         write_shard(tmp_path / f"{number}.parquet", x=[number])

@@ -35,20 +35,19 @@ class Files:
         system, location = self._open(path)
         return system.exists(location)
 
+    def is_file(self, path: str) -> bool:
+        system, location = self._open(path)
+        return system.getFileStatus(location).isFile()
+
     def qualified(self, path: str) -> str:
         """The absolute path with its scheme, which is how two paths are compared."""
         system, location = self._open(path)
         return system.makeQualified(location).toString()
 
-    def parquet_layout(self, path: str) -> str:
-        """The column names and types in a Parquet file's footer, as text."""
-        parquet = self._jvm.org.apache.parquet.hadoop
-        source = parquet.util.HadoopInputFile.fromPath(self._open(path)[1], self._configuration)
-        reader = parquet.ParquetFileReader.open(source)
-        try:
-            return reader.getFileMetaData().getSchema().toString()
-        finally:
-            reader.close()
+    def uri(self, path: str) -> str:
+        """The absolute path as a URI, in which special characters are escaped."""
+        system, location = self._open(path)
+        return system.makeQualified(location).toUri().toString()
 
     def _matches(self, folder: str, pattern: str) -> Any:
         system, location = self._open(join(escape_glob(str(folder)), pattern))

@@ -1,14 +1,12 @@
 """Parquet folders: shards in, Snappy files out."""
 
-from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import accumulate
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,12 +15,13 @@ from txnmill.plans.joins import broadcast_if_small
 from txnmill.plans.local import local_table
 from txnmill.plans.scratch import new_folder, pin
 from txnmill.plans.settings import session_settings
+from txnmill.sources.aliases import Aliases, is_hidden
 from txnmill.sources.files import Files, escape_glob, join
+from txnmill.sources.footers import group_by_layout
 
 SHARD_PATTERN = "*.parquet"
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_FILES_AT_ONCE = 16
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,41 +37,33 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_shards(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
     """Read the top-level ``.parquet`` files of a folder, or one such file, as a table.
 
-    Other files and all subfolders are ignored. The table has the columns of all shards, and a
-    column that is an integer in some and a double in others is a double. Without ``merge_schema``
-    only one footer is read, and all shards must be alike.
+    Other files and all subfolders are ignored, while names that start with ``_`` or ``.`` count.
+    The table has the columns of all shards, and a column that is an integer in some and a double in
+    others is a double. Without ``merge_schema`` only one footer is read, and all shards must be
+    alike. Nothing is copied, and only tasks open a shard, be it for its footer or for its rows.
     """
     files = Files(spark)
     if not files.exists(path):
         raise FileNotFoundError(f"no such input: {path}")
-    copies = _visible_copies(spark, files, path)
-    reader = spark.read.options(pathGlobFilter=SHARD_PATTERN, mergeSchema=merge_schema)
+    named = [str(path)] if files.is_file(path) else files.files(path, f"[_.]{SHARD_PATTERN}")
+    hidden = Aliases([files.uri(shard) for shard in named if is_hidden(shard)], ".parquet")
+    visible = _shard_globs(files, path)
+
+    def reader(kind: str) -> DataFrameReader:
+        return spark.read.format(kind).options(pathGlobFilter=SHARD_PATTERN, **hidden.options)
+
     # By default Spark spends a task on listing each path.
     with session_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
         try:
-            return reader.parquet(*_shard_globs(files, path), *map(escape_glob, copies))
+            return reader("parquet").load(visible + hidden.paths, mergeSchema=merge_schema)
         except (Py4JJavaError, PySparkException) as error:
             if "CANNOT_MERGE_SCHEMAS" not in str(error):
                 raise
-        visible = [shard for shard in files.files(path, SHARD_PATTERN) if not _is_skipped(shard)]
-        return _read_unlike_shards(spark, files, visible + copies)
-
-
-def _visible_copies(spark: SparkSession, files: Files, path: str) -> list[str]:
-    """Spark skips names that start with ``_`` or ``.``, so such shards are read from copies."""
-    hidden = [shard for shard in files.files(path, f"[_.]{SHARD_PATTERN}") if _is_skipped(shard)]
-    if not hidden:
-        return []
-    folder = new_folder(spark, "hidden-shards")
-    copies = [join(folder, f"{number}.parquet") for number in range(len(hidden))]
-    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
-        list(pool.map(files.copy, hidden, copies))
-    return copies
-
-
-def _is_skipped(shard: str) -> bool:
-    name = shard.rpartition("/")[2]
-    return name.startswith(".") or name.startswith("_") and "=" not in name
+        # One scan for each layout that occurs, and a union that widens their types.
+        listing = reader("binaryFile").load(visible).select("path", "_metadata.file_path")
+        layouts = group_by_layout(hidden.table(spark).union(listing), reader("binaryFile"))
+        scans = [reader("parquet").load(list(map(escape_glob, alike))) for alike in layouts]
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
 
 
 def _shard_globs(files: Files, path: str) -> list[str]:
@@ -86,16 +77,6 @@ def _shard_globs(files: Files, path: str) -> list[str]:
     return [escape_glob(shard) for shard in files.files(path, SHARD_PATTERN)]
 
 
-def _read_unlike_shards(spark: SparkSession, files: Files, shards: list[str]) -> DataFrame:
-    """One scan for each layout that occurs, and a union that widens their types."""
-    by_layout = defaultdict(list)
-    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
-        for shard, layout in zip(shards, pool.map(files.parquet_layout, shards), strict=True):
-            by_layout[layout].append(escape_glob(shard))
-    scans = [spark.read.parquet(*alike) for alike in by_layout.values()]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
-
-
 def read_partitions(
     spark: SparkSession, path: str, by: str, values: Sequence[str], schema: StructType | str
 ) -> DataFrame:
