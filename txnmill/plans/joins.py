@@ -7,6 +7,7 @@ from operator import add, and_
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
 from txnmill.functions.columns import column
 
@@ -22,17 +23,27 @@ MAX_HEAVY_KEYS = 50_000
 HEAVY_ID = "_heavy_id"
 
 
-def _variable_columns(df: DataFrame) -> list[Column]:
-    return [column(name) for name, kind in df.dtypes if kind in ("string", "binary")]
+def _variable_sizes(df: DataFrame) -> list[Column]:
+    """The bytes in each column whose values have no fixed size."""
+    sizes = []
+    for field in df.schema:
+        value, kind = column(field.name), field.dataType
+        if isinstance(kind, StringType | BinaryType):
+            sizes.append(F.octet_length(value))
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            sizes.append(8 * F.array_size(value))
+        elif isinstance(kind, ArrayType | MapType | StructType):
+            sizes.append(F.octet_length(F.to_json(value)))
+    return sizes
 
 
 def _row_bytes(df: DataFrame) -> Column:
-    lengths = [F.coalesce(F.octet_length(value), F.lit(0)) for value in _variable_columns(df)]
-    return reduce(add, lengths, F.lit(8 * (len(df.columns) + 1)))
+    sizes = [F.coalesce(size, F.lit(0)) for size in _variable_sizes(df)]
+    return reduce(add, sizes, F.lit(8 * (len(df.columns) + 1)))
 
 
 def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Measure a flat table against the broadcast limit. Runs a job, so pass stored rows."""
+    """Measure a table against the broadcast limit. Runs a job, so pass stored rows."""
     return (df.agg(F.sum(_row_bytes(df))).first()[0] or 0) <= max_bytes
 
 
@@ -67,7 +78,7 @@ class HeavyKeys:
         sizes = df.groupBy(*map(column, keys)).agg(F.count("*").alias("_rows"))
         largest = sizes.where(F.col("_rows") > max_rows).orderBy(F.desc("_rows"))
         largest = largest.limit(MAX_HEAVY_KEYS)
-        if _variable_columns(sizes):
+        if _variable_sizes(sizes):
             so_far = Window.orderBy(F.desc("_rows")).rowsBetween(Window.unboundedPreceding, 0)
             listed = largest.withColumn("_bytes", F.sum(_row_bytes(sizes)).over(so_far))
             largest = listed.where(F.col("_bytes") <= max_bytes)
