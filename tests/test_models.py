@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_table, run_sql
 from tests.datasets import frame, record, transaction
 from txnmill.models.ablation import feature_ablation
+from txnmill.models.categories import number_categories
 from txnmill.models.evaluation import compare_models
 from txnmill.models.fraud import FraudModel, fit_feature_model, fit_scoring_model
 from txnmill.queries import models, tables
@@ -133,7 +134,32 @@ def test_auc_tells_close_and_extreme_scores_apart(spark):
 def test_scoring_model_has_every_category_of_the_history(spark):
     names = [f"rare{number}" for number in range(20)]
     history = frame(spark, "raw_transactions", [transaction(category=name) for name in names])
-    assert set(names) <= set(fit_scoring_model(history).params.categories)
+    numbers = dict(fit_scoring_model(history).categories.collect())
+    assert (set(numbers), set(numbers.values())) == (set(names), set(range(20)))
+
+
+def test_scoring_model_learns_each_of_10_001_categories(spark, tmp_path):
+    """Fraud depends on the category and on nothing else."""
+    number = F.col("id") % 10_001
+    same = {name: F.lit(value) for name, value in transaction().items()}
+    own = {"category": F.concat(F.lit("c"), number), "label": (number % 3 == 0).cast("long")}
+    history = spark.range(2 * 10_001, numPartitions=2).withColumns(same | own)
+    fit_scoring_model(history).save(spark, str(tmp_path))
+    model = FraudModel.load(spark, str(tmp_path))
+    assert len(model.model.category_weights) == 10_001
+    scores = model.score(history, keep=["label"])
+    assert scores.where(F.round("fraud_score") != F.col("label")).count() == 0
+    unknown = frame(spark, "txn_feed", [record(1, category="new"), record(2, category=None)])
+    ((score,),) = model.score(unknown, keep=[]).distinct().collect()
+    assert 0.1 < score < 0.9
+
+
+def test_rare_categories_share_weights_beyond_the_bound(spark):
+    names = ["often"] * 3 + ["twice"] * 2 + [f"rare{number}" for number in range(9)] + [None]
+    history = frame(spark, "raw_transactions", [transaction(category=name) for name in names])
+    numbers = dict(number_categories(history, weights=4).collect())
+    assert (numbers.pop("often"), numbers.pop("twice")) == (0, 1)
+    assert (len(numbers), set(numbers.values())) == (9, {2, 3})
 
 
 def test_ablation_without_rows_reports_no_quality(spark, empty_dir):

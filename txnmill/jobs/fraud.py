@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from txnmill.models.categories import MAX_CATEGORY_WEIGHTS
 from txnmill.models.fraud import FraudModel, fit_scoring_model
 from txnmill.operators.records import unique_records
 from txnmill.plans.settings import wide_projections
@@ -9,9 +10,11 @@ from txnmill.sources.files import require_apart
 from txnmill.sources.parquet import write_table
 
 
-def train(history: DataFrame, model_dir: str) -> FraudModel:
+def train(
+    history: DataFrame, model_dir: str, category_weights: int = MAX_CATEGORY_WEIGHTS
+) -> FraudModel:
     """Fit the scoring model and store it with its feature parameters."""
-    model = fit_scoring_model(history)
+    model = fit_scoring_model(history, category_weights=category_weights)
     model.save(history.sparkSession, model_dir)
     return model
 

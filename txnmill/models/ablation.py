@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from txnmill.functions.columns import column
 from txnmill.functions.draws import uniform
+from txnmill.models.categories import MAX_CATEGORY_WEIGHTS, number_categories
 from txnmill.models.evaluation import compare_models, log_loss
-from txnmill.models.fraud import labelled_inputs, scoring_params
-from txnmill.models.logistic import LogisticModel, TrainingSet
+from txnmill.models.fraud import SCORING, labelled_inputs
+from txnmill.models.logistic import CATEGORY_NUMBER, LogisticModel, TrainingSet
 from txnmill.plans.local import local_table
 from txnmill.plans.scratch import pin
-from txnmill.recipe import CATEGORY_PREFIX, NUMERIC_FEATURES
+from txnmill.recipe import NUMERIC_FEATURES, FeatureParams
 
 PENALTIES = (0.0001, 0.001, 0.01)
 NOTHING = "nothing"
@@ -49,10 +50,10 @@ def tune_penalty(
     return min(zip(penalties, totals, strict=True), key=lambda tried: tried[1] or 0.0)[0]
 
 
-def _removals(inputs: Sequence[str]) -> dict[str, list[str]]:
+def _removals() -> dict[str, list[str]]:
     """The inputs that each variant of the model goes without."""
     groups = {name: [name] for name in NUMERIC_FEATURES}
-    groups["category_indicators"] = [n for n in inputs if n.startswith(f"{CATEGORY_PREFIX}_")]
+    groups["category_indicators"] = [CATEGORY_NUMBER]
     return {NOTHING: [], **groups, "all_engineered": list(chain(*groups.values()))}
 
 
@@ -62,6 +63,7 @@ def feature_ablation(
     penalties: Sequence[float] = PENALTIES,
     parallelism: int = 4,
     max_training_rows: int = MAX_TRAINING_ROWS,
+    category_weights: int = MAX_CATEGORY_WEIGHTS,
 ) -> DataFrame:
     """Retrain without each feature, and without all of them, and test on later transactions.
 
@@ -73,14 +75,15 @@ def feature_ablation(
     of ``history``, and the test covers all labelled rows of ``later``.
     """
     spark = history.sparkSession
-    params = scoring_params(history)
-    with labelled_inputs(history, params, max_training_rows) as inputs:
+    params = FeatureParams.fit(history, SCORING)
+    categories = number_categories(history, category_weights)
+    with labelled_inputs(history, params, categories, max_training_rows) as inputs:
         training = TrainingSet.of(inputs)
         penalty = tune_penalty(training, penalties, parallelism=parallelism)
-        removals = _removals(training.inputs)
+        removals = _removals()
         models = _fit_each(spark, partial(training.fit, penalty), removals.values(), parallelism)
     log_odds = dict(zip(removals, (model.log_odds() for model in models), strict=True))
-    with labelled_inputs(later, params) as test_rows:
+    with labelled_inputs(later, params, categories) as test_rows:
         compared = compare_models(test_rows, log_odds, baseline=NOTHING)
         quality = pin(compared.withColumnRenamed("model", "removed"))
 

@@ -1,13 +1,14 @@
 """Two fraud models over the feature table, and their stored form.
 
 The ``features`` model uses the engineered features alone, so that its weights say what each one
-means. The ``scoring`` model adds the other transaction columns and copes with missing values.
+means. The ``scoring`` model adds the other transaction columns, has a weight for every category of
+the history, and copes with missing values.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,20 +17,22 @@ from pyspark.sql import functions as F
 from txnmill.functions.columns import aliased, by_name, column
 from txnmill.functions.draws import uniform
 from txnmill.functions.numeric import finite, signed_log1p
-from txnmill.models.logistic import LogisticModel, Scaling, TrainingSet
-from txnmill.operators.encoding import vocabulary
+from txnmill.models.categories import MAX_CATEGORY_WEIGHTS, number_categories, with_category_number
+from txnmill.models.logistic import CATEGORY_NUMBER, LogisticModel, Scaling, TrainingSet
 from txnmill.operators.validation import has_label, transaction_rules
 from txnmill.plans.local import local_table
 from txnmill.plans.scratch import cached, pin
 from txnmill.plans.settings import wide_projections
 from txnmill.recipe import NUMERIC_FEATURES, STABLE, FeatureParams, Profile
-from txnmill.schema import CATEGORIES
 from txnmill.sources.files import join
-from txnmill.sources.parquet import write_table
+from txnmill.sources.parquet import read_written, write_table
 
 FEATURES_PENALTY = 0.01
 SCORING_PENALTY = 0.001
 
+# The scoring model takes the category by its number, so it needs no indicator columns.
+SCORING = Profile("scoring", categories=())
+
 # Outliers reach hundreds of deviations; unchecked, a few rows would decide the z-score's weight.
 _MAX_ZSCORE = 6.0
 _DRAW_MARGIN, _TRAINING_ROWS_PER_TASK = 1.2, 100_000
@@ -46,6 +49,7 @@ _TERMS_SCHEMA = (
     "term string, weight double, mean double, stddev double, is_scaled boolean, "
     "place int, kind string, penalty double, training_rows bigint"
 )
+_CATEGORIES_SCHEMA = f"category string, {CATEGORY_NUMBER} int, weight double"
 
 
 def feature_inputs(
@@ -60,18 +64,18 @@ def feature_inputs(
 
 
 def scoring_inputs(
-    transactions: DataFrame, params: FeatureParams, keep: Sequence[str]
+    transactions: DataFrame, params: FeatureParams, categories: DataFrame, keep: Sequence[str]
 ) -> DataFrame:
     """The ``keep`` columns, the engineered features and the other columns but for ids and label.
 
     Long tails enter through a logarithm. A value that is missing or outside its column's domain
     becomes 0; where 0 is far from typical, an extra input marks that and learns the difference.
     """
-    features = params.transform(transactions)
+    features = params.transform(with_category_number(transactions, categories))
     valid = {name: F.when(rule, F.col(name)) for name, rule in transaction_rules().items()}
     hour_angle, zscore = valid["hour_of_day"] * (2 * math.pi / 24), finite("amount_zscore")
     inputs = {
-        **by_name([*NUMERIC_FEATURES, *params.indicator_columns(features)]),
+        **by_name(NUMERIC_FEATURES),
         "amount_zscore": F.signum(zscore) * F.least(F.abs(zscore), F.lit(_MAX_ZSCORE)),
         "amount_per_tenure": signed_log1p("amount_per_tenure"),
         "txn_velocity": signed_log1p("txn_velocity"),
@@ -88,23 +92,24 @@ def scoring_inputs(
     inputs |= {f"{name}_missing": inputs[name].isNull().cast("int") for name in _MARKED_IF_MISSING}
     zero = F.lit(0.0)
     filled = {name: F.coalesce(value, zero) for name, value in inputs.items()}
-    return features.select(*keep, *aliased(filled))
-
-
-_INPUTS = {"features": feature_inputs, "scoring": scoring_inputs}
+    return features.select(*keep, *aliased(filled), CATEGORY_NUMBER)
 
 
 @dataclass(frozen=True)
 class FraudModel:
-    """A fitted model with the feature parameters it was trained on."""
+    """A fitted model with the feature parameters, and any category numbers, it was trained on."""
 
     kind: str
     params: FeatureParams
     model: LogisticModel
+    categories: DataFrame | None = field(default=None, compare=False)
 
     def score(self, transactions: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``fraud_score``, a probability that is never null."""
-        inputs = _INPUTS[self.kind](transactions, self.params, keep)
+        if self.kind == SCORING.name:
+            inputs = scoring_inputs(transactions, self.params, self.categories, keep)
+        else:
+            inputs = feature_inputs(transactions, self.params, keep)
         return self.model.with_probability(inputs, "fraud_score").select(*keep, "fraud_score")
 
     def terms(self, spark: SparkSession) -> DataFrame:
@@ -118,9 +123,15 @@ class FraudModel:
         rows = [(*term, place, *about) for place, term in enumerate(terms)]
         return local_table(spark, rows, _TERMS_SCHEMA)
 
+    def category_weights(self) -> DataFrame:
+        """Each category that the scoring model knows, with its number and ``weight``."""
+        return self.categories.withColumn("weight", self.model.category_term())
+
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the feature parameters and the terms as two small Parquet tables."""
+        """Store the feature parameters, the terms and any category weights as Parquet tables."""
         self.params.save(spark, join(folder, "params"))
+        if self.kind == SCORING.name:
+            write_table(self.category_weights(), join(folder, "categories"))
         write_table(self.terms(spark).coalesce(1), join(folder, "terms"))
 
     @classmethod
@@ -128,14 +139,20 @@ class FraudModel:
         """Read a model that ``save`` stored."""
         stored = spark.read.schema(_TERMS_SCHEMA).parquet(join(folder, "terms")).collect()
         first, *terms = sorted(stored, key=lambda row: row.place)
+        categories, by_number = None, []
+        if first.kind == SCORING.name:
+            weighted = read_written(spark, join(folder, "categories"), _CATEGORIES_SCHEMA)
+            categories = weighted.drop("weight")
+            by_number = sorted(weighted.drop("category").distinct().collect()) if terms else []
         model = LogisticModel(
             {row.term: row.weight for row in terms},
             {row.term: Scaling(row.mean, row.stddev) for row in terms if row.is_scaled},
             first.weight,
             first.penalty,
             first.training_rows,
+            tuple(weight for _, weight in by_number),
         )
-        return cls(first.kind, FeatureParams.load(spark, join(folder, "params")), model)
+        return cls(first.kind, FeatureParams.load(spark, join(folder, "params")), model, categories)
 
 
 def fit_feature_model(history: DataFrame, penalty: float = FEATURES_PENALTY) -> FraudModel:
@@ -146,16 +163,12 @@ def fit_feature_model(history: DataFrame, penalty: float = FEATURES_PENALTY) ->
         return FraudModel("features", params, TrainingSet.of(complete).standardised().fit(penalty))
 
 
-def scoring_params(history: DataFrame) -> FeatureParams:
-    """The history's scale, with all its other categories beside the standard ones."""
-    others = [value for value in vocabulary(history, "category") if value not in CATEGORIES]
-    categories = (*CATEGORIES, *others)
-    return FeatureParams.fit(history, Profile("scoring", categories=categories))
-
-
 @contextmanager
 def labelled_inputs(
-    transactions: DataFrame, params: FeatureParams, max_rows: int | None = None
+    transactions: DataFrame,
+    params: FeatureParams,
+    categories: DataFrame,
+    max_rows: int | None = None,
 ) -> Iterator[DataFrame]:
     """The label and scoring inputs of the labelled rows, computed once for the block.
 
@@ -167,13 +180,21 @@ def labelled_inputs(
         # The filter leaves the sort little more than the rows that it keeps.
         drawn = labelled.where(draw < _DRAW_MARGIN * max_rows / rows).orderBy(draw).limit(max_rows)
         labelled = pin(drawn).repartition(-(-max_rows // _TRAINING_ROWS_PER_TASK))
-    inputs = scoring_inputs(labelled, params, keep=["label"])
+    inputs = scoring_inputs(labelled, params, categories, keep=["label"])
     with wide_projections(transactions.sparkSession), cached(inputs):
         yield inputs
 
 
-def fit_scoring_model(history: DataFrame, penalty: float = SCORING_PENALTY) -> FraudModel:
-    """Fit the ``scoring`` model on all labelled rows."""
-    params = scoring_params(history)
-    with labelled_inputs(history, params) as inputs:
-        return FraudModel("scoring", params, TrainingSet.of(inputs).fit(penalty))
+def fit_scoring_model(
+    history: DataFrame,
+    penalty: float = SCORING_PENALTY,
+    category_weights: int = MAX_CATEGORY_WEIGHTS,
+) -> FraudModel:
+    """Fit the ``scoring`` model on all labelled rows, with any number of categories.
+
+    Beyond ``category_weights`` of them, rare ones share weights.
+    """
+    params = FeatureParams.fit(history, SCORING)
+    categories = number_categories(history, category_weights)
+    with labelled_inputs(history, params, categories) as inputs:
+        return FraudModel(SCORING.name, params, TrainingSet.of(inputs).fit(penalty), categories)

@@ -1,11 +1,17 @@
-"""Ridge logistic regression on named columns: trained by MLlib, scored as plain arithmetic."""
+"""Ridge logistic regression on named columns: trained by MLlib, scored as plain arithmetic.
 
+One further input can be a category, given by its number. It is trained as a sparse indicator
+vector and scored by looking up one weight, so a row costs the same however many there are.
+"""
+
+import json
 import math
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple, Self
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +19,8 @@ from pyspark.sql import functions as F
 from txnmill.functions.columns import column
 from txnmill.operators.statistics import column_moments
 
+CATEGORY_NUMBER = "category_number"
+
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-6
 
@@ -45,10 +53,18 @@ class LogisticModel:
     intercept: float
     penalty: float
     training_rows: int
+    category_weights: tuple[float, ...] = ()
+
+    def category_term(self) -> Column:
+        """The weight of a row's category. One that has no number adds nothing."""
+        weights = F.from_json(F.lit(json.dumps(self.category_weights)), "array<double>")
+        return F.coalesce(F.get(weights, CATEGORY_NUMBER), F.lit(0.0))
 
     def log_odds(self) -> Column:
         """Of a row in the form of ``TrainingSet.rows``."""
-        terms = (column(name) * weight for name, weight in self.weights.items())
+        terms = [column(name) * weight for name, weight in self.weights.items()]
+        if self.category_weights:
+            terms.append(self.category_term())
         return sum(terms, F.lit(self.intercept))
 
     def with_probability(self, inputs: DataFrame, name: str) -> DataFrame:
@@ -59,17 +75,24 @@ class LogisticModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows of a 0/1 ``label`` and finite inputs. Every fit reads them twice, so cache them."""
+    """Rows of a 0/1 ``label`` and finite inputs. Every fit reads them twice, so cache them.
+
+    If ``CATEGORY_NUMBER`` is among the inputs, it is null or below ``categories``.
+    """
 
     rows: DataFrame
     size: int
     positives: int
+    categories: int = 0
     scalings: dict[str, Scaling] = field(default_factory=dict)
 
     @classmethod
     def of(cls, rows: DataFrame) -> Self:
-        """Count the rows and their positive labels."""
-        return cls(rows, *rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
+        """Count the rows, their positive labels and their categories."""
+        counts = [F.count("*"), F.count_if(F.col("label") == 1)]
+        if CATEGORY_NUMBER in rows.columns:
+            counts.append(F.coalesce(F.max(CATEGORY_NUMBER) + 1, F.lit(0)))
+        return cls(rows, *rows.agg(*counts).first())
 
     @property
     def inputs(self) -> list[str]:
@@ -81,6 +104,22 @@ class TrainingSet:
         scalings = {name: Scaling(each.mean, each.stddev) for name, each in moments.items()}
         return replace(self, rows=_standardise(self.rows, scalings), scalings=scalings)
 
+    def _vectors(self, names: list[str], with_category: bool) -> DataFrame:
+        """``label`` and ``features``: the named inputs, followed by the category's indicators."""
+        dense = array_to_vector(F.array(*map(column, names)))
+        if not with_category:
+            return self.rows.select("label", dense.alias("features"))
+        # Told the sizes, MLlib does not scan for them. The last level stands for null, as all zeros.
+        levels = {"ml_attr": {"type": "nominal", "num_vals": self.categories + 1}}
+        rows = self.rows.select(
+            "label",
+            dense.alias("dense", metadata={"ml_attr": {"num_attrs": len(names)}}),
+            F.coalesce(CATEGORY_NUMBER, F.lit(self.categories)).alias("level", metadata=levels),
+        )
+        rows = OneHotEncoder(inputCol="level", outputCol="indicators").fit(rows).transform(rows)
+        assembler = VectorAssembler(inputCols=["dense", "indicators"], outputCol="features")
+        return assembler.transform(rows).select("label", "features")
+
     def fit(self, penalty: float, without: Collection[str] = ()) -> LogisticModel:
         """Minimise the mean log loss plus ``penalty / 2`` times the squared standardised weights.
 
@@ -90,9 +129,12 @@ class TrainingSet:
         if not self.positives or not negatives:
             smoothed_odds = (self.positives + 0.5) / (negatives + 0.5)
             return LogisticModel({}, {}, math.log(smoothed_odds), penalty, self.size)
-        names = [name for name in self.inputs if name not in without]
-        vector = array_to_vector(F.array(*map(column, names))).alias("features")
+        names = [name for name in self.inputs if name not in (*without, CATEGORY_NUMBER)]
+        vectors = self._vectors(names, self.categories > 0 and CATEGORY_NUMBER not in without)
         solver = LogisticRegression(regParam=penalty, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
-        fitted = solver.fit(self.rows.select("label", vector))
-        weights = dict(zip(names, fitted.coefficients.toArray().tolist(), strict=True))
-        return LogisticModel(weights, self.scalings, fitted.intercept, penalty, self.size)
+        fitted = solver.fit(vectors)
+        weights = fitted.coefficients.toArray().tolist()
+        named, of_categories = dict(zip(names, weights, strict=False)), tuple(weights[len(names) :])
+        return LogisticModel(
+            named, self.scalings, fitted.intercept, penalty, self.size, of_categories
+        )
