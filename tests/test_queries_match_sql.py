@@ -10,6 +10,8 @@ from txnmill.queries import (
     features_sql,
     incremental,
     incremental_sql,
+    models,
+    models_sql,
     reports,
     reports_sql,
     statistics,
@@ -53,6 +55,7 @@ DEFINITIONS = {
     incremental.features_by_transaction_date: incremental_sql.FEATURES_BY_TRANSACTION_DATE,
     incremental.corrected_features: incremental_sql.CORRECTED_FEATURES,
     incremental.feature_versions: incremental_sql.FEATURE_VERSIONS,
+    incremental.feature_changes: incremental_sql.FEATURE_CHANGES,
     incremental.refitted_features: incremental_sql.REFITTED_FEATURES,
     reports.repeated_ids: reports_sql.REPEATED_IDS,
     reports.heavy_users: reports_sql.HEAVY_USERS,
@@ -70,6 +73,7 @@ DEFINITIONS = {
     streams.running_category_stats: streams_sql.RUNNING_CATEGORY_STATS,
     streams.hourly_high_value: streams_sql.HOURLY_HIGH_VALUE,
     streams.new_categories: streams_sql.NEW_CATEGORIES,
+    models.fraud_rate_features: models_sql.FRAUD_RATE_FEATURES,
 }
 
 # Narrower forms of queries above, for which the odd rows are test enough.

@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnmill.jobs import daily, fraud
+from txnmill.jobs import changes, daily, fraud, fraud_rates
 from txnmill.jobs.compact import compact
 from txnmill.jobs.corrections import CorrectedFeatureTable
 from txnmill.jobs.features import MODES, apply_params, fit_params, run_profiles
@@ -22,6 +22,7 @@ from txnmill.jobs.refit import RefittedFeatures
 from txnmill.jobs.summaries import AmountSummaries, backfill_features
 from txnmill.jobs.versions import FeatureVersions
 from txnmill.models.ablation import MAX_TRAINING_ROWS, feature_ablation
+from txnmill.models.categories import MAX_CATEGORY_WEIGHTS
 from txnmill.operators.encoding import MAX_INDICATORS
 from txnmill.operators.records import unique_records
 from txnmill.plans.local import local_table
@@ -149,6 +150,15 @@ def _versions(spark: SparkSession, args: Arguments) -> None:
         table.load_corrections(read_shards(spark, args.corrections))
 
 
+def _changes(spark: SparkSession, args: Arguments) -> None:
+    """Write the feed's features before and after its corrections, and what differs between them."""
+    old, new, differences = (join(args.output, name) for name in ("old", "new", "changes"))
+    if args.feed:
+        changes.write_feed_features(read_shards(spark, args.feed), old)
+    changes.rerun_corrected(old, read_shards(spark, args.corrections), new)
+    changes.publish_changes(spark, old, new, differences)
+
+
 def _refit(spark: SparkSession, args: Arguments) -> None:
     """Write the features of whole weeks, refitting the parameters after a week that drifted."""
     job = RefittedFeatures(spark, args.output)
@@ -212,9 +222,19 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     await_all([query for job in jobs for query in starters[job](join(args.output, job))])
 
 
+def _encode_rates(spark: SparkSession, args: Arguments) -> None:
+    """Store the fraud rates of users and categories, and add them to the history, the feed or both."""
+    if args.history:
+        history = read_shards(spark, args.history)
+        fraud_rates.encode_history(history, args.params, join(args.output, "history"))
+    if args.feed:
+        feed = read_shards(spark, args.feed)
+        fraud_rates.encode_feed(feed, args.params, join(args.output, "feed"))
+
+
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Train and store the fraud scoring model."""
-    fraud.train(read_shards(spark, args.history), args.model)
+    fraud.train(read_shards(spark, args.history), args.model, args.category_weights)
 
 
 def _score(spark: SparkSession, args: Arguments) -> None:
@@ -226,7 +246,8 @@ def _ablate(spark: SparkSession, args: Arguments) -> None:
     """Show what the scoring model loses on the feed without each feature."""
     later = unique_records(read_shards(spark, args.feed))
     history = read_shards(spark, args.history)
-    feature_ablation(history, later, max_training_rows=args.max_training_rows).show()
+    bounds = {name: vars(args)[name] for name in ("max_training_rows", "category_weights")}
+    feature_ablation(history, later, **bounds).show()
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
@@ -255,6 +276,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     day = {"action": "append", "type": date.fromisoformat, "help": "delivery day; may be repeated"}
+    weights = {"type": int, "default": MAX_CATEGORY_WEIGHTS, "help": "rarer categories share these"}
 
     command = add("generate", _generate, "output")
     command.add_argument("--rows", type=int, default=synthetic.DEFAULT_ROWS)
@@ -278,6 +300,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--name", required=True, help="name of the load; reuse it to repeat one")
     add("correct", _correct, "params", "output", optional=["feed", "corrections"])
     add("versions", _versions, "params", "output", optional=["feed", "corrections"])
+    add("changes", _changes, "corrections", "output", optional=["feed"])
     add("refit", _refit, "feed", "output", optional=["history"])
     command = add("intake", _intake, "feed", "output")
     command.add_argument("--number", type=int, required=True, help="reuse it to repeat a load")
@@ -287,10 +310,12 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("stream", _stream, "feed", "params", "state", "output", optional=["history"])
     command.add_argument("--job", action="append", choices=_STREAM_JOBS, help="default: features")
     command.add_argument("--interval", help="keep running, with a batch every '1 minute' or so")
-    add("train", _train, "history", "model")
+    add("encode-rates", _encode_rates, "params", "output", optional=["history", "feed"])
+    add("train", _train, "history", "model").add_argument("--category-weights", **weights)
     add("score", _score, "feed", "model", "output")
     command = add("ablate", _ablate, "history", "feed")
     command.add_argument("--max-training-rows", type=int, default=MAX_TRAINING_ROWS)
+    command.add_argument("--category-weights", **weights)
     add("report", _report, "data", optional=["output"]).add_argument("name", choices=_REPORTS)
     return parser
 

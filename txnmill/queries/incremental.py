@@ -1,7 +1,9 @@
-"""The jobs that follow the feed from day to day, each run over all of it in two loads."""
+"""The jobs that follow the feed from day to day, each run over all of it, most in two loads."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txnmill.jobs.changes import publish_changes, rerun_corrected, write_feed_features
 from txnmill.jobs.corrections import CorrectedFeatureTable
 from txnmill.jobs.daily import build_days, catch_up
 from txnmill.jobs.late import TXN_DATE, TransactionDateTable
@@ -101,3 +103,14 @@ def refitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "amount_zscore double, high_value_flag int"
     )
     return read_written(spark, job.features_dir, schema)
+
+
+def feature_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records whose columns or features differ once the feed's corrections are applied."""
+    folder = new_folder(spark, "changes")
+    old, new, changes = (join(folder, name) for name in ("old", "new", "changes"))
+    write_feed_features(tables.feed(spark, data_dir), old)
+    rerun_corrected(old, tables.corrections(spark, data_dir), new)
+    publish_changes(spark, old, new, changes)
+    flags = (F.col(f"{side}.high_value_flag").alias(f"{side}_flag") for side in ("old", "new"))
+    return spark.read.parquet(changes).select("record_id", "change_type", "changed_columns", *flags)

@@ -11,6 +11,8 @@ from txnmill.queries.common_sql import (
     measured_within,
     stddev,
 )
+from txnmill.recipe import NUMERIC_FEATURES
+from txnmill.schema import TRANSACTION_COLUMNS
 
 DAILY_FEATURES = f"""
 SELECT record_id, batch_date, {FEATURES}, {STANDARD_INDICATORS}
@@ -38,8 +40,8 @@ SELECT record_id, txn_date, batch_date > txn_date AS is_late, {ZSCORE} AS amount
 FROM {measured_within("dated", "txn_date")}
 """
 
-CORRECTED_FEATURES = f"""
-WITH winners AS (
+# Defines ``remaining``: the records that are left after each one's last correction.
+_CORRECTED = f"""winners AS (
     SELECT * FROM txn_corrections
     QUALIFY row_number() OVER (
         PARTITION BY record_id ORDER BY issued_ts DESC, correction_id DESC
@@ -48,10 +50,33 @@ WITH winners AS (
     SELECT * FROM winners WHERE NOT is_void
     UNION ALL BY NAME
     SELECT * FROM {RECORDS} WHERE record_id NOT IN (SELECT record_id FROM winners)
-)
+)"""
+
+CORRECTED_FEATURES = f"""
+WITH {_CORRECTED}
 SELECT record_id, correction_id, amount, {FEATURES} FROM {measured("remaining")}
 """
 
+_DIFFERENCES = ", ".join(
+    f"CASE WHEN o.{name} IS DISTINCT FROM n.{name}"
+    + (f" AND (abs(o.{name} - n.{name}) <= 0.01) IS NOT TRUE" if name == "amount_zscore" else "")
+    + f" THEN '{name}' END"
+    for name in sorted([*TRANSACTION_COLUMNS, *NUMERIC_FEATURES])
+)
+
+FEATURE_CHANGES = f"""
+WITH {_CORRECTED},
+o AS (SELECT *, {FEATURES} FROM {measured(RECORDS, RECORDS)}),
+n AS (SELECT *, {FEATURES} FROM {measured("remaining", "remaining")})
+SELECT record_id,
+    CASE WHEN o.record_id IS NULL THEN 'added' WHEN n.record_id IS NULL THEN 'removed'
+        ELSE 'changed' END AS change_type,
+    if(change_type = 'changed', concat_ws(',', {_DIFFERENCES}), '') AS changed_columns,
+    o.high_value_flag AS old_flag, n.high_value_flag AS new_flag
+FROM o FULL JOIN n USING (record_id)
+WHERE change_type <> 'changed' OR changed_columns <> ''
+"""
+
 FEATURE_VERSIONS = f"""
 WITH versions AS (
     SELECT *, received_ts AS valid_from, false AS is_void FROM {RECORDS}

@@ -1,9 +1,9 @@
-"""Fraud models trained on the history."""
+"""Fraud models trained on the history, and features made of its labels."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnmill.jobs import fraud
+from txnmill.jobs import fraud, fraud_rates
 from txnmill.models.ablation import feature_ablation
 from txnmill.models.fraud import FraudModel, fit_feature_model
 from txnmill.operators.records import unique_records
@@ -11,6 +11,7 @@ from txnmill.plans.scratch import new_folder
 from txnmill.queries import tables
 from txnmill.schema import TRANSACTION_COLUMNS
 from txnmill.sources.files import join
+from txnmill.sources.parquet import read_written
 
 
 def feature_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +39,17 @@ def ablation_on_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the tuned scoring model loses on the feed without each engineered feature."""
     later = unique_records(tables.feed(spark, data_dir).select("record_id", *TRANSACTION_COLUMNS))
     return feature_ablation(tables.history(spark, data_dir), later)
+
+
+def fraud_rate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history with out-of-fold fraud rates of user and category, and the feed with full ones."""
+    folder = new_folder(spark, "fraud-rates")
+    encoding, history, feed = (join(folder, name) for name in ("encoding", "history", "feed"))
+    shown = ("transaction_id", "user_id", "category", "label")
+    fraud_rates.encode_history(tables.history(spark, data_dir).select(*shown), encoding, history)
+    fraud_rates.encode_feed(tables.feed(spark, data_dir).select("record_id", *shown), encoding, feed)
+    schema = (
+        "record_id bigint, fold int, transaction_id bigint, user_id bigint, category string, "
+        "label bigint, user_fraud_rate double, category_fraud_rate double"
+    )
+    return read_written(spark, history, schema).union(read_written(spark, feed, schema))
