@@ -1,17 +1,21 @@
 """Connected components: union-find inside each task, and pointer jumping between tasks."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnmill.llm.storage import store
+from txnmill.llm.storage import LOOKUP_BYTES, store
 from txnmill.llm.tasks import map_batches
+from txnmill.plans.joins import join_lookup
 
 LINKS = "node bigint, parent bigint"
 
+_LINKS_AT_ONCE = 1_000_000
+
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Join the sets of each pair. ``roots`` gives every index the smallest index of its set."""
@@ -23,14 +27,28 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a partition's links by one from each node to the smallest that it reaches there."""
-    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if ends:
-        nodes, pairs = np.unique(np.hstack(ends), return_inverse=True)
-        parents = nodes[unite(np.arange(len(nodes)), *pairs.reshape(2, -1))]
-        moved = parents != nodes
-        yield pa.record_batch({"node": nodes[moved], "parent": parents[moved]})
+def _stars(ends: np.ndarray) -> np.ndarray:
+    """In place of the links, one from each node to the smallest that it reaches by them."""
+    nodes, pairs = np.unique(ends, return_inverse=True)
+    parents = nodes[unite(np.arange(len(nodes)), *pairs.reshape(2, -1))]
+    return np.stack([nodes, parents])[:, parents != nodes]
+
+
+def _contract(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
+    """Contract links that are sorted by node, about ``at_once`` at a time.
+
+    The last node may have more links to come, so its new link is held back to join them.
+    """
+    held, size = [], 0
+    for batch in batches:
+        held.append(np.stack([column.to_numpy() for column in batch.columns]))
+        if (size := size + len(batch)) >= at_once:
+            stars = _stars(np.hstack(held))
+            goes_on = stars[0] == held[-1][0, -1]
+            yield pa.record_batch(list(stars[:, ~goes_on]), ["node", "parent"])
+            held, size = [stars[:, goes_on]], 0
+    if held:
+        yield pa.record_batch(list(_stars(np.hstack(held))), ["node", "parent"])
 
 
 def _is_settled(links: DataFrame) -> bool:
@@ -42,21 +60,21 @@ def _is_settled(links: DataFrame) -> bool:
     return roles.where((F.col("parents") > 0) & (F.col("links") > 1)).count() == 0
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, at_once: int = _LINKS_AT_ONCE) -> DataFrame:
     """For links between ``node`` and ``parent``: each node with the smallest one that it reaches.
 
     The result has the same two columns, and leaves out the nodes that are their own smallest.
-    Links are dealt by ``node``, so the centre of a large star belongs in ``parent``. Chains are
-    halved in every pass, and each pass is stored.
+    Links are dealt by ``node``, so the centre of a large star belongs in ``parent``. A task holds
+    about ``at_once`` of them. Chains are halved in every pass, and each pass is stored.
     """
     while True:
-        links = store(
-            map_batches(links.select("node", "parent").repartition("node"), _contract, LINKS)
-        )
+        dealt = links.select("node", "parent").repartition("node").sortWithinPartitions("node")
+        links = store(map_batches(dealt, partial(_contract, at_once=at_once), LINKS))
         if _is_settled(links):
             return links
         above = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("above"))
-        jumped = links.join(store(above), "parent", "left")
+        above = store(above.join(links.select("parent").distinct(), "parent"))
+        jumped = join_lookup(links, above, ["parent"], LOOKUP_BYTES)
         links = jumped.select("node", F.coalesce("above", "parent").alias("parent"))
 
 

@@ -3,9 +3,13 @@
 Every vector is entered into one hash table per piece of its code. Vectors that share a bucket and
 are close in Hamming distance are compared in double precision. A pair counts only in the first
 table that holds it, so links can be counted where they are found and are never listed.
+
+A dense group would crowd a bucket of every table. It is gathered into a ball instead, and only the
+ball's pivot stays in the tables, to find the vectors and balls that come near it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -14,60 +18,147 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnmill.llm.arrays import to_lists
+from txnmill.llm.balls import COUNTED_LINKS, SLACK, Balls
 from txnmill.llm.components import connected_components, unite, with_component
-from txnmill.llm.quantiser import Quantiser, unit_vectors
-from txnmill.llm.storage import store
+from txnmill.llm.quantiser import Quantiser, folded, unit_vectors
+from txnmill.llm.storage import join_groups, store
 from txnmill.llm.tasks import map_batches, map_groups
 from txnmill.llm.tiles import CELL_ORDER, cell_pairs, in_cells
 
+# Bounds the codes, which are broadcast. Vectors of any further length are compared in full.
+MAX_CODED_LENGTHS = 8
+
 _NUMBERS_AT_ONCE = 1024**2
 _MAX_KEY_BITS = 31
+# A vector counts as at least this many numbers, which bounds the vectors in a tile too.
+_LEAST_LOAD = 256
+# Tiles that are compared as matrices can be this much larger than those compared pair by pair.
+_MATRIX_TILES = 8
+
 
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return to_lists(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
-def _code(batches: Iterator[pa.RecordBatch], quantiser: Quantiser) -> Iterator[pa.RecordBatch]:
+
+def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = quantiser.keys(unit_vectors(batch["embedding"], len(quantiser.centre)))
-        offsets = np.arange(len(keys) + 1) * keys.shape[1]
-        yield batch.append_column("keys", to_lists(offsets, keys.ravel()))
-
-
-def _link_cells(cells: pa.RecordBatch, dimension: int, radius: int, threshold: float) -> dict:
-    """For each vector with links in these cells: how many, and the root of its group there."""
-    nodes, copies, tables = (cells[name].to_numpy() for name in ("node", "copies", "table"))
-    vectors = unit_vectors(cells["embedding"], dimension)
-    keys = cells["keys"].flatten().to_numpy().reshape(len(nodes), -1)
-    n_links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for left, right in cell_pairs(cells, _NUMBERS_AT_ONCE // max(dimension, keys.shape[1])):
-        flipped = keys[left] ^ keys[right]
-        is_first = (flipped == 0).argmax(axis=1) == tables[left]
-        near = np.flatnonzero(is_first)[np.bitwise_count(flipped[is_first]).sum(axis=1) <= radius]
-        left, right = left[near], right[near]
-        linked = np.einsum("ij,ij->i", vectors[left], vectors[right]) >= threshold
-        left, right = left[linked], right[linked]
-        np.add.at(n_links, left, copies[right])
-        np.add.at(n_links, right, copies[left])
-        roots = unite(roots, left, right)
-    found = n_links > 0
-    return {"node": nodes[found], "parent": nodes[roots][found], "n_links": n_links[found]}
-
-
-def _search(
-    distinct: DataFrame, quantiser: Quantiser, threshold: float, tile_rows: int
-) -> DataFrame:
-    schema = distinct.withColumn("keys", F.array(F.lit(0))).schema
-    coded = store(map_batches(distinct, partial(_code, quantiser=quantiser), schema))
-    entries = coded.select("node", F.size("embedding").alias("size"), F.posexplode("keys"))
-    bucket = F.xxhash64("size", "pos", "col").alias("bucket")
-    entries = entries.select("node", F.col("pos").alias("table"), bucket)
-    shared = store(entries.groupBy("bucket").count().where(F.col("count") > 1))
-    members = entries.join(shared, "bucket").join(coded, "node")
-    tiles = F.ceil(F.col("count") / tile_rows)
-    cells = in_cells(members, F.pmod(F.xxhash64("node"), tiles), tiles, tiles)
-    link = partial(
-        _link_cells, dimension=len(quantiser.centre), radius=quantiser.radius, threshold=threshold
-    )
-    schema = "node bigint, parent bigint, n_links bigint"
-    return store(map_groups(cells.drop("bucket", "count"), [*CELL_ORDER, "node"], link, schema))
+        for _, unit in unit_vectors(batch["embedding"]):
+            yield pa.record_batch({"point": _as_lists(folded(unit))})
+
+
+def _code(
+    batches: Iterator[pa.RecordBatch], quantisers: Mapping[int, Quantiser]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, unit in unit_vectors(batch["embedding"]):
+            keys = quantisers[unit.shape[1]].keys(folded(unit))
+            yield batch.take(rows).append_column("keys", _as_lists(keys))
+
+
+@dataclass(frozen=True)
+class _Search:
+    threshold: float
+    recall: float
+    sample_rows: int
+    tile_rows: int
+    crowd_rows: int
+
+    @property
+    def _balls(self) -> Balls:
+        return Balls(self.threshold, _MATRIX_TILES * self.tile_rows * _LEAST_LOAD)
+
+    def _fit(self, distinct: DataFrame) -> dict[int, Quantiser]:
+        """Codes for the most common length, and for any other that has more than a tile of rows."""
+        length, quantisers = F.size("embedding"), {}
+        common = distinct.groupBy(length.alias("length")).count().orderBy(F.desc("count"), "length")
+        for rank, (size, count) in enumerate(common.take(MAX_CODED_LENGTHS)):
+            if rank == 0 or count > self.tile_rows:
+                sample = distinct.where(length == size).orderBy(F.xxhash64("node"))
+                sample = map_batches(sample.limit(self.sample_rows), _points, "point array<double>")
+                points = np.stack(sample.toArrow()["point"].to_numpy())
+                key_bits = min(count.bit_length() + 2, _MAX_KEY_BITS)
+                quantisers[size] = Quantiser.fit(points, key_bits, self.threshold, self.recall)
+        return {size: quantiser for size, quantiser in quantisers.items() if quantiser}
+
+    def _link_cells(self, cells: pa.RecordBatch, distances: Mapping[int, int]) -> dict:
+        """Counted links between vectors and, with a count of 0, visits to balls."""
+        found = []
+        for rows, unit in unit_vectors(cells["embedding"]):
+            own = cells.drop_columns("embedding").take(rows)
+            nodes, copies, tables, sizes, radii = (
+                own[name].to_numpy() for name in ("node", "copies", "table", "members", "radius")
+            )
+            keys = own["keys"].flatten().to_numpy().reshape(len(rows), -1)
+            n_links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
+            at_once = _NUMBERS_AT_ONCE // max(unit.shape[1], keys.shape[1])
+            for left, right in cell_pairs(own, at_once):
+                flipped, has_ball = keys[left] ^ keys[right], sizes[left] + sizes[right] > 0
+                near = (flipped == 0).argmax(axis=1) == tables[left]
+                near[near] = np.bitwise_count(flipped[near]).sum(axis=1) <= distances[unit.shape[1]]
+                left, right, has_ball = (each[near | has_ball] for each in (left, right, has_ball))
+                cosines = np.einsum("ij,ij->i", unit[left], unit[right])
+
+                widest = np.minimum(self._balls.angle + radii[left] + radii[right] + SLACK, np.pi)
+                ends = np.stack([left, right])[:, has_ball & (cosines >= np.cos(widest))]
+                # The smaller one visits the larger.
+                ends = np.take_along_axis(ends, np.lexsort((nodes[ends], sizes[ends]), axis=0), 0)
+                found.append(np.vstack([nodes[ends], np.zeros_like(ends[:1])]))
+
+                left, right = np.stack([left, right])[:, ~has_ball & (cosines >= self.threshold)]
+                np.add.at(n_links, left, copies[right])
+                np.add.at(n_links, right, copies[left])
+                roots = unite(roots, left, right)
+            found.append(np.stack([nodes, nodes[roots], n_links])[:, n_links > 0])
+        return dict(zip(("node", "parent", "n_links"), np.hstack(found), strict=True))
+
+    def _search_tables(
+        self, entries: DataFrame, vectors: DataFrame, quantisers: Mapping[int, Quantiser]
+    ) -> DataFrame:
+        entries = entries.withColumns({"is_open": F.lit(True), "is_host": F.lit(True)})
+        cells = in_cells(entries, self.tile_rows * _LEAST_LOAD).select(*CELL_ORDER, "node", "table")
+        distances = {size: quantiser.radius for size, quantiser in quantisers.items()}
+        link = partial(self._link_cells, distances=distances)
+        cells = cells.join(vectors.drop("load"), "node")
+        return store(map_groups(cells, [*CELL_ORDER, "node"], link, COUNTED_LINKS))
+
+    def _coded_links(self, distinct: DataFrame, quantisers: Mapping[int, Quantiser]) -> DataFrame:
+        schema = distinct.withColumn("keys", F.array(F.lit(0))).schema
+        coded = store(map_batches(distinct, partial(_code, quantisers=quantisers), schema))
+        entries = coded.select("node", "load", "length", F.posexplode("keys").alias("table", "key"))
+        bucket = F.xxhash64("length", "table", "key").alias("bucket")
+        entries = entries.select(bucket, "table", "node", "load")
+        leader = F.min_by("node", F.xxhash64("node")).alias("ball")
+        buckets = entries.groupBy("bucket").agg(F.count("*").alias("members"), leader)
+        shared = store(join_groups(entries, store(buckets.where(F.col("members") > 1)), ["bucket"]))
+        offers = shared.where(F.col("members") > self.crowd_rows).select("node", "ball")
+        entries, alone = shared.select(*entries.columns), {"radius": 0.0, "members": 0}
+        if not offers.count():
+            vectors = coded.withColumns({name: F.lit(value) for name, value in alone.items()})
+            return self._search_tables(entries, vectors, quantisers)
+
+        # A ball goes by the id of a vector that is in some ball, so no vector outside has that id.
+        members, balls = self._balls.gather(store(offers.distinct()), coded)
+        entries = entries.join(members.select("node", "ball"), "node", "left")
+        entries = entries.withColumn("node", F.coalesce("ball", "node")).drop("ball").distinct()
+        pivots = balls.withColumnsRenamed({"ball": "node", "embedding": "pivot"})
+        vectors = coded.join(pivots, "node", "left").fillna(alone)
+        vectors = vectors.withColumn("embedding", F.coalesce("pivot", "embedding")).drop("pivot")
+        found = self._search_tables(store(entries), vectors, quantisers)
+        is_visit = F.col("n_links") == 0
+        visits = found.where(is_visit).select("node", "parent").toDF("visitor", "ball").distinct()
+        return found.where(~is_visit).union(self._balls.links(members, balls, visits, coded))
+
+    def links(self, distinct: DataFrame, exact: bool) -> DataFrame:
+        """The counted links between distinct vectors."""
+        quantisers = {} if exact else self._fit(distinct)
+        is_coded = F.col("length").isin(list(quantisers))
+        uncoded = distinct.where(~is_coded).select(F.col("length").alias("bucket"), "node", "load")
+        found = self._coded_links(distinct.where(is_coded), quantisers) if quantisers else None
+        if found is None or uncoded.count():
+            uncoded = uncoded.withColumns({"is_open": F.lit(True), "is_host": F.lit(True)})
+            compared = self._balls.compare(uncoded, distinct)
+            found = compared if found is None else found.union(compared)
+        return store(found)
 
 
 def near_duplicate_vectors(
@@ -76,44 +167,48 @@ def near_duplicate_vectors(
     recall: float = 0.99,
     sample_rows: int = 4096,
     tile_rows: int = 512,
+    crowd_rows: int = 64,
+    exact: bool = False,
 ) -> DataFrame:
     """Per row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     The codes are learned from at most ``sample_rows`` distinct vectors, and every row is indexed.
     Keys grow with the table so that buckets stay small, and tables are added until ``recall`` of
     the pairs right at the threshold are found. No link is below it. Equal vectors are searched
-    once, and a bucket of more than ``tile_rows`` is spread over tasks.
+    once, a bucket of more than ``crowd_rows`` is gathered into balls, and one that still has more
+    than ``tile_rows`` is spread over tasks. With ``exact`` there are no codes: every pair is
+    compared, in tiles, which misses nothing and takes time in the square of the table.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
-    nor do vectors of different lengths. A row with a null id is kept, unlinked and in no component.
-    Rows that share an id count as one vector, the greatest of their usable ones. An empty table
-    gives no rows, and other columns are ignored.
+    nor do vectors of different lengths. Each length is searched on its own, so one very long vector
+    costs only its own size. A row with a null id is kept, unlinked and in no component. Rows that
+    share an id count as one vector, the greatest of their usable ones. An empty table gives no
+    rows, and other columns are ignored.
     """
-    rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
+    is_single = dict(embeddings.dtypes)["embedding"] == "array<float>"
+    embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    rows = embeddings.select(F.col("vec_id").cast("long"), embedding)
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = rows.where(
         F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     )
     vectors = usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-    by_value = vectors.groupBy("embedding")
-    distinct = store(by_value.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    count, dimension = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
-
-    quantiser = Quantiser.flat(np.zeros(1))
-    if count:
-        sample = distinct.orderBy(F.xxhash64("node")).limit(sample_rows).toArrow()["embedding"]
-        key_bits = min(count.bit_length() + 2, _MAX_KEY_BITS)
-        sample = unit_vectors(sample.combine_chunks(), dimension)
-        quantiser = Quantiser.fit(sample, key_bits, threshold, recall)
-    found = _search(distinct, quantiser, threshold, tile_rows)
+    distinct = vectors.groupBy("embedding").agg(
+        F.min("vec_id").alias("node"),
+        F.count("*").alias("copies"),
+        F.size("embedding").alias("length"),
+        F.greatest(F.size("embedding"), F.lit(_LEAST_LOAD)).alias("load"),
+    )
+    distinct = store(distinct)
+    found = _Search(threshold, recall, sample_rows, tile_rows, crowd_rows).links(distinct, exact)
 
     totals = found.groupBy("node").agg(F.sum("n_links").alias("others"))
     components = connected_components(found.where(F.col("node") != F.col("parent")))
     per_value = with_component(distinct.join(totals, "node", "left"), "node", components)
     n_links = F.col("copies") - 1 + F.coalesce("others", F.lit(0))
-    per_id = vectors.join(per_value, "embedding").select(
-        "vec_id", n_links.alias("n"), "component_id"
-    )
+    linked = per_value.select("embedding", n_links.alias("n"), "component_id").where("n > 0")
+    sizes = distinct.withColumnRenamed("copies", "members")
+    per_id = join_groups(vectors, linked, ["embedding"], sizes).drop("embedding")
     component = F.coalesce("component_id", "vec_id")
     return rows.select("vec_id").join(per_id, "vec_id", "left").select(
         "vec_id",

@@ -3,8 +3,10 @@
 1. Documents with the same shingle set become one, so copies cost nothing further.
 2. Each member of a band's bucket is checked against the bucket's smallest. That alone joins a
    group of near copies of any size, with work in proportion to it.
-3. Buckets that still hold several groups are compared in full, tile by tile, leaving out the pairs
-   inside their largest group. So no link is lost that the bands found.
+3. The members of large buckets that still hold several groups, such as pages of one template, are
+   dealt anew by their rarest shingles. Most of them then meet nobody.
+4. What is left is compared tile by tile, leaving out the pairs inside a bucket's largest group. So
+   no link is lost that the bands found.
 """
 
 from collections.abc import Iterator
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 
 from txnmill.llm.arrays import from_lists, mix, owners, row_sums, run_offsets, to_lists
 from txnmill.llm.components import LINKS, connected_components, unite, with_component
-from txnmill.llm.storage import store
+from txnmill.llm.prefixes import prefix_buckets
+from txnmill.llm.storage import LOOKUP_BYTES, join_groups, store
 from txnmill.llm.superminhash import band_keys, shingle_sets, signatures
 from txnmill.llm.tasks import PORTION_BYTES, map_batches, map_groups, text_portions
 from txnmill.llm.tiles import in_cells
@@ -52,7 +55,8 @@ class NearDuplicates:
     """Links documents whose sets of ``shingle_words``-word shingles are ``threshold`` alike.
 
     With the default bands, a pair at 0.8 is missed 6 times in 100,000 and one at 0.85 three times
-    in ten million. No pair below the threshold is ever linked.
+    in ten million. No pair below the threshold is ever linked. A bucket is large beyond
+    ``bucket_docs``; neither that nor the size of a tile can lose a link.
     """
 
     shingle_words: int = 5
@@ -60,6 +64,7 @@ class NearDuplicates:
     bands: int = 32
     band_rows: int = 6
     tile_shingles: int = 512 * _LEAST_LOAD
+    bucket_docs: int = 64
 
     def _sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches, PORTION_BYTES // 2):
@@ -76,11 +81,15 @@ class NearDuplicates:
             sets = to_lists(offsets, shingles.view(np.int64))
             yield pa.record_batch({"node": batch["doc_id"], "shingles": sets})
 
+    @property
+    def _fraction(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     def _alike(
         self, shared: Column | np.ndarray, sizes: Column | np.ndarray
     ) -> Column | np.ndarray:
         """The threshold in whole numbers, given the intersection and the sum of both sizes."""
-        above, below = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+        above, below = self._fraction.as_integer_ratio()
         return (shared > 0) & (shared * below >= (sizes - shared) * above)
 
     def _link_cells(self, cells: pa.RecordBatch) -> dict:
@@ -104,33 +113,54 @@ class NearDuplicates:
             F.bit_xor(F.xxhash64("node", "n_shingles")).alias("bucket"),
         )
         shared = store(shared.where(F.col("members") > 1))
-        return entries.join(shared, "band").drop("band").distinct()
+        members = join_groups(entries, shared, ["band"]).drop("band").distinct()
+        return members.withColumn("is_host", F.lit(True))
 
-    def _links_to_smallest(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+    def _links_to_parents(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        """Check each stored member against the ``parent`` of its bucket."""
         pairs = members.select("node", "parent").where(F.col("node") != F.col("parent")).distinct()
-        pairs = pairs.join(sets, "node").join(sets.toDF("parent", "others"), "parent")
+        parents = sets.toDF("parent", "others")
+        pairs = join_groups(pairs.join(sets, "node"), parents, ["parent"], sizes=members)
         shared = F.size(F.array_intersect("shingles", "others")).cast("long")
         linked = self._alike(shared, F.size("shingles").cast("long") + F.size("others"))
         return pairs.where(linked).select("node", "parent")
 
-    def _remaining_links(self, members: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-        load = F.greatest("n_shingles", F.lit(_LEAST_LOAD))
-        members = members.where(F.col("members") > 2).select("bucket", "node", load.alias("load"))
-        members = with_component(members, "node", groups)
-        loads = members.groupBy("bucket", "component_id").agg(F.sum("load").alias("load"))
-        largest = F.max(F.struct("load", "component_id"))
-        mixed = loads.groupBy("bucket").agg(
-            largest["component_id"].alias("main"),
-            F.ceil(F.max("load") / self.tile_shingles).alias("main_tiles"),
-            F.ceil((F.sum("load") - F.max("load")) / self.tile_shingles).alias("open_tiles"),
+    def _unsettled(self, members: DataFrame, groups: DataFrame) -> DataFrame:
+        """The members of buckets with several groups. Those outside the largest are open."""
+        load = F.greatest("n_shingles", F.lit(_LEAST_LOAD)).alias("load")
+        members = with_component(members.select("bucket", "node", load, "is_host"), "node", groups)
+        by_group = members.groupBy("bucket", "component_id")
+        by_group = by_group.agg(F.sum("load").alias("load"), F.count("*").alias("members"))
+        mixed = by_group.groupBy("bucket").agg(
+            F.max_by("component_id", F.struct("load", "component_id")).alias("main"),
+            F.sum("members").alias("members"),
+            F.count("*").alias("groups"),
         )
-        mixed = store(mixed.where(F.col("open_tiles") > 0))
-        members = members.join(mixed, "bucket").join(sets, "node")
-        opened, main, dealt = F.col("open_tiles"), F.col("main_tiles"), F.xxhash64("node")
-        is_main = F.col("component_id") == F.col("main")
-        tile = F.when(is_main, opened + F.pmod(dealt, main)).otherwise(F.pmod(dealt, opened))
-        cells = in_cells(members, tile, opened, opened + main).select("cell", "node", "shingles")
-        return map_groups(cells, ["cell", "node"], self._link_cells, LINKS)
+        members = join_groups(members, store(mixed.where(F.col("groups") > 1)), ["bucket"])
+        is_open = (F.col("component_id") != F.col("main")).alias("is_open")
+        return store(members.select("bucket", "node", "load", "is_host", is_open, "members"))
+
+    def _deal_by_prefix(self, sets: DataFrame) -> DataFrame:
+        """Members of new buckets. A bucket's parent is the host that can be similar to most."""
+        entries = store(prefix_buckets(sets, self._fraction))
+        parent = F.max_by("node", F.struct("is_host", "reach", -F.col("node"))).alias("parent")
+        buckets = entries.groupBy("bucket").agg(parent, F.count("*").alias("members"))
+        return store(join_groups(entries, store(buckets.where(F.col("members") > 1)), ["bucket"]))
+
+    def _links(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        """Links that join the same documents as all similar pairs inside the buckets would."""
+        groups = connected_components(self._links_to_parents(members, sets))
+        unsettled, is_large = self._unsettled(members, groups), F.col("members") > self.bucket_docs
+        crowd = unsettled.where(is_large).select("node")
+        if crowd.count():
+            crowd = broadcast_if_small(crowd.distinct(), LOOKUP_BYTES)
+            dealt = self._deal_by_prefix(sets.join(crowd, "node", "semi"))
+            if (large := dealt.where(is_large)).count():
+                groups = connected_components(groups.union(self._links_to_parents(large, sets)))
+            unsettled = unsettled.where(~is_large).union(self._unsettled(dealt, groups))
+        cells = in_cells(unsettled.drop("members"), self.tile_shingles).select("cell", "node")
+        links = map_groups(cells.join(sets, "node"), ["cell", "node"], self._link_cells, LINKS)
+        return groups.union(links)
 
     def groups(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -144,17 +174,21 @@ class NearDuplicates:
         docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         sketches = store(map_batches(docs, self._sketch, _SKETCHES))
         usable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        by_set = usable.groupBy(*_SET_DIGEST)
-        distinct = store(by_set.agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
+        distinct = usable.groupBy(*_SET_DIGEST).agg(
+            F.min("doc_id").alias("node"),
+            F.first("bands").alias("bands"),
+            F.count("*").alias("members"),
+        )
+        distinct = store(distinct)
         members = store(self._buckets(distinct))
         wanted = broadcast_if_small(members.select(F.col("node").alias("doc_id")).distinct())
         candidates = docs.join(wanted, "doc_id", "semi")
         sets = store(map_batches(candidates, self._sets, "node bigint, shingles array<bigint>"))
 
-        first_groups = connected_components(self._links_to_smallest(members, sets))
-        copies = usable.join(distinct.drop("bands"), _SET_DIGEST).select("doc_id", "node")
+        copied = distinct.where(F.col("members") > 1).drop("bands")
+        copies = join_groups(usable.drop("bands"), copied, _SET_DIGEST).select("doc_id", "node")
         links = copies.where(F.col("doc_id") != F.col("node")).toDF("node", "parent").distinct()
-        links = links.union(first_groups).union(self._remaining_links(members, sets, first_groups))
+        links = links.union(self._links(members, sets))
         sizes = sketches.select("doc_id", "n_shingles")
         return with_component(sizes, "doc_id", connected_components(links))
 

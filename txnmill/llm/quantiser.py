@@ -1,25 +1,38 @@
 """Binary codes by iterative quantisation (Gong and Lazebnik, 2011), cut into hash-table keys."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from txnmill.llm.arrays import from_lists
+from txnmill.llm.arrays import from_lists, mix
 
 MAX_TABLES = 512
 
+_MAX_DIMENSION = 1024
 _MAX_CODE_BITS = 128
 _ITERATIONS = 30
 
 
-def unit_vectors(vectors: pa.ListArray, dimension: int) -> np.ndarray:
-    """Finite vectors that are not zero, as rows of length one. Shorter ones end in zeros."""
-    offsets, values = from_lists(vectors)
-    matrix = np.zeros((len(vectors), dimension))
-    matrix[np.arange(dimension) < np.diff(offsets)[:, None]] = values
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def unit_vectors(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Finite vectors that are not zero, length by length: row numbers, and rows of norm one."""
+    lengths = vectors.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        matrix = from_lists(vectors.take(rows))[1].reshape(-1, length).astype(np.float64)
+        matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+        yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def folded(unit: np.ndarray) -> np.ndarray:
+    """Unit vectors in a bounded dimension. Adding components up with random signs keeps angles."""
+    if unit.shape[1] <= _MAX_DIMENSION:
+        return unit
+    signs = 1 - 2.0 * (mix(np.arange(unit.shape[1], dtype=np.uint64)) & np.uint64(1))
+    signed = np.pad(unit * signs, [(0, 0), (0, -unit.shape[1] % _MAX_DIMENSION)])
+    short = signed.reshape(len(unit), -1, _MAX_DIMENSION).sum(axis=1)
+    return short / np.maximum(np.linalg.norm(short, axis=1, keepdims=True), 1e-12)
 
 
 def learn_rotation(points: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -35,8 +48,12 @@ def learn_rotation(points: np.ndarray, rng: np.random.Generator) -> np.ndarray:
 
 
 def _neighbours(vectors: np.ndarray, cosine: float, rng: np.random.Generator) -> np.ndarray:
-    """For each unit vector, one in a random direction at exactly this cosine."""
-    aside = rng.standard_normal(vectors.shape)
+    """For each unit vector, one at exactly this cosine: half at random, half towards another one.
+
+    The codes follow the directions in which the vectors vary, so the latter are the harder to find.
+    """
+    towards = rng.permutation(vectors) * rng.integers(0, 2, (len(vectors), 1))
+    aside = towards + 1e-6 * rng.standard_normal(vectors.shape)
     aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
     return cosine * vectors + np.sqrt(1 - cosine**2) * aside
@@ -52,11 +69,13 @@ class Quantiser:
     radius: int = 0
 
     @classmethod
-    def fit(cls, sample: np.ndarray, key_bits: int, cosine: float, recall: float) -> "Quantiser":
+    def fit(
+        cls, sample: np.ndarray, key_bits: int, cosine: float, recall: float
+    ) -> "Quantiser | None":
         """Learn codes until they find that share of neighbours placed right at the threshold.
 
         Neighbours that are closer are found more often. ``radius`` is set well above the Hamming
-        distance of any of them.
+        distance of any of them. There is no quantiser if no code reaches the recall.
         """
         rng, centre = np.random.default_rng(0), sample.mean(axis=0)
         neighbours, centred = _neighbours(sample, cosine, rng), sample - centre
@@ -69,9 +88,8 @@ class Quantiser:
         codes, found, distances = [], np.zeros(len(probes), bool), 0
         while found.mean() < recall:
             if len(codes) * (axes.shape[1] // key_bits) >= MAX_TABLES:
-                if key_bits == 1:
-                    return cls.flat(centre)
-                return cls.fit(sample, key_bits - 1, cosine, recall)
+                shorter = key_bits * 3 // 4
+                return cls.fit(sample, shorter, cosine, recall) if shorter else None
             whole_keys = axes.shape[1] // key_bits * key_bits
             codes.append((axes @ learn_rotation(points, rng))[:, :whole_keys])
             code = cls(centre, codes[-1], key_bits)
@@ -80,11 +98,6 @@ class Quantiser:
             distances += np.bitwise_count(flipped).sum(axis=1)
         return cls(centre, np.hstack(codes), key_bits, int(1.5 * distances.max()) + key_bits)
 
-    @classmethod
-    def flat(cls, centre: np.ndarray) -> "Quantiser":
-        """One table with one bucket, for vectors that no code can tell apart."""
-        return cls(centre, np.zeros((len(centre), 1)), 1)
-
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         signs = (vectors - self.centre) @ self.projection > 0
         bits = signs.reshape(len(vectors), -1, self.key_bits)

@@ -1,14 +1,19 @@
-"""Storing the steps of a job, and measuring a corpus to size its shuffles."""
+"""Storing the steps of a job, joining on keys that may be hot, and sizing shuffles."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnmill.plans.joins import MAX_GROUP_ROWS, broadcast_if_small
 from txnmill.plans.scratch import new_folder
 from txnmill.plans.settings import session_settings
 
+# A table that grows with the corpus is broadcast only while it measures less than this.
+LOOKUP_BYTES = 2 * 1024**2
+
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside the block, Spark frees a job's shuffle files as soon as the job has ended."""
@@ -30,10 +35,35 @@ def store(df: DataFrame, options: Mapping[str, object] | None = None) -> DataFra
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None
+) -> DataFrame:
+    """Inner-join rows to their groups, without sending a large group to one task.
+
+    ``sizes``, by default the groups themselves, is a stored table of the keys and how many
+    ``members`` they have. The large groups are broadcast once they have been measured, so their
+    rows stay where they are.
+    """
+    keys, sizes = list(keys), groups if sizes is None else sizes
+    heavy = sizes.where(F.col("members") > MAX_GROUP_ROWS).select(*keys)
+    if not heavy.count():
+        return rows.join(groups, keys)
+    heavy = broadcast_if_small(store(heavy.distinct()))
+    in_place = rows.join(broadcast_if_small(store(groups.join(heavy, keys, "semi"))), keys)
+    return rows.join(heavy, keys, "anti").join(groups, keys).unionByName(in_place)
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(df: DataFrame, size: int) -> int:
+    """Enough shuffle partitions to keep ``size`` bytes within the size that the session advises."""
+    advised = df.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", advised.lower()).groups()
+    return max(shuffle_partitions(df), size // (int(number) << 10 * " kmgtp".index(unit)) + 1)
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts together. Runs a job."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

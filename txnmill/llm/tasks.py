@@ -85,11 +85,16 @@ def map_batches(
 
 
 def map_groups(
-    df: DataFrame, keys: Sequence[str], function: Callable[[pa.RecordBatch], dict], schema: str
+    df: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.RecordBatch], dict],
+    schema: str,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Apply the function to batches of whole groups, sorted by all keys and grouped by the first.
 
     Unlike ``applyInArrow`` it takes many small groups in one call. The caller bounds their size.
+    Groups that are numbered from 0 can be dealt in turn, and so evenly, to some ``partitions``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +109,11 @@ def map_groups(
         if held:
             yield pa.record_batch(function(pa.concat_batches(held)))
 
-    return map_batches(df.repartition(keys[0]).sortWithinPartitions(*keys), run, schema)
+    if partitions is None:
+        dealt = df.repartition(keys[0])
+    else:
+        dealt = df.repartitionById(partitions, F.pmod(keys[0], partitions).cast("int"))
+    return map_batches(dealt.sortWithinPartitions(*keys), run, schema)
 
 
 def unused_name() -> str:

@@ -1,35 +1,58 @@
 """Comparing the members of a bucket without sending a large bucket to one task.
 
-A bucket is cut into tiles of bounded size, and each two tiles meet in a cell. Pairs are formed
-only inside a task, which returns what it learned about each member rather than the pairs.
+A bucket is cut into tiles of bounded size, and each two tiles that have to meet do so in a cell.
+Pairs are formed only inside a task, which returns what it learned about each member.
 """
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnmill.llm.arrays import offsets_of, owners, portions, run_offsets, spans
+from txnmill.llm.storage import join_groups, store
 
 CELL_ORDER = ("cell", "side")
 # The side of a member in a cell of two tiles, and in a cell that compares a tile with itself.
 FIRST, SECOND, BOTH = range(3)
 
+# Kinds of member, in an order in which those that one kind has to meet follow each other.
+_SETTLED_GUEST, _SETTLED_HOST, _OPEN_HOST, _OPEN_GUEST = _KINDS = range(4)
+_FIRST_PARTNER = [_OPEN_HOST, _OPEN_HOST, _SETTLED_GUEST, _SETTLED_HOST]
+_LAST_PARTNER = [_OPEN_HOST, _OPEN_GUEST, _OPEN_GUEST, _OPEN_HOST]
 
-def in_cells(members: DataFrame, tile: Column, open_tiles: Column, tiles: Column) -> DataFrame:
-    """Copy each member of a ``bucket`` to the cells of its tile, as ``cell`` and ``side``.
 
-    Tiles are numbered from 0. Those from ``open_tiles`` on hold members that are known to belong
-    together, so they meet only the tiles before that.
+def in_cells(members: DataFrame, tile_load: int) -> DataFrame:
+    """Copy each ``node`` of a ``bucket`` to the cells of its tile, as ``cell`` and ``side``.
+
+    Two members have to meet if one of them ``is_open`` and one of them ``is_host``, and then do so
+    in exactly one cell. A tile holds about ``tile_load`` of the members' ``load``. A bucket that
+    fits one tile is one cell, and one in which nobody has to meet is left out.
     """
-    last_partner = F.when(tile < open_tiles, tiles).otherwise(open_tiles) - 1
-    partner = F.col("partner")
-    copies = members.withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
+    is_open, is_host = F.col("is_open"), F.col("is_host")
+    kind = F.when(is_open, F.when(is_host, _OPEN_HOST).otherwise(_OPEN_GUEST))
+    kind = kind.when(is_host, _SETTLED_HOST).otherwise(_SETTLED_GUEST)
+    loads = (F.sum(F.when(kind == each, F.col("load")).otherwise(0)) for each in _KINDS)
+    tiles = [F.ceil(load / tile_load) for load in loads]
+    some_meet = (tiles[_OPEN_HOST] > 0) | (tiles[_SETTLED_HOST] > 0) & (tiles[_OPEN_GUEST] > 0)
+    buckets = members.groupBy("bucket").agg(
+        F.count("*").alias("members"),
+        F.when(F.sum("load") > tile_load, F.array(F.lit(0), *accumulate(tiles))).alias("starts"),
+        (some_meet & (F.count("*") > 1)).alias("some_meet"),
+    )
+    placed = join_groups(members, store(buckets.where("some_meet").drop("some_meet")), ["bucket"])
+
+    starts, partner = F.col("starts"), F.col("partner")
+    own = starts[kind] + F.pmod(F.xxhash64("node"), starts[kind + 1] - starts[kind])
+    reach = starts[F.lit(_FIRST_PARTNER)[kind]], starts[F.lit(_LAST_PARTNER)[kind] + 1] - 1
+    tile, first, last = (F.coalesce(number, F.lit(0)) for number in (own, *reach))
     side = F.when(tile < partner, FIRST).when(tile > partner, SECOND).otherwise(BOTH)
     cell = F.xxhash64("bucket", F.least(tile, partner), F.greatest(tile, partner))
-    return copies.withColumns({"cell": cell, "side": side}).drop("partner")
+    copies = placed.withColumn("partner", F.explode(F.sequence(first, last)))
+    return copies.select(*members.columns, cell.alias("cell"), side.alias("side"))
 
 
 def cell_pairs(cells: pa.RecordBatch, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
