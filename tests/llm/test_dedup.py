@@ -1,24 +1,33 @@
 """The three deduplications, against comparing everything with everything."""
 
+import hashlib
 import math
 import random
 from collections import Counter
+from fractions import Fraction
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import corpus
 from tests.llm.corpus import edited, frame, odd_rows, prose, rows_of
-from txnmill.llm import queries
+from tests.plans import partition_sizes
+from txnmill.llm import balls, embedding_dedup, near_dedup, queries, storage, substring_dedup
 from txnmill.llm.arrays import mix
 from txnmill.llm.components import LINKS, connected_components
 from txnmill.llm.embedding_dedup import near_duplicate_vectors
 from txnmill.llm.near_dedup import NearDuplicates
+from txnmill.llm.prefixes import prefix_buckets
 from txnmill.llm.quantiser import learn_rotation
 from txnmill.llm.substring_dedup import RepeatedPassages
 from txnmill.llm.superminhash import signatures
+from txnmill.llm.tasks import map_groups
+from txnmill.llm.tiles import BOTH, in_cells
 from txnmill.plans.settings import session_settings
+from txnmill.sources.parquet import load_table
 
 VECTORS = "vec_id bigint, embedding array<double>, node string, n_links string"
 
@@ -36,11 +45,49 @@ def spread(spark):
         yield spark
 
 
+@pytest.fixture
+def compared_rows(monkeypatch) -> list[int]:
+    """For each step that compares sets or vectors in cells, the rows that are sent to it."""
+    counts = []
+
+    def counting(cells, *arguments):
+        counts.append((cells := storage.store(cells)).count())
+        return map_groups(cells, *arguments)
+
+    for module in (near_dedup, embedding_dedup, balls):
+        monkeypatch.setattr(module, "map_groups", counting)
+    return counts
+
+
+def test_large_groups_are_joined_where_they_lie(spread, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_GROUP_ROWS", 100)
+    rows = spread.range(1200, numPartitions=4).selectExpr("id", "if(id % 3 = 0, id, -1) AS key")
+    groups = storage.store(rows.groupBy("key").count().toDF("key", "members"))
+    joined = storage.join_groups(rows, groups, ["key"])
+    expected = Counter((n, 800 if n % 3 else 1) for n in range(1200))
+    assert rows_of(joined, "id", "members") == expected
+    assert max(partition_sizes(joined)) == 200
+
+
+def test_members_that_have_to_meet_do_so_in_one_cell(spark):
+    roles = list(product([False, True], repeat=2)) * 10
+    rows = [(7, node, 1, *role) for node, role in enumerate(roles)] + [(8, 99, 1, True, True)]
+    schema = "bucket bigint, node bigint, load int, is_open boolean, is_host boolean"
+    copies = in_cells(spark.createDataFrame(rows, schema), tile_load=4).collect()
+    met = Counter(
+        (min(a.node, b.node), max(a.node, b.node))
+        for a, b in combinations(copies, 2)
+        if a.cell == b.cell and (a.side != b.side or a.side == BOTH)
+    )
+    pairs = combinations(range(len(roles)), 2)
+    assert met == Counter((a, b) for a, b in pairs if all(map(max, roles[a], roles[b])))
+
+
 def test_components_of_a_shuffled_chain_and_a_star(spread):
     chain = random.Random(0).sample(range(-100, 200), 300)
     links = [*zip(chain, chain[1:]), *((n, 1000) for n in range(900, 1100))]
     roots = corpus.smallest_reachable({node for link in links for node in link}, links)
-    found = connected_components(spread.createDataFrame(links, LINKS))
+    found = connected_components(spread.createDataFrame(links, LINKS), at_once=70)
     assert sorted(found.collect()) == sorted((n, root) for n, root in roots.items() if n != root)
 
 
@@ -72,12 +119,41 @@ def near_copies() -> list[tuple]:
     return list(enumerate(texts, 1000))
 
 
-def test_near_duplicates_match_brute_force(spread):
+@pytest.mark.parametrize("bucket_docs", [1000, 3])
+def test_near_duplicates_match_brute_force(spread, bucket_docs):
     rows = near_copies() + odd_rows()
-    found = NearDuplicates(3, 0.85, tile_shingles=10 * 512).groups(frame(spread, rows))
+    finder = NearDuplicates(3, 0.85, tile_shingles=10 * 512, bucket_docs=bucket_docs)
+    found = finder.groups(frame(spread, rows))
     assert rows_of(found, "*") == corpus.near_duplicate_groups(rows, 3, 85)
 
 
+def test_similar_sets_share_a_prefix_bucket(spark):
+    rng, threshold = random.Random(2), Fraction(3, 5)
+    sets = [set(rng.choices(range(25), range(1, 26), k=rng.randint(1, 20))) for _ in range(200)]
+    table = pa.table({"node": range(len(sets)), "shingles": [sorted(own) for own in sets]})
+    entries = prefix_buckets(spark.createDataFrame(table), threshold)
+    entries = rows_of(entries, "bucket", "node", "is_host")
+    met = {frozenset((a[1], b[1])) for a in entries if a[2] for b in entries if a[0] == b[0]}
+    similar = {
+        frozenset((one, other))
+        for (one, a), (other, b) in combinations(enumerate(sets), 2)
+        if len(a & b) >= threshold * len(a | b)
+    }
+    assert len(similar) > 50 and similar <= met
+
+
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, compared_rows):
+    """With 30 words of their own two pages are 0.77 alike, and one with 5 is like all others."""
+    rng = random.Random(3)
+    template = " ".join(f"t{n}" for n in range(200))
+    for size in (1000, 2000):
+        own = [30] * size + [5] * (size == 2000)
+        texts = (" ".join([template, *(f"{rng.random()}" for _ in range(n))]) for n in own)
+        found = NearDuplicates(3, 0.85).groups(frame(spark, enumerate(texts), clashing=False))
+        assert found.where("kept").count() == (1 if size == 2000 else size)
+        assert compared_rows.pop() <= size
+
+
 def test_near_duplicates_of_the_sample(spark, sample_dir):
     rows = queries.documents(spark, sample_dir).collect()
     found = queries.near_duplicate_groups(spark, sample_dir)
@@ -127,7 +203,24 @@ def test_repeat_that_starts_inside_a_factor_is_found_and_spacing_kept(spark):
 def test_repeated_passages_of_the_sample(spark, sample_dir):
     expected = corpus.without_repeats(queries.documents(spark, sample_dir).collect(), 13)
     found = queries.without_repeated_passages(spark, sample_dir)
-    assert rows_of(found, "doc_id", "n_words", "n_removed") == Counter(row[:3] for row in expected)
+    digests = ((*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in expected)
+    assert rows_of(found, "*") == Counter(digests)
+
+
+def test_blocks_are_dealt_to_tasks_by_their_bytes(spark, monkeypatch):
+    rng, largest = random.Random(7), []
+
+    def measuring(df, keys, function, schema, partitions):
+        if "phrase" in df.columns:
+            sizes = df.groupBy(df.block % partitions).agg(F.sum(F.length("phrase")))
+            largest.append(max(size or 0 for _, size in sizes.collect()))
+        return map_groups(df, keys, function, schema, partitions)
+
+    monkeypatch.setattr(substring_dedup, "map_groups", measuring)
+    texts = [prose(rng, 1000) for _ in range(30)]
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k"}):
+        RepeatedPassages(window=13).factors(frame(spark, enumerate(texts * 2), clashing=False))
+    assert 0 < largest[0] < 128 * 1024
 
 
 def test_rotation_lowers_the_quantisation_error():
@@ -158,6 +251,56 @@ def test_vector_links_reach_the_recall_and_never_go_below_the_threshold(spread,
     assert (found.component_id == list(roots.values())).mean() > 0.97
 
 
+def plain_vector_groups(vectors: np.ndarray) -> Counter:
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked, roots = unit @ unit.T >= 0.95, np.arange(len(unit), dtype=np.int16)
+    while (roots != (lower := np.where(linked, roots, roots[:, None]).min(axis=1))).any():
+        roots = lower
+    ids = np.arange(len(unit))
+    return Counter(zip(ids, linked.sum(axis=1) - 1, roots, roots == ids, strict=True))
+
+
+def vector_table(spark, vectors):
+    return spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": vectors}))
+
+
+def test_groups_of_the_sample_vectors(spark, sample_dir):
+    stored = load_table(spark, sample_dir, "embeddings").orderBy("vec_id").collect()
+    expected = plain_vector_groups(np.array([row.embedding for row in stored]))
+    assert rows_of(queries.embedding_groups(spark, sample_dir), "*") == expected
+
+
+@pytest.mark.parametrize("exact", [False, True])
+def test_overlapping_crowds_match_brute_force(spark, exact):
+    """Tight and loose groups along a line, so that balls have cores, rims and visitors."""
+    rng = np.random.default_rng(2)
+    start, direction = rng.standard_normal((2, 32))
+    shapes = [(0, 0.03), (0, 0.2), (0.3, 0.1), (0.65, 0.05), (0.9, 0.12), (1.4, 0.02)]
+    groups = [start + at * direction + rng.normal(0, noise, (150, 32)) for at, noise in shapes]
+    vectors = rng.permutation(np.vstack([*groups, groups[1][:9], groups[0][:9]]))
+    table = vector_table(spark, vectors.tolist())
+    found = near_duplicate_vectors(table, tile_rows=16, crowd_rows=8, exact=exact)
+    assert rows_of(found, "*") == plain_vector_groups(vectors)
+
+
+def test_16_000_near_copies_are_counted_without_being_paired(spark, compared_rows):
+    rng = np.random.default_rng(3)
+    copies = rng.standard_normal(64) + 0.09 * rng.standard_normal((16_000, 64))
+    vectors = [*copies.tolist(), *rng.standard_normal((500, 64)).tolist()]
+    found = near_duplicate_vectors(vector_table(spark, vectors))
+    expected = [(15_999, 0)] * 16_000 + [(0, n) for n in range(16_000, 16_500)]
+    assert rows_of(found, "n_links", "component_id") == Counter(expected)
+    assert sum(compared_rows) <= 2 * len(vectors)
+
+
+@pytest.mark.parametrize("short_ones", [0, 5])
+def test_very_long_vectors_cost_only_their_own_size(spark, short_ones):
+    long, other = np.random.default_rng(4).standard_normal((2, 50_000))
+    vectors = [*np.stack([long, other, long + 0.1 * other]).tolist(), *np.eye(short_ones).tolist()]
+    found = near_duplicate_vectors(vector_table(spark, vectors)).where("n_links > 0")
+    assert rows_of(found, "*") == Counter([(0, 1, 0, True), (2, 1, 0, False)])
+
+
 def test_odd_vectors(spark):
     alone = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone += [[1.0, 1.0, 0.0], [-1.0, -1.0], [5.0]]

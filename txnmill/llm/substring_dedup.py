@@ -8,7 +8,8 @@ would.
 
 A first pass shuffles only anchors, to learn which occur in two documents; text without such an
 anchor is literal and goes nowhere. Repeats inside a task are settled there, and the windows around
-a very frequent anchor are spread over the blocks one by one.
+a very frequent anchor are spread over the blocks one by one. That pass also measures the phrases,
+so blocks and tasks have the same size in bytes however large the corpus is.
 """
 
 from collections.abc import Iterator
@@ -37,7 +38,7 @@ from txnmill.llm.arrays import (
     to_lists,
 )
 from txnmill.llm.lempel_ziv import long_factors, windows
-from txnmill.llm.storage import shuffle_partitions, store, text_bytes
+from txnmill.llm.storage import partitions_for, store, text_bytes
 from txnmill.llm.tasks import (
     PORTION_BYTES,
     annotate,
@@ -54,7 +55,12 @@ MAX_FREQUENT_ANCHORS = 100_000
 
 _ANCHORS_AT_ONCE = 1_000_000
 _REMEMBERED_PHRASES = 20_000
-_ANCHOR_LISTS = "block bigint, anchors array<bigint>, doc_ids array<bigint>, uses array<int>"
+# What a phrase's row takes in a shuffle, besides its words.
+_ROW_BYTES = 96
+_ANCHOR_LISTS = (
+    "block bigint, anchors array<bigint>, doc_ids array<bigint>, uses array<int>, "
+    "phrase_bytes bigint"
+)
 _FACTORS = "doc_id bigint, version bigint, starts array<int>, length int"
 _RESULT = (
     "kept_text string, n_words bigint, n_removed bigint, "
@@ -66,12 +72,12 @@ def _block_of(keys: np.ndarray, blocks: int) -> np.ndarray:
     return (mix(keys.view(np.uint64)) % np.uint64(blocks)).view(np.int64)
 
 
-def _pack_anchors(found: list[tuple[np.ndarray, np.ndarray]], blocks: int) -> pa.RecordBatch:
+def _pack_anchors(found: list[tuple[np.ndarray, ...]], blocks: int) -> pa.RecordBatch:
     """One row per block. One document stands for all that have an anchor, and carries their count.
 
     The others, with a count of 0, are known to share it and can go to any block.
     """
-    anchors, doc_ids = (np.concatenate(column) for column in zip(*found, strict=True))
+    anchors, doc_ids, sizes = (np.concatenate(column) for column in zip(*found, strict=True))
     order = np.argsort(anchors, kind="stable")
     order = order[run_starts(anchors[order], doc_ids[order])]
     anchors, doc_ids, uses = anchors[order], doc_ids[order], np.zeros(len(order), np.int32)
@@ -81,21 +87,25 @@ def _pack_anchors(found: list[tuple[np.ndarray, np.ndarray]], blocks: int) -> pa
     order = np.argsort(block.astype(np.min_scalar_type(blocks)), kind="stable")
     runs = run_offsets(block[order])
     lists = [to_lists(runs, column[order]) for column in (anchors, doc_ids, uses)]
-    return pa.record_batch(
-        [block[order][runs[:-1]], *lists], ["block", "anchors", "doc_ids", "uses"]
-    )
+    columns = [block[order][runs[:-1]], *lists, np.full(len(runs) - 1, int(sizes.mean()))]
+    return pa.record_batch(columns, ["block", "anchors", "doc_ids", "uses", "phrase_bytes"])
 
 
 def _shared_anchors(blocks: pa.RecordBatch) -> dict:
     """The documents' anchors that occur again. One row of each has the number of documents."""
-    anchors, doc_ids, uses = (blocks[name].flatten().to_numpy() for name in blocks.schema.names[1:])
+    (offsets, anchors), (_, doc_ids), (_, uses) = map(from_lists, blocks.columns[1:4])
     order = np.argsort(anchors)
     runs = run_offsets(anchors[order])
     totals, counts = row_sums(uses[order].astype(np.int64), runs), np.zeros(len(order), np.int64)
     counts[runs[:-1]] = totals
     is_shared = np.repeat(totals > 1, np.diff(runs)) | (uses[order] == 0)
     shared = order[is_shared]
-    return {"doc_id": doc_ids[shared], "anchor": anchors[shared], "uses": counts[is_shared]}
+    return {
+        "doc_id": doc_ids[shared],
+        "anchor": anchors[shared],
+        "uses": counts[is_shared],
+        "phrase_bytes": blocks["phrase_bytes"].take(owners(offsets)[shared]),
+    }
 
 
 def _cut_out(texts: pa.Array, starts: pa.Array, lengths: pa.Array, keep_spacing: bool) -> dict:
@@ -147,8 +157,10 @@ class RepeatedPassages:
     def _anchors(self, batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
         for batch in text_portions(batches):
-            rows, _, _, anchors = self._phrases(Words(batch["text"]))
-            found.append((anchors, batch["doc_id"].to_numpy()[rows]))
+            words = Words(batch["text"])
+            rows, firsts, counts, anchors = self._phrases(words)
+            sizes = words.starts[firsts + counts + self.window - 2] - words.starts[firsts]
+            found.append((anchors, batch["doc_id"].to_numpy()[rows], sizes))
             size += len(anchors)
             if size >= _ANCHORS_AT_ONCE:
                 yield _pack_anchors(found, blocks)
@@ -214,7 +226,11 @@ class RepeatedPassages:
 
     def _parse(self, blocks: pa.RecordBatch) -> dict:
         blocks = blocks.sort_by("doc_id")
-        words, doc_ids = Words(blocks["phrase"]), blocks["doc_id"].to_numpy()
+        doc_ids, phrases = blocks["doc_id"].to_numpy(), blocks["phrase"].fill_null(b"")
+        # Of equal phrases only the oldest document's is parsed. Any other is one factor as it is.
+        codes = phrases.dictionary_encode().indices.to_numpy()
+        oldest = doc_ids[np.unique(codes, return_index=True)[1]]
+        words = Words(pc.if_else(doc_ids == oldest[codes], phrases, b""))
         numbers = words.values().dictionary_encode().indices.to_numpy()
         rows, shifts, lengths = long_factors(numbers, words.offsets, doc_ids, self.window)
         settled = np.flatnonzero(words.counts == 0)
@@ -227,13 +243,21 @@ class RepeatedPassages:
             "length": np.append(lengths, blocks["length"].to_numpy()[settled]).astype(np.int32),
         }
 
+    def _layout(self, docs: DataFrame, size: int) -> tuple[int, int]:
+        """The numbers of blocks and of tasks for so many bytes. Each task gets as many blocks."""
+        tasks = partitions_for(docs, size)
+        return tasks * (size // (tasks * self.block_bytes) + 1), tasks
+
     def factors(self, docs: DataFrame) -> DataFrame:
         """Spans of repeated words, which may overlap. ``version`` is a hash of the text."""
         docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
-        blocks = max(4 * shuffle_partitions(docs), text_bytes(docs) // self.block_bytes)
+        # An anchor takes the room of three words, and a window has about four.
+        blocks, tasks = self._layout(docs, 12 * text_bytes(docs) // (self.window + 3))
         anchors = map_batches(docs, partial(self._anchors, blocks=blocks), _ANCHOR_LISTS)
-        schema = "doc_id bigint, anchor bigint, uses bigint"
-        shared = store(map_groups(anchors, ["block"], _shared_anchors, schema))
+        schema = "doc_id bigint, anchor bigint, uses bigint, phrase_bytes bigint"
+        shared = store(map_groups(anchors, ["block"], _shared_anchors, schema, tasks))
+        (size,) = shared.agg(F.sum(F.col("phrase_bytes") + _ROW_BYTES)).first()
+        blocks, tasks = self._layout(docs, size or 0)
         frequent = shared.where(F.col("uses") > self.frequent_docs).orderBy(F.desc("uses"))
         frequent = frequent.limit(MAX_FREQUENT_ANCHORS).select("anchor").toArrow()["anchor"]
 
@@ -241,7 +265,7 @@ class RepeatedPassages:
         marked = docs.join(by_document, "doc_id").withColumn("version", F.xxhash64("text"))
         route = partial(self._route, blocks=blocks, frequent=np.sort(frequent.to_numpy()))
         phrases = map_batches(marked, route, f"block bigint, {_FACTORS}, phrase binary")
-        factors = store(map_groups(phrases, ["block"], self._parse, _FACTORS))
+        factors = store(map_groups(phrases, ["block"], self._parse, _FACTORS, tasks))
         return factors.select("doc_id", "version", F.explode("starts").alias("start"), "length")
 
     def remove(self, docs: DataFrame, keep_spacing: bool = True) -> DataFrame:
@@ -252,6 +276,7 @@ class RepeatedPassages:
         ``keep_spacing`` the kept words are joined by one space instead, and null is empty. A text
         shorter than a window, and a row with a null id, neither loses words nor makes others lose
         any. Rows that share an id do not count against each other. An empty table stays empty.
+        Input columns are kept, except that one with the name of a result is replaced.
         """
         key, version, found = unused_name(), unused_name(), unused_name()
         by_text = self.factors(docs).groupBy(
