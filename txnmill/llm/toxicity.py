@@ -1,7 +1,8 @@
 """A toxicity classifier that weighs pairs of terms as well as single ones.
 
-A factorization machine gives each term a weight and a short vector. The dot product of two vectors
-is what the terms add when they meet, as an insult does beside the name of a group.
+Every word and stem is hashed into a table of fixed width, over which a factorization machine is
+fitted. It learns what a sum of weights cannot, such as an insult beside the name of a group, also
+where neither term says anything on its own.
 """
 
 from collections.abc import Iterator
@@ -11,26 +12,23 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnmill.llm.arrays import from_lists, mix, owners, row_sums, run_offsets, to_lists
+from txnmill.llm.arrays import from_lists, mix, owners, run_offsets, to_lists
+from txnmill.llm.factorization import Machine, Rows, train
 from txnmill.llm.storage import store
-from txnmill.llm.tasks import PORTION_BYTES, annotate, map_batches, text_portions
-from txnmill.llm.words import Words, hash_bytes
+from txnmill.llm.tasks import annotate
+from txnmill.llm.words import Words, hash_bytes, is_punctuation
+
+HASH_BITS = 22
 
 # Besides whole words, their first bytes are terms, which lets one form of a word teach the others.
 _STEM_BYTES = (4, 5, 6, 7)
 # A term counts again at each of these levels that it reaches: so many uses and this share of the
 # words. That tells a text that dwells on something from a long one that mentions it.
-_LEVELS = ((1, 0.0), (2, 0.004), (3, 0.01))
-_LEVEL_BITS = 2
-_IS_SEPARATOR = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
-_SIEVE_SIZE = 1 << 20
-
-
-def _sieve_slots(terms: np.ndarray) -> np.ndarray:
-    return terms >> _LEVEL_BITS & _SIEVE_SIZE - 1
+_LEVEL_USES, _LEVEL_SHARES = np.array([1, 2, 3]), np.array([0, 0.004, 0.01])
+_LEVELS = len(_LEVEL_USES)
 
 
 def _occurrences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -44,110 +42,47 @@ def _occurrences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, mix(stems).view(np.int64)
 
 
-def _hashed_terms(
-    texts: pa.Array, sieve: np.ndarray | None = None
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows and their distinct terms, sorted by term, for each kind and level of term."""
-    words = Words(pc.utf8_lower(texts), _IS_SEPARATOR.take)
-    for rows, terms in _occurrences(words):
-        if sieve is not None:
-            likely = sieve[_sieve_slots(terms)]
-            rows, terms = rows[likely], terms[likely]
-        order = np.argsort(terms, kind="stable")
-        runs = run_offsets(terms[order], rows[order])
-        rows, terms, uses = rows[order[runs[:-1]]], terms[order[runs[:-1]]], np.diff(runs)
-        for level, (fewest, share) in enumerate(_LEVELS):
-            reached = uses >= np.maximum(fewest, share * words.counts)[rows]
-            yield rows[reached], terms[reached] >> _LEVEL_BITS << _LEVEL_BITS | level
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per portion of rows: in how many each term occurs, and in how many toxic ones."""
-    for batch in text_portions(batches, 4 * PORTION_BYTES):
-        labels = batch["label"].to_numpy().astype(np.int64)
-        for rows, terms in _hashed_terms(batch["text"]):
-            runs = run_offsets(terms)
-            columns = [terms[runs[:-1]], np.diff(runs), row_sums(labels[rows], runs)]
-            yield pa.record_batch(columns, ["term", "docs", "toxic"])
-
-
-def _evidence(n_docs: int, n_toxic: int) -> Column:
-    """The G statistic of a term's presence against the label."""
-    docs, toxic = F.col("docs"), F.col("toxic")
-
-    def log_likelihood(hits: Column, total: Column) -> Column:
-        parts = [F.when(n > 0, n * F.log(n / total)).otherwise(0.0) for n in (hits, total - hits)]
-        return parts[0] + parts[1]
-
-    apart = log_likelihood(toxic, docs) + log_likelihood(n_toxic - toxic, n_docs - docs)
-    return 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_docs)))
-
-
-@dataclass(frozen=True)
-class Terms:
-    """The sorted hashes of the terms that a model knows."""
-
-    hashes: np.ndarray
-
-    @cached_property
-    def _sieve(self) -> np.ndarray:
-        return np.bincount(_sieve_slots(self.hashes), minlength=_SIEVE_SIZE) > 0
-
-    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's distinct known terms, as offsets and their numbers."""
-        found, size = [], max(len(self.hashes), 1)
-        for rows, terms in _hashed_terms(texts, self._sieve):
-            numbers = np.searchsorted(self.hashes, terms) % size
-            found.append((rows * size + numbers)[self.hashes[numbers] == terms])
-        rows, numbers = np.divmod(np.sort(np.concatenate(found)), size)
-        return np.searchsorted(rows, np.arange(len(texts) + 1)), numbers
-
-    def __call__(self, texts: pa.Array) -> dict:
-        offsets, numbers = self.find(texts)
-        return {"terms": to_lists(offsets, numbers.astype(np.int32))}
-
-
-def _forward(
-    bias: float, table: np.ndarray, offsets: np.ndarray, terms: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's probability and its sum of vectors. Row 0 of the table has the plain weights."""
-    vectors = table[1:]
-    own = table[0] - 0.5 * np.square(vectors).sum(axis=0)
-    sums = np.array([row_sums(factor[terms], offsets) for factor in vectors])
-    logits = bias + row_sums(own[terms], offsets) + 0.5 * np.square(sums).sum(axis=0)
-    return 0.5 + 0.5 * np.tanh(logits / 2), sums
-
-
-def _train(
-    offsets: np.ndarray, terms: np.ndarray, labels: np.ndarray, decay: np.ndarray, factors: int
-) -> tuple[float, np.ndarray]:
-    """Minimise the logistic loss with Adam. ``decay`` is each term's ridge penalty."""
-    n_terms, rows, steps = len(decay), owners(offsets), 200
-    positives = labels.sum()
-    bias = float(np.log((positives + 1) / (len(labels) - positives + 1)))
-    table = np.random.default_rng(0).normal(0, 0.05, (factors + 1, n_terms))
-    state = np.append(table.ravel(), bias)
-    table, mean, square = state[:-1].reshape(table.shape), 0.0, 0.0
-    for step in range(1, steps + 1):
-        scores, sums = _forward(state[-1], table, offsets, terms)
-        errors = scores - labels
-        per_term = [np.bincount(terms, part[rows], n_terms) for part in (errors, *(errors * sums))]
-        slopes = np.array(per_term, np.float64)
-        slopes[1:] -= slopes[0] * table[1:]
-        slopes = np.append(slopes + decay * table, errors.sum())
-        mean, square = 0.9 * mean + 0.1 * slopes, 0.9 * square + 0.1 * slopes**2
-        rate = 0.2 * (1 - step / (steps + 1))
-        state -= rate * mean / (np.sqrt(square) + 1e-8)
-    return float(state[-1]), table
+def hashed_terms(texts: pa.Array, wanted: np.ndarray | None = None) -> Rows:
+    """Each text's distinct terms, as places in the table. ``wanted`` marks hashes to keep."""
+    words, found = Words(pc.utf8_lower(texts), is_punctuation), []
+    for rows, hashes in _occurrences(words):
+        hashes = hashes & (1 << HASH_BITS) - 1
+        kept = slice(None) if wanted is None else wanted[hashes]
+        found.append(rows[kept] << HASH_BITS | hashes[kept])
+    found = np.sort(np.concatenate(found))
+    runs = run_offsets(found)
+    rows, hashes = np.divmod(found[runs[:-1]], 1 << HASH_BITS)
+    needed = np.maximum(_LEVEL_USES, _LEVEL_SHARES * words.counts[:, None])
+    entries, levels = np.nonzero(np.diff(runs)[:, None] >= needed[rows])
+    offsets = np.searchsorted(rows[entries], np.arange(len(texts) + 1))
+    return Rows(offsets, (hashes[entries] * _LEVELS + levels).astype(np.int32))
+
+
+def _term_lists(texts: pa.Array) -> dict:
+    return {"terms": to_lists(*hashed_terms(texts))}
+
+
+def _training_sample(docs: DataFrame, labels: DataFrame, rows: int, size: int) -> DataFrame:
+    """``doc_id``, ``label`` and ``text`` of the labelled documents that come first by hash."""
+    known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
+    known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
+    texts = docs.select("doc_id", F.col("text").cast("string"))
+    sizes = texts.groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("bytes"))
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    chosen = known.join(sizes, "doc_id").orderBy(*order).limit(rows)
+    chosen = chosen.withColumn("before", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)))
+    chosen = store(chosen.where(F.col("before") < size).select("doc_id", "label"))
+    sample = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label")
+    return sample.agg(F.max("text").alias("text"))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted factorization machine over hashed terms."""
+    """A fitted machine, and the sorted places in the hash table for which it has a column."""
 
-    terms: Terms
-    bias: float
-    table: np.ndarray
+    terms: np.ndarray
+    machine: Machine
 
     @classmethod
     def fit(
@@ -155,50 +90,55 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_training_rows: int = 20_000,
-        max_terms: int = 1024,
-        min_evidence: float = 12.0,
+        max_training_bytes: int = 24 * 1024**2,
         factors: int = 4,
+        penalty: float = 2.5,
     ) -> "ToxicityModel":
         """Learn from the documents for which ``labels`` has a ``toxic`` of 0 or 1.
 
-        At most ``max_training_rows`` of them are used, chosen by a hash of ``doc_id``. Their terms
-        are counted on the cluster, and the ``max_terms`` that say most about the label are kept if
-        their G statistic reaches ``min_evidence``. Only those terms' numbers are collected to fit
-        the weights. Labels with a null id or value are ignored; of contradicting ones, 1 wins. An
-        id with several texts is learned from one of them. Without labels every score is 0.5.
+        They are taken whole, in the order of a hash of ``doc_id``, until there are
+        ``max_training_rows`` of them or ``max_training_bytes`` of text. Their terms are hashed on
+        the cluster and all collected, and the ``penalty`` alone decides which of them matter.
+        Labels with a null id or value are ignored; of contradicting ones, 1 wins. An id with
+        several texts is learned from one of them. Without labels every score is 0.5.
         """
-        known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
-        known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
-        known = known.join(docs.select("doc_id"), "doc_id", "semi")
-        chosen = store(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows))
-        sample = docs.select("doc_id", F.col("text").cast("string"))
-        sample = sample.join(F.broadcast(chosen), "doc_id")
-        sample = store(sample.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
-        n_docs, n_toxic = chosen.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-
-        counts = map_batches(sample, _count_terms, "term bigint, docs bigint, toxic bigint")
-        totals = (F.sum(name).alias(name) for name in ("docs", "toxic"))
-        counts = counts.groupBy("term").agg(*totals)
-        evidence = counts.select("term", _evidence(n_docs, n_toxic).alias("evidence"))
-        passed = evidence.where(F.col("evidence") >= min_evidence)
-        telling = passed.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
-        telling = telling.sort_by("term")
-        terms = Terms(telling["term"].to_numpy())
-
-        rows = annotate(sample, terms, "terms array<int>").drop("text").toArrow().sort_by("doc_id")
-        # A term that only just passed may have done so by chance, so it is held closer to zero.
-        decay = 0.02 + (1.25 * min_evidence / telling["evidence"].to_numpy()) ** 4
-        offsets, numbers = from_lists(rows["terms"].combine_chunks())
-        return cls(terms, *_train(offsets, numbers, rows["label"].to_numpy(), decay, factors))
-
-    def _score(self, texts: pa.Array) -> dict:
-        return {"score": _forward(self.bias, self.table, *self.terms.find(texts))[0]}
+        sample = _training_sample(docs, labels, max_training_rows, max_training_bytes)
+        hashed = annotate(sample, _term_lists, "terms array<int>").drop("text")
+        hashed = hashed.toArrow().sort_by("doc_id")
+        rows = Rows(*from_lists(hashed["terms"].combine_chunks()))
+        return cls.from_rows(rows, hashed["label"].to_numpy(), factors, penalty)
+
+    @classmethod
+    def from_rows(
+        cls, rows: Rows, labels: np.ndarray, factors: int, penalty: float
+    ) -> "ToxicityModel":
+        """Fit on ``hashed_terms``. A place that no row has stays at zero, so it needs no room."""
+        occurs = np.zeros(_LEVELS << HASH_BITS, bool)
+        occurs[rows.terms] = True
+        places = np.flatnonzero(occurs)
+        numbered = Rows(rows.offsets, (np.cumsum(occurs, dtype=np.int32) - 1)[rows.terms])
+        left, machine = train(numbered, labels, len(places), factors, penalty)
+        return cls(places[left], machine)
+
+    @cached_property
+    def _wanted(self) -> np.ndarray:
+        wanted = np.zeros(1 << HASH_BITS, bool)
+        wanted[self.terms // _LEVELS] = True
+        return wanted
+
+    def scores(self, texts: pa.Array) -> dict:
+        found = hashed_terms(texts, self._wanted)
+        known = np.flatnonzero(np.isin(found.terms, self.terms, kind="sort"))
+        columns = np.searchsorted(self.terms, found.terms[known])
+        scores, _ = self.machine.forward(Rows(np.searchsorted(known, found.offsets), columns))
+        return {"score": scores}
 
     def predict(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
         """Add ``score``, the probability of being toxic, and ``predicted``: 1 from the threshold.
 
         Only ``text`` is read, all of it, and nothing is shuffled. A null or empty text scores as
         one without known terms. Repeated rows are each scored, and an empty table stays empty.
+        Input columns are kept, except that one with the name of a result is replaced.
         """
-        scored = annotate(docs, self._score, "score double")
+        scored = annotate(docs, self.scores, "score double")
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
