@@ -1,13 +1,18 @@
-"""Language identification and toxicity, by accuracy on rows that the models have not seen."""
+"""Language identification and toxicity, against plain versions and on rows they have not seen."""
 
 import random
+from itertools import combinations
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import SYLLABLES, frame, odd_rows, prose
 from txnmill.llm import queries
+from txnmill.llm.arrays import offsets_of
+from txnmill.llm.factorization import Machine, Rows
 from txnmill.llm.language import LanguageModel
 from txnmill.llm.toxicity import ToxicityModel
 from txnmill.sources.parquet import load_table
@@ -38,6 +43,47 @@ def test_mixture_shares_and_language_sets(spark, languages):
         )
 
 
+def best_mixture(likelihoods: np.ndarray, penalty: float) -> np.ndarray:
+    """Plain EM on every set of languages, for a row per language and a column per word."""
+    (count, n_words), tried = likelihoods.shape, []
+    for members in (list(m) for size in range(count) for m in combinations(range(count), size + 1)):
+        shares = np.zeros(count)
+        shares[members] = 1 / len(members)
+        for _ in range(500):
+            shares *= (likelihoods / (shares @ likelihoods)).mean(axis=1)
+        cost = (len(members) - 1) * penalty * np.log(n_words + 2)
+        tried.append((np.log(shares @ likelihoods).sum() - cost, shares))
+    return max(tried, key=lambda each: each[0])[1]
+
+
+def test_mixtures_match_a_search_over_all_sets_of_languages(languages):
+    rng, sizes = random.Random(4), [0, 0, 1, 3, 4, 6, 30, 150]
+    texts = [" ".join(prose(rng, rng.choice(sizes), lang) for lang in SYLLABLES) for _ in range(40)]
+    bags = languages.bags(pa.array([text for text in texts if text.strip()]))
+    shares, _ = bags.select(languages.penalty)
+    assert set((shares > 0).sum(axis=0)) == {1, 2, 3}
+    for doc, found in enumerate(shares.T):
+        own = bags.take(np.array([doc]))
+        expected = best_mixture(np.repeat(own.likelihoods, own.uses.astype(int), axis=1), 2.0)
+        assert (found > 0).tolist() == (expected > 0).tolist()
+        assert found == pytest.approx(expected, abs=0.002)
+
+
+@pytest.mark.parametrize("max_entries", [8_000_000, 17_000])
+def test_300_languages_fit_the_bound_on_the_model(spark, max_entries):
+    """Each made-up language writes with four characters of its own."""
+    rng = random.Random(5)
+
+    def text(number: int) -> str:
+        letters = [chr(0x4E00 + 4 * number + n) for n in range(4)]
+        return " ".join("".join(rng.choices(letters, k=3)) for _ in range(40))
+
+    known, unseen = ([(n, text(n), f"l{n}") for n in range(300)] for _ in range(2))
+    model = LanguageModel.fit(frame(spark, known), max_entries)
+    assert len(model.languages) == 300 and len(model.lifts) <= min(max_entries, 30_000)
+    assert model.predict(frame(spark, unseen)).where("lang = lang_pred").count() == 300
+
+
 def test_languages_of_odd_rows(spark, languages):
     found = languages.predict(frame(spark, odd_rows())).collect()
     assert len(found) == len(odd_rows())
@@ -61,15 +107,37 @@ def test_held_out_languages_of_the_sample(spark, sample_dir):
     assert labelled.agg(F.avg(right)).first()[0] > 0.98
 
 
-def test_toxicity_learns_what_no_sum_of_weights_can(spark):
-    """Made-up rule: "foo" is an insult only beside "red", and "bar" only beside "blue"."""
+def test_machine_is_the_sum_over_all_pairs_and_has_its_slopes():
+    rng = np.random.default_rng(0)
+    sets = [rng.choice(9, size, replace=False) for size in (0, 1, 2, 5, 9)]
+    rows = Rows(offsets_of([len(own) for own in sets]), np.concatenate(sets))
+    table, labels = rng.normal(0, 0.4, (4, 9)), np.array([0, 1, 1, 0, 1])
+
+    def logits(table: np.ndarray) -> np.ndarray:
+        pairs = [sum(table[1:, a] @ table[1:, b] for a, b in combinations(own, 2)) for own in sets]
+        return 0.3 + np.array([table[0, own].sum() for own in sets]) + pairs
+
+    def loss(table: np.ndarray) -> float:
+        return np.logaddexp(0, logits(table) * (1 - 2 * labels)).sum()
+
+    machine, nudges = Machine(0.3, table), 1e-6 * np.eye(table.size).reshape(-1, *table.shape)
+    assert machine.forward(rows)[0] == pytest.approx(1 / (1 + np.exp(-logits(table))))
+    slopes = [(loss(table + nudge) - loss(table - nudge)) / 2e-6 for nudge in nudges]
+    assert machine.slopes(rows, labels)[1].ravel() == pytest.approx(slopes, abs=1e-6)
+
+
+@pytest.mark.parametrize("words", [8, 100])
+def test_toxicity_learns_what_no_sum_of_weights_can(spark, words):
+    """Made-up rule: "foo" is an insult only beside "red", and "bar" only beside "blue".
+
+    Each of the four is in as many toxic texts as clean ones.
+    """
     rng = random.Random(3)
-    pairs = [("foo", "red"), ("bar", "blue"), ("foo", "blue"), ("bar", "red")]
-    cases = [*pairs, ("", ""), ("", "")] * 150
-    rows = [(n, f"{prose(rng, 8)} {a} {prose(rng, 8)} {b}") for n, (a, b) in enumerate(cases)]
-    labels = spark.createDataFrame([(n, int(n % 6 < 2)) for n in range(600)], LABELS)
-    scored = ToxicityModel.fit(frame(spark, rows), labels).predict(frame(spark, rows[600:]))
-    assert np.mean([row.predicted == (row.doc_id % 6 < 2) for row in scored.collect()]) > 0.98
+    cases = enumerate([("foo", "red"), ("bar", "blue"), ("foo", "blue"), ("bar", "red")] * 400)
+    rows = [(n, f"{prose(rng, words)} {a} {prose(rng, words)} {b}") for n, (a, b) in cases]
+    labels = spark.createDataFrame([(n, int(n % 4 < 2)) for n in range(1200)], LABELS)
+    scored = ToxicityModel.fit(frame(spark, rows), labels).predict(frame(spark, rows[1200:]))
+    assert np.mean([row.predicted == (row.doc_id % 4 < 2) for row in scored.collect()]) > 0.98
 
 
 def test_toxicity_tells_dwelling_on_a_word_from_mentioning_it(spark):
@@ -92,10 +160,13 @@ def test_toxicity_of_odd_rows_and_labels(spark):
     assert all(0 <= row.score <= 1 and row.predicted == (row.text == "well grr") for row in scored)
 
 
-def test_held_out_toxicity_of_the_sample(spark, sample_dir):
-    scored = queries.toxicity_scores(spark, sample_dir).where("held_out")
-    known = scored.join(load_table(spark, sample_dir, "labels"), "doc_id").toPandas()
+@pytest.mark.parametrize(("scale", "recall"), [("sf0.01", 0.6), ("sf0.1", 0.9)])
+def test_held_out_toxicity_of_the_samples(spark, sample_dir, scale, recall):
+    data_dir = str(Path(sample_dir).with_name(scale))
+    scored = queries.toxicity_scores(spark, data_dir).where("held_out")
+    known = scored.join(load_table(spark, data_dir, "labels"), "doc_id").toPandas()
     assert (known.predicted == known.toxic).mean() > 0.9
+    assert known.predicted[known.toxic == 1].mean() >= recall
     assert known.predicted[known.toxic == 0].mean() < 0.03
 
 

@@ -3,12 +3,16 @@
 Each word of a document is taken to come from one language, with a likelihood given by its byte
 n-grams. Expectation-maximisation finds the proportions that explain the words best, and a language
 joins the document's set only if it raises the likelihood by more than a penalty.
+
+The model is sparse. An n-gram that a language was never seen to use has the same likelihood in all
+such languages, so only the pairs that were seen are stored, as their lift above that.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +25,13 @@ from txnmill.llm.arrays import (
     from_binary,
     offsets_of,
     owners,
+    portions,
     row_sums,
+    run_offsets,
     spans,
     to_lists,
 )
+from txnmill.llm.storage import store
 from txnmill.llm.tasks import PORTION_BYTES, annotate, map_batches, text_portions
 from txnmill.llm.words import Words
 
@@ -35,7 +42,9 @@ _ORDERS = (2, 3, 4)
 _SMOOTHING = 0.01
 # The chance that a word, such as a name, says nothing about the language around it.
 _NOISE = 0.02
-_EM_STEPS = 8
+# EM has converged once a step adds less than this to the log-likelihood, per word.
+_TOLERANCE = 1e-5
+_LANGUAGES_AT_ONCE = 64
 _RESULT = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
 
 
@@ -64,6 +73,15 @@ def _ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield hashed.view(np.int64), offsets_of(counts)
 
 
+def _seen(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Hand over the counts that are not zero, and forget all."""
+    while totals:
+        lang, counts = totals.popitem()
+        seen = np.flatnonzero(counts)
+        columns = [pa.repeat(lang, len(seen)), seen.astype(np.int32), counts[seen].astype(np.int64)]
+        yield pa.record_batch(columns, ["lang", "feature", "count"])
+
+
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = defaultdict(partial(np.zeros, 1 << FEATURE_BITS))
     for batch in text_portions(batches, 4 * PORTION_BYTES):
@@ -73,97 +91,150 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for features, offsets in _ngrams(words):
                 weights = np.repeat(uses, np.diff(offsets))
                 totals[lang.as_py()] += np.bincount(features, weights, 1 << FEATURE_BITS)
-    for lang, counts in totals.items():
-        seen = np.flatnonzero(counts)
-        columns = [pa.repeat(lang, len(seen)), seen, counts[seen].astype(np.int64)]
-        yield pa.record_batch(columns, ["lang", "feature", "count"])
+            if len(totals) >= _LANGUAGES_AT_ONCE:
+                yield from _seen(totals)
+    yield from _seen(totals)
+
+
+class Bags(NamedTuple):
+    """Documents as their distinct words: a column of ``likelihoods`` by language, and ``uses``."""
+
+    offsets: np.ndarray
+    likelihoods: np.ndarray
+    uses: np.ndarray
+
+    def take(self, docs: np.ndarray, languages: np.ndarray | None = None) -> "Bags":
+        """Some of the documents, with all languages or each with a column of its own ones."""
+        sizes = np.diff(self.offsets)[docs]
+        words = spans(self.offsets[docs], sizes)
+        if languages is None:
+            return Bags(offsets_of(sizes), self.likelihoods.take(words, axis=1), self.uses[words])
+        own = self.likelihoods[np.repeat(languages, sizes, axis=1), words]
+        return Bags(offsets_of(sizes), own, self.uses[words])
+
+    def total(self, values: np.ndarray | float) -> np.ndarray:
+        """The sum over each document's words."""
+        return row_sums((values * self.uses).astype(np.float64), self.offsets)
+
+    def fit(self, shares: np.ndarray, to_beat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Run EM from these shares. Returns the best ones, and their log-likelihoods.
 
+        A document is done when it has converged, or when Jensen's inequality shows that no shares
+        would take it above ``to_beat``.
+        """
+        shares, values = shares.astype(np.float32), np.full(len(to_beat), -np.inf)
+        docs, bags, n_words = np.arange(len(to_beat)), self, self.total(1.0)
+        while len(docs):
+            by_word = np.repeat(shares[:, docs], np.diff(bags.offsets), axis=1)
+            evidence = np.einsum("lw,lw->w", by_word, bags.likelihoods)
+            value, growth = bags.total(np.log(evidence)), bags.total(bags.likelihoods / evidence)
+            growth /= n_words[docs]
+            goes_on = value - values[docs] > _TOLERANCE * n_words[docs]
+            goes_on &= value + n_words[docs] * np.log(growth.max(axis=0)) > to_beat[docs]
+            values[docs], docs = value, docs[goes_on]
+            shares[:, docs] *= growth[:, goes_on]
+            bags = bags if goes_on.all() else bags.take(np.flatnonzero(goes_on))
+        return shares, values
 
-def _fit_mixtures(
-    likelihoods: np.ndarray, offsets: np.ndarray, allowed: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """EM for many documents at once: their shares of the allowed languages, and log-likelihoods."""
-    sizes = np.diff(offsets)
-    shares = (allowed / allowed.sum(axis=0)).astype(np.float32)
-    for _ in range(_EM_STEPS):
-        joint = np.repeat(shares, sizes, axis=1) * likelihoods
-        joint /= joint.sum(axis=0)
-        shares = row_sums(joint, offsets)
-        shares /= np.maximum(shares.sum(axis=0), 1e-30)
-    evidence = (np.repeat(shares, sizes, axis=1) * likelihoods).sum(axis=0)
-    return shares, row_sums(np.log(evidence).astype(np.float64), offsets)
+    def select(self, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+        """The shares in each document's best set of languages, and each language's posterior.
+
+        Sets grow in the order of the shares in the mixture of all languages. Each language after
+        the first costs ``penalty`` times the logarithm of the document's length.
+        """
+        alone, n_words = self.total(np.log(self.likelihoods)), self.total(1.0)
+        best, cost = alone.max(axis=0), penalty * np.log(n_words + 2)
+        chosen = (np.arange(len(alone))[:, None] == alone.argmax(axis=0)) * np.sign(n_words)
+        posterior, docs = np.exp(alone - best), np.flatnonzero(n_words)
+        start = 0.9 * chosen[:, docs] + 0.1 / len(alone)
+        shares, ceiling = self.take(docs).fit(start, (best + cost)[docs])
+        ranked = np.argsort(-shares, axis=0, kind="stable")
+        for extra in range(1, len(alone)):
+            hopeful = ceiling - extra * cost[docs] > best[docs]
+            docs, ceiling, ranked = docs[hopeful], ceiling[hopeful], ranked[:, hopeful]
+            if not len(docs):
+                break
+            languages, paid = ranked[: extra + 1], extra * cost[docs]
+            even = np.full(languages.shape, 1 / len(languages))
+            shares, value = self.take(docs, languages).fit(even, best[docs] + paid)
+            better = value - paid > best[docs]
+            best[docs[better]], chosen[:, docs[better]] = (value - paid)[better], 0
+            chosen[languages[:, better], docs[better]] = shares[:, better]
+        return chosen, posterior / posterior.sum(axis=0)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The log-probability of each hashed n-gram in each language."""
+    """For each hashed n-gram, from its offset on: the languages that use it, with log lifts."""
 
     languages: tuple[str, ...]
-    log_probabilities: np.ndarray
+    offsets: np.ndarray
+    users: np.ndarray
+    lifts: np.ndarray
     penalty: float = 2.0
 
     @classmethod
-    def fit(cls, labelled: DataFrame, max_languages: int = 256) -> "LanguageModel":
-        """Count the n-grams of all rows that have a ``text`` and a ``lang``.
+    def fit(cls, labelled: DataFrame, max_entries: int = 8_000_000) -> "LanguageModel":
+        """Count the n-grams of all rows that have a ``text`` and any of the values of ``lang``.
 
-        Tasks add up their own counts before the shuffle. The model is broadcast and takes 256 KB
-        per language, so more than ``max_languages`` labels are an error.
+        Tasks add up their own counts before the shuffle. The model is broadcast and takes 8 bytes
+        for each n-gram and language that uses it. If those are more than ``max_entries``, the
+        n-grams are hashed into a narrower table; no language and no count is left out.
         """
         rows = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
-        counts = map_batches(rows, _count_ngrams, "lang string, feature bigint, count bigint")
-        totals = counts.groupBy("lang", "feature").agg(F.sum("count").alias("count"))
-        per_language = totals.groupBy("lang").agg(F.collect_list(F.struct("feature", "count")))
-        found = per_language.orderBy("lang").limit(max_languages + 1).toArrow()
-        if len(found) > max_languages:
-            raise ValueError(f"more than max_languages = {max_languages} values of lang")
-        table = np.zeros((len(found), 1 << FEATURE_BITS))
-        for row, entries in zip(table, found.column(1), strict=True):
-            features, uses = entries.values.flatten()
-            row[features.to_numpy()] = uses.to_numpy()
+        counts = map_batches(rows, _count_ngrams, "lang string, feature int, count bigint")
+        for width in (1 << bits for bits in reversed(range(FEATURE_BITS + 1))):
+            counts = counts.groupBy("lang", (F.col("feature") % width).alias("feature"))
+            counts = store(counts.agg(F.sum("count").alias("count")))
+            if counts.count() <= max_entries:
+                break
+        entries = F.sort_array(F.collect_list(F.struct("feature", "count")))
+        found = counts.groupBy("lang").agg(entries).toArrow().sort_by("lang")
+        entries = found.column(1).combine_chunks()
+        users = entries.value_parent_indices().to_numpy().astype(np.int32)
+        features, uses = (field.to_numpy() for field in entries.flatten().flatten())
+        rates = uses / np.bincount(users, uses)[users]
         # Smoothing towards all languages' average leaves an unseen n-gram without any say.
-        table /= table.sum(axis=1, keepdims=True)
-        average = table.sum(axis=0) / max(len(table), 1)
-        smoothed = table + _SMOOTHING * average + 1e-8
-        return cls(tuple(found["lang"].to_pylist()), np.log(smoothed).astype(np.float32))
-
-    def _word_likelihoods(self, words: pa.Array) -> np.ndarray:
-        logs = sum(
-            row_sums(self.log_probabilities.take(features, axis=1), offsets)
-            for features, offsets in _ngrams(words)
-        )
+        floor = _SMOOTHING * np.bincount(features, rates, width) / max(len(found), 1) + 1e-8
+        order = np.argsort(features, kind="stable")
+        lifts = np.log1p(rates / floor[features]).astype(np.float32)
+        offsets = offsets_of(np.bincount(features, minlength=width))
+        return cls(tuple(found["lang"].to_pylist()), offsets, users[order], lifts[order])
+
+    def _lifts_of(self, features: np.ndarray) -> np.ndarray:
+        """A row per language and a column per n-gram. Each distinct one is unpacked once."""
+        features = features & len(self.offsets) - 2
+        occurs = np.bincount(features) > 0
+        distinct = np.flatnonzero(occurs)
+        sizes = self.offsets[distinct + 1] - self.offsets[distinct]
+        entries = spans(self.offsets[distinct], sizes)
+        table = np.zeros((len(self.languages), len(distinct)), np.float32)
+        table[self.users[entries], owners(offsets_of(sizes))] = self.lifts[entries]
+        return table.take((np.cumsum(occurs) - 1)[features], axis=1)
+
+    @property
+    def _portion_bytes(self) -> int:
+        return 4 * PORTION_BYTES // max(len(self.languages), 4)
+
+    def bags(self, texts: pa.Array) -> Bags:
+        """The texts' words, each with its likelihood in every language relative to the others."""
+        words, offsets, codes = _vocabulary(texts)
+        logs = np.zeros((len(self.languages), len(words)), np.float32)
+        for some in portions(from_binary(words)[0], self._portion_bytes):
+            for features, by_word in _ngrams(words[some]):
+                logs[:, some] += row_sums(self._lifts_of(features), by_word)
         # The orders describe the same bytes, so together they count as one observation.
         relative = np.exp((logs - logs.max(axis=0)) / len(_ORDERS))
-        return (1 - _NOISE) * relative / relative.sum(axis=0) + _NOISE / len(self.languages)
-
-    def _select(
-        self, likelihoods: np.ndarray, offsets: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The shares in each document's best set of languages, and each language's posterior."""
-        alone = row_sums(np.log(likelihoods), offsets).astype(np.float64)
-        best, sizes = alone.max(axis=0), np.diff(offsets)
-        chosen = (np.arange(len(alone))[:, None] == alone.argmax(axis=0)).astype(np.float64)
-        posterior = np.exp(alone - best)
-        posterior /= posterior.sum(axis=0)
-        shares, ceiling = _fit_mixtures(likelihoods, offsets, np.ones_like(alone))
-        ranks = np.argsort(np.argsort(-shares, axis=0, kind="stable"), axis=0)
-        cost = self.penalty * np.log(sizes + 2)
-        for extra in range(1, len(alone)):
-            docs = np.flatnonzero(ceiling - extra * cost > best)
-            if not len(docs):
-                break
-            own = likelihoods[:, spans(offsets[docs], sizes[docs])]
-            fitted, value = _fit_mixtures(own, offsets_of(sizes[docs]), ranks[:, docs] <= extra)
-            value -= extra * cost[docs]
-            better = value > best[docs]
-            best[docs[better]], chosen[:, docs[better]] = value[better], fitted[:, better]
-        return chosen * (sizes > 0), posterior
+        relative = (1 - _NOISE) * relative / relative.sum(axis=0) + _NOISE / len(self.languages)
+        entries = np.sort(owners(offsets) << 32 | codes)
+        runs = run_offsets(entries)
+        likelihoods = relative.take(entries[runs[:-1]] & 0xFFFFFFFF, axis=1)
+        return Bags(np.searchsorted(runs, offsets), likelihoods, np.diff(runs).astype(np.float32))
 
     def _identify(self, texts: pa.Array) -> dict:
         shares, scores = np.zeros((len(texts), 1)), np.zeros(len(texts))
         if self.languages:
-            words, offsets, codes = _vocabulary(texts)
-            likelihoods = self._word_likelihoods(words).take(codes, axis=1)
-            shares, posterior = (part.T for part in self._select(likelihoods, offsets))
+            shares, posterior = (part.T for part in self.bags(texts).select(self.penalty))
             scores = shares.max(axis=1) * np.where(shares > 0, posterior, 0).sum(axis=1)
         names = pa.array([*self.languages, UNDETERMINED])
         ranked = np.argsort(-shares, axis=1, kind="stable")
@@ -184,7 +255,7 @@ class LanguageModel:
         The score is that share times the confidence in the set. Only ``text`` is read, all of it,
         and nothing is shuffled. A text that is null or has no letter gets ``und``, score 0 and no
         languages, as does every text if nothing was learned. Ties go to the label that sorts
-        first. Repeated rows are each answered, and an empty table stays empty.
+        first. Repeated rows are each answered, and an empty table stays empty. Input columns are
+        kept, except that one with the name of a result is replaced.
         """
-        size = 4 * PORTION_BYTES // max(len(self.languages), 4)
-        return annotate(docs, self._identify, _RESULT, size=size)
+        return annotate(docs, self._identify, _RESULT, size=self._portion_bytes)
