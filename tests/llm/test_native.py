@@ -4,11 +4,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame, odd_rows, prose, rows_of, words_of
 from tests.plans import plan_of
+from txnmill.llm import queries
 from txnmill.llm.fingerprints import fingerprints, likeness
 from txnmill.llm.mixing import Mix
 
@@ -50,6 +52,40 @@ def test_every_stretch_of_the_schedule_is_near_the_weights(spark):
     )
 
 
+def van_der_corput(index: int) -> float:
+    return sum(int(digit) / 2**place for place, digit in enumerate(f"{index:b}"[::-1], 1))
+
+
+def test_slots_of_the_sample_follow_the_van_der_corput_points(spark, sample_dir):
+    usage = queries.mixed_sources(spark, sample_dir).collect()
+    targets = dict(sorted((row.source, row.target) for row in usage))
+    blocks = [name for name, words in targets.items() for _ in range(-(-round(words) // 2048))]
+    points = 1 << (len(blocks) - 1).bit_length()
+    picks = ((slot, int(van_der_corput(slot) * points)) for slot in range(points))
+    expected = {(slot, blocks[pick]) for slot, pick in picks if pick < len(blocks)}
+    assert {(slot, row.source) for row in usage for slot in row.slots} == expected
+    for name, target in targets.items():
+        assert abs(sum(row.taken for row in usage if row.source == name) - target) <= 1
+    assert all(row.taken <= 2 * row.size and bool(row.taken) == bool(row.slots) for row in usage)
+
+
+def test_stored_mix_reads_in_order_and_meets_targets_with_long_documents(spark, tmp_path):
+    rng = random.Random(8)
+    sizes = {"short": [20] * 300, "long": [1500, 1500]}
+    texts = [(prose(rng, size), name) for name, own in sizes.items() for size in own]
+    docs = frame(spark, [(n, f" {text}\n", None, name) for n, (text, name) in enumerate(texts)])
+    Mix.plan(docs, {"short": 3, "long": 1}, block_words=50).write(docs, str(tmp_path))
+    files = sorted(tmp_path.glob("*.parquet"))
+    read = [row for path in files for row in pq.read_table(path).to_pylist()]
+    order, words = [(row["slot"], row["place"]) for row in read], Counter()
+    assert len(files) > 1 and order == sorted(set(order))
+    for row in read:
+        words[row["source"]] += len(words_of(row["text"]))
+        assert f" {texts[row['doc_id']][0]}\n".startswith(row["text"])
+    assert words == {"short": 6750, "long": 2250}
+    assert sum(not row["text"].endswith("\n") for row in read) == 2
+
+
 def test_mix_of_odd_rows(spark):
     rows = [(key, text, None, ["x", None, ""][len(text or "") % 3]) for key, text in odd_rows()]
     docs = frame(spark, rows)
@@ -57,7 +93,7 @@ def test_mix_of_odd_rows(spark):
     sizes = [(key, len(words_of(text))) for key, text, *_ in rows]
     assert rows_of(mix.usage(), "doc_id", "size", "taken") == Counter((*r, 2 * r[1]) for r in sizes)
     twice = mix.documents(docs)
-    assert twice.columns == docs.columns
+    assert twice.columns == [*docs.columns, "slot", "place"]
     assert rows_of(twice, "doc_id", "text") == Counter([r[:2] for r in rows if words_of(r[1])] * 2)
 
 

@@ -18,10 +18,12 @@ from txnmill.llm.storage import shuffle_partitions, store
 from txnmill.llm.tasks import unused_name
 from txnmill.llm.words import WORD_PATTERN
 from txnmill.plans.joins import join_lookup
+from txnmill.sources.parquet import write_table
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
 _MAX_GRID_CELLS = 100_000
+_WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
 
 def _identity() -> Column:
@@ -73,13 +75,17 @@ def _targets(sources: DataFrame, budget_ratio: float, max_epochs: float) -> Colu
         level, at_limit = max(level, (budget_ratio * size - held) / open_weight), count
 
 
+def _slot_bits(slots: int) -> int:
+    return max(slots - 1, 1).bit_length()
+
+
 def _schedule(sources: DataFrame, slots: int, parts: int) -> DataFrame:
     """``slot``, source ``number`` and ``block``, the slot's rank among those of its source.
 
     The first ``2 ** bits`` points are the multiples of ``2 ** -bits`` in bit-reversed order. Giving
     each source one multiple per block, and skipping the rest, meets every target exactly.
     """
-    bits = max(slots - 1, 1).bit_length()
+    bits = _slot_bits(slots)
     digits = (F.shiftright("id", bit).bitwiseAND(1) * (1 << bits - 1 - bit) for bit in range(bits))
     points = sources.sparkSession.range(0, 1 << bits, numPartitions=parts)
     points = points.select(F.col("id").alias("slot"), reduce(add, digits).alias("point"))
@@ -116,7 +122,9 @@ def _blocks(rows: DataFrame, block_words: int, parts: int, seed: int) -> DataFra
         "number",
         "block",
         (first % block_words).alias("place"),
-        ((first - start) % size).alias("first_word"),
+        size,
+        (first - start).alias("offset"),
+        (end - start).alias("whole_pass"),
         (F.least(end, (F.col("block") + 1) * block_words) - first).alias("n_words"),
         F.col("count").alias("equal_rows"),
     )
@@ -128,6 +136,7 @@ class Mix:
 
     rows: DataFrame
     pieces: DataFrame
+    slot_bits: int
 
     @classmethod
     def plan(
@@ -166,31 +175,62 @@ class Mix:
         sources = _total_before(sources, [], ["number"], F.col("blocks"))
         sources = store(sources.withColumnRenamed("before", "first_point"))
 
-        schedule = _schedule(sources, sources.agg(F.sum("blocks")).first()[0] or 0, parts)
+        slots = sources.agg(F.sum("blocks")).first()[0] or 0
         shares = sources.select("source", "number", "source_size", "target", "quota")
         rows = join_lookup(rows, shares, ["source"])
         blocks = _blocks(rows, block_words, parts, seed)
-        return cls(rows, blocks.join(schedule, ["number", "block"]))
+        pieces = blocks.join(_schedule(sources, slots, parts), ["number", "block"])
+        return cls(rows, pieces, _slot_bits(slots))
 
     def schedule(self) -> DataFrame:
         """The reading order: by ``slot`` and ``place``, ``n_words`` from ``first_word`` on."""
-        return self.pieces.select("slot", "place", "identity.doc_id", "first_word", "n_words")
-
-    def _taken(self) -> DataFrame:
-        totals = self.pieces.groupBy("identity", "equal_rows").agg(F.sum("n_words").alias("words"))
-        totals = totals.select("identity", F.expr("words div equal_rows").alias("taken"))
-        return self.rows.join(totals, "identity", "left").fillna({"taken": 0})
+        first_word = (F.col("offset") % F.col("size")).alias("first_word")
+        return self.pieces.select("slot", "place", "identity.doc_id", first_word, "n_words")
 
     def usage(self) -> DataFrame:
-        """Per input row: its ``size``, its source's size and ``target``, and words ``taken``."""
+        """Per input row: its ``size``, its source's size and ``target``, and words ``taken``.
+
+        ``slots`` lists, in order, the slots that hold those words or those of an equal row.
+        """
+        totals = self.pieces.groupBy("identity", "equal_rows").agg(
+            F.call_function("div", F.sum("n_words"), F.col("equal_rows")).alias("taken"),
+            F.sort_array(F.collect_set("slot")).alias("slots"),
+        )
+        used = self.rows.join(totals, "identity", "left").fillna({"taken": 0})
         columns = ["identity.doc_id", "size", "source_size", "target", "taken", "source"]
-        return self._taken().select(*columns)
+        return used.select(*columns, F.coalesce("slots", F.array()).alias("slots"))
+
+    def _readings(self) -> DataFrame:
+        """Where each reading of a document begins, and how many words it has if it is cut short."""
+        size, offset, start = F.col("size"), F.col("offset"), F.col("copy") * F.col("size")
+        first, last = F.ceil(offset / size), F.floor((offset + F.col("n_words") - 1) / size)
+        copies = F.explode(F.sequence(first, last))
+        begun = self.pieces.where(first <= last).withColumn("copy", copies)
+        place, left = F.col("place") + start - offset, F.col("whole_pass") - start
+        words = F.when(left < size, left).cast("int").alias("words")
+        return begun.select("identity", F.struct("slot", place.alias("place"), words))
 
     def documents(self, docs: DataFrame) -> DataFrame:
-        """The planned rows, each as often as the mix takes it, rounded to whole documents."""
-        identity, times, copy = unused_name(), unused_name(), unused_name()
-        rounded = F.floor(F.try_divide("taken", "size") + 0.5).alias(times)
-        counts = self._taken().select(F.col("identity").alias(identity), rounded)
-        taken = docs.join(counts.where(F.col(times) > 0).distinct(), _identity() == F.col(identity))
-        repeated = taken.withColumn(copy, F.explode(F.sequence(F.lit(1), times)))
-        return repeated.drop(identity, times, copy)
+        """The planned rows, once per epoch, in reading order: by the ``slot`` and ``place`` added.
+
+        Partitions are sorted and follow each other, and so do the files that they are written to.
+        The last text that a source contributes ends with the word that meets its target. Rows that
+        are equal in id, source and text take their other columns from one of them, and input
+        columns named ``slot`` or ``place`` are replaced.
+        """
+        identity, name = unused_name(), unused_name()
+        marked, reading = docs.withColumn(identity, _identity()), F.col(name)
+        if self.rows.groupBy("identity").count().where(F.col("count") > 1).count():
+            marked = marked.dropDuplicates([identity])
+        taken = marked.join(self._readings().toDF(identity, name), identity)
+        shortened = F.array_join(F.slice(F.split("text", _WORD_END), 1, reading.words), "")
+        text = F.when(reading.words.isNull(), F.col("text")).otherwise(shortened)
+        placed = taken.withColumns({"text": text, "slot": reading.slot, "place": reading.place})
+        parts = 2 * shuffle_partitions(docs)
+        part = F.floor(F.col("slot") / (1 << self.slot_bits) * parts).cast("int")
+        ordered = placed.drop(identity, name).repartitionById(parts, part)
+        return ordered.sortWithinPartitions("slot", "place")
+
+    def write(self, docs: DataFrame, path: str) -> None:
+        """Store ``documents`` as files that give the mix when read in the order of their names."""
+        write_table(self.documents(docs), path)

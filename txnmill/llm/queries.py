@@ -51,7 +51,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words a mix of one and a half times the corpus takes."""
+    """How many of each document's words a mix of 1.5 times the corpus takes, and in which slots."""
     return Mix.plan(documents(spark, data_dir), SOURCE_WEIGHTS, BUDGET_RATIO, MAX_EPOCHS).usage()
 
 
