@@ -1,10 +1,12 @@
 """Token files, token counts and pieces, against the tokenizer libraries."""
 
+import random
 import zlib
 from collections import Counter
 from functools import cache
 from itertools import accumulate
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from txnmill.llm.rans import Block, CorruptBlock, FrequencyTable, encode_block
 from txnmill.llm.tasks import tokenizer_file
 from txnmill.llm.token_counts import TokenCounter, with_token_counts
 from txnmill.llm.token_files import read_token_files, write_token_files
+from txnmill.llm.transducers import MergeCounter
 from txnmill.llm.trie import DoubleArrayTrie
 from txnmill.llm.words import WordMemo
 
@@ -144,6 +147,29 @@ def test_one_very_long_word(text):
     assert piece_model().decode(piece_model().encode(texts)) == texts
 
 
+@some_examples
+@given(st.lists(st.tuples(st.sampled_from([*"=-x0é ", "ab"]), st.integers(1, 300))))
+def test_chunk_maps_compose_where_the_entry_state_cannot_be_guessed(runs):
+    """How a long run splits depends on where it began, however far back that is."""
+    text = "".join(part * times for part, times in runs)
+    assert counter()(pa.array([text]))["n_tokens"][0] == len(ids_of(queries.BYTE_BPE, text))
+
+
+@pytest.mark.parametrize(("letters", "size"), [("acgt", 3_000_000), (ascii_lowercase, 60_000)])
+def test_random_word_is_counted_within_the_capacity(monkeypatch, letters, size):
+    text = "".join(random.Random(0).choices(letters, k=size))
+    held, compile_one = [], MergeCounter._compile
+
+    def watching(self, key: int) -> int:
+        held.append(max(len(self._transitions), len(self._states)))
+        return compile_one(self, key)
+
+    monkeypatch.setattr(MergeCounter, "_compile", watching)
+    counted = TokenCounter(tokenizer_file(queries.BYTE_BPE), capacity=20_000)(pa.array([text]))
+    assert counted["n_tokens"][0] == len(ids_of(queries.BYTE_BPE, text))
+    assert max(held) <= 20_000
+
+
 def test_other_kinds_of_tokenizer_are_not_compiled():
     with pytest.raises(ValueError, match="byte-level"):
         TokenCounter(tokenizer_file(queries.WORD_BPE))
@@ -185,6 +211,26 @@ def test_pieces_have_the_best_score_and_decode_exactly(batch):
         assert sum(map(source.get_score, ids)) + fallback * len(spelled.decode()) == best[-1]
 
 
+def test_pieces_are_those_of_the_library_for_a_unigram_model(sample_dir, tmp_path):
+    """The model has the same pieces. An appended field sets its type to unigram.
+
+    Its scores of minus a billion are raised, as they would blunt the library's single precision.
+    """
+    stored, path = Path(tokenizer_file(queries.PIECES)).read_bytes(), tmp_path / "unigram.model"
+    raised = stored.replace(np.float32(-1e9).tobytes(), np.float32(-40_000).tobytes())
+    path.write_bytes(raised + b"\x12\x02\x18\x01")
+    texts = [text for _, text in sample_documents(sample_dir)]
+    texts += [text for text in ODD_TEXTS if text and "▁" not in text]
+    expected = SentencePieceProcessor(model_file=str(path)).encode(texts)
+    assert PieceModel(str(path)).encode(pa.array(texts)).to_pylist() == expected
+
+
+def test_pieces_of_the_sample_decode_with_the_library(spark, sample_dir):
+    source, found = piece_scores()[0], queries.encoded_pieces(spark, sample_dir).collect()
+    assert all(row.round_trip and row.n_tokens == len(row.ids) for row in found)
+    assert sorted((r.doc_id, source.decode(r.ids)) for r in found) == sample_documents(sample_dir)
+
+
 def test_pieces_of_odd_rows_round_trip(spark):
     encoded = encode_pieces(frame(spark, odd_rows()), piece_model(), verify=True)
     decoded = decode_pieces(encoded.where("round_trip AND n_tokens = size(ids)"), piece_model())

@@ -40,9 +40,9 @@ _FEW_EDGES = 16
 class PieceModel:
     """The pieces and scores of a ``.model`` file that has byte fallback and no normalisation.
 
-    The scores are taken as log probabilities whichever way the model was trained. For a unigram
-    model the ids are SentencePiece's own. For a BPE model they are valid ids that SentencePiece
-    decodes to the same text, but not those that its merges would give.
+    The scores are taken as log probabilities whichever way the model was trained. The ids are those
+    of SentencePiece's unigram encoder, except where its single-precision sums miss the best path.
+    For a BPE model they decode to the same text, but are not those that its merges would give.
     """
 
     def __init__(self, model_path: str):
@@ -171,7 +171,9 @@ def encode_pieces(docs: DataFrame, model: PieceModel, verify: bool = False) -> D
 
     Nothing is shuffled, and no begin or end id is added. A null or empty text has no ids, and a
     long one is encoded whole. A marker character in the text is spelled in bytes, so it does not
-    come back as a space. Repeated rows are each encoded, and an empty table stays empty.
+    come back as a space. Of paths with equal scores, that with the longer last piece wins. Repeated
+    rows are each encoded, and an empty table stays empty. Input columns are kept, except that one
+    with the name of a result is replaced.
     """
     schema = "ids array<int>, n_tokens bigint" + (", round_trip boolean" if verify else "")
     encode = partial(_encode, model=model, verify=verify)

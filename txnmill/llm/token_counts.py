@@ -33,9 +33,9 @@ def _character_kind(character: str) -> int:
 
 
 class TokenCounter:
-    """A ``tokenizer.json`` file with byte-level BPE, compiled for counting."""
+    """A ``tokenizer.json`` file with byte-level BPE, compiled to ``capacity`` transitions."""
 
-    def __init__(self, tokenizer_path: str):
+    def __init__(self, tokenizer_path: str, capacity: int = 750_000):
         definition = json.loads(Path(tokenizer_path).read_text("utf-8"))
         model, splitting = definition["model"], definition["pre_tokenizer"] or {}
         added = definition["added_tokens"]
@@ -54,6 +54,7 @@ class TokenCounter:
         self._merges = [
             tuple(part.translate(alphabet).encode("latin-1") for part in pair) for pair in pairs
         ]
+        self._capacity = capacity
         specials = sorted((token["content"] for token in added), key=len, reverse=True)
         self._special_pattern = "|".join(map(re.escape, specials))
 
@@ -63,7 +64,7 @@ class TokenCounter:
 
     @cached_property
     def _counter(self) -> MergeCounter:
-        return MergeCounter(self._merges)
+        return MergeCounter(self._merges, self._capacity)
 
     def _pre_token_starts(self, bounds: np.ndarray, data: np.ndarray) -> np.ndarray:
         found = []
@@ -95,7 +96,8 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     No ids are produced and nothing is shuffled. A special token that is spelled out in a text
     counts as one, and none is added. A null or empty text has no bytes and no tokens; a long one
-    is counted whole. Repeated rows are each counted, and an empty table stays empty.
+    is counted whole. Repeated rows are each counted, and an empty table stays empty. Input columns
+    are kept, except that one with the name of a result is replaced.
     """
     counter = TokenCounter(tokenizer_path)
     return annotate(docs, counter, "n_bytes bigint, n_tokens bigint", size=4 * PORTION_BYTES)

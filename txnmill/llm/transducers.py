@@ -2,6 +2,7 @@
 
 ``Splitter`` reads characters and emits the places where a pre-token starts. ``MergeCounter``
 reads the bytes of a pre-token, and each of its transitions emits the change in the token count.
+Neither reads from left to right: both turn chunks into state maps, and compose those by a scan.
 """
 
 from collections.abc import Callable, Iterable
@@ -9,7 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from txnmill.llm.arrays import run_starts
+from txnmill.llm.arrays import cut_spans, offsets_of, portions, run_starts
 
 # What a character is. Where the splitting rule looks ahead, that is part of the symbol: white
 # space is "last" before a visible character, and an apostrophe may open a contraction.
@@ -110,7 +111,9 @@ class Splitter:
 _Match = tuple[bytes, bytes, int]
 _START: tuple[_Match, ...] = ((b"", b"", 0),)
 _EMISSION_BITS = 16
-_FEW_PRE_TOKENS = 16
+_FEW_CHUNKS = 16
+_CHUNK_BYTES, _LOOK_BACK_BYTES = 64, 16
+_STATE_BITS = 32
 
 
 class MergeCounter:
@@ -120,7 +123,10 @@ class MergeCounter:
     their own, stay as they are. So the encoding of a prefix ends with the one token that can follow
     the encoding of what is before it, and a state only has to hold the matches that may still
     grow into a token. The whole automaton is too large to build: transitions are compiled when
-    first taken, and forgotten once there are more than ``capacity``.
+    first taken, and never more than ``capacity`` are kept.
+
+    Pre-tokens are cut into chunks, which are all read side by side. A chunk's map leads from each
+    state in which it may be entered to the state after it and the tokens emitted on the way.
     """
 
     def __init__(self, merges: Iterable[tuple[bytes, bytes]], capacity: int = 600_000):
@@ -137,6 +143,12 @@ class MergeCounter:
         self._follows: dict[tuple[bytes, bytes], bool] = {}
         self._transitions: dict[int, int] = {}
 
+    def _number(self, state: tuple[_Match, ...]) -> int:
+        number = self._numbers.setdefault(state, len(self._states))
+        if number == len(self._states):
+            self._states.append(state)
+        return number
+
     def _can_follow(self, before: bytes, token: bytes) -> bool:
         if (before, token) not in self._follows:
             parts = [self._tokens[bytes([byte])] for byte in before + token]
@@ -152,6 +164,9 @@ class MergeCounter:
 
     def _compile(self, key: int) -> int:
         """The transition of a state on a byte: the next state, and the tokens that it emits."""
+        if len(self._transitions) >= self._capacity:
+            self._transitions.clear()
+            self._follows.clear()
         byte = bytes([key & 0xFF])
         grown = [(stem + byte, before, count) for stem, before, count in self._states[key >> 8]]
         for token, before, count in grown:
@@ -165,29 +180,24 @@ class MergeCounter:
         ]
         still_open.append((b"", self._tokens[token], 0))
         state = tuple(self._matches.setdefault(match, match) for match in still_open)
-        number = self._numbers.setdefault(state, len(self._states))
-        if number == len(self._states):
-            self._states.append(state)
-        self._transitions[key] = number << _EMISSION_BITS | emitted & 0xFFFF
+        self._transitions[key] = self._number(state) << _EMISSION_BITS | emitted & 0xFFFF
         return self._transitions[key]
 
-    def _run(self, state: int, data: bytes) -> int:
+    def _run(self, state: int, data: bytes) -> tuple[int, int]:
         total = 0
         for byte in data:
             taken = self._transitions.get(state << 8 | byte) or self._compile(state << 8 | byte)
             state, total = taken >> _EMISSION_BITS, total + ((taken & 0xFFFF) ^ 0x8000) - 0x8000
-        return total
+        return state, total
 
-    def counts(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
-        """The number of tokens in each pre-token. All but the last few advance together."""
-        if len(self._transitions) > self._capacity:
-            self._forget()
-        lengths = np.diff(offsets)
-        totals, states = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-        active, known = np.flatnonzero(lengths), self._transitions.get
-        depth = 0
-        while len(active) > _FEW_PRE_TOKENS:
-            keys = states[active] << 8 | data[offsets[active] + depth]
+    def _read(
+        self, states: np.ndarray, starts: np.ndarray, lengths: np.ndarray, data: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The state after each span, and its tokens. All but the last few advance together."""
+        states, totals = states.copy(), np.zeros(len(lengths), np.int64)
+        active, known, depth = np.flatnonzero(lengths), self._transitions.get, 0
+        while len(active) > _FEW_CHUNKS:
+            keys = states[active] << 8 | data[starts[active] + depth]
             order = np.argsort(keys)
             active, keys = active[order], keys[order]
             is_new = run_starts(keys)
@@ -198,6 +208,54 @@ class MergeCounter:
             depth += 1
             active = active[lengths[active] > depth]
         for index in active:
-            rest = data[offsets[index] + depth : offsets[index + 1]]
-            totals[index] += self._run(int(states[index]), rest.tobytes())
+            rest = data[starts[index] + depth : starts[index] + lengths[index]]
+            states[index], emitted = self._run(int(states[index]), rest.tobytes())
+            totals[index] += emitted
+        return states, totals
+
+    def _scan(
+        self, entries: np.ndarray, goes_on: np.ndarray, *chunks: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """From each chunk's entry state to the end of its pre-token: the last state, and tokens.
+
+        A chunk's map is filled in for that entry, and for every state that the map before it can
+        lead to. The scan then composes the maps of 2, 4, 8, ... chunks, adding up their counts.
+        """
+        starts, lengths, data = chunks
+        wanted = keys = np.arange(len(entries)) << _STATE_BITS | entries
+        mapped, maps = set(keys[1:][goes_on[:-1]].tolist()), []
+        while len(keys):
+            chunk, states = np.divmod(keys, 1 << _STATE_BITS)
+            exits, counts = self._read(states, starts[chunk], lengths[chunk], data)
+            onward = np.where(goes_on[chunk], chunk + 1 << _STATE_BITS | exits, -1)
+            maps.append((keys, onward, exits, counts))
+            keys = np.array(sorted(set(onward[onward >= 0].tolist()) - mapped), np.int64)
+            mapped.update(keys.tolist())
+        maps = np.hstack(maps)
+        keys, onward, exits, counts = maps[:, np.argsort(maps[0])]
+        onward = np.where(onward >= 0, np.searchsorted(keys, onward), -1)
+        while len(first := np.flatnonzero(onward >= 0)):
+            second = onward[first]
+            counts[first] += counts[second]
+            exits[first], onward[first] = exits[second], onward[second]
+        places = np.searchsorted(keys, wanted)
+        return exits[places], counts[places]
+
+    def counts(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """The number of tokens in each pre-token, scanned in windows that fit the capacity."""
+        owner, starts, lengths = cut_spans(offsets[:-1], np.diff(offsets), _CHUNK_BYTES)
+        totals, carried = np.zeros(len(offsets) - 1, np.int64), _START
+        for some in portions(offsets_of(lengths), self._capacity // 8):
+            if max(len(self._transitions), len(self._states)) > 0.8 * self._capacity:
+                self._forget()
+            # The bytes just before a chunk nearly always lead to the state that it is entered in.
+            is_inner = starts[some] > offsets[owner[some]]
+            back = is_inner * _LOOK_BACK_BYTES
+            entries, _ = self._read(np.zeros_like(back), starts[some] - back, back, data)
+            if is_inner[0]:
+                entries[0], is_inner[0] = self._number(carried), False
+            goes_on = np.append(is_inner[1:], False)
+            exits, counts = self._scan(entries, goes_on, starts[some], lengths[some], data)
+            totals[owner[some][~is_inner]] += counts[~is_inner]
+            carried = self._states[exits[~is_inner][-1]]
         return totals
