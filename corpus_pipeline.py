@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before kept. Its result is
 written to the shared folder and read back, so a lost executor never repeats an earlier stage. All
 stages but the last return the five columns of a document and leave out any others, whatever their
-names. An empty table passes through empty; each operator says what it does with other odd rows.
+names. From the mix on, rows also have their ``slot`` and ``place``, the order in which to train.
+An empty table passes through empty, and every text is read whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +20,38 @@ from txnmill.llm.substring_dedup import RepeatedPassages
 from txnmill.llm.tasks import tokenizer_file
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+READING_ORDER = ("slot", "place")
 MIN_LANGUAGE_SCORE = 0.5
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have no letters or no main language, and fill in a missing ``lang``.
 
-    The languages are learned from the documents that have one. If none has, all are dropped.
+    The languages are learned from the documents that have one. If none has, only those without
+    letters are dropped. Null ids and repeated rows are judged like any other.
     """
-    predicted = LanguageModel.fit(docs).predict(docs)
+    model = LanguageModel.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*DOCUMENT_COLUMNS)
+    predicted = model.predict(docs)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     labelled = predicted.where(known).withColumn("lang", F.coalesce("lang", "lang_pred"))
     return labelled.select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, keep the smallest id."""
+    """Of documents that share 80% of their five-word shingles, keep the smallest id.
+
+    Of repeated rows one stays. Rows with a null id or without words all stay.
+    """
     return NearDuplicates(shingle_words=5, threshold=0.8).drop(docs.select(*DOCUMENT_COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more from all documents but the first; drop those left empty."""
+    """Cut passages of 50 words or more from all documents but the first; drop those left empty.
+
+    Rows with a null id or without words stay as they are, and so do repeats of a first document.
+    """
     cut = RepeatedPassages(window=50).remove(docs)
     changed = F.col("n_removed") > 0
     n_chars = F.when(changed, F.length("kept_text")).otherwise(F.col("n_chars"))
@@ -49,15 +61,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents so that each source comes near its share of the words."""
+    """Repeat or leave out documents to give each source its share of the words, in reading order.
+
+    A null source is a source, and null ids and repeated rows count. Rows without words are dropped.
+    """
+    docs = docs.select(*DOCUMENT_COLUMNS)
     mix = Mix.plan(docs, queries.SOURCE_WEIGHTS, queries.BUDGET_RATIO, queries.MAX_EPOCHS)
-    return mix.documents(docs).select(*DOCUMENT_COLUMNS)
+    return mix.documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Piece ids for every row of the mix, each checked by decoding them."""
+    """Piece ids for every row, each checked by decoding them. A null or empty text has none."""
     encoded = encode_pieces(docs, PieceModel(tokenizer_file(queries.PIECES)), verify=True)
-    return encoded.select("doc_id", "lang", "source", "ids", "n_tokens", "round_trip")
+    order = [name for name in READING_ORDER if name in docs.columns]
+    return encoded.select("doc_id", "lang", "source", "ids", "n_tokens", "round_trip", *order)
 
 
 STAGES = [
