@@ -108,7 +108,7 @@ def test_scan_matches_brute_force(spark, window, automaton_bytes):
 
 
 def test_leaks_are_dropped_or_cut_and_reported(spark):
-    items = spark.createDataFrame([(1, "What is two plus two?"), (2, "unseen")], ["item_id", "text"])
+    items = spark.createDataFrame([(1, "What is two plus two?"), (2, "no")], ["item_id", "text"])
     texts = ["Él: WHAT is two, plus two? And on it goes, for long.", "what is two plus two", None]
     docs, benchmark = frame(spark, enumerate(texts)), Benchmark(items)
     assert rows_of(benchmark.decontaminate(docs), "doc_id", "text") == Counter([(2, None)])

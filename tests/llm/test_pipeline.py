@@ -3,14 +3,22 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import SCHEMA, edited, frame, odd_rows, prose, rows_of, table
+from tests.llm.corpus import SCHEMA, edited, frame, odd_rows, prose, rows_of, table, words_of
 from txnmill.llm.storage import store
 
 
+def words_by_source(rows: list) -> Counter:
+    totals = Counter()
+    for row in rows:
+        totals[row.source] += len(words_of(row.text))
+    return totals
+
+
 def test_each_stage_takes_effect(spark):
     rng = random.Random(8)
     clean, passage = [prose(rng, 300) for _ in range(6)], prose(rng, 60)
@@ -20,24 +28,62 @@ def test_each_stage_takes_effect(spark):
     docs, seen = frame(spark, rows), {}
     for name, stage in corpus_pipeline.STAGES:
         seen[name] = docs = store(stage(spark, docs, ""))
-    assert all(seen[name].columns == SCHEMA.names for name, _ in corpus_pipeline.STAGES[:-1])
+    assert all(seen[name].columns == SCHEMA.names for name, _ in corpus_pipeline.STAGES[:-2])
+    assert seen["source_mix"].columns == [*SCHEMA.names, "slot", "place"]
     assert rows_of(seen["language_id"], "doc_id", "lang") == Counter((n, "en") for n in range(9))
     assert rows_of(seen["near_dedup"], "doc_id") == Counter((n,) for n in range(7))
     left = [*texts[:3], f"{clean[3]}\n", *texts[4:6]]
     expected = Counter((n, text, len(text)) for n, text in enumerate(left))
     assert rows_of(seen["substring_dedup"], "doc_id", "text", "n_chars") == expected
-    assert rows_of(seen["source_mix"].groupBy("source").count(), "*") == Counter(
-        [("s0", 6), ("s1", 3)]
-    )
+    # Of 2,790 words, s0 gets its 960 twice, and s1 the rest.
+    assert words_by_source(seen["source_mix"].collect()) == {"s0": 1920, "s1": 870}
+    assert rows_of(seen["source_mix"], "source") == Counter({("s0",): 6, ("s1",): 3})
     encoded = seen["piece_encoding"].where("round_trip AND n_tokens > 0")
-    assert rows_of(encoded, "doc_id") == rows_of(seen["source_mix"], "doc_id")
+    placed = ("doc_id", "slot", "place")
+    assert rows_of(encoded, *placed) == rows_of(seen["source_mix"], *placed)
+
+
+def test_every_prefix_of_the_reading_order_is_near_the_targets(spark):
+    rng = random.Random(9)
+    rows = [(n, prose(rng, 100), "en", "abc"[n % 3], None) for n in range(1800)]
+    mixed = corpus_pipeline.mix_sources(spark, frame(spark, rows), "")
+    read = sorted(mixed.collect(), key=lambda row: (row.slot, row.place))
+    targets = {"a": 120_000, "b": 50_000, "c": 100_000}
+    assert words_by_source(read) == targets
+    for source, target in targets.items():
+        ahead = np.cumsum([100 * ((row.source == source) - target / 270_000) for row in read])
+        assert np.abs(ahead).max() < 3 * 2048
+
+
+def odd_documents(lang: str | None = "en") -> list[tuple]:
+    return [(key, text, lang if key else None, None, None) for key, text in odd_rows()]
+
+
+@pytest.mark.parametrize("lang", ["en", None])
+def test_language_stage_keeps_the_odd_rows_with_letters_even_without_labels(spark, lang):
+    kept = corpus_pipeline.identify_languages(spark, frame(spark, odd_documents(lang)), "")
+    lettered = (row for row in odd_rows() if any(map(str.isalpha, row[1] or "")))
+    assert rows_of(kept, "*") == Counter((*row, lang, None, None) for row in lettered)
+
+
+def test_deduplicating_stages_drop_only_the_repeated_odd_row(spark):
+    rows = odd_documents()
+    docs = frame(spark, rows)
+    assert rows_of(corpus_pipeline.drop_near_duplicates(spark, docs, ""), "*") == Counter(set(rows))
+    assert rows_of(corpus_pipeline.cut_repeated_passages(spark, docs, ""), "*") == Counter(rows)
 
 
-@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
-def test_stage_takes_odd_rows_and_clashing_columns(spark, stage):
-    rows = [(key, text, "en" if key else None, None, None) for key, text in odd_rows()]
-    kept = rows_of(stage(spark, frame(spark, rows), ""), "doc_id")
-    assert {(-5,), (None,), (100,)} & set(kept)
+def test_last_stages_mix_the_odd_rows_with_words_and_encode_all(spark):
+    rows, docs = odd_documents(), frame(spark, odd_documents())
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    once = Counter(key for key, text, *_ in rows if words_of(text))
+    assert once <= Counter(row.doc_id for row in mixed) <= once + once
+    total = sum(len(words_of(row[1])) for row in rows)
+    assert words_by_source(mixed) == {None: pytest.approx(1.5 * total, abs=0.5)}
+    assert all(row.n_chars == len(row.text) for row in mixed)
+    encoded = corpus_pipeline.encode(spark, docs, "").where("round_trip")
+    found = rows_of(encoded.selectExpr("doc_id", "n_tokens > 0"), "*")
+    assert found == Counter((key, bool(text)) for key, text, *_ in rows)
 
 
 def test_empty_folder(spark, tmp_path):

@@ -83,7 +83,8 @@ def test_long_chains_ties_and_very_long_words(spark):
     counts = chain | tied | rivals | {"q" * size: 3 for size in range(1022, 1028)}
     found = rows_of(SpellingVariants().groups(occurrences(spark, counts)), "*")
     assert found == plain_groups(counts)
-    assert {("zzzzz", "z" * 6, "z" * 14, 3, 1, 6), ("table", "cable", "cable", 3, 3, 6)} < set(found)
+    assert ("zzzzz", "z" * 6, "z" * 14, 3, 1, 6) in found
+    assert ("table", "cable", "cable", 3, 3, 6) in found
 
 
 def test_words_of_odd_rows(spark):

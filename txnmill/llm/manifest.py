@@ -31,7 +31,7 @@ _CROWN = 0
 
 
 def leaf_digest(fields: Sequence[str]) -> Column:
-    """The hash of a row. Each field is ``-`` if null, else its length in bytes, ``:`` and itself."""
+    """The hash of a row. A field is ``-`` if null, else its length in bytes, ``:`` and itself."""
     values = (column(name).cast("string") for name in fields)
     framed = (F.concat(F.octet_length(value).cast("string"), F.lit(":"), value) for value in values)
     return digest_of(*(F.coalesce(value, F.lit("-")) for value in framed))
@@ -45,7 +45,9 @@ def _read_level(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_LEVEL).parquet(escape_glob(path))
 
 
-def _write_forest(forest: Forest, leaves: DataFrame, widest: int, path: str, part: str) -> DataFrame:
+def _write_forest(
+    forest: Forest, leaves: DataFrame, widest: int, path: str, part: str
+) -> DataFrame:
     """Store every few levels, each made from the one stored before it, and return the roots."""
     subtrees, stored = forest.pack(leaves), []
     for level in forest.stored_levels(widest):

@@ -15,7 +15,7 @@ windows AS (
 ),
 stretches AS (
     SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS place,
-        unnest([words[place:place + size - 1] FOR place IN range(1, len(words) - size + 2)]) AS words
+        unnest([words[n + 1:n + size] FOR n IN range(len(words) - size + 1)]) AS words
     FROM texts, (SELECT DISTINCT size FROM windows)
 ),
 hits AS (

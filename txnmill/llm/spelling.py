@@ -64,7 +64,7 @@ def _blanked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _with_roots(words: DataFrame) -> DataFrame:
     """Follow ``form`` to its end. Every pass doubles the length of the steps taken."""
-    steps = store(words.where(F.col("form").isNotNull()).select("word", F.col("form").alias("root")))
+    steps = store(words.select("word", F.col("form").alias("root")).dropna())
     while True:
         jumped = store(join_lookup(steps, steps.toDF("root", "next"), ["root"]))
         if jumped.where(F.col("next").isNotNull()).isEmpty():
@@ -107,7 +107,8 @@ class SpellingVariants:
         """Each ``word`` that is long and frequent enough, with its count ``n``."""
         counts = occurrences.groupBy("word").agg(F.count("*").alias("n"))
         # As one condition, the length is tested per distinct word rather than per occurrence.
-        return counts.where(F.when(F.col("n") >= self.min_count, F.length("word")) >= self.min_length)
+        length = F.when(F.col("n") >= self.min_count, F.length("word"))
+        return counts.where(length >= self.min_length)
 
     def _crowded_pairs(self, words: DataFrame, askers: DataFrame, members: DataFrame) -> DataFrame:
         """A pattern fits at most one word per letter and place, so this join has no large group."""
