@@ -19,7 +19,8 @@ VERSION = "id int, score double, name string, amount double"
 
 def test_changes_tell_null_nan_case_and_tolerance_apart(spark):
     old = [(1, 1.0, "a", math.nan), (2, 1.0, "a", None), (3, None, "a", 1.0), (4, 1.0, None, 1.0)]
-    new = [(1, 1.005, "a", math.nan), (2, 1.02, "A", math.nan), (3, 0.0, "a", 1.0), (5, *[None] * 3)]
+    new = [(1, 1.005, "a", math.nan), (2, 1.02, "A", math.nan), (3, 0.0, "a", 1.0)]
+    new.append((5, None, None, None))
     tables = (local_table(spark, rows, VERSION) for rows in (old, new))
     found = changed_rows(*tables, "id", {"score": 0.01}).orderBy("id").collect()
     assert [row[:3] for row in found] == [

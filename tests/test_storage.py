@@ -73,7 +73,7 @@ def test_hidden_shards_are_read_once_and_left_in_place(spark, tmp_path, first):
 
 
 @pytest.mark.parametrize("arrow_reaches_store", [True, False])
-def test_only_tasks_open_hidden_and_unlike_shards(spark, tmp_path, monkeypatch, arrow_reaches_store):
+def test_only_tasks_open_hidden_or_unlike_shards(spark, tmp_path, monkeypatch, arrow_reaches_store):
     folder = tmp_path / "in[1] {a,b} 100%"
     values = {"a b.parquet": 1, "c.parquet": 2.5, "_X,é%.parquet": 3, ".y[0].parquet": 4.5}
     for name, value in values.items():

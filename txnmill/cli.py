@@ -223,7 +223,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 
 def _encode_rates(spark: SparkSession, args: Arguments) -> None:
-    """Store the fraud rates of users and categories, and add them to the history, the feed or both."""
+    """Store the fraud rates of users and categories, and add them to the history or the feed."""
     if args.history:
         history = read_shards(spark, args.history)
         fraud_rates.encode_history(history, args.params, join(args.output, "history"))

@@ -109,7 +109,7 @@ class TrainingSet:
         dense = array_to_vector(F.array(*map(column, names)))
         if not with_category:
             return self.rows.select("label", dense.alias("features"))
-        # Told the sizes, MLlib does not scan for them. The last level stands for null, as all zeros.
+        # Told the sizes, MLlib does not scan for them. The last level is null, and gives zeros.
         levels = {"ml_attr": {"type": "nominal", "num_vals": self.categories + 1}}
         rows = self.rows.select(
             "label",

@@ -42,12 +42,13 @@ def ablation_on_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_rate_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history with out-of-fold fraud rates of user and category, and the feed with full ones."""
+    """Fraud rates of user and category: out of fold for the history, and in full for the feed."""
     folder = new_folder(spark, "fraud-rates")
     encoding, history, feed = (join(folder, name) for name in ("encoding", "history", "feed"))
     shown = ("transaction_id", "user_id", "category", "label")
     fraud_rates.encode_history(tables.history(spark, data_dir).select(*shown), encoding, history)
-    fraud_rates.encode_feed(tables.feed(spark, data_dir).select("record_id", *shown), encoding, feed)
+    records = tables.feed(spark, data_dir).select("record_id", *shown)
+    fraud_rates.encode_feed(records, encoding, feed)
     schema = (
         "record_id bigint, fold int, transaction_id bigint, user_id bigint, category string, "
         "label bigint, user_fraud_rate double, category_fraud_rate double"
