@@ -18,8 +18,10 @@ _ENTRIES_AT_ONCE = 1024**2
 _ROUNDS, _STEPS, _RATE = 6, 60, 0.25
 _NEW_TERMS_PER_ROUND = 512
 # Past this size, a weight's penalty falls off, so that what has been selected is hardly shrunk.
-_SELECTED_SIZE = 0.25
+_SELECTED_SIZE = 0.1
 _RIDGE = 0.02
+# Past this many standard deviations a term is telling on its own, and its penalty falls steeply.
+_TELLING, _RELIEF_POWER = 3.1, 14
 _SKETCH_COLUMNS = 1024
 # Among the half a million pairs of columns, chance does not reach this many standard deviations.
 _BEYOND_CHANCE = 5.5
@@ -133,6 +135,12 @@ def _pair_seeds(rows: Rows, errors: np.ndarray, uses: np.ndarray, factors: int)
     return seeds[:, columns] * signs
 
 
+def _chance_slopes(rows: Rows, scores: np.ndarray, n_terms: int, deviations: float) -> np.ndarray:
+    """The slope that chance gives each term as rarely as a normal variable is that far off."""
+    variances = rows.totals((scores * (1 - scores)).astype(np.float32), n_terms)
+    return deviations * np.sqrt(variances) + deviations**2 / 6
+
+
 def train(
     rows: Rows, labels: np.ndarray, n_terms: int, factors: int, penalty: float
 ) -> tuple[np.ndarray, Machine]:
@@ -140,18 +148,21 @@ def train(
 
     A term's penalty is the slope that chance gives it as rarely as a normal variable is ``penalty``
     deviations off. It starts higher, so that strong terms are fitted before weak ones are judged.
-    Without rows, the machine gives every row one half.
+    As in the adaptive lasso, it is lowered for terms that are telling on their own; of several that
+    go together in these rows, all then stay. Without rows, the machine gives every row one half.
     """
     rate, rng = (labels.sum() + 1) / (len(labels) + 2), np.random.default_rng(0)
     working = np.zeros(0, np.int64)
     machine = Machine(float(np.log(rate / (1 - rate))), np.zeros((factors + 1, 0)))
     uses = rows.totals(np.ones(len(labels), np.float32), n_terms)
+    alone = np.abs(rows.totals((rate - labels).astype(np.float32), n_terms))
+    alone /= _chance_slopes(rows, np.full(len(labels), rate), n_terms, _TELLING)
+    relief = 1 + np.minimum(alone, 2) ** _RELIEF_POWER
     easing = np.linspace(max(_BEYOND_CHANCE - 1, penalty), penalty, _ROUNDS if n_terms else 0)
     for number, deviations in enumerate(easing):
         scores, sums = machine.forward(rows.only(working, n_terms))
         errors = (scores - labels).astype(np.float32)
-        variances = rows.totals((scores * (1 - scores)).astype(np.float32), n_terms)
-        penalties = deviations * np.sqrt(variances) + deviations**2 / 6
+        penalties = _chance_slopes(rows, scores, n_terms, float(deviations)) / relief
         table = np.zeros((factors + 1, n_terms), np.float32)
         table[:, working] = machine.table
         table[1:, working] += rng.normal(0, 0.05, (factors, len(working)))

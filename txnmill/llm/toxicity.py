@@ -92,7 +92,7 @@ class ToxicityModel:
         max_training_rows: int = 20_000,
         max_training_bytes: int = 24 * 1024**2,
         factors: int = 4,
-        penalty: float = 2.5,
+        penalty: float = 3.0,
     ) -> "ToxicityModel":
         """Learn from the documents for which ``labels`` has a ``toxic`` of 0 or 1.
 
