@@ -150,7 +150,8 @@ class NearDuplicates:
     def _links(self, members: DataFrame, sets: DataFrame) -> DataFrame:
         """Links that join the same documents as all similar pairs inside the buckets would."""
         groups = connected_components(self._links_to_parents(members, sets))
-        unsettled, is_large = self._unsettled(members, groups), F.col("members") > self.bucket_docs
+        unsettled = self._unsettled(members.where(F.col("members") > 2), groups)
+        is_large = F.col("members") > self.bucket_docs
         crowd = unsettled.where(is_large).select("node")
         if crowd.count():
             crowd = broadcast_if_small(crowd.distinct(), LOOKUP_BYTES)
