@@ -23,7 +23,7 @@ from txnmill.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from txnmill.llm.rans import Block, CorruptBlock, FrequencyTable, encode_block
 from txnmill.llm.tasks import tokenizer_file
 from txnmill.llm.token_counts import TokenCounter, with_token_counts
-from txnmill.llm.token_files import read_token_files, write_token_files
+from txnmill.llm.token_files import TextEncoder, read_token_files, write_token_files
 from txnmill.llm.transducers import MergeCounter
 from txnmill.llm.trie import DoubleArrayTrie
 from txnmill.llm.words import WordMemo
@@ -38,6 +38,11 @@ def library(name: str) -> Tokenizer:
     return Tokenizer.from_file(tokenizer_file(name))
 
 
+@cache
+def encoder() -> TextEncoder:
+    return TextEncoder(tokenizer_file(queries.WORD_BPE), end_id=2)
+
+
 @cache
 def counter() -> TokenCounter:
     return TokenCounter(tokenizer_file(queries.BYTE_BPE))
@@ -109,6 +114,14 @@ def test_stored_tokens_of_the_sample(spark, sample_dir):
     assert rows_of(queries.stored_tokens(spark, sample_dir), "*") == expected
 
 
+@settings(some_examples, max_examples=500)
+@given(texts | st.lists(st.text("ASstaΣσİ.,' \n\u0301\u0307<|>1"), min_size=1))
+def test_encoding_word_by_word_gives_the_ids_of_whole_texts(batch):
+    packed = encoder()(pa.array(batch, pa.string()))["ids"].to_pylist()
+    found = [np.frombuffer(ids, encoder().id_type).tolist() for ids in packed]
+    assert found == [[*ids_of(queries.WORD_BPE, text), 2] for text in batch]
+
+
 def test_memo_stays_right_when_it_forgets():
     def measure(words: pa.Array) -> pa.ListArray:
         return pa.array([[len(word)] for word in words.to_pylist()], pa.list_(pa.int32()))

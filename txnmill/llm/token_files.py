@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from txnmill.llm.arrays import from_binary, from_lists, offsets_of, to_binary, to_lists
 from txnmill.llm.ranges import IdRanges, constant_array
@@ -41,6 +42,24 @@ _LARGE_ROWS = {
 _WORDS_PER_CALL, _WORDS_PER_LINE = 2048, 32
 _ID_LISTS = pa.list_(pa.int32())
 
+# The steps of a tokenizer that ignores case and spacing, and ends a token where its letters end.
+_CASELESS_NORMALIZER = {
+    "type": "Sequence",
+    "normalizers": [
+        {"type": "NFC"},
+        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+        {"type": "Lowercase"},
+    ],
+}
+_WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_PRE_TOKENIZER = {
+    "type": "Sequence",
+    "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": _WORD_SPLIT}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ],
+}
+
 
 def _rare_word(tokenizer: Tokenizer) -> tuple[bytes, int] | None:
     """The last word of the vocabulary that is a single token, and its id."""
@@ -68,7 +87,18 @@ def _plain_words(texts: pa.Array) -> tuple[np.ndarray, pa.BinaryArray]:
     return np.searchsorted(cuts, offsets[words.offsets]), to_binary(cuts, data)
 
 
-class _Encoder:
+def _goes_by_words(definition: dict) -> bool:
+    """Whether a text's ids are those of its ``_plain_words``, so that each is encoded only once."""
+    added = (token["content"] for token in definition["added_tokens"])
+    return (
+        definition["normalizer"] == _CASELESS_NORMALIZER
+        and definition["pre_tokenizer"] == _WORD_PRE_TOKENIZER
+        and not definition["model"].get("dropout")
+        and not any(re.search(r"^\w|[\s.,]", token) for token in added)
+    )
+
+
+class TextEncoder:
     """A tokenizer file applied to batches of texts, giving each text's ids as packed bytes."""
 
     def __init__(self, tokenizer_path: str, end_id: int):
@@ -77,25 +107,19 @@ class _Encoder:
         self.n_ids = max(end_id, *tokenizer.get_vocab().values()) + 1
         self.id_type = np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
         self._separator = _rare_word(tokenizer)
-        self._by_word = self._separator is not None and self._goes_by_words(tokenizer)
-
-    def _goes_by_words(self, tokenizer: Tokenizer) -> bool:
-        """Whether a text's ids are those of its ``_plain_words``, so that each is encoded once."""
-        added = [token["content"] for token in json.loads(self._definition)["added_tokens"]]
-        probe = " It's 1 2\ta.\n\n, Bee,\x0b\x0c\r  Of the... e.g.,x "
-        words = _plain_words(pa.array([probe]))[1].cast(pa.string()).to_pylist()
-        whole = tokenizer.encode(probe, add_special_tokens=False)
-        apart = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        return whole.ids == apart.ids and not any(re.search(r"^\w|[\s.,]", each) for each in added)
+        self._by_word = bool(self._separator) and _goes_by_words(json.loads(self._definition))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if self._by_word and hasattr(tokenizer.model, "_resize_cache"):
+        model = json.loads(self._definition)["model"]
+        if self._by_word and model.pop("type") == "BPE":
             # It sees each word once, so its own cache would only cost time.
-            tokenizer.model._resize_cache(0)
+            pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+            options = {name: value for name, value in model.items() if value is not None}
+            tokenizer.model = BPE(**options | {"merges": [*map(tuple, pairs)]}, cache_capacity=0)
         return tokenizer
 
     @cached_property
@@ -193,7 +217,7 @@ def write_token_files(
     written, in the order of their ids. An empty table gives a folder without blocks. Other
     columns are not stored.
     """
-    spark, encoder = docs.sparkSession, _Encoder(tokenizer_path, end_id)
+    spark, encoder = docs.sparkSession, TextEncoder(tokenizer_path, end_id)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     shards = IdRanges(docs, SHARD_TEXT_BYTES)
     ordered = (
