@@ -190,15 +190,17 @@ class Mix:
     def usage(self) -> DataFrame:
         """Per input row: its ``size``, its source's size and ``target``, and words ``taken``.
 
-        ``slots`` lists, in order, the slots that hold those words or those of an equal row.
+        The mix reads the row, and any equal ones, from ``first_slot`` to ``last_slot``. Both are
+        null for a row that it leaves out.
         """
         totals = self.pieces.groupBy("identity", "equal_rows").agg(
             F.call_function("div", F.sum("n_words"), F.col("equal_rows")).alias("taken"),
-            F.sort_array(F.collect_set("slot")).alias("slots"),
+            F.min("slot").alias("first_slot"),
+            F.max("slot").alias("last_slot"),
         )
         used = self.rows.join(totals, "identity", "left").fillna({"taken": 0})
         columns = ["identity.doc_id", "size", "source_size", "target", "taken", "source"]
-        return used.select(*columns, F.coalesce("slots", F.array()).alias("slots"))
+        return used.select(*columns, "first_slot", "last_slot")
 
     def _readings(self) -> DataFrame:
         """Where each reading of a document begins, and how many words it has if it is cut short."""
