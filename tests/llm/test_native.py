@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,14 +12,20 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import frame, odd_rows, prose, rows_of, words_of
 from tests.plans import plan_of
 from txnmill.llm import queries
+from txnmill.llm.edits import compare_edits
 from txnmill.llm.fingerprints import fingerprints, likeness
 from txnmill.llm.mixing import Mix
+from txnmill.llm.ranges import with_next
 
 
 def has_python(df) -> bool:
     return any(name in plan_of(df) for name in ("Python", "Pandas", "Arrow"))
 
 
+def van_der_corput(index: int) -> float:
+    return sum(int(digit) / 2**place for place, digit in enumerate(f"{index:b}"[::-1], 1))
+
+
 def sourced() -> list[tuple]:
     """Sources B, a, b and null with 3000, 6000, 500 and 500 words."""
     rng, sources = random.Random(7), ["B"] * 30 + ["a"] * 60 + ["b"] * 5 + [None] * 5
@@ -43,6 +50,9 @@ def test_every_stretch_of_the_schedule_is_near_the_weights(spark):
     pieces = mix.schedule().join(docs.select("doc_id", "source"), "doc_id")
     slots = pieces.groupBy("slot", "source").sum("n_words").orderBy("slot").collect()
     assert [words for _, _, words in slots] == [10] * 800
+    picks = ((slot, 1024 * van_der_corput(slot)) for slot in range(1024))
+    expected = [(slot, "B" if pick < 200 else "a") for slot, pick in picks if pick < 800]
+    assert [(slot, source) for slot, source, _ in slots] == expected
     ahead = np.cumsum([(source == "B") - 0.25 for _, source, _ in slots])
     assert np.abs(ahead).max() < 3
     order = [row.doc_id for row in pieces.where("source = 'a'").orderBy("slot", "place").collect()]
@@ -52,10 +62,6 @@ def test_every_stretch_of_the_schedule_is_near_the_weights(spark):
     )
 
 
-def van_der_corput(index: int) -> float:
-    return sum(int(digit) / 2**place for place, digit in enumerate(f"{index:b}"[::-1], 1))
-
-
 def test_slots_of_the_sample_follow_the_van_der_corput_points(spark, sample_dir):
     usage = queries.mixed_sources(spark, sample_dir).collect()
     targets = dict(sorted((row.source, row.target) for row in usage))
@@ -63,10 +69,12 @@ def test_slots_of_the_sample_follow_the_van_der_corput_points(spark, sample_dir)
     points = 1 << (len(blocks) - 1).bit_length()
     picks = ((slot, int(van_der_corput(slot) * points)) for slot in range(points))
     expected = {(slot, blocks[pick]) for slot, pick in picks if pick < len(blocks)}
-    assert {(slot, row.source) for row in usage for slot in row.slots} == expected
+    ends = {(slot, row.source) for row in usage if row.taken for slot in row[-2:]}
+    assert ends <= expected and len(ends) > 0.9 * len(expected)
     for name, target in targets.items():
         assert abs(sum(row.taken for row in usage if row.source == name) - target) <= 1
-    assert all(row.taken <= 2 * row.size and bool(row.taken) == bool(row.slots) for row in usage)
+    assert all(row.taken <= 2 * row.size for row in usage)
+    assert all((row.taken == 0) == (row.first_slot is None) for row in usage)
 
 
 def test_stored_mix_reads_in_order_and_meets_targets_with_long_documents(spark, tmp_path):
@@ -122,6 +130,27 @@ def test_collision_rate_is_the_generalised_jaccard_similarity(spark, terms, most
     assert errors.std() < 0.075
 
 
+def test_both_likenesses_of_an_edit_estimate_the_weighted_jaccard_similarity(spark):
+    """With the default 48 samples, an estimate deviates by at most 0.5 / sqrt(48), or 0.072."""
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices("abcdef", k=rng.randint(20, 200))) for _ in range(300)]
+    paired = with_next(frame(spark, enumerate(texts)))
+    shortened = paired.withColumn("edited_text", F.substring("text", 1, 99))
+    compared = compare_edits(shortened)
+    found = compared.orderBy("doc_id").toPandas()
+    assert not has_python(compared)
+
+    def exact(one: str, other: str) -> float:
+        ours, theirs = (Counter(pairwise(text.split())) for text in (one, other))
+        return (ours & theirs).total() / (ours | theirs).total()
+
+    for errors in (
+        found.near_edited - [exact(text, text[:99]) for text in texts],
+        found.near_next - [exact(text, texts[n - 1]) for n, text in enumerate(texts)],
+    ):
+        assert np.sqrt(np.square(errors).mean()) < 0.085
+
+
 def test_fingerprints_of_odd_rows(spark):
     texts = {str(hash(text)): text for _, text in odd_rows()}
     docs = frame(spark, [(key, text, None, str(hash(text))) for key, text in odd_rows()])

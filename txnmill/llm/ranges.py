@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnmill.llm.storage import shuffle_partitions, text_bytes
@@ -49,3 +49,20 @@ class IdRanges:
             return F.when(end < sort_key(), passed + step).otherwise(passed)
 
         return F.aggregate(constant_array(steps), F.lit(0).cast("long"), advance).cast("int")
+
+
+def with_next(docs: DataFrame, range_bytes: int = 4 * 1024**2) -> DataFrame:
+    """``doc_id`` and ``text``, with ``next_doc_id`` and ``next_text`` by descending id.
+
+    The last document is followed by the first. A null text is empty, and a null id the smallest.
+    Each range of ids is one window, and its largest id also visits the range above, as a guest.
+    """
+    docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    ranges, own, is_guest = IdRanges(docs, range_bytes), F.col("own_range"), F.col("is_guest")
+    ends_range = sort_key() == constant_array(ranges.ends)[own]
+    visits = F.when(ends_range, F.lit([False, True])).otherwise(F.lit([False]))
+    placed = docs.withColumn("own_range", ranges.number()).withColumn("is_guest", F.explode(visits))
+    placed = placed.withColumn("range", (own + is_guest.cast("int")) % len(ranges))
+    ascending = Window.partitionBy("range").orderBy(is_guest.desc(), "doc_id", "text")
+    following = {f"next_{name}": F.lag(name).over(ascending) for name in docs.columns}
+    return placed.withColumns(following).where(~is_guest).select(*docs.columns, *following)
