@@ -13,6 +13,9 @@ MAX_TABLES = 512
 _MAX_DIMENSION = 1024
 _MAX_CODE_BITS = 128
 _ITERATIONS = 30
+_ROWS_AT_ONCE = 512
+# The centre is the mean of the sample and this many zeros, so that it never lies on a lone group.
+_CENTRE_PRIOR = 16
 
 
 def unit_vectors(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -47,6 +50,16 @@ def learn_rotation(points: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     return rotation
 
 
+def _thinned(vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """The unit vectors that are not within the cosine of an earlier one."""
+    kept = []
+    for first in range(0, len(vectors), _ROWS_AT_ONCE):
+        some = vectors[first : first + _ROWS_AT_ONCE]
+        near = some @ vectors[: first + len(some)].T >= cosine
+        kept.append(some[~np.tril(near, first - 1).any(axis=1)])
+    return np.vstack(kept)
+
+
 def _neighbours(vectors: np.ndarray, cosine: float, rng: np.random.Generator) -> np.ndarray:
     """For each unit vector, one at exactly this cosine: half at random, half towards another one.
 
@@ -75,9 +88,11 @@ class Quantiser:
         """Learn codes until they find that share of neighbours placed right at the threshold.
 
         Neighbours that are closer are found more often. ``radius`` is set well above the Hamming
-        distance of any of them. There is no quantiser if no code reaches the recall.
+        distance of any of them. A group of near copies counts once, or the codes would learn to cut
+        through it. There is no quantiser if no code reaches the recall.
         """
-        rng, centre = np.random.default_rng(0), sample.mean(axis=0)
+        rng, sample = np.random.default_rng(0), _thinned(sample, cosine)
+        centre = sample.sum(axis=0) / (len(sample) + _CENTRE_PRIOR)
         neighbours, centred = _neighbours(sample, cosine, rng), sample - centre
         axes = np.linalg.eigh(centred.T @ centred)[1][:, ::-1][:, :_MAX_CODE_BITS]
         points, key_bits = (centred @ axes).astype(np.float32), min(key_bits, axes.shape[1])
