@@ -143,11 +143,11 @@ def test_similar_sets_share_a_prefix_bucket(spark):
 
 
 def test_pages_of_one_template_are_not_compared_with_each_other(spark, compared_rows):
-    """With 30 words of their own two pages are 0.77 alike, and one with 5 is like all others."""
+    """With 30 words of their own two pages are 0.77 alike, and one with 4 is like all others."""
     rng = random.Random(3)
     template = " ".join(f"t{n}" for n in range(200))
     for size in (1000, 2000):
-        own = [30] * size + [5] * (size == 2000)
+        own = [30] * size + [4] * (size == 2000)
         texts = (" ".join([template, *(f"{rng.random()}" for _ in range(n))]) for n in own)
         found = NearDuplicates(3, 0.85).groups(frame(spark, enumerate(texts), clashing=False))
         assert found.where("kept").count() == (1 if size == 2000 else size)

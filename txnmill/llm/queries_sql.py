@@ -13,10 +13,15 @@ windows AS (
         unnest([words[place:place + 9] FOR place IN range(1, greatest(len(words) - 8, 2))]) AS words
     FROM items WHERE len(words) > 0
 ),
+places AS (
+    SELECT doc_id, place, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING
+    ) AS ahead
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
+),
 stretches AS (
-    SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS place,
-        unnest([words[n + 1:n + size] FOR n IN range(len(words) - size + 1)]) AS words
-    FROM texts, (SELECT DISTINCT size FROM windows)
+    SELECT doc_id, place, size, ahead[:size] AS words
+    FROM places, (SELECT DISTINCT size FROM windows)
 ),
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit,
