@@ -7,36 +7,56 @@ with shingles of their own, and never meet. No pair that reaches the threshold i
 """
 
 from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnmill.llm.arrays import from_lists, owners
 from txnmill.llm.storage import join_groups, store
+from txnmill.llm.tasks import map_groups
 
+_SHARD_SHINGLES = 256 * 1024
+_PREFIXES = "shingle bigint, node bigint, n_shingles bigint, reach bigint, is_host boolean"
 
-def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+
+def _prefixes_in(shards: pa.RecordBatch, threshold: Fraction) -> dict:
     """The shingles that can be the first which a set shares with a similar one.
 
     ``reach`` is the size of the largest set for which the shingles from there on are enough. Where
     that is at least the set's own size it is a host: it can be the smaller one of a pair.
     """
-    above, below = threshold.as_integer_ratio()
-    size, rest = F.col("n_shingles"), F.col("rest")
-    shingles = sets.select(
-        "node",
-        F.xxhash64("shingles").alias("version"),
-        F.size("shingles").cast("long").alias("n_shingles"),
-        "shingles",
-    )
-    shingles = shingles.withColumn("shingle", F.explode_outer("shingles")).drop("shingles")
-    uses = shingles.groupBy("shingle").agg(F.count("*").alias("members"))
-    shared = join_groups(shingles, store(uses.where(F.col("members") > 1)), ["shingle"])
-    from_the_end = Window.partitionBy("node", "version").orderBy(F.desc("members"), "shingle")
-    ranked = shared.withColumn("rest", F.row_number().over(from_the_end).cast("long"))
-    reach = F.call_function("div", rest * (above + below), F.lit(above)) - size
-    return ranked.where(rest * below >= size * above).select(
-        "shingle", "node", size, reach.alias("reach"), (reach >= size).alias("is_host")
-    )
+    sets, counts = (shards.filter(shards[name].is_valid()) for name in ("node", "uses"))
+    (offsets, shingles), (above, below) = from_lists(sets["shingles"]), threshold.as_integer_ratio()
+    uses = counts["uses"].take(pc.index_in(shingles, counts["shingle"])).fill_null(1).to_numpy()
+    rows = owners(offsets)
+    order = np.lexsort((shingles, uses, rows))
+    sizes, rest = np.diff(offsets)[rows], offsets[rows + 1] - np.arange(len(rows))
+    kept = np.flatnonzero((uses[order] > 1) & (rest * below >= sizes * above))
+    reach = rest[kept] * (above + below) // above - sizes[kept]
+    return {
+        "shingle": shingles[order[kept]],
+        "node": sets["node"].take(rows[kept]),
+        "n_shingles": sizes[kept],
+        "reach": reach,
+        "is_host": reach >= sizes[kept],
+    }
+
+
+def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Sets are dealt into shards of bounded size, which each ask once for a shingle's count."""
+    (total,) = sets.agg(F.sum(F.size("shingles"))).first()
+    shard = F.pmod(F.xxhash64("node"), (total or 0) // _SHARD_SHINGLES + 1)
+    sets = sets.select(shard.alias("shard"), "node", "shingles")
+    asked = sets.repartition("shard").select("shard", F.explode("shingles").alias("shingle"))
+    asked = store(asked.groupBy("shard", "shingle").count())
+    uses = asked.groupBy("shingle").agg(F.sum("count").alias("uses"), F.count("*").alias("members"))
+    counts = join_groups(asked, store(uses.where(F.col("uses") > 1)), ["shingle"])
+    shards = sets.unionByName(counts.select("shard", "shingle", "uses"), allowMissingColumns=True)
+    return map_groups(shards, ["shard"], partial(_prefixes_in, threshold=threshold), _PREFIXES)
 
 
 def prefix_buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
