@@ -94,6 +94,14 @@ def test_only_tasks_open_hidden_or_unlike_shards(spark, tmp_path, monkeypatch, a
     assert plan_of(table.select("y")).count("ReadSchema: struct<y:string>") == 2
 
 
+def test_unlike_and_hidden_shards_in_a_store_that_only_spark_reaches(spark, tmp_path):
+    for name, value in {"a.parquet": 1, "b.parquet": 2.5, "_c.parquet": 3}.items():
+        write_shard(tmp_path / "in" / name, x=[value])
+    with session_settings(spark, {"fs.viewfs.mounttable.store.link./data": tmp_path.as_uri()}):
+        rows = read_shards(spark, "viewfs://store/data/in").collect()
+    assert sorted(row.x for row in rows) == [1, 2.5, 3]
+
+
 def test_hidden_shard_is_split_and_filtered_like_any_other(spark, tmp_path):
     shard = tmp_path / "_only.parquet"
     pq.write_table(pa.table({"x": range(50_000)}), shard, row_group_size=5_000)
