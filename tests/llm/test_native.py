@@ -82,8 +82,8 @@ def test_stored_mix_reads_in_order_and_meets_targets_with_long_documents(spark,
     sizes = {"short": [20] * 300, "long": [1500, 1500]}
     texts = [(prose(rng, size), name) for name, own in sizes.items() for size in own]
     docs = frame(spark, [(n, f" {text}\n", None, name) for n, (text, name) in enumerate(texts)])
-    Mix.plan(docs, {"short": 3, "long": 1}, block_words=50).write(docs, str(tmp_path))
-    files = sorted(tmp_path.glob("*.parquet"))
+    Mix.plan(docs, {"short": 3, "long": 1}, block_words=50).write(docs, tmp_path / "mix")
+    files = sorted(tmp_path.glob("mix/*.parquet"))
     read = [row for path in files for row in pq.read_table(path).to_pylist()]
     order, words = [(row["slot"], row["place"]) for row in read], Counter()
     assert len(files) > 1 and order == sorted(set(order))

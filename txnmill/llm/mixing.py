@@ -18,7 +18,6 @@ from txnmill.llm.storage import shuffle_partitions, store
 from txnmill.llm.tasks import unused_name
 from txnmill.llm.words import WORD_PATTERN
 from txnmill.plans.joins import join_lookup
-from txnmill.sources.parquet import write_table
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -234,5 +233,5 @@ class Mix:
         return ordered.sortWithinPartitions("slot", "place")
 
     def write(self, docs: DataFrame, path: str) -> None:
-        """Store ``documents`` as files that give the mix when read in the order of their names."""
-        write_table(self.documents(docs), path)
+        """Store ``documents`` in a new folder, whose files give the mix in order of their names."""
+        self.documents(docs).write.parquet(str(path))
