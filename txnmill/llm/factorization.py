@@ -16,7 +16,8 @@ from txnmill.llm.arrays import mix, owners, portions, row_sums
 
 _ENTRIES_AT_ONCE = 1024**2
 _ROUNDS, _STEPS, _RATE = 6, 60, 0.25
-_NEW_TERMS_PER_ROUND = 512
+# The strongest terms join first, twice as many in each round. The last round lets in all.
+_FIRST_TERMS = 512
 # Past this size, a weight's penalty falls off, so that what has been selected is hardly shrunk.
 _SELECTED_SIZE = 0.1
 _RIDGE = 0.02
@@ -123,7 +124,8 @@ def _pair_seeds(rows: Rows, errors: np.ndarray, uses: np.ndarray, factors: int)
         sketch /= np.linalg.norm(sketch, axis=1, keepdims=True) + 1
         weighted = sketch * errors[some, None].astype(np.float32)
         together -= weighted.T @ sketch
-        variance += np.square(weighted).T @ np.square(sketch)
+        # If the scores are right, an error's variance is half its mean size.
+        variance += np.abs(weighted * sketch).T @ np.square(sketch) / 2
     evidence = together / np.sqrt(variance + 0.1 * variance.mean() + 1e-20)
     np.fill_diagonal(evidence, 0)
     evidence[np.abs(evidence) < _BEYOND_CHANCE] = 0
@@ -132,7 +134,9 @@ def _pair_seeds(rows: Rows, errors: np.ndarray, uses: np.ndarray, factors: int)
         values, vectors = np.linalg.eigh(evidence[np.ix_(paired, paired)] / np.abs(evidence).max())
         leading = (vectors * np.sqrt(np.maximum(values, 0))).T[::-1][:factors]
         seeds[: len(leading), paired] = leading
-    return seeds[:, columns] * signs
+    # However many columns are paired, a typical row's vectors should add up to a modest length.
+    energy = np.square(seeds).sum(axis=0) @ np.bincount(columns, uses, width) / len(errors)
+    return seeds[:, columns] * signs / np.float32(max(energy / 4, 1) ** 0.5)
 
 
 def _chance_slopes(rows: Rows, scores: np.ndarray, n_terms: int, deviations: float) -> np.ndarray:
@@ -141,6 +145,12 @@ def _chance_slopes(rows: Rows, scores: np.ndarray, n_terms: int, deviations: flo
     return deviations * np.sqrt(variances) + deviations**2 / 6
 
 
+def _strongest(excess: np.ndarray, count: int | None) -> np.ndarray:
+    """Of the terms whose slope exceeds their penalty, those where it does so most."""
+    freed = np.flatnonzero(excess > 1)
+    return freed[np.argsort(-excess[freed], kind="stable")[:count]]
+
+
 def train(
     rows: Rows, labels: np.ndarray, n_terms: int, factors: int, penalty: float
 ) -> tuple[np.ndarray, Machine]:
@@ -148,8 +158,8 @@ def train(
 
     A term's penalty is the slope that chance gives it as rarely as a normal variable is ``penalty``
     deviations off. It starts higher, so that strong terms are fitted before weak ones are judged.
-    As in the adaptive lasso, it is lowered for terms that are telling on their own; of several that
-    go together in these rows, all then stay. Without rows, the machine gives every row one half.
+    As in the adaptive lasso, it is lowered for the weights of terms that are telling on their own;
+    of several that go together in these rows, all then stay. Without rows, every score is one half.
     """
     rate, rng = (labels.sum() + 1) / (len(labels) + 2), np.random.default_rng(0)
     working = np.zeros(0, np.int64)
@@ -162,7 +172,7 @@ def train(
     for number, deviations in enumerate(easing):
         scores, sums = machine.forward(rows.only(working, n_terms))
         errors = (scores - labels).astype(np.float32)
-        penalties = _chance_slopes(rows, scores, n_terms, float(deviations)) / relief
+        chance = _chance_slopes(rows, scores, n_terms, float(deviations))
         table = np.zeros((factors + 1, n_terms), np.float32)
         table[:, working] = machine.table
         table[1:, working] += rng.normal(0, 0.05, (factors, len(working)))
@@ -172,13 +182,14 @@ def train(
 
         pulls = [(errors * part).astype(np.float32) for part in sums]
         on_vector = np.sqrt(sum(np.square(rows.totals(pull, n_terms)) for pull in pulls))
-        excess = np.maximum(np.abs(rows.totals(errors, n_terms)), on_vector) / penalties
-        excess[working] = 0
-        freed = np.flatnonzero(excess > 1)
-        freed = freed[np.argsort(-excess[freed], kind="stable")[:_NEW_TERMS_PER_ROUND]]
-        working = np.union1d(working, freed)
+        on_weight = np.abs(rows.totals(errors, n_terms)) * relief
+        count = _FIRST_TERMS << number if number + 1 < _ROUNDS else None
+        for slopes in (on_weight, on_vector):
+            working = np.union1d(working, _strongest(slopes / chance, count))
+        penalties = np.tile(chance[working], (factors + 1, 1))
+        penalties[0] /= relief[working]
         start = Machine(machine.bias, table[:, working].astype(np.float64))
-        machine = _descend(start, rows.only(working, n_terms), labels, penalties[working])
+        machine = _descend(start, rows.only(working, n_terms), labels, penalties)
         is_left = machine.table.any(axis=0)
         working, machine = working[is_left], Machine(machine.bias, machine.table[:, is_left])
     return working, machine
