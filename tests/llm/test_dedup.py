@@ -119,8 +119,9 @@ def near_copies() -> list[tuple]:
     return list(enumerate(texts, 1000))
 
 
-@pytest.mark.parametrize("bucket_docs", [1000, 3])
-def test_near_duplicates_match_brute_force(spread, bucket_docs):
+@pytest.mark.parametrize(("bucket_docs", "group_rows"), [(1000, 1000), (3, 20)])
+def test_near_duplicates_match_brute_force(spread, monkeypatch, bucket_docs, group_rows):
+    monkeypatch.setattr(storage, "MAX_GROUP_ROWS", group_rows)
     rows = near_copies() + odd_rows()
     finder = NearDuplicates(3, 0.85, tile_shingles=10 * 512, bucket_docs=bucket_docs)
     found = finder.groups(frame(spread, rows))
@@ -271,8 +272,9 @@ def test_groups_of_the_sample_vectors(spark, sample_dir):
 
 
 @pytest.mark.parametrize("exact", [False, True])
-def test_overlapping_crowds_match_brute_force(spark, exact):
+def test_overlapping_crowds_match_brute_force(spark, monkeypatch, exact):
     """Tight and loose groups along a line, so that balls have cores, rims and visitors."""
+    monkeypatch.setattr(storage, "MAX_GROUP_ROWS", 1 if exact else 200)
     rng = np.random.default_rng(2)
     start, direction = rng.standard_normal((2, 32))
     shapes = [(0, 0.03), (0, 0.2), (0.3, 0.1), (0.65, 0.05), (0.9, 0.12), (1.4, 0.02)]

@@ -13,6 +13,7 @@ MAX_TABLES = 512
 _MAX_DIMENSION = 1024
 _MAX_CODE_BITS = 128
 _ITERATIONS = 30
+_PROBES = 4096
 _ROWS_AT_ONCE = 512
 # The centre is the mean of the sample and this many zeros, so that it never lies on a lone group.
 _CENTRE_PRIOR = 16
@@ -91,15 +92,15 @@ class Quantiser:
         distance of any of them. A group of near copies counts once, or the codes would learn to cut
         through it. There is no quantiser if no code reaches the recall.
         """
-        rng, sample = np.random.default_rng(0), _thinned(sample, cosine)
-        centre = sample.sum(axis=0) / (len(sample) + _CENTRE_PRIOR)
-        neighbours, centred = _neighbours(sample, cosine, rng), sample - centre
+        rng, spread = np.random.default_rng(0), _thinned(sample, cosine)
+        centre = spread.sum(axis=0) / (len(spread) + _CENTRE_PRIOR)
+        centred = spread - centre
         axes = np.linalg.eigh(centred.T @ centred)[1][:, ::-1][:, :_MAX_CODE_BITS]
         points, key_bits = (centred @ axes).astype(np.float32), min(key_bits, axes.shape[1])
-        # With few vectors, each is tried against several neighbours.
-        while len(neighbours) < 2000:
-            neighbours = np.vstack([neighbours, _neighbours(sample, cosine, rng)])
-        probes = np.resize(sample, neighbours.shape)
+        # The rotation moves its own points away from the cuts, so recall is measured beside them.
+        bases = [np.resize(some, (_PROBES // 2, len(centre))) for some in (spread, sample)]
+        probes = _neighbours(np.vstack(bases), cosine, rng)
+        neighbours = _neighbours(probes, cosine, rng)
         codes, found, distances = [], np.zeros(len(probes), bool), 0
         while found.mean() < recall:
             if len(codes) * (axes.shape[1] // key_bits) >= MAX_TABLES:
