@@ -218,10 +218,10 @@ def test_blocks_are_dealt_to_tasks_by_their_bytes(spark, monkeypatch):
         return map_groups(df, keys, function, schema, partitions)
 
     monkeypatch.setattr(substring_dedup, "map_groups", measuring)
-    texts = [prose(rng, 1000) for _ in range(30)]
-    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k"}):
+    texts = [prose(rng, 4000) for _ in range(60)]
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
         RepeatedPassages(window=13).factors(frame(spark, enumerate(texts * 2), clashing=False))
-    assert 0 < largest[0] < 128 * 1024
+    assert 0 < largest[0] < 1024**2
 
 
 def test_rotation_lowers_the_quantisation_error():

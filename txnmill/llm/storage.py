@@ -14,6 +14,9 @@ from txnmill.plans.settings import session_settings
 # A table that grows with the corpus is broadcast only while it measures less than this.
 LOOKUP_BYTES = 2 * 1024**2
 
+# With less input than this, a Python task takes longer to start than to do its work.
+_LEAST_TASK_BYTES = 1024**2
+
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside the block, Spark frees a job's shuffle files as soon as the job has ended."""
@@ -61,7 +64,8 @@ def partitions_for(df: DataFrame, size: int) -> int:
     """Enough shuffle partitions to keep ``size`` bytes within the size that the session advises."""
     advised = df.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     number, unit = re.match(r"\s*(\d+)([kmgtp]?)", advised.lower()).groups()
-    return max(shuffle_partitions(df), size // (int(number) << 10 * " kmgtp".index(unit)) + 1)
+    task_bytes = max(int(number) << 10 * " kmgtp".index(unit), _LEAST_TASK_BYTES)
+    return max(shuffle_partitions(df), size // task_bytes + 1)
 
 
 def text_bytes(docs: DataFrame) -> int:
