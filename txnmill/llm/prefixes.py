@@ -20,9 +20,19 @@ from txnmill.llm.storage import join_groups, store
 from txnmill.llm.tasks import map_groups
 
 _SHARD_SHINGLES = 256 * 1024
+_COUNTS = "shard bigint, shingle bigint, count bigint"
 _PREFIXES = "shingle bigint, node bigint, n_shingles bigint, reach bigint, is_host boolean"
 
 
+def _counts_in(shards: pa.RecordBatch) -> dict:
+    """How many of a shard's sets have each shingle."""
+    offsets, shingles = from_lists(shards["shingles"])
+    columns = {"shard": shards["shard"].take(owners(offsets)), "shingle": shingles}
+    counts = pa.table(columns).group_by(list(columns), use_threads=False)
+    counts = counts.aggregate([([], "count_all")]).rename_columns({"count_all": "count"})
+    return {name: counts[name].combine_chunks() for name in (*columns, "count")}
+
+
 def _prefixes_in(shards: pa.RecordBatch, threshold: Fraction) -> dict:
     """The shingles that can be the first which a set shares with a similar one.
 
@@ -51,8 +61,7 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     (total,) = sets.agg(F.sum(F.size("shingles"))).first()
     shard = F.pmod(F.xxhash64("node"), (total or 0) // _SHARD_SHINGLES + 1)
     sets = sets.select(shard.alias("shard"), "node", "shingles")
-    asked = sets.repartition("shard").select("shard", F.explode("shingles").alias("shingle"))
-    asked = store(asked.groupBy("shard", "shingle").count())
+    asked = store(map_groups(sets, ["shard"], _counts_in, _COUNTS))
     uses = asked.groupBy("shingle").agg(F.sum("count").alias("uses"), F.count("*").alias("members"))
     counts = join_groups(asked, store(uses.where(F.col("uses") > 1)), ["shingle"])
     shards = sets.unionByName(counts.select("shard", "shingle", "uses"), allowMissingColumns=True)
