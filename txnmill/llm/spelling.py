@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from txnmill.llm.arrays import mix
 from txnmill.llm.neighbourhoods import Sieve, Spellings, code_points
-from txnmill.llm.storage import shuffle_partitions, store
+from txnmill.llm.storage import LOOKUP_BYTES, join_groups, shuffle_partitions, store
 from txnmill.llm.tasks import PORTION_BYTES, annotate, map_batches, text_portions
 from txnmill.llm.words import ascii_lower
 from txnmill.plans.joins import join_lookup
@@ -66,7 +66,7 @@ def _with_roots(words: DataFrame) -> DataFrame:
     """Follow ``form`` to its end. Every pass doubles the length of the steps taken."""
     steps = store(words.select("word", F.col("form").alias("root")).dropna())
     while True:
-        jumped = store(join_lookup(steps, steps.toDF("root", "next"), ["root"]))
+        jumped = store(join_lookup(steps, steps.toDF("root", "next"), ["root"], LOOKUP_BYTES))
         if jumped.where(F.col("next").isNotNull()).isEmpty():
             return words.join(steps, "word", "left").withColumn("root", F.coalesce("root", "word"))
         steps = jumped.select("word", F.coalesce("next", "root").alias("root"))
@@ -127,18 +127,20 @@ class SpellingVariants:
         words = vocabulary.select("word", "n").repartition(tasks, "word")
         words = annotate(words, self._keys, "key bigint", F.col("word"))
         words = store(words.withColumn("id", F.monotonically_increasing_id()))
-        letters = words.groupBy("key").agg(F.sum(F.length("word")).alias("letters"))
-        crowded = store(letters.where(F.col("letters") > self.bucket_letters).select("key"))
+        letters = F.sum(F.length("word")).alias("letters")
+        crowded = words.groupBy("key").agg(letters, F.count("*").alias("members"))
+        crowded = store(crowded.where(F.col("letters") > self.bucket_letters))
         member = F.struct(F.col("word").alias("other"), F.col("n").alias("other_n"))
         buckets = words.join(crowded, "key", "anti").groupBy("key")
-        buckets = buckets.agg(F.collect_list(member).alias("members"))
+        buckets = buckets.agg(F.collect_list(member).alias("others"))
+        buckets = buckets.unionByName(crowded.select("key"), allowMissingColumns=True)
 
         # All that is near a very long word is in a crowded bucket, so such a word sends no probes.
         is_long = F.length("word") > self.bucket_letters + 1
         probe = partial(self._probes, sieve=Sieve.of(words))
         probes = map_batches(words.where(~is_long).select("word"), probe, "word string, key bigint")
-        met = probes.join(buckets.unionByName(crowded, allowMissingColumns=True), "key")
-        met = met.select("word", F.inline_outer("members"))
+        met = join_groups(probes, buckets, ["key"], sizes=crowded)
+        met = met.select("word", F.inline_outer("others"))
         is_deferred = F.col("other").isNull()
         met = store(met.where(is_deferred | (F.levenshtein("word", "other", 1) == 1)))
         if crowded.isEmpty():
