@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from txnmill.functions.columns import column
 from txnmill.llm.merkle import PROOF, Forest, digest_of, fold
-from txnmill.llm.storage import releasing_shuffles, store
+from txnmill.llm.storage import LOOKUP_BYTES, releasing_shuffles, store
 from txnmill.plans.joins import join_lookup
 from txnmill.plans.local import local_table
 from txnmill.plans.offsets import with_offset
@@ -186,7 +186,8 @@ class Manifest:
         equal = rivals.groupBy(F.col("digest").alias("row_digest")).agg(place.alias("equal"))
 
         claims = store(self._digests(rows).groupBy("id", "row_digest").count())
-        claims = join_lookup(claims.join(store(equal), "row_digest", "left"), firsts, ["id"])
+        claims = claims.join(store(equal), "row_digest", "left")
+        claims = join_lookup(claims, firsts, ["id"], LOOKUP_BYTES)
         places = {name: F.coalesce(f"equal.{name}", name) for name in ("tree", "position")}
         proven = self._with_proofs(claims.withColumns(places).drop("equal", "leaves"))
         folded = proven.withColumn("folded_root", fold(F.col("row_digest"), F.col("proof")))
