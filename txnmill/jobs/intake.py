@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnmill.functions.numeric import finite
-from txnmill.operators.records import BATCH_DATE, distinct_days, unique_records, with_batch_date
+from txnmill.operators.footprint import Footprint
+from txnmill.operators.records import BATCH_DATE, unique_records, with_batch_date
 from txnmill.sources.files import join
 from txnmill.sources.parquet import (
     append_partitions,
@@ -40,12 +41,13 @@ class FeedIntake:
         Only the days that the load has rows of are read, and only those with new records written.
         """
         delivered = with_batch_date(load).withColumn(LOAD, F.lit(number))
-        days = distinct_days(delivered, BATCH_DATE)
-        unseen = unique_records(delivered).join(self._stored(days), "record_id", "anti")
-        append_partitions(unseen, self.records_dir, [BATCH_DATE])
+        footprint = Footprint.of(delivered)
+        earlier = self._stored(footprint.days).where(footprint.may_hold())
+        unseen = unique_records(delivered).join(earlier, "record_id", "anti")
+        append_partitions(unseen, self.records_dir, [BATCH_DATE], ["record_id"])
 
         rows = delivered.groupBy(LOAD, BATCH_DATE).agg(F.count("*").alias("delivered_rows"))
-        so_far = self._stored(days).where(F.col(LOAD) <= number)
+        so_far = self._stored(footprint.days).where(F.col(LOAD) <= number)
         stored = so_far.groupBy(BATCH_DATE).agg(
             F.count_if(F.col(LOAD) == number).alias("new_records"),
             F.count("*").alias("stored_records"),

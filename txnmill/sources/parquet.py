@@ -120,9 +120,15 @@ def replace_partitions(df: DataFrame, path: str, by: Sequence[str], gather: bool
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(str(path))
 
 
-def append_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Add the rows to their partition folders, gathered into few files."""
-    writer = df.hint("rebalance", *map(column, by)).write.mode("append")
+def append_partitions(
+    df: DataFrame, path: str, by: Sequence[str], order: Sequence[str] = ()
+) -> None:
+    """Add the rows to their partition folders, gathered into few files.
+
+    Each file is sorted by ``order``, so that a filter on those columns can skip most of it.
+    """
+    gathered = df.hint("rebalance", *map(column, by))
+    writer = gathered.sortWithinPartitions(*map(column, [*by, *order])).write.mode("append")
     writer.option("compression", "snappy").partitionBy(*by).parquet(str(path))
 
 

@@ -2,7 +2,7 @@
 
 A record may be redelivered at any time, so no watermark can end the search for its copies. They do
 share ``received_ts``, though. The ids seen so far are therefore kept as a table by delivery day,
-and a batch reads only the days that it has records of. Spark holds no state for these jobs.
+and a batch reads only those near its own, on its own days. Spark holds no state for these jobs.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from txnmill.operators.footprint import Footprint
 from txnmill.operators.records import (
     BATCH_DATE,
     day_batches,
-    distinct_days,
     on_days,
     unique_records,
     with_batch_date,
@@ -76,12 +76,13 @@ class FeedStream:
             # A stream's own session starts with adaptive execution off.
             adaptive = session_settings(spark, {"spark.sql.adaptive.enabled": True})
             with adaptive, cached(unique_records(batch)) as records:
-                days = distinct_days(records, "received_ts")
-                seen = read_partitions(spark, seen_dir, BATCH_DATE, days, _SEEN_SCHEMA)
-                fresh = records.join(seen.where(F.col(_BATCH) < number), "record_id", "anti")
+                footprint = Footprint.of(records)
+                seen = read_partitions(spark, seen_dir, BATCH_DATE, footprint.days, _SEEN_SCHEMA)
+                earlier = seen.where(footprint.may_hold() & (F.col(_BATCH) < number))
+                fresh = records.join(earlier, "record_id", "anti")
                 handle(fresh, number)
                 ids = with_batch_date(fresh).select("record_id", BATCH_DATE)
-                append_partitions(_numbered(ids, number), seen_dir, [BATCH_DATE])
+                append_partitions(_numbered(ids, number), seen_dir, [BATCH_DATE], ["record_id"])
 
         return self.start(deliveries.writeStream.foreachBatch(run), name)
 
