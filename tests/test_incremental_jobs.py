@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_table, assert_within_rank
 from tests.datasets import START, correction, frame, record, transaction
 from tests.plans import plan_of
-from txnmill.jobs import intake, late
+from txnmill.jobs import intake, late, refit
 from txnmill.jobs.corrections import CorrectedFeatureTable
 from txnmill.jobs.daily import build_days, catch_up, features_by_day, missing_days
 from txnmill.jobs.late import TransactionDateTable
@@ -146,6 +146,26 @@ def test_drifted_week_refits_for_the_following_ones_only_once(spark, tmp_path):
     assert [row[1:] for row in found] == [(1, 100, 6), (1, 100, 55), (2, 100, 5)]
 
 
+def test_weeks_are_counted_once_per_version(spark, tmp_path, monkeypatch):
+    def week(number: int, lowest: int) -> list[dict]:
+        ids = range(100 * number, 100 * number + 100)
+        return [record(n, 2 + 7 * number, amount=float(lowest + n % 100)) for n in ids]
+
+    def noted(amounts, scale):
+        thresholds.append(scale.p95_amount)
+        return count_weeks(amounts, scale)
+
+    thresholds, count_weeks = [], refit.count_weeks
+    monkeypatch.setattr(refit, "count_weeks", noted)
+    job = RefittedFeatures(spark, str(tmp_path))
+    job.fit_history(frame(spark, "txn_feed", week(0, 0)))
+    rows = [row for number in range(12) for row in week(number, 0 if number < 7 else 500)]
+    job.run(frame(spark, "txn_feed", rows))
+    assert thresholds == pytest.approx([94.05, 594.05])
+    used = spark.read.parquet(job.features_dir).select("week_start", "params_version").distinct()
+    assert [version for _, version in sorted(used.collect())] == [1] * 8 + [2] * 4
+
+
 def test_load_that_stopped_before_its_ledger_is_taken_again(spark, tmp_path, monkeypatch):
     rows = [record(n, n // 2, amount=float(n)) for n in range(4)]
     first, second = (frame(spark, "txn_feed", load) for load in (rows[:3], rows[1:] + rows[3:]))

@@ -45,6 +45,25 @@ class Version(NamedTuple):
         return self.week is None or self.week < week
 
 
+class WeekCounts(NamedTuple):
+    """A week's records, those of them with an amount, and those that a scale flags."""
+
+    records: int
+    known: int
+    flagged: int
+
+    def has_drifted(self) -> bool:
+        low, high = (percent * self.known for percent in STABLE_PERCENT)
+        return not low <= 100 * self.flagged <= high
+
+
+def count_weeks(amounts: DataFrame, scale: Scale) -> dict[str, WeekCounts]:
+    """Hold all weeks against one scale, in a single pass. They go by their Mondays, as text."""
+    counts = F.count("*"), F.count(finite("amount")), F.count_if(scale.flag() == 1)
+    weeks = amounts.groupBy(WEEK).agg(*counts).withColumn(WEEK, F.col(WEEK).cast("string"))
+    return {week: WeekCounts(*found) for week, *found in weeks.collect()}
+
+
 class RefittedFeatures:
     """``features/`` by week of delivery, and ``versions/`` of the scale, which never change."""
 
@@ -68,23 +87,25 @@ class RefittedFeatures:
         """Write or replace the weeks that ``feed`` holds in full, and return their Mondays.
 
         Weeks must first come in order. Each uses the newest version that an earlier week caused,
-        so running one again gives the same rows and no new version.
+        so running one again gives the same rows and no new version. The amounts are counted once
+        for each version that is used, however many weeks it lasts.
         """
-        versions, scales = self.versions(), []
+        versions, scales, counted = self.versions(), [], {}
         if not versions:
             raise FileNotFoundError(f"fit the history first: {self.versions_dir} has no version")
         deliveries = with_week(feed)
         with cached(unique_records(deliveries.select("record_id", WEEK, "amount"))) as amounts:
             weeks = distinct_days(amounts, WEEK)
             for week in weeks:
-                own = amounts.where(F.col(WEEK) == week)
                 number, _, scale = [each for each in versions if each.applies_to(week)][-1]
-                counts = F.count("*"), F.count(finite("amount")), F.count_if(scale.flag() == 1)
-                records, known, flagged = own.agg(*counts).first()
+                if number not in counted:
+                    counted[number] = count_weeks(amounts.where(F.col(WEEK) >= week), scale)
+                counts = counted[number][week]
+                sizes = counts.records, counts.known
                 measures = scale.mean_amount, scale.stddev_amount, scale.p95_amount
-                scales.append((date.fromisoformat(week), number, records, known, *measures))
-                low, high = (percent * known for percent in STABLE_PERCENT)
-                if not low <= 100 * flagged <= high and versions[-1].applies_to(week):
+                scales.append((date.fromisoformat(week), number, *sizes, *measures))
+                if counts.has_drifted() and versions[-1].applies_to(week):
+                    own = amounts.where(F.col(WEEK) == week)
                     versions.append(Version(len(versions) + 1, week, Scale.fit(own)))
                     self._publish(versions[-1])
         features = features_on_scales(deliveries, WEEK, local_table(self.spark, scales, _SCALES))
