@@ -11,9 +11,12 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import frame, odd_rows, rows_of
+from tests.plans import plan_of
+from txnmill.llm import spelling
 from txnmill.llm.arrays import mix
 from txnmill.llm.neighbourhoods import Sieve, Spellings, code_points
 from txnmill.llm.spelling import SpellingVariants, word_occurrences
+from txnmill.llm.storage import store
 
 
 def is_near(word: str, other: str) -> bool:
@@ -75,6 +78,23 @@ def test_groups_match_brute_force(spark, symbols, bucket_letters):
     assert rows_of(variants.groups(occurrences(spark, counts)), "*") == plain_groups(counts)
 
 
+def test_tables_beyond_the_lookup_limit_are_never_broadcast(spark, monkeypatch):
+    plans = []
+
+    def explained_store(df):
+        plans.append(plan_of(df))
+        return store(df)
+
+    monkeypatch.setattr(spelling, "store", explained_store)
+    monkeypatch.setattr(spelling, "LOOKUP_BYTES", 0)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    counts = {"z" * (5 + step): 3 << step for step in range(4)} | {"table": 3, "cable": 6}
+    groups = SpellingVariants(bucket_letters=6).groups(occurrences(spark, counts))
+    assert [plan for plan in [*plans, plan_of(groups)] if "BroadcastExchange" in plan] == []
+    assert rows_of(groups, "*") == plain_groups(counts)
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == limit
+
+
 def test_long_chains_ties_and_very_long_words(spark):
     chain = {"z" * (5 + step): 3 << step for step in range(10)}
     tied = {"table": 3, "fable": 6, "cable": 6, "Éable": 6}

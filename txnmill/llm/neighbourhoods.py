@@ -86,9 +86,10 @@ class Sieve:
         size = 1 << min((keyed.count() // _KEYS_PER_CELL).bit_length(), _MAX_CELL_BITS)
         bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {by}) & 63))" for by in _BIT_SHIFTS)
         cell = F.shiftright("key", _CELL_SHIFT).bitwiseAND(size - 1).cast("int")
-        places, values = keyed.groupBy(cell).agg(F.bit_or(F.expr(bits))).toArrow().columns
         cells = np.zeros(size, np.int64)
-        cells[places.to_numpy()] = values.to_numpy()
+        for batch in keyed.groupBy(cell).agg(F.bit_or(F.expr(bits))).toArrow().to_batches():
+            places, values = batch.columns
+            cells[places.to_numpy()] = values.to_numpy()
         return cls(cells)
 
     def passes(self, keys: np.ndarray) -> np.ndarray:

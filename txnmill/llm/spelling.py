@@ -15,15 +15,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnmill.llm.arrays import mix
 from txnmill.llm.neighbourhoods import Sieve, Spellings, code_points
-from txnmill.llm.storage import LOOKUP_BYTES, join_groups, shuffle_partitions, store
+from txnmill.llm.storage import (
+    LOOKUP_BYTES,
+    join_groups,
+    measured_broadcasts,
+    shuffle_partitions,
+    store,
+)
 from txnmill.llm.tasks import PORTION_BYTES, annotate, map_batches, text_portions
 from txnmill.llm.words import ascii_lower
-from txnmill.plans.joins import join_lookup
+from txnmill.plans.joins import broadcast_if_small, join_lookup
 
 LATIN_LETTER = r"[A-Za-zÀ-ÿ]"
 
@@ -68,7 +75,9 @@ def _with_roots(words: DataFrame) -> DataFrame:
     while True:
         jumped = store(join_lookup(steps, steps.toDF("root", "next"), ["root"], LOOKUP_BYTES))
         if jumped.where(F.col("next").isNotNull()).isEmpty():
-            return words.join(steps, "word", "left").withColumn("root", F.coalesce("root", "word"))
+            # This join runs later, under the caller's settings, so it names its own method.
+            rooted = words.join(steps.hint("merge"), "word", "left")
+            return rooted.withColumn("root", F.coalesce("root", "word"))
         steps = jumped.select("word", F.coalesce("next", "root").alias("root"))
 
 
@@ -98,9 +107,12 @@ class SpellingVariants:
     def _keys(self, words: pa.Array) -> dict:
         return {"key": self._reduced(words).keys()}
 
-    def _probes(self, batches: Iterator[pa.RecordBatch], sieve: Sieve) -> Iterator[pa.RecordBatch]:
+    def _probes(
+        self, batches: Iterator[pa.RecordBatch], sieve: Broadcast[Sieve]
+    ) -> Iterator[pa.RecordBatch]:
+        alphabet = range(1, self.symbols + 1)
         for batch in text_portions(batches, PORTION_BYTES // 4, "word"):
-            rows, keys = self._reduced(batch["word"]).neighbours(range(1, self.symbols + 1), sieve)
+            rows, keys = self._reduced(batch["word"]).neighbours(alphabet, sieve.value)
             yield pa.record_batch({"word": batch["word"].take(rows), "key": keys})
 
     def vocabulary(self, occurrences: DataFrame) -> DataFrame:
@@ -123,6 +135,10 @@ class SpellingVariants:
 
     def near_pairs(self, vocabulary: DataFrame) -> DataFrame:
         """``word``, ``other`` and ``other_n`` for each two near words of a stored vocabulary."""
+        with measured_broadcasts(vocabulary.sparkSession):
+            return self._stored_pairs(vocabulary)
+
+    def _stored_pairs(self, vocabulary: DataFrame) -> DataFrame:
         tasks = max(shuffle_partitions(vocabulary), vocabulary.count() // _WORDS_PER_TASK)
         words = vocabulary.select("word", "n").repartition(tasks, "word")
         words = annotate(words, self._keys, "key bigint", F.col("word"))
@@ -130,14 +146,16 @@ class SpellingVariants:
         letters = F.sum(F.length("word")).alias("letters")
         crowded = words.groupBy("key").agg(letters, F.count("*").alias("members"))
         crowded = store(crowded.where(F.col("letters") > self.bucket_letters))
+        crowded_keys = broadcast_if_small(crowded.select("key"), LOOKUP_BYTES)
         member = F.struct(F.col("word").alias("other"), F.col("n").alias("other_n"))
-        buckets = words.join(crowded, "key", "anti").groupBy("key")
+        buckets = words.join(crowded_keys, "key", "anti").groupBy("key")
         buckets = buckets.agg(F.collect_list(member).alias("others"))
         buckets = buckets.unionByName(crowded.select("key"), allowMissingColumns=True)
 
         # All that is near a very long word is in a crowded bucket, so such a word sends no probes.
         is_long = F.length("word") > self.bucket_letters + 1
-        probe = partial(self._probes, sieve=Sieve.of(words))
+        sieve = words.sparkSession.sparkContext.broadcast(Sieve.of(words))
+        probe = partial(self._probes, sieve=sieve)
         probes = map_batches(words.where(~is_long).select("word"), probe, "word string, key bigint")
         met = join_groups(probes, buckets, ["key"], sizes=crowded)
         met = met.select("word", F.inline_outer("others"))
@@ -146,8 +164,8 @@ class SpellingVariants:
         if crowded.isEmpty():
             return met
         askers = met.where(is_deferred).select("word").union(words.where(is_long).select("word"))
-        members = words.join(crowded, "key", "semi")
-        return met.where(~is_deferred).union(self._crowded_pairs(words, askers, members))
+        members = words.join(crowded_keys, "key", "semi")
+        return met.where(~is_deferred).union(store(self._crowded_pairs(words, askers, members)))
 
     def groups(self, occurrences: DataFrame) -> DataFrame:
         """Per word: ``word``, ``form``, ``root``, its count ``n``, ``n_near`` and ``form_n``.
@@ -172,4 +190,6 @@ class SpellingVariants:
             F.when(is_variant, F.col("best.other")).alias("form"),
             F.when(is_variant, form_n).alias("form_n"),
         )
-        return _with_roots(store(words)).select("word", "form", "root", "n", "n_near", "form_n")
+        with measured_broadcasts(occurrences.sparkSession):
+            rooted = _with_roots(store(words))
+        return rooted.select("word", "form", "root", "n", "n_near", "form_n")

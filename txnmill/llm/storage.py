@@ -25,6 +25,16 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
+def measured_broadcasts(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, a table is broadcast only where it has been marked for that.
+
+    Spark judges a stored table by its compressed size, and a Python step's output by its input.
+    Both can be many times too small, and the table would then be gathered whole on the driver.
+    """
+    limits = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    return session_settings(spark, dict.fromkeys(limits, -1))
+
+
 def store(df: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
     """Write the rows to the shared folder and read them from there, whichever executors survive.
 
