@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table, assert_within_rank
 from tests.datasets import START, correction, frame, record, transaction
-from tests.plans import plan_of
-from txnmill.jobs import intake, late, refit
+from tests.plans import partition_sizes, plan_of
+from txnmill.jobs import daily, intake, late, refit
 from txnmill.jobs.corrections import CorrectedFeatureTable
 from txnmill.jobs.daily import build_days, catch_up, features_by_day, missing_days
 from txnmill.jobs.late import TransactionDateTable
@@ -232,6 +232,25 @@ def test_whole_rows_cross_one_shuffle(spark, sample_dir):
     assert len(re.findall(r"\) Exchange\n.*memo#", plan_of(features))) == 1
 
 
+@pytest.mark.parametrize("per_week", [400, 1600])
+def test_larger_weeks_are_written_by_more_tasks(spark, tmp_path, monkeypatch, per_week):
+    def noted(features, *args, **kwargs):
+        sizes.extend(partition_sizes(features))
+        replace_partitions(features, *args, **kwargs)
+
+    sizes, replace_partitions = [], refit.replace_partitions
+    monkeypatch.setattr(refit, "replace_partitions", noted)
+    monkeypatch.setattr(daily, "RECORDS_PER_FILE", 200)
+    rows = [record(n, 7 * (n % 2), amount=float(n % 100)) for n in range(2 * per_week)]
+    job = RefittedFeatures(spark, str(tmp_path))
+    job.fit_history(frame(spark, "txn_feed", rows))
+    job.run(frame(spark, "txn_feed", rows + rows[::3]))
+    assert len(sizes) == len(rows) / 200
+    assert max(sizes) < 260
+    written = spark.read.parquet(job.features_dir).select("record_id").collect()
+    assert sorted(row.record_id for row in written) == list(range(len(rows)))
+
+
 def test_running_deviation_is_accurate_far_from_zero(spark, feed, tmp_path):
     summaries = AmountSummaries(spark, str(tmp_path))
     summaries.load_history(frame(spark, "raw_transactions", [transaction(amount=1e9 + 0.5)]))

@@ -2,7 +2,9 @@
 
 import logging
 from collections.abc import Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +20,23 @@ from txnmill.sources.parquet import replace_partitions
 
 log = logging.getLogger(__name__)
 
-RECORDS_PER_FILE = 1_000_000
+# A task holds a file's whole rows in memory, to merge their copies.
+RECORDS_PER_FILE = 250_000
 
 # Put into a day's folder, with its number of records, once all its files are there. Replacing the
 # folder takes it away.
 _FINISHED = "_FINISHED_"
-_FILE = "_file_of_day"
+_FILE, _FIRST_FILE, _FILES = "_file_number", "_first_file_of_day", "_files_of_day"
+
+
+def _number_files(scales: DataFrame) -> tuple[DataFrame, int]:
+    """Add how many files each date needs and the number of its first, and count all files."""
+    counted = scales.withColumn(_FILES, F.ceil(F.col("group_rows") / RECORDS_PER_FILE))
+    dates = counted.toArrow()
+    *firsts, total = accumulate(dates[_FILES].to_pylist(), initial=0)
+    numbered = dates.append_column(_FIRST_FILE, pa.array(firsts, pa.int32()))
+    schema = counted.withColumn(_FIRST_FILE, F.lit(0)).schema
+    return scales.sparkSession.createDataFrame(numbered, schema), total
 
 
 def features_on_scales(
@@ -33,16 +46,19 @@ def features_on_scales(
 
     Whole rows cross one shuffle, which both brings a record's copies together and gathers a date's
     rows into files. Only a record with more than ``max_copies`` copies is thinned out before that.
+    Every file has a task of its own, so more records make more tasks, not larger ones.
     """
     repeated = HeavyKeys(deliveries, ["record_id"], max_copies)
     thinned = repeated.light_rows(deliveries)
     if repeated:
         once = unique_records(repeated.heavy_rows(deliveries).select(*deliveries.columns))
         thinned = thinned.unionByName(once)
-    file = F.pmod(F.xxhash64("record_id"), F.ceil(F.col("group_rows") / RECORDS_PER_FILE))
-    # One row per calendar day at most, so it is always small enough to broadcast.
+    # One row per calendar day at most, so it is always small enough to collect and broadcast.
+    scales, files = _number_files(scales)
+    file = (F.col(_FIRST_FILE) + F.pmod(F.xxhash64("record_id"), F.col(_FILES))).cast("int")
     measured = thinned.join(F.broadcast(scales), day).withColumn(_FILE, file)
-    return unique_records(features_on_group_scale(measured).repartition(day, _FILE)).drop(_FILE)
+    features = features_on_group_scale(measured.drop(_FIRST_FILE, _FILES))
+    return unique_records(features.repartitionById(max(files, 1), _FILE)).drop(_FILE)
 
 
 def features_by_day(
