@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table, run_sql
 from tests.datasets import frame, record, transaction
+from tests.plans import partition_sizes, plan_of
+from txnmill.models import fraud
 from txnmill.models.ablation import feature_ablation
 from txnmill.models.categories import number_categories
 from txnmill.models.evaluation import compare_models
 from txnmill.models.fraud import FraudModel, fit_feature_model, fit_scoring_model
+from txnmill.models.logistic import TrainingSet
+from txnmill.operators.layout import bounded_partitions
+from txnmill.plans.settings import session_settings
 from txnmill.queries import models, tables
 from txnmill.queries.common_sql import FEATURES, RECORDS, STANDARD_INDICATORS, measured
 from txnmill.sources.synthetic import transactions
@@ -56,6 +61,37 @@ def test_constant_inputs_get_no_weight(spark):
     assert model.intercept == pytest.approx(np.log(2 / 8))
 
 
+@pytest.mark.parametrize("fit", [fit_feature_model, fit_scoring_model])
+def test_large_history_is_trained_on_in_small_partitions(spark, tmp_path, monkeypatch, fit):
+    def noted(training, penalty):
+        sizes.extend(partition_sizes(training.rows))
+        return solve(training, penalty)
+
+    varied = [transaction(amount=float(n % 50), label=int(n % 50 > n % 70)) for n in range(600)]
+    copies = [transaction(amount=7.0, label=0)] * 300
+    frame(spark, "raw_transactions", varied + copies).coalesce(1).write.parquet(f"{tmp_path}/rows")
+    history = spark.read.parquet(f"{tmp_path}/rows")
+    whole, sizes, solve = fit(history).model, [], TrainingSet.fit
+    monkeypatch.setattr(TrainingSet, "fit", noted)
+    monkeypatch.setattr(fraud, "MAX_PARTITION_ROWS", 200, raising=False)
+    split = fit(history).model
+    assert max(sizes) <= 200
+    assert sum(sizes) == split.training_rows == 900
+    assert split.weights == pytest.approx(whole.weights, abs=1e-4)
+
+
+def test_small_files_are_split_up_without_a_shuffle(spark, tmp_path):
+    spark.range(0, 3200, 1, 32).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": 2}):
+        with bounded_partitions(rows, 200) as bounded:
+            assert "Exchange" not in plan_of(bounded.select("id"))
+            sizes = partition_sizes(bounded)
+        assert spark.conf.get("spark.sql.files.minPartitionNum") == "2"
+    assert max(sizes) <= 200
+    assert sum(sizes) == 3200
+
+
 def test_scores_of_the_feed(spark, data_dir, sample_dir):
     scores = models.feed_scores(spark, data_dir)
     expected = run_sql(data_dir, f"SELECT record_id, label FROM {RECORDS}")

@@ -19,6 +19,7 @@ from txnmill.functions.draws import uniform
 from txnmill.functions.numeric import finite, signed_log1p
 from txnmill.models.categories import MAX_CATEGORY_WEIGHTS, number_categories, with_category_number
 from txnmill.models.logistic import CATEGORY_NUMBER, LogisticModel, Scaling, TrainingSet
+from txnmill.operators.layout import bounded_partitions
 from txnmill.operators.validation import has_label, transaction_rules
 from txnmill.plans.local import local_table
 from txnmill.plans.scratch import cached, pin
@@ -33,6 +34,9 @@ SCORING_PENALTY = 0.001
 # The scoring model takes the category by its number, so it needs no indicator columns.
 SCORING = Profile("scoring", categories=())
 
+# A cached training row is some ten times its size in Parquet, and every iteration reads it again.
+MAX_PARTITION_ROWS = 500_000
+
 # Outliers reach hundreds of deviations; unchecked, a few rows would decide the z-score's weight.
 _MAX_ZSCORE = 6.0
 _DRAW_MARGIN, _TRAINING_ROWS_PER_TASK = 1.2, 100_000
@@ -158,9 +162,11 @@ class FraudModel:
 def fit_feature_model(history: DataFrame, penalty: float = FEATURES_PENALTY) -> FraudModel:
     """Fit the ``features`` model on the labelled rows whose features are all defined."""
     params = FeatureParams.fit(history, STABLE)
-    complete = feature_inputs(history.where(has_label()), params, keep=["label"]).dropna()
-    with cached(complete):
-        return FraudModel("features", params, TrainingSet.of(complete).standardised().fit(penalty))
+    with bounded_partitions(history, MAX_PARTITION_ROWS) as rows:
+        complete = feature_inputs(rows.where(has_label()), params, keep=["label"]).dropna()
+        with cached(complete):
+            model = TrainingSet.of(complete).standardised().fit(penalty)
+    return FraudModel("features", params, model)
 
 
 @contextmanager
@@ -196,5 +202,8 @@ def fit_scoring_model(
     """
     params = FeatureParams.fit(history, SCORING)
     categories = number_categories(history, category_weights)
-    with labelled_inputs(history, params, categories) as inputs:
+    with (
+        bounded_partitions(history, MAX_PARTITION_ROWS) as rows,
+        labelled_inputs(rows, params, categories) as inputs,
+    ):
         return FraudModel(SCORING.name, params, TrainingSet.of(inputs).fit(penalty), categories)

@@ -1,9 +1,14 @@
 """Stacking tables and spreading their rows."""
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from txnmill.plans.settings import session_settings
 
 SLICES_PER_WORKER = 4
 
@@ -21,3 +26,27 @@ def rebalance(df: DataFrame, workers: int = 4, per_worker: int = SLICES_PER_WORK
     if workers < 1 or per_worker < 1:
         raise ValueError("workers and slices per worker must be at least 1")
     return df.repartition(workers * per_worker)
+
+
+def _total_and_largest_partition(df: DataFrame) -> tuple[int, int]:
+    sizes = df.groupBy(F.spark_partition_id()).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    return total or 0, largest or 0
+
+
+@contextmanager
+def bounded_partitions(df: DataFrame, max_rows: int) -> Iterator[DataFrame]:
+    """The same rows, in partitions of at most ``max_rows`` for the length of a block.
+
+    A table that is split finely enough is left alone. Otherwise its files are read in smaller
+    pieces, and only where that does not help, as with large row groups, are the rows shuffled.
+    """
+    total, largest = _total_and_largest_partition(df)
+    if largest <= max_rows:
+        yield df
+        return
+    # Aiming at half the limit leaves room for pieces of unequal size.
+    pieces = math.ceil(2 * total / max_rows)
+    with session_settings(df.sparkSession, {"spark.sql.files.minPartitionNum": pieces}):
+        _, largest = _total_and_largest_partition(df)
+        yield df if largest <= max_rows else df.repartition(pieces)
